@@ -80,6 +80,15 @@ def short_key(text: Column) -> Column:
     return digest_key(text, 5, "hex")
 
 
+def fingerprint(*columns: str) -> Column:
+    """128 bits, as a struct of ``low`` and ``high``, to compare values without shuffling them.
+
+    Spark's hash skips nulls, so which values are null is hashed as well.
+    """
+    parts = [part for column in columns for part in (F.isnull(column), column)]
+    return F.struct(*(F.xxhash64(F.lit(half), *parts).alias(half) for half in ("low", "high")))
+
+
 def hidden_item_text(form: Column, name: Column) -> Column:
     """What is hashed for the id of a hidden field, to which the service gives none."""
     return F.concat(form, F.lit("hidden"), name)

@@ -183,9 +183,10 @@ def item_answer_rates(form_items: DataFrame, answers: DataFrame, responses: Data
     """For every item, the share of its form's submissions in which it was answered."""
     submitted = responses.where(F.col("submitted").isNotNull()).selectExpr("id AS response", "form")
     per_form = (
-        answers.groupBy("field", "response")
-        .agg(F.count("*").alias("answers"), (F.count("answer") > 0).alias("given"))
+        answers.select("field", "response", F.col("answer").isNotNull().alias("given"))
         .join(submitted, "response", "left")
+        .groupBy("field", "response", "form")
+        .agg(F.count("*").alias("answers"), F.bool_or("given").alias("given"))
         .groupBy(F.col("field").alias("id"), F.col("form").alias("submitted_to"))
         .agg(F.sum("answers").alias("answers"), F.count_if("given").alias("given"))
     )

@@ -1,70 +1,80 @@
 """The two high-water marks of an incremental sync, and audits of what they let through.
 
 Submitted responses are requested since the newest stored submission, and all others since the
-newest stored landing. Both marks are shared by all forms.
+newest stored landing. Unless asked otherwise, both marks are shared by all forms.
 """
 
 from __future__ import annotations
 
-from datetime import datetime
-from typing import NamedTuple
+from dataclasses import dataclass, field
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formlake.functions.times import (
-    EPOCH,
-    MINUTES_PER_DAY,
-    seconds_between,
-    time_literal,
-    time_slot,
-    wall_clock_time,
-)
+from formlake.functions.times import EPOCH, MINUTES_PER_DAY, seconds_between, time_literal, time_slot
 from formlake.operators.flatten import copy_order
 from formlake.operators.ordering import with_previous
 from formlake.operators.payloads import usable
 from formlake.operators.relational import join_summary, union_all
 
+_TIMES = ("landed", "submitted")
 
-class Cursors(NamedTuple):
-    """Where a sync starts. The defaults are those of an empty warehouse."""
+
+@dataclass(frozen=True)
+class Cursors:
+    """Where a sync starts. The defaults are those of an empty warehouse.
+
+    If there is a ``by_form`` table, each form starts from its own row there and not from the shared times.
+    """
 
     landed: datetime = EPOCH
     submitted: datetime = EPOCH
+    by_form: DataFrame | None = field(default=None, compare=False, repr=False)
+
+
+def _newest(time: str, look_back: timedelta = timedelta()) -> Column:
+    return F.coalesce(F.max(time) - F.lit(look_back), time_literal(EPOCH)).alias(f"{time}_cursor")
 
 
-def _newest(time: str) -> Column:
-    return F.coalesce(F.max(time), time_literal(EPOCH))
+def read_cursors(responses: DataFrame, per_form: bool = False, look_back: timedelta = timedelta()) -> Cursors:
+    """The newest stored times, moved back by ``look_back`` to allow for responses that show up late."""
+    newest = [_newest(time, look_back) for time in _TIMES]
+    return Cursors(*responses.agg(*newest).first(), responses.groupBy("form").agg(*newest) if per_form else None)
 
 
-def read_cursors(responses: DataFrame) -> Cursors:
-    return Cursors(*responses.agg(_newest("landed"), _newest("submitted")).first())
+def with_cursor(rows: DataFrame, cursors: Cursors, name: str) -> DataFrame:
+    """Add as ``name`` the cursor that applies to each row's ``form`` and ``completed``."""
+    if cursors.by_form is None:
+        joined, landed, submitted = rows, time_literal(cursors.landed), time_literal(cursors.submitted)
+    else:
+        joined = join_summary(rows, cursors.by_form, ["form"], "left")
+        landed, submitted = (F.coalesce(f"{time}_cursor", time_literal(EPOCH)) for time in _TIMES)
+    return joined.select(*rows.columns, F.when(F.col("completed"), submitted).otherwise(landed).alias(name))
 
 
-def _is_behind(landed_cursor: Column, submitted_cursor: Column) -> Column:
+def _is_behind(cursor: str) -> Column:
     """Whether the service would have withheld this copy. One without a readable time is let through."""
-    submitted_before = wall_clock_time(F.col("submitted_at")) < submitted_cursor
-    behind = F.when(F.col("completed"), submitted_before).otherwise(F.col("landed") < landed_cursor)
-    return F.coalesce(behind, F.lit(False))
+    return F.coalesce(F.col("cursor_time") < F.col(cursor), F.lit(False))
 
 
-def since(response_items: DataFrame, cursors: Cursors) -> DataFrame:
-    """The items at or after the cursors. Those at a cursor stay, as loading twice does no harm."""
-    return response_items.where(~_is_behind(*map(time_literal, cursors)))
+def since(copies: DataFrame, cursors: Cursors | None) -> DataFrame:
+    """The copies from the cursors on, or all without any. Those at a cursor stay, as repeats do no harm."""
+    if cursors is None:
+        return copies
+    return with_cursor(copies, cursors, "cursor").where(~_is_behind("cursor")).drop("cursor")
 
 
 def form_cursors(forms: DataFrame, responses: DataFrame) -> DataFrame:
     """The cursors that each form would have on its own, and their lag behind the shared ones."""
-    times = union_all([responses.select("form", *Cursors._fields), forms.selectExpr("id AS form")])
-    own = times.groupBy("form").agg(*(_newest(time).alias(f"{time}_cursor") for time in Cursors._fields))
-    shared = responses.agg(F.struct(*(_newest(time).alias(time) for time in Cursors._fields))).scalar()
+    times = union_all([responses.select("form", *_TIMES), forms.selectExpr("id AS form")])
+    own = times.groupBy("form").agg(*map(_newest, _TIMES))
+    shared = responses.agg(F.struct(*map(_newest, _TIMES))).scalar()
+    lags = {time: seconds_between(F.col(f"{time}_cursor"), F.col(f"shared.{time}_cursor")) for time in _TIMES}
     return own.withColumn("shared", shared).select(
         *own.columns,
-        *(F.col("shared")[time].alias(f"global_{time}") for time in Cursors._fields),
-        *(
-            seconds_between(F.col(f"{time}_cursor"), F.col("shared")[time]).alias(f"{time}_lag")
-            for time in Cursors._fields
-        ),
+        *(F.col(f"shared.{time}_cursor").alias(f"global_{time}") for time in _TIMES),
+        *(lag.alias(f"{time}_lag") for time, lag in lags.items()),
     )
 
 
@@ -73,17 +83,16 @@ def late_responses(response_items: DataFrame, stored: DataFrame) -> DataFrame:
 
     ``caught_per_form`` tells whether cursors kept per form would have let one of the copies through.
     """
-    own = stored.groupBy("form").agg(*(F.max(time).alias(f"own_{time}") for time in Cursors._fields))
-    behind_own = _is_behind(*(F.coalesce(f"own_{time}", time_literal(EPOCH)) for time in Cursors._fields))
-    behind_shared = _is_behind(*map(time_literal, read_cursors(stored)))
+    own = read_cursors(stored, per_form=True)
+    copies = with_cursor(usable(response_items), Cursors(own.landed, own.submitted), "shared_cursor")
     return (
-        join_summary(usable(response_items), own, ["form"], "left")
+        with_cursor(copies, own, "own_cursor")
         .groupBy(F.col("response_id").alias("id"))
         .agg(
             F.min_by(F.struct("form", "landed", "submitted"), copy_order()).alias("best"),
             F.min("fetched_at").alias("first_fetched"),
-            F.bool_or(~behind_own).alias("caught_per_form"),
-            F.bool_and(behind_shared).alias("late"),
+            F.bool_or(~_is_behind("own_cursor")).alias("caught_per_form"),
+            F.bool_and(_is_behind("shared_cursor")).alias("late"),
         )
         .where("late")
         .join(stored, "id", "left_anti")

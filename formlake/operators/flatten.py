@@ -19,20 +19,34 @@ from formlake.functions.answer_values import (
 )
 from formlake.functions.json_text import let, restore_numerals
 from formlake.functions.keys import KeyScheme, answer_text, hidden_item_text, long_key
+from formlake.operators import payloads
 from formlake.operators.payloads import ParsedReplies, usable
 from formlake.operators.relational import first_per_key, last_per_key
-from formlake.schemas import ANSWERS, FORM_ITEMS, FORMS, RESPONSES, Tables
+from formlake.schemas import ANSWERS, FORM_ITEMS, FORMS, RESPONSES, Replies, Tables
 
+# What a candidate row keeps of its copy, so that it can still be picked by date or by cursor.
+_ORIGIN = ("fetched_at", "completed", "cursor_time")
+CANDIDATE_COLUMNS = ("preference", *_ORIGIN)
 
-def flatten(
-    parsed: ParsedReplies, key: KeyScheme = long_key, encode_choices: ChoiceEncoding = choices_as_json
-) -> Tables:
-    """All four tables."""
+
+def flatten(parsed: ParsedReplies) -> Tables:
+    """All four tables from replies that are parsed already."""
     return Tables(
         forms(parsed.listings, parsed.definitions),
-        form_items(parsed.definitions, key),
+        form_items(parsed.definitions),
         responses(parsed.response_items),
-        answers(parsed.response_items, key, encode_choices),
+        answers(parsed.response_items),
+    )
+
+
+def extract(replies: Replies, key: KeyScheme = long_key, encode_choices: ChoiceEncoding = choices_as_json) -> Tables:
+    """All four tables straight from ``replies``. Each parses no more of them than it needs."""
+    definitions = payloads.form_definitions(replies.form_definitions)
+    return Tables(
+        forms(payloads.form_listings(replies.form_list_pages), definitions),
+        form_items(definitions, key),
+        responses(payloads.response_items(replies.response_pages)),
+        answers(payloads.response_items(replies.response_pages, payloads.ANSWER_TEXT), key, encode_choices),
     )
 
 
@@ -97,7 +111,7 @@ def copy_order() -> Column:
     return F.struct((~F.col("completed")).alias("incomplete"), "fetched_at", "page_id", "item_index")
 
 
-def response_candidates(response_items: DataFrame) -> DataFrame:
+def _response_candidates(response_items: DataFrame) -> DataFrame:
     """A response row for every copy, with its ``preference``; the lowest is the best."""
     return usable(response_items).select(
         F.col("response_id").alias("id"),
@@ -108,15 +122,16 @@ def response_candidates(response_items: DataFrame) -> DataFrame:
         F.col("metadata.user_agent").alias("agent"),
         "metadata.referer",
         copy_order().alias("preference"),
+        *_ORIGIN,
     )
 
 
 def responses(response_items: DataFrame) -> DataFrame:
     """One row per response, from its best copy."""
-    return preferred(response_candidates(response_items)).select(*RESPONSES.columns)
+    return preferred(_response_candidates(response_items)).select(*RESPONSES.columns)
 
 
-def answer_candidates(
+def _answer_candidates(
     response_items: DataFrame, encode_choices: ChoiceEncoding = choices_as_json
 ) -> DataFrame:
     """The hidden values and then the answers of every copy, numbered from 0 but not yet keyed."""
@@ -141,7 +156,7 @@ def answer_candidates(
     )
     return (
         usable(response_items)
-        .select(form, response, copy_order().alias("copy"), F.posexplode(in_order).alias("sequence", "value"))
+        .select("*", copy_order().alias("copy"), F.posexplode(in_order).alias("sequence", "value"))
         .where(F.col("value.name").isNotNull() & F.col("value.data_type_hint").isNotNull())
         .select(
             answer_text(form, response, F.col("value.name")).alias("identity"),
@@ -150,6 +165,7 @@ def answer_candidates(
             "sequence",
             "value.*",
             F.struct("copy", "sequence").alias("preference"),
+            *_ORIGIN,
         )
     )
 
@@ -160,10 +176,10 @@ def _answer(name: Column, tag: Column, text: Column, hidden: bool) -> Column:
     )
 
 
-def with_answer_keys(candidates: DataFrame, key: KeyScheme = long_key) -> DataFrame:
-    """Give :func:`answer_candidates` their ``id`` and their ``field``."""
+def _with_answer_keys(unkeyed: DataFrame, key: KeyScheme = long_key) -> DataFrame:
+    """Give :func:`_answer_candidates` their ``id`` and their ``field``."""
     hidden_field = F.when(F.col("hidden"), hidden_item_text(F.col("form"), F.col("name")))
-    keyed = candidates.withColumns(
+    keyed = unkeyed.withColumns(
         {"id": key(F.col("identity")), "field": F.coalesce(key(hidden_field), "name")}
     )
     return keyed.drop("identity", "name", "hidden")
@@ -179,13 +195,21 @@ def answers(
     Repeats are removed by the text that is hashed. Each answer is then hashed only once, and two
     answers whose short keys collide both stay.
     """
-    best = preferred(answer_candidates(response_items, encode_choices), "identity")
-    return with_answer_keys(best, key).select(*ANSWERS.columns)
+    best = preferred(_answer_candidates(response_items, encode_choices), "identity")
+    return _with_answer_keys(best, key).select(*ANSWERS.columns)
+
+
+def candidates(response_items: DataFrame) -> dict[str, DataFrame]:
+    """The keyed responses and answers of all copies, for jobs that decide later which copies count."""
+    return {
+        "answers": _with_answer_keys(_answer_candidates(response_items)),
+        "responses": _response_candidates(response_items),
+    }
 
 
-def preferred(candidates: DataFrame, key: str = "id") -> DataFrame:
+def preferred(rows: DataFrame, key: str = "id") -> DataFrame:
     """The candidate with the lowest ``preference`` for each key."""
-    return first_per_key(candidates, [key], ["preference"]).drop("preference")
+    return first_per_key(rows, [key], ["preference"]).drop("preference")
 
 
 def choice_encodings(response_items: DataFrame) -> DataFrame:

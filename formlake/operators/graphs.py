@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from formlake.operators.relational import join_summary, union_all
 from formlake.scratch import Scratch
 
+_PASSES_WITHOUT_SHORTCUTS = 5
+
 
 def chain_ends(links: DataFrame) -> DataFrame:
     """Follow ``links`` of ``(node, next)``, at most one per node, until there is none.
@@ -97,16 +99,23 @@ def walk_chains(nodes: DataFrame) -> DataFrame:
 def reachable(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """The ``node`` values of ``seeds``, and all that ``edges`` of ``(node, next)`` lead to from them.
 
-    One pass per level, in which only the nodes found last are looked up; it suits hierarchies.
+    A pass goes one level further from the nodes found last, which is cheapest for the usual shallow
+    hierarchy. If that doesn't end soon, every node also gets a shortcut from one of its ancestors,
+    whose length doubles in each pass, so that a long chain takes few passes too.
     """
     scratch = Scratch(edges.sparkSession, "reachable")
     edges = scratch.keep(edges)
     found = seeds.select("node", F.lit(True).alias("fresh"))
-    while True:
+    shortcuts = edges.groupBy("next").agg(F.min("node").alias("node"))
+    for passes in count():
         step = edges.join(found.where("fresh"), "node", "left_semi")
-        candidates = found.withColumn("fresh", F.lit(False)).unionByName(
-            step.select(F.col("next").alias("node"), F.lit(True).alias("fresh"))
-        )
+        if passes >= _PASSES_WITHOUT_SHORTCUTS:
+            doubled = join_summary(
+                shortcuts.withColumnRenamed("node", "via"), shortcuts.withColumnRenamed("next", "via"), ["via"]
+            )
+            shortcuts = scratch.keep(doubled.select("node", "next"))
+            step = step.unionByName(shortcuts.join(found, "node", "left_semi"))
+        candidates = found.withColumn("fresh", F.lit(False)).union(step.select("next", F.lit(True)))
         found = scratch.keep(candidates.groupBy("node").agg(F.bool_and("fresh").alias("fresh")))
         if found.where("fresh").isEmpty():
             return found.select("node")

@@ -139,9 +139,11 @@ def daily(tables: Tables) -> DataFrame:
     minute = [*QUESTION, "minute"]
     in_minute = Window.partitionBy(*minute).orderBy("submitted", "response", "answer_id")
     so_far = in_minute.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # A minute that Spark knows not to be null gets no extra filter from the join below. Both uses of
+    # these rows then have the same plan and share one shuffle.
     answers = (
         submitted_numbers(tables)
-        .withColumn("minute", time_slot(F.col("submitted"), 1))
+        .withColumn("minute", F.coalesce(time_slot(F.col("submitted"), 1), F.lit(0)))
         .select(
             *minute,
             "answer_id",

@@ -146,17 +146,20 @@ def items_of_pages(parsed_pages: DataFrame) -> DataFrame:
     """One row per entry of :func:`parsed_response_pages`, with the page's own columns.
 
     The service marks a response that wasn't submitted with ``"answers": null``, which overrules its
-    ``submitted_at``. A missing key or an empty list does not.
+    ``submitted_at``. A missing key or an empty list does not. ``cursor_time`` is the time by which
+    the item was requested: the stated submission on a completed page, and otherwise the landing.
     """
     entries = _one_row_per_item(parsed_pages, "entries", "entry").select("*", "entry.*")
     item, text = F.col("item"), F.col("text")
     cleared = item["answers"].isNull() & F.array_contains(F.json_object_keys(text), "answers")
+    requested_by = F.when(F.col("completed"), item["submitted_at"]).otherwise(item["landed_at"])
     replaced = ("entries", "entry", "item", "text", "problem", "raw")
     return entries.select(
         *(column for column in entries.columns if column not in replaced),
         "item.*",
         wall_clock_time(item["landed_at"]).alias("landed"),
         F.when(cleared, None).otherwise(wall_clock_time(item["submitted_at"])).alias("submitted"),
+        wall_clock_time(requested_by).alias("cursor_time"),
         _problem_unless(item["response_id"]),
         F.coalesce("raw", text).alias("raw"),
     )

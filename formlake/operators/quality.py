@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from formlake.functions.keys import fingerprint
 from formlake.functions.values import has_non_ascii
 from formlake.operators.relational import absent_from, join_summary, names_where, union_all
 from formlake.schemas import FOREIGN_KEYS, ForeignKey, Table, Tables, form_column
@@ -88,19 +89,17 @@ def orphan_rows(tables: Tables) -> DataFrame:
     return union_all(map(orphans, FOREIGN_KEYS))
 
 
-def flag_broken_links(rows: DataFrame, table: str, parents: Mapping[str, DataFrame]) -> DataFrame:
-    """Add to rows meant for ``table`` a ``reason``, such as ``unknown_form``, or null if they fit.
+def flag_unknown(rows: DataFrame, unknown: Mapping[str, DataFrame]) -> DataFrame:
+    """Add a ``reason``, such as ``unknown_form``, to the rows that refer to something unknown.
 
-    The foreign keys that are checked are those to the other tables in ``parents``. Each parent is
-    narrowed to the ids in question first, so a small batch never shuffles a large parent.
+    ``unknown`` lists, under the name of a referring column, the ``id`` values that name no row. Such
+    lists are usually short enough to broadcast, and then the rows are not shuffled.
     """
-    keys = [key for key in FOREIGN_KEYS if key.table == table != key.parent and key.parent in parents]
     flagged, reasons = rows, []
-    for key in keys:
-        found = parents[key.parent].selectExpr(f"id AS {key.column}", f"true AS has_{key.column}")
-        found = found.join(rows.select(key.column).distinct(), key.column, "left_semi")
-        flagged = join_summary(flagged, found, [key.column], "left")
-        reasons.append(F.when(F.isnull(f"has_{key.column}"), f"unknown_{key.column}"))
+    for column in (column for column in unknown if column in rows.columns):
+        marks = unknown[column].selectExpr(f"id AS {column}", f"'unknown_{column}' AS unknown_{column}")
+        flagged = flagged.join(marks, column, "left")
+        reasons.append(f"unknown_{column}")
     return flagged.select(*rows.columns, F.coalesce(*reasons, F.lit(None).cast("string")).alias("reason"))
 
 
@@ -123,7 +122,7 @@ def reconcile_tables(extracted: Tables, stored: Tables) -> DataFrame:
     """Per table and form, how many ids are the same, different, only extracted or only stored."""
 
     def compare(name: str, fresh: DataFrame, kept: DataFrame) -> DataFrame:
-        row = F.struct(*kept.columns)
+        row = F.struct(F.col(form_column(name)).alias("form"), fingerprint(*kept.columns).alias("content"))
         pairs = fresh.select("id", row.alias("fresh")).join(kept.select("id", row.alias("kept")), "id", "full")
         status = (
             F.when(F.isnull("kept"), "extract_only")
@@ -131,7 +130,7 @@ def reconcile_tables(extracted: Tables, stored: Tables) -> DataFrame:
             .when(F.col("fresh") == F.col("kept"), "same")
             .otherwise("different")
         )
-        form = F.coalesce(F.col("kept")[form_column(name)], F.col("fresh")[form_column(name)])
+        form = F.coalesce("kept.form", "fresh.form")
         return pairs.select(F.lit(name).alias("table_name"), form.alias("form"), status.alias("status"), "id")
 
     return (

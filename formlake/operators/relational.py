@@ -38,16 +38,19 @@ def _one_per_key(
     return chosen.select(*(name if name in keys else f"_chosen.{name}" for name in rows.columns))
 
 
-def absent_from(batch: DataFrame, stored: DataFrame, keys: Sequence[str] = ("id",)) -> DataFrame:
-    """The rows of ``batch`` whose key is not in ``stored``.
+def keys_among(stored: DataFrame, batch: DataFrame, keys: Sequence[str] = ("id",)) -> DataFrame:
+    """The keys of ``stored`` that occur in ``batch``.
 
-    A plain anti join can't broadcast its left side, so it would shuffle every stored key for even
-    the smallest batch. Narrowing the stored keys to the batch's first leaves a bare scan of them
-    whenever Spark finds the batch small enough to broadcast.
+    An anti or outer join can't broadcast the side that it keeps, so joining a batch to a table would
+    shuffle every stored key for even the smallest batch. Narrowing the table first leaves a bare
+    scan of its keys whenever Spark finds the batch small enough to broadcast.
     """
-    keys = list(keys)
-    known = stored.select(*keys).join(batch.select(*keys), keys, "left_semi")
-    return batch.join(known, keys, "left_anti").select(*batch.columns)
+    return stored.select(*keys).join(batch.select(*keys), list(keys), "left_semi")
+
+
+def absent_from(batch: DataFrame, stored: DataFrame, keys: Sequence[str] = ("id",)) -> DataFrame:
+    """The rows of ``batch`` whose key is not in ``stored``. The batch is read twice."""
+    return batch.join(keys_among(stored, batch, keys), list(keys), "left_anti").select(*batch.columns)
 
 
 def join_summary(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from formlake.functions.keys import fingerprint
 from formlake.functions.times import seconds_between
 from formlake.functions.values import lower_ascii
 from formlake.operators.answers import user_ids
@@ -19,11 +20,11 @@ def repeated_submissions(responses: DataFrame, answers: DataFrame) -> DataFrame:
     A response's set of answers is reduced to a 128-bit fingerprint, the XOR of the hashes of its
     distinct members. That ignores their order, and no answer text is shuffled.
     """
-    halves = ["low_bits", "high_bits"]
-    member = ["field", F.isnull("answer"), "answer"]
+    halves = ["low", "high"]
     contents = (
         answers.where(~F.col("data_type_hint").eqNullSafe("hidden"))
-        .select(F.col("response").alias("id"), *(F.xxhash64(F.lit(h), *member).alias(h) for h in halves))
+        .select(F.col("response").alias("id"), fingerprint("field", "answer").alias("member"))
+        .select("id", "member.*")
         .distinct()
         .groupBy("id")
         .agg(*(F.bit_xor(half).alias(half) for half in halves))

@@ -4,3 +4,24 @@ Every job is a function of ``(spark, folder)`` that returns a DataFrame. The fol
 jobs that load or rewrite tables work in a trial warehouse under ``spark.checkpoint.dir`` and return
 what happened there, which shows the effect of a load before it is run on the real warehouse.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+MODULES = ("syncs", "extraction", "scores", "visits", "answers", "maintenance", "audits", "streams", "predictions")
+
+
+def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All jobs by name: the public functions of this package's modules."""
+    modules = [importlib.import_module(f"{__name__}.{name}") for name in MODULES]
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -32,7 +32,7 @@ def sync_delay(spark: SparkSession, folder: str) -> DataFrame:
 def reconcile_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """The warehouse against a fresh extract: how many rows agree, differ or are on one side only."""
     source = TableFolder(spark, folder)
-    return quality.reconcile_tables(flatten.flatten(payloads.parse_replies(source.replies())), source.tables())
+    return quality.reconcile_tables(flatten.extract(source.replies()), source.tables())
 
 
 def reconcile_answers(spark: SparkSession, folder: str) -> DataFrame:

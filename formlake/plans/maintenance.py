@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from formlake.operators import flatten, key_changes, payloads
 from formlake.operators.quality import as_findings, screen
 from formlake.operators.relational import first_per_key
-from formlake.schemas import ANSWERS, FORM_ITEMS, RESPONSES
+from formlake.schemas import ANSWERS, RESPONSES
 from formlake.scratch import Scratch
 from formlake.session import in_parallel
 from formlake.sources.folder import TableFolder
@@ -47,7 +47,7 @@ def upsert_form_items(spark: SparkSession, folder: str) -> DataFrame:
     source = TableFolder(spark, folder)
     warehouse = Warehouse.trial(spark, {"form_items": source.read("form_items")})
     current = flatten.form_items(payloads.form_definitions(source.read("form_definitions")))
-    actions = merging.upsert(warehouse, FORM_ITEMS, current)
+    actions = merging.upsert(warehouse, "form_items", current)
     return warehouse.read("form_items").join(actions, "id", "left").fillna("absent", ["action"])
 
 

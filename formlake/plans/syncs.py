@@ -108,7 +108,7 @@ def dry_run_sync(spark: SparkSession, folder: str) -> DataFrame:
     report = sync(spark, source, source, dry_run=True)
     return small_frame(
         spark,
-        [(*report.cursors, *(report.fetched[name] for name in Tables._fields), report.newest_landed)],
+        [(report.cursors.landed, report.cursors.submitted, *(report.fetched[name] for name in Tables._fields), report.newest_landed)],
         "landed_cursor timestamp_ntz, submitted_cursor timestamp_ntz, forms bigint, form_items bigint, "
         "responses bigint, answers bigint, newest_landed timestamp_ntz",
     )
@@ -149,7 +149,7 @@ def scheduled_sync_runs(spark: SparkSession, folder: str) -> DataFrame:
     for day, run in run_schedule(warehouse, source.read("response_pages"), calendar.SUNDAY).items():
         last_landing = run.newest_landed or last_landing
         counts = [counted[name] for counted in (run.fetched, run.added) for name in stored]
-        runs.append((day, run.log_id, day.weekday() == calendar.SUNDAY, *run.cursors, *counts, last_landing))
+        runs.append((day, run.log_id, day.weekday() == calendar.SUNDAY, run.cursors.landed, run.cursors.submitted, *counts, last_landing))
     return small_frame(
         spark,
         runs,

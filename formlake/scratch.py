@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterable
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,9 +56,10 @@ class Scratch:
         rows.write.partitionBy(*partition_by).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
-    def keep_all(self, frames: Iterable[DataFrame]) -> list[DataFrame]:
+    def keep_all(self, frames: Mapping[str, DataFrame], *partition_by: str) -> dict[str, DataFrame]:
         """:meth:`keep` several independent DataFrames side by side."""
-        return in_parallel(self.spark, (partial(self.keep, rows) for rows in frames))
+        writes = (partial(self.keep, rows, *partition_by) for rows in frames.values())
+        return dict(zip(frames, in_parallel(self.spark, writes)))
 
     def move(self, source: str, target: str) -> None:
         """Rename one subfolder to another, if it exists. Both names are relative to this folder."""

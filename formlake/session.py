@@ -14,9 +14,13 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
-# One form or question can hold a large share of all rows. By default Spark leaves such a join
-# partition whole if splitting it would cost the next step a shuffle; the shuffle is far cheaper.
-QUERY_DEFAULTS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+QUERY_DEFAULTS = {
+    # One form or question can hold a large share of all rows. By default Spark leaves such a join
+    # partition whole if splitting it would cost the next step a shuffle; the shuffle is far cheaper.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # All joins are on text ids, which are slow to sort. Hash them where every partition proves small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
+}
 
 
 def apply_defaults(spark: SparkSession, defaults: Mapping[str, str] = QUERY_DEFAULTS) -> None:

@@ -29,7 +29,7 @@ from pyspark.sql.types import StructType
 
 from formlake.functions.times import seconds_between, time_literal
 from formlake.operators import payloads
-from formlake.operators.cursors import Cursors
+from formlake.operators.cursors import Cursors, with_cursor
 from formlake.operators.relational import union_all
 from formlake.schemas import FORM_DEFINITIONS, FORM_LIST_PAGES, RESPONSE_PAGES, Replies, Table
 from formlake.scratch import Scratch
@@ -198,14 +198,8 @@ class LiveService:
         it to, and the last one stays open. A span of a few seconds is taken however full it is.
         """
         since, until, part = F.col("since"), F.col("until"), F.col("part")
-        spans = forms.withColumn("completed", F.explode(F.lit([True, False]))).withColumns(
-            {
-                "since": F.when(F.col("completed"), time_literal(cursors.submitted)).otherwise(
-                    time_literal(cursors.landed)
-                ),
-                "until": F.lit(None).cast("timestamp_ntz"),
-            }
-        )
+        kinds = forms.withColumn("completed", F.explode(F.lit([True, False])))
+        spans = with_cursor(kinds, cursors, "since").withColumn("until", F.lit(None).cast("timestamp_ntz"))
         part_seconds = F.floor(seconds_between(since, F.coalesce(until, time_literal(_utc_now()))) / _PARTS_PER_SPLIT)
         step = F.make_dt_interval(secs=part_seconds)
         too_full = (F.col("total") > self.split_above) & (part_seconds > 0)

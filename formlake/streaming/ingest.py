@@ -13,9 +13,9 @@ from formlake.functions.scores import LOWEST_PASSIVE, RECOMMENDATION_TYPES
 from formlake.functions.values import as_number
 from formlake.operators import flatten, payloads
 from formlake.operators.payload_audits import problems_in
-from formlake.operators.quality import flag_broken_links
+from formlake.operators.quality import flag_unknown
 from formlake.operators.relational import absent_from, first_per_key, union_all, with_computed
-from formlake.schemas import ANSWERS, RESPONSES, Table
+from formlake.schemas import Table
 from formlake.scratch import Scratch
 from formlake.streaming.sinks import KeyedTable, for_each_batch
 from formlake.warehouse import loading
@@ -50,11 +50,10 @@ DETRACTOR_ALERTS = Table(
 def sync_forms(warehouse: Warehouse, form_list_pages: DataFrame, form_definitions: DataFrame) -> None:
     """Add new forms and items, which :func:`sync_responses` needs to accept their responses."""
     with Scratch(warehouse.spark, "sync-forms") as scratch:
-        listings, definitions = scratch.keep_all(
-            [payloads.form_listings(form_list_pages), payloads.form_definitions(form_definitions)]
-        )
-        forms, items = scratch.keep_all([flatten.forms(listings, definitions), flatten.form_items(definitions)])
-        checked = loading.check(warehouse, scratch, {"forms": forms, "form_items": items})
+        listings = scratch.keep(payloads.form_listings(form_list_pages))
+        definitions = scratch.keep(payloads.form_definitions(form_definitions))
+        batch = {"forms": flatten.forms(listings, definitions), "form_items": flatten.form_items(definitions)}
+        checked = loading.check(warehouse, scratch, scratch.keep_all(batch))
         unusable = [problems_in(listings, "form_list_pages"), problems_in(definitions, "form_definitions")]
         loading.commit(warehouse, checked, union_all(unusable))
 
@@ -69,20 +68,22 @@ def sync_responses(
     the two arrive in one batch or apart.
     """
 
-    def best_copies(candidates: DataFrame, table: Table) -> DataFrame:
-        parents = {name: warehouse.read(name) for name in ("forms", "form_items")}
-        flagged = flag_broken_links(candidates, table.name, parents)
-        best = first_per_key(flagged, ["id"], [F.col("reason").isNotNull(), "preference"])
-        return best.select(*table.columns, "reason")
-
     def load(parsed: DataFrame, batch_id: int) -> None:
         with Scratch(warehouse.spark, "stream-sync") as scratch:
             items = scratch.keep(parsed)
-            extracted = {
-                "responses": best_copies(flatten.response_candidates(items), RESPONSES),
-                "answers": best_copies(flatten.with_answer_keys(flatten.answer_candidates(items)), ANSWERS),
+            candidates = scratch.keep_all(flatten.candidates(items))
+            unknown = scratch.keep_all(
+                {
+                    column: loading.unknown_ids(candidates.values(), column, warehouse.read(parent))
+                    for column, parent in (("form", "forms"), ("field", "form_items"))
+                }
+            )
+            best_first = [F.col("reason").isNotNull(), "preference"]
+            best = {
+                name: first_per_key(flag_unknown(rows, unknown), ["id"], best_first).drop(*flatten.CANDIDATE_COLUMNS)
+                for name, rows in candidates.items()
             }
-            batch = loading.stage(scratch, extracted)
+            batch = loading.stage(scratch, best)
             new = {name: absent_from(rows, warehouse.read(name)) for name, rows in batch.rows.items()}
             loading.commit(warehouse, new, problems_in(items, "response_pages"))
         _log_once(warehouse, checkpoint, batch_id, batch)

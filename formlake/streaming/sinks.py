@@ -93,7 +93,7 @@ class BatchTable:
         self._warehouse = warehouse
         self._table = table
         self._name = warehouse.full_name(table.name)
-        warehouse.create_table(_with_batch_id(table, table.name), partition_by="batch_id")
+        warehouse.create_table(_with_batch_id(table, table.name), "PARTITIONED BY (batch_id)")
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         rows.sparkSession.sql(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import json
 import re
 import threading
 import uuid
@@ -26,7 +28,7 @@ LAST_LANDING = "last_landing"
 VIEWS = {"super_answers": answers.super_answers, "nps": nps.summary, "nps_daily": nps.daily}
 STORED_TABLES = (*DATA_TABLES, OPTIONS, SYNCLOG)
 
-_FIRST_OPTION = (1, LAST_LANDING, None, "Newest landing, in UTC, of the last batch that had one")
+_RESPONSE_ID = {"responses": "id", "answers": "response"}
 _SIDE_SUFFIX = "__next"
 
 
@@ -51,34 +53,32 @@ class Warehouse:
         """A warehouse of its own in scratch space, holding a copy of ``contents`` and no views."""
         name = f"trial_{uuid.uuid4().hex[:12]}"
         warehouse = cls(spark, f"formlake_{name}", f"{name}_")
-        warehouse.create_tables(location=Scratch(spark, "warehouse").path)
-        warehouse.load(contents or {})
+        warehouse._create_tables(location=Scratch(spark, "warehouse").path)
+        warehouse.load({"options": warehouse._initial_options(), **(contents or {})})
+        if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+            atexit.register(warehouse._drop_trial)
         return warehouse
 
     def full_name(self, name: str) -> str:
         return f"{self.database}.{self.prefix}{name}"
 
-    def create(self, location: str | None = None) -> None:
-        """Set the warehouse up from scratch. Existing data and options are lost; the log is kept."""
-        self.create_tables(location)
+    def create(self, location: str | None = None, buckets: int | None = None) -> None:
+        """Set the warehouse up from scratch. Existing data and options are lost; the log is kept.
+
+        With ``buckets``, responses and answers are stored in that many buckets of the response id,
+        so that reports join them without a shuffle.
+        """
         for table in (*DATA_TABLES, OPTIONS):
-            self.spark.sql(f"TRUNCATE TABLE {self.full_name(table.name)}")
-        self.append("options", small_frame(self.spark, [_FIRST_OPTION], OPTIONS.ddl))
+            for name in (table.name + _SIDE_SUFFIX, table.name):
+                self.spark.sql(f"DROP TABLE IF EXISTS {self.full_name(name)}")
+        self._create_tables(location, buckets)
+        self.append("options", self._initial_options())
         self.define_views()
 
-    def create_tables(self, location: str | None = None) -> None:
-        """Create, empty, whichever of the database and its six tables is missing."""
-        place = "" if location is None else f"LOCATION {_sql_text(location)}"
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} {place}")
-        for table in STORED_TABLES:
-            self.create_table(table)
-
-    def create_table(self, table: Table, partition_by: str | None = None) -> None:
+    def create_table(self, table: Table, layout: str = "") -> None:
+        """Create a table unless it exists. ``layout`` is a partitioning or bucketing clause."""
         self._finish_swap(table.name)
-        layout = f"PARTITIONED BY ({partition_by})" if partition_by else ""
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.full_name(table.name)} ({table.ddl}) USING parquet {layout}"
-        )
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.full_name(table.name)} ({table.ddl}) USING parquet {layout}")
 
     def define_views(self, names: Sequence[str] = tuple(VIEWS)) -> None:
         """Let this session's SQL query the reports as ``<prefix><name>``."""
@@ -104,9 +104,21 @@ class Warehouse:
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add ``rows``, which are matched to the table by column name."""
-        rows.select(*self.read(name).columns).write.insertInto(self.full_name(name))
+        table = self.full_name(name)
+        details = json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {table} AS JSON").collect()[0][0])
+        rows = rows.select(*(column["name"] for column in details["columns"]))
+        if "num_buckets" in details:
+            # Otherwise every task would write a file of its own into every bucket.
+            rows = rows.repartition(details["num_buckets"], *details["bucket_columns"])
+        rows.write.insertInto(table)
         self._refresh_views(name)
 
+    def append_and_count(self, name: str, rows: DataFrame) -> int:
+        """:meth:`append`, counting the rows from the new files and not by computing them again."""
+        start = self.bookmark(name)
+        self.append(name, rows)
+        return start.added(name).count()
+
     def load(self, contents: Mapping[str, DataFrame]) -> None:
         """Append to several tables at once, without any check."""
         in_parallel(self.spark, (partial(self.append, *table) for table in contents.items()))
@@ -116,9 +128,7 @@ class Warehouse:
 
         Stored rows never change, so doing it again adds nothing.
         """
-        start = self.bookmark(name)
-        self.append(name, absent_from(rows, self.read(name), keys))
-        return start.added(name).count()
+        return self.append_and_count(name, absent_from(rows, self.read(name), keys))
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make ``rows``, which may be computed from the table itself, its only content.
@@ -126,10 +136,12 @@ class Warehouse:
         They go to a side table, and the old content stays readable until that is complete. If the
         application dies during the swap, the next access finishes it.
         """
-        self._finish_swap(name)
+        self.create_table(Table(name, dict(rows.dtypes)))
         table, side = self.full_name(name), self.full_name(name + _SIDE_SUFFIX)
-        rows.write.saveAsTable(side, format="parquet", mode="overwrite")
-        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        self.spark.sql(f"DROP TABLE IF EXISTS {side}")
+        self.spark.sql(f"CREATE TABLE {side} LIKE {table}")
+        self.append(name + _SIDE_SUFFIX, rows)
+        self.spark.sql(f"DROP TABLE {table}")
         self._finish_swap(name)
         self._refresh_views(name)
 
@@ -155,7 +167,7 @@ class Warehouse:
 
     def set_options(self, values: Mapping[str, str]) -> None:
         """Change or add options. The table holds a handful of settings and is rewritten whole."""
-        stored = self.read("options").collect() or [_FIRST_OPTION]
+        stored = self.read("options").collect()
         rows = [(key, name, values.get(name, value), comment) for key, name, value, comment in stored]
         for name in sorted(values.keys() - {row[1] for row in rows}):
             rows.append((max(row[0] for row in rows) + 1, name, values[name], None))
@@ -178,6 +190,21 @@ class Warehouse:
         self.append("synclog", small_frame(self.spark, [entry], SYNCLOG.ddl))
         return log_id
 
+    def _create_tables(self, location: str | None, buckets: int | None = None) -> None:
+        place = "" if location is None else f"LOCATION {_sql_text(location)}"
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} {place}")
+        for table in STORED_TABLES:
+            column = _RESPONSE_ID.get(table.name)
+            self.create_table(table, f"CLUSTERED BY ({column}) INTO {buckets} BUCKETS" if buckets and column else "")
+
+    def _initial_options(self) -> DataFrame:
+        option = (1, LAST_LANDING, None, "Newest landing, in UTC, of the last batch that had one")
+        return small_frame(self.spark, [option], OPTIONS.ddl)
+
+    def _drop_trial(self) -> None:
+        if SparkSession.getActiveSession():
+            self.spark.sql(f"DROP DATABASE IF EXISTS {self.database} CASCADE")
+
     def _finish_swap(self, name: str) -> None:
         table, side = self.full_name(name), self.full_name(name + _SIDE_SUFFIX)
         if not self.spark.catalog.tableExists(table) and self.spark.catalog.tableExists(side):
@@ -195,7 +222,9 @@ class Bookmark:
 
     def __init__(self, warehouse: Warehouse, names: Sequence[str]):
         self._warehouse = warehouse
-        self._files = {name: set(warehouse.read(name).inputFiles()) for name in names}
+        tables = {name: warehouse.read(name) for name in names}
+        self._files = {name: set(table.inputFiles()) for name, table in tables.items()}
+        self._schemas = {name: table.schema for name, table in tables.items()}
 
     def before(self, name: str) -> DataFrame:
         return self._read(name, self._files[name])
@@ -204,10 +233,9 @@ class Bookmark:
         return self._read(name, set(self._warehouse.read(name).inputFiles()) - self._files[name])
 
     def _read(self, name: str, files: set[str]) -> DataFrame:
-        table = self._warehouse.read(name)
         if not files:
-            return table.where(F.lit(False))
-        return self._warehouse.spark.read.schema(table.schema).parquet(*map(unquote, sorted(files)))
+            return self._warehouse.read(name).where(F.lit(False))
+        return self._warehouse.spark.read.schema(self._schemas[name]).parquet(*map(unquote, sorted(files)))
 
 
 def _sql_text(text: str) -> str:

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formlake.operators import nps
@@ -25,61 +25,55 @@ def insert_staged(warehouse: Warehouse, table: Table, staged: DataFrame) -> int:
     """
     sound, findings = screen(staged, table)
     earliest = first_per_key(sound, ["id"], ["load_seq"])
-    added, _ = in_parallel(
-        warehouse.spark,
-        [lambda: warehouse.insert_new(table.name, earliest), lambda: warehouse.quarantine(findings)],
-    )
+    with Scratch(warehouse.spark, "insert") as scratch:
+        added, _ = in_parallel(
+            warehouse.spark,
+            [lambda: warehouse.insert_new(table.name, scratch.keep(earliest)), partial(warehouse.quarantine, findings)],
+        )
     return added
 
 
-def upsert(
-    warehouse: Warehouse,
-    table: Table,
-    incoming: DataFrame,
-    may_replace: Callable[[Column, Column], Column] | None = None,
-) -> DataFrame:
+def upsert(warehouse: Warehouse, name: str, incoming: DataFrame) -> DataFrame:
     """Insert the ``incoming`` rows, one per id, or let them replace the stored row whole.
 
-    ``may_replace(new, old)`` gets both rows as structs and can protect the stored one. The table is
-    rewritten only if a row really changes. Returns ``(id, action, changed_columns)`` for each
-    incoming row, the action being ``inserted``, ``updated`` or ``unchanged``.
+    A stored submission is never taken back by an unsubmitted copy. The table is rewritten only if
+    a row really changes. Returns ``(id, action, changed_columns)`` for each incoming row, the action
+    being ``inserted``, ``updated`` or ``unchanged``.
     """
-    stored = warehouse.read(table.name)
-    row, new, old = F.struct(*table.columns), F.col("new"), F.col("old")
+    stored, scratch = warehouse.read(name), Scratch(warehouse.spark, "upsert")
+    incoming = scratch.keep(incoming)
+    row, new, old = F.struct(*stored.columns), F.col("new"), F.col("old")
+    replaces = new != old
+    if name == RESPONSES.name:
+        replaces &= new["submitted"].isNotNull() | old["submitted"].isNull()
+    action = F.when(old.isNull(), "inserted").when(replaces, "updated").otherwise("unchanged")
+    differing = names_where({column: ~new[column].eqNullSafe(old[column]) for column in stored.columns})
+
     counterparts = stored.join(incoming, "id", "left_semi").select("id", row.alias("old"))
-    replaces = (new != old) & (may_replace(new, old) if may_replace else True)
-    differing = names_where({column: ~new[column].eqNullSafe(old[column]) for column in table.columns})
-    decisions = incoming.select("id", row.alias("new")).join(counterparts, "id", "left").select(
-        "new.*",
-        F.when(old.isNull(), "inserted").when(replaces, "updated").otherwise("unchanged").alias("action"),
-        F.when(replaces, F.array_join(differing, ",")).alias("changed_columns"),
+    decisions = scratch.keep(
+        incoming.select("id", row.alias("new"))
+        .join(counterparts, "id", "left")
+        .select("new.*", action.alias("action"), F.when(replaces, F.array_join(differing, ",")).alias("changed_columns"))
     )
-    decisions = Scratch(warehouse.spark, "upsert").keep(decisions)
     actions = {row.action for row in decisions.select("action").distinct().collect()}
-
-    written = decisions.where(F.col("action") != "unchanged").select(*table.columns)
+    written = decisions.where(F.col("action") != "unchanged").select(*stored.columns)
     if "updated" in actions:
-        warehouse.replace(table.name, stored.join(written, "id", "left_anti").unionByName(written))
+        warehouse.replace(name, stored.join(written, "id", "left_anti").unionByName(written))
     elif "inserted" in actions:
-        warehouse.append(table.name, written)
+        warehouse.append(name, written)
     return decisions.select("id", "action", "changed_columns")
 
 
 def upsert_staged_responses(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     """Merge staged responses so that a visit stored as unsubmitted gets its later submission.
 
-    Within the batch a submitted row beats an unsubmitted one, and then the later write wins. A
-    stored submission is never taken back.
+    Within the batch a submitted row beats an unsubmitted one, and then the later write wins. Rows
+    that lack a required value are quarantined.
     """
     sound, findings = screen(staged, RESPONSES)
     latest = last_per_key(sound, ["id"], [F.col("submitted").isNotNull(), "load_seq"])
-
-    def keeps_submission(new: Column, old: Column) -> Column:
-        return new["submitted"].isNotNull() | old["submitted"].isNull()
-
     decisions, _ = in_parallel(
-        warehouse.spark,
-        [lambda: upsert(warehouse, RESPONSES, latest, keeps_submission), lambda: warehouse.quarantine(findings)],
+        warehouse.spark, [partial(upsert, warehouse, RESPONSES.name, latest), partial(warehouse.quarantine, findings)]
     )
     return decisions
 
