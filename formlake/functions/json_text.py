@@ -6,6 +6,7 @@ and respells the numbers and escapes of any value that it hands back as text.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -16,8 +17,9 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "damage",
 }
-_END = "formlake:end"
-_NUMERAL = "formlake:numeral"
+
+# Keys that are put around or into a document. They are random, so that no document can hold them.
+_PAIR, _END, _NUMERAL = (f"k{secrets.token_hex(8)}" for _ in range(3))
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _PLAIN_INTEGER = r"(?:0|-?[1-9]\d*+)(?![.eE\d])"
@@ -31,38 +33,34 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def parse_object(text: Column, fields: str) -> Column:
-    """``text`` as a struct of the DDL ``fields``; null unless all of it is one valid JSON object.
+def _parse_whole(text: Column, schema: str) -> Column:
+    """``text`` as ``schema``, a struct or map that can hold the end marker; null unless it is one object.
 
-    The text is parsed as the first of two list elements. The second is reached only if the first
-    ends exactly where the text does, so a single pass both checks and reads it.
+    The text is parsed as the first of two list elements. The second, the marker, is reached only if
+    the first ends exactly where the text does, so a single pass both checks and reads it.
     """
-    wrapped = F.concat(F.lit('{"pair":['), text, F.lit(f',{{"{_END}":true}}]}}'))
-    schema = f"pair array<struct<{fields}, `{_END}`: boolean>>, damage string"
+    wrapped = F.concat(F.lit(f'{{"{_PAIR}":['), text, F.lit(f',{{"{_END}":""}}]}}'))
 
     def unwrap(parsed: Column) -> Column:
-        pair = parsed["pair"]
-        whole = parsed["damage"].isNull() & (F.size(pair) == 2) & F.get(pair, 1)[_END]
-        return F.when(whole, F.get(pair, 0).dropFields(f"`{_END}`"))
+        closed = F.get(parsed[_PAIR], 1)[_END].isNotNull()
+        return F.when(parsed["damage"].isNull() & closed, F.get(parsed[_PAIR], 0))
 
-    return let(F.from_json(wrapped, schema, _STRICT), unwrap)
+    return let(F.from_json(wrapped, f"{_PAIR} array<{schema}>, damage string", _STRICT), unwrap)
 
 
-def is_object(text: Column) -> Column:
-    """Whether all of ``text`` is one valid JSON object."""
-    return parse_object(text, "`formlake:unused`: string").isNotNull()
+def parse_object(text: Column, fields: str) -> Column:
+    """``text`` as a struct of the DDL ``fields``; null unless all of it is one valid JSON object."""
+    return let(_parse_whole(text, f"struct<{fields}, {_END}: string>"), lambda found: found.dropFields(_END))
 
 
 def parse_members(text: Column) -> Column:
     """``text`` as a map from key to value text; null unless all of it is one valid JSON object."""
-    wrapped = F.concat(F.lit('{"pair":['), text, F.lit(f',{{"{_END}":""}}]}}'))
+    return _parse_whole(text, "map<string,string>")
 
-    def unwrap(parsed: Column) -> Column:
-        pair = parsed["pair"]
-        closed = (F.size(pair) == 2) & F.map_contains_key(F.get(pair, 1), _END)
-        return F.when(parsed["damage"].isNull() & closed, F.get(pair, 0))
 
-    return let(F.from_json(wrapped, "pair array<map<string,string>>, damage string", _STRICT), unwrap)
+def is_object(text: Column) -> Column:
+    """Whether all of ``text`` is one valid JSON object."""
+    return _parse_whole(text, f"struct<{_END}: string>").isNotNull()
 
 
 def protect_numerals(text: Column) -> Column:

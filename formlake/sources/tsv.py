@@ -9,7 +9,8 @@ from formlake.schemas import Table
 
 ROWS_PER_FILE = 3000
 
-# Quotes are doubled and not escaped, so that a backslash is an ordinary character.
+# Quotes are doubled and not escaped, so that a backslash is an ordinary character. The escape's own
+# escape must be named too: by default it is U+0000, which would then be swallowed.
 _FORMAT = {
     "sep": "\t",
     "header": True,
@@ -17,6 +18,7 @@ _FORMAT = {
     "lineSep": "\n",
     "quote": '"',
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",

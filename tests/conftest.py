@@ -35,6 +35,11 @@ def sample_folder():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_sample_folder():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_folder(tmp_path_factory):
     return write_folder(tmp_path_factory.mktemp("odd"), **odd_tables.generate(seed=1))

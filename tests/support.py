@@ -1,6 +1,7 @@
 """Writing small tables, running SQL on them and comparing results."""
 
 import math
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -24,6 +25,22 @@ def at(text):
     return datetime.fromisoformat(text)
 
 
+@contextmanager
+def spark_settings(spark, settings):
+    """Apply ``settings`` for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def write_folder(path, **tables):
     """Write lists of dicts as a table folder. Missing tables are empty and missing values null."""
     for name, table in FOLDER_TABLES.items():
