@@ -59,6 +59,11 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(spark.sql(args.statement), args.output)
 
 
+def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
+    for folder in Warehouse(spark, args.database, args.prefix).unused_folders():
+        print(folder)
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(plans.jobs()[args.job](spark, args.folder), args.output)
 
@@ -112,6 +117,9 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("statement")
     sql.set_defaults(command=_sql)
 
+    unused = commands.add_parser("unused", parents=[warehouse], help="list the folders that no table uses any more")
+    unused.set_defaults(command=_unused)
+
     run = commands.add_parser("run", parents=[result], help="run a ready-made job over a folder of tables")
     run.add_argument("job", choices=plans.jobs(), metavar="job", help="one of %(choices)s")
     run.add_argument("folder")

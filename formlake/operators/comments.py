@@ -65,13 +65,20 @@ def themes(
         {"words": F.sort_array(F.array_distinct(words(F.col("text")))), "answered": F.col("score").isNotNull()}
     )
     wordings = scratch.keep(
-        remover.transform(worded).groupBy("terms").agg(F.count("*").alias("comments"), *count_buckets()).sortWithinPartitions("terms")
+        remover.transform(worded)
+        .groupBy("terms")
+        .agg(F.count("*").alias("comments"), *count_buckets())
+        .sortWithinPartitions("terms")
     )
     everything = F.lit(wordings.agg(F.sum("comments")).first()[0])
-    uses = wordings.select(F.explode("terms").alias("term"), "comments").groupBy("term").agg(F.sum("comments").alias("uses"))
-    rarity = F.log(1 + everything / F.col("uses")).alias("rarity")
     vocabulary = scratch.keep(
-        uses.where(F.col("uses") >= least_uses).orderBy(F.desc("uses"), "term").limit(vocabulary_size).select("*", rarity)
+        wordings.select(F.explode("terms").alias("term"), "comments")
+        .groupBy("term")
+        .agg(F.sum("comments").alias("uses"))
+        .where(F.col("uses") >= least_uses)
+        .withColumn("rarity", F.log1p(everything / F.col("uses")))
+        .orderBy(F.desc("uses"), "term")
+        .limit(vocabulary_size)
     )
     assigned = scratch.keep(_clustered(wordings, vocabulary, count))
 

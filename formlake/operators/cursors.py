@@ -16,7 +16,7 @@ from formlake.functions.times import EPOCH, MINUTES_PER_DAY, seconds_between, ti
 from formlake.operators.flatten import copy_order
 from formlake.operators.ordering import with_previous
 from formlake.operators.payloads import usable
-from formlake.operators.relational import join_summary, union_all
+from formlake.operators.relational import as_lookup, union_all
 
 _TIMES = ("landed", "submitted")
 
@@ -48,7 +48,7 @@ def with_cursor(rows: DataFrame, cursors: Cursors, name: str) -> DataFrame:
     if cursors.by_form is None:
         joined, landed, submitted = rows, time_literal(cursors.landed), time_literal(cursors.submitted)
     else:
-        joined = join_summary(rows, cursors.by_form, ["form"], "left")
+        joined = rows.join(as_lookup(cursors.by_form), "form", "left")
         landed, submitted = (F.coalesce(f"{time}_cursor", time_literal(EPOCH)) for time in _TIMES)
     return joined.select(*rows.columns, F.when(F.col("completed"), submitted).otherwise(landed).alias(name))
 
@@ -58,10 +58,8 @@ def _is_behind(cursor: str) -> Column:
     return F.coalesce(F.col("cursor_time") < F.col(cursor), F.lit(False))
 
 
-def since(copies: DataFrame, cursors: Cursors | None) -> DataFrame:
-    """The copies from the cursors on, or all without any. Those at a cursor stay, as repeats do no harm."""
-    if cursors is None:
-        return copies
+def since(copies: DataFrame, cursors: Cursors) -> DataFrame:
+    """The copies from the cursors on. Those exactly at a cursor stay, as loading twice does no harm."""
     return with_cursor(copies, cursors, "cursor").where(~_is_behind("cursor")).drop("cursor")
 
 

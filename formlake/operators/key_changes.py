@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from formlake.functions.keys import answer_text, long_key
 from formlake.operators.graphs import chain_ends, reachable
-from formlake.operators.relational import join_summary, last_per_key, union_all, with_computed
+from formlake.operators.relational import as_lookup, last_per_key, union_all, with_computed
 from formlake.schemas import FOREIGN_KEYS, Tables
 from formlake.scratch import Scratch
 from formlake.session import in_parallel
@@ -64,7 +64,7 @@ def delete_cascading(tables: Tables, key_changes: DataFrame) -> Deletion:
     for name, rows in tables.by_name().items():
         removed[name] = scratch.keep(directly_hit(name, rows))
         if name == "form_items":
-            removed[name] = _with_descendants(removed[name], rows)
+            removed[name] = scratch.keep(_with_descendants(removed[name], rows))
 
     return Deletion(
         Tables(*(rows.join(removed[name], "id", "left_anti") for name, rows in tables.by_name().items())),
@@ -142,7 +142,7 @@ def _refuse_contested(requests: DataFrame) -> DataFrame:
     target = ["entity", "new_id"]
     contested = requests.where(F.isnull("reason")).groupBy(*target).count().where("count > 1")
     reason = F.coalesce("reason", F.when(F.col("count").isNotNull(), "id_contested"))
-    return join_summary(requests, contested, target, "left").withColumn("reason", reason).select(*requests.columns)
+    return requests.join(as_lookup(contested), target, "left").withColumn("reason", reason).select(*requests.columns)
 
 
 def rekey_cascading(tables: Tables, key_changes: DataFrame) -> Rekeying:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from formlake.functions.scores import LOWEST_PASSIVE
 from formlake.functions.times import time_literal
 from formlake.functions.values import url_host, words
-from formlake.operators.relational import join_summary
+from formlake.operators.relational import as_lookup
 from formlake.scratch import Scratch
 
 # How far, in log-odds, one trait or one form is expected to move a prediction before any evidence.
@@ -69,8 +69,10 @@ def predict_submission(responses: DataFrame, cutoff: datetime) -> DataFrame:
     each gets a shift of its own from its visits' residuals, shrunk towards 0 while they are few.
     """
     browser = F.transform(words(F.coalesce("agent", F.lit(""))), lambda word: F.concat(F.lit("agent:"), word))
-    setting = F.array(F.concat(F.lit("site:"), url_host(F.col("referer"))), F.format_string("hour:%d", F.hour("landed")))
-    visits = responses.withColumns({"traits": F.concat(browser, setting), "actual": F.col("submitted").isNotNull()})
+    site, hour = F.concat(F.lit("site:"), url_host(F.col("referer"))), F.concat(F.lit("hour:"), F.hour("landed"))
+    visits = responses.withColumns(
+        {"traits": F.concat(browser, F.array(site, hour)), "actual": F.col("submitted").isNotNull()}
+    )
     earlier = visits.where(F.col("landed") < time_literal(cutoff))
     later = visits.where(F.col("landed") >= time_literal(cutoff))
 
@@ -80,7 +82,7 @@ def predict_submission(responses: DataFrame, cutoff: datetime) -> DataFrame:
     evidence = F.sum(expected * (1 - expected)) + 1 / _PRIOR_DEVIATION**2
     shifts = predict(earlier).groupBy("form").agg((surplus / evidence).alias("shift"))
     log_odds = F.col("log_odds") + F.coalesce("shift", F.lit(0.0))
-    return join_summary(predict(later), shifts, ["form"], "left").select(
+    return predict(later).join(as_lookup(shifts), "form", "left").select(
         "id", "form", "actual", _chance(log_odds).alias("probability")
     )
 

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from formlake.functions import scores
 from formlake.functions.labels import form_caption
 from formlake.functions.scores import COUNTS, count_buckets, net_promoter_score, pool_buckets
-from formlake.functions.times import MINUTES_PER_DAY, time_slot
+from formlake.functions.times import time_slot
 from formlake.functions.values import as_number
-from formlake.operators.ordering import fill_date_gaps
+from formlake.operators.ordering import cut_into_ranges, fill_date_gaps
 from formlake.operators.relational import in_every_scope
 from formlake.schemas import Tables
 
@@ -129,39 +129,42 @@ def summary(tables: Tables) -> DataFrame:
     )
 
 
-def daily(tables: Tables) -> DataFrame:
+def daily(tables: Tables, as_view: bool = False) -> DataFrame:
     """For each scored answer, the NPS of its day and the running NPS of its question.
 
     Answers run in order of submission, then response id, then answer id. A single window per
-    question would put a popular question in one task, so answers are counted within their minute,
-    and only each minute's closing counts are run across the question and handed back.
+    question would put a popular question in one task. So that order is cut into stretches, answers
+    are counted within their stretch, and only the stretches' totals are run across the question.
+
+    The stretches are ranges of about equal size, which are written down at once. A view must stay
+    lazy to follow its tables, so ``as_view`` takes the minutes of the calendar for them.
     """
-    minute = [*QUESTION, "minute"]
-    in_minute = Window.partitionBy(*minute).orderBy("submitted", "response", "answer_id")
-    so_far = in_minute.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # A minute that Spark knows not to be null gets no extra filter from the join below. Both uses of
-    # these rows then have the same plan and share one shuffle.
-    answers = (
-        submitted_numbers(tables)
-        .withColumn("minute", F.coalesce(time_slot(F.col("submitted"), 1), F.lit(0)))
+    order = ["submitted", "response", "answer_id"]
+    answers = submitted_numbers(tables).drop("sequence")
+    if as_view:
+        answers = answers.withColumn("stretch", time_slot(F.col("submitted"), 1))
+    else:
+        answers = cut_into_ranges(answers, [*QUESTION, *order], "stretch")
+    answers = answers.withColumn("day", F.col("submitted").cast("date"))
+    stretch = [*QUESTION, "day", "stretch"]
+
+    so_far = Window.partitionBy(*stretch).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = answers.withColumns({f"{name}_so_far": count.over(so_far) for name, count in scores.counters().items()})
+
+    earlier = Window.partitionBy(*QUESTION).orderBy("day", "stretch").rowsBetween(Window.unboundedPreceding, -1)
+    same_day = Window.partitionBy(*QUESTION, "day")
+    totals = (
+        answers.groupBy(*stretch)
+        .agg(*count_buckets())
         .select(
-            *minute,
-            "answer_id",
-            "submitted",
-            F.lead(F.lit(False), 1, True).over(in_minute).alias("closes_minute"),
-            *(count.over(so_far).alias(f"{name}_so_far") for name, count in scores.counters().items()),
+            *stretch,
+            *(F.sum(name).over(earlier).alias(f"{name}_earlier") for name in COUNTS),
+            *(F.sum(name).over(same_day).alias(name) for name in COUNTS),
         )
+        .join(questions(tables), QUESTION)
     )
 
-    earlier = Window.partitionBy(*QUESTION).orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
-    same_day = Window.partitionBy(*QUESTION, F.floor(F.col("minute") / MINUTES_PER_DAY))
-    minutes = answers.where("closes_minute").select(
-        *minute,
-        *(F.sum(f"{name}_so_far").over(earlier).alias(f"{name}_earlier") for name in COUNTS),
-        *(F.sum(f"{name}_so_far").over(same_day).alias(name) for name in COUNTS),
-    )
-
-    running = answers.join(minutes.join(questions(tables), QUESTION), minute).withColumns(
+    running = counted.join(totals, stretch).withColumns(
         {
             cumulative: F.coalesce(f"{name}_earlier", F.lit(0)) + F.col(f"{name}_so_far")
             for name, cumulative in _CUMULATIVE.items()

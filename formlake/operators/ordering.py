@@ -14,14 +14,20 @@ from formlake.scratch import Scratch
 from formlake.session import small_frame
 
 
-def number_rows(
-    rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1
-) -> DataFrame:
+def cut_into_ranges(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Cut ``order`` into ranges of about equally many rows, and add each row's range number as ``name``.
+
+    Spark samples the bounds anew whenever it computes them, so the result is written down.
+    """
+    ranged = rows.repartitionByRange(*order).withColumn(name, F.spark_partition_id())
+    return Scratch(rows.sparkSession, "ranges").keep(ranged)
+
+
+def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1) -> DataFrame:
     """Number all rows without gaps, in an ``order`` that has no ties.
 
-    The rows are sorted into ranges and counted within each. The ranges are written down, since
-    Spark samples their bounds anew on every run; their sizes, one number per shuffle partition,
-    then tell where each one starts.
+    The rows are sorted into ranges, numbered within each and written down. The sizes of the ranges,
+    one number per shuffle partition, then tell where each one starts.
     """
     spark = rows.sparkSession
     ranged = Scratch(spark, "numbering").keep(

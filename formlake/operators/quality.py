@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from formlake.functions.keys import fingerprint
 from formlake.functions.values import has_non_ascii
-from formlake.operators.relational import absent_from, join_summary, names_where, union_all
+from formlake.operators.relational import absent_from, as_lookup, names_where, union_all
 from formlake.schemas import FOREIGN_KEYS, ForeignKey, Table, Tables, form_column
 
 _EXACT_JSON = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -65,7 +65,7 @@ def constraint_violations(staged: DataFrame, table: Table) -> DataFrame:
         .where("earliest < latest")
     )
     duplicates = (
-        join_summary(staged, repeated, ["id"])
+        staged.join(as_lookup(repeated), "id")
         .where("load_seq > earliest")
         .selectExpr("load_seq", "'id' AS column_name", "'duplicate' AS rule")
     )

@@ -53,15 +53,13 @@ def absent_from(batch: DataFrame, stored: DataFrame, keys: Sequence[str] = ("id"
     return batch.join(keys_among(stored, batch, keys), list(keys), "left_anti").select(*batch.columns)
 
 
-def join_summary(
-    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join ``rows`` to a ``summary`` that was just aggregated by the same keys.
+def as_lookup(per_key: DataFrame) -> DataFrame:
+    """Prepare rows that were just grouped or joined by a key for a join, on that key, with skewed rows.
 
     Adaptive execution splits a hot join partition only if both sides come straight from a shuffle,
-    and an aggregate on the join keys needs none. Rebalancing the summary gives it one.
+    and these rows would need none. Rebalancing them gives them one.
     """
-    return rows.join(summary.hint("rebalance"), list(keys), how)
+    return per_key.hint("rebalance")
 
 
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:

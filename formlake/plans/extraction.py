@@ -27,6 +27,13 @@ def extract_form_items(spark: SparkSession, folder: str) -> DataFrame:
     return flatten.form_items(payloads.form_definitions(TableFolder(spark, folder).read("form_definitions")))
 
 
+def response_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every delivery of every response, with its page and its times, to trace a stored row back."""
+    copies = payloads.usable(payloads.response_items(_pages(spark, folder)))
+    place = ["page_id", "item_index", "fetched_at", "completed"]
+    return copies.select(*place, "form", "response_id", "landed", "submitted").distinct()
+
+
 def extract_responses(spark: SparkSession, folder: str) -> DataFrame:
     """One row per response, with its times, metadata and submission state."""
     return flatten.responses(payloads.response_items(_pages(spark, folder)))

@@ -57,6 +57,10 @@ EXTRACT_FORMS = f"""
     FROM listed LEFT JOIN defined USING (id)
 """
 
+RESPONSE_COPIES = f"""
+    SELECT page_id, item_index, fetched_at, completed, form, response_id, landed, submitted FROM ({COPIES})
+"""
+
 EXTRACT_RESPONSES = f"""
     SELECT response_id AS id, form, item ->> '$.metadata.network_id' AS ip_address, landed, submitted,
            item ->> '$.metadata.user_agent' AS agent, item ->> '$.metadata.referer' AS referer

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import calendar
 from collections.abc import Mapping
 from contextlib import suppress
 
@@ -15,7 +14,8 @@ from formlake.scratch import Scratch
 from formlake.session import small_frame
 from formlake.sources.folder import TableFolder
 from formlake.warehouse.catalog import STORED_TABLES, VIEWS, Warehouse
-from formlake.warehouse.sync import overwrite_with_snapshot, run_schedule, sync
+from formlake.warehouse.schedule import run_schedule
+from formlake.warehouse.sync import overwrite_with_snapshot, sync
 
 # The column that best tells a reader what a row of each table is about.
 _CONTENT = {"forms": "title", "form_items": "title", "responses": "agent", "answers": "answer"}
@@ -75,7 +75,7 @@ def first_sync(spark: SparkSession, folder: str) -> DataFrame:
 def incremental_sync(spark: SparkSession, folder: str) -> DataFrame:
     """The regular sync: add what is new since the stored cursors, and list the added rows."""
     warehouse = Warehouse.trial(spark, _stored(TableFolder(spark, folder)))
-    start = warehouse.bookmark()
+    start = warehouse.bookmark(*Tables._fields)
     sync(spark, folder, warehouse.database, warehouse.prefix)
     return _overview({name: start.added(name) for name in Tables._fields})
 
@@ -83,7 +83,7 @@ def incremental_sync(spark: SparkSession, folder: str) -> DataFrame:
 def full_resync(spark: SparkSession, folder: str) -> DataFrame:
     """The weekly restart, which recovers late rows and deletes nothing: its effect per table and form."""
     warehouse = Warehouse.trial(spark, _stored(TableFolder(spark, folder)))
-    start = warehouse.bookmark()
+    start = warehouse.bookmark(*Tables._fields)
     report = sync(spark, folder, warehouse, restart=True, count_by_form=True)
     stored = [
         rows.groupBy(F.lit(name).alias("table_name"), F.col(form_column(name)).alias("form")).agg(
@@ -102,13 +102,29 @@ def full_resync(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def updating_sync(spark: SparkSession, folder: str) -> DataFrame:
+    """A sync that also brings edits and later submissions: the rows that it adds or changes."""
+    stored = _stored(TableFolder(spark, folder))
+    warehouse = Warehouse.trial(spark, stored)
+    sync(spark, folder, warehouse, update=True)
+    return _overview({name: rows.exceptAll(stored[name]) for name, rows in warehouse.tables().by_name().items()})
+
+
+def set_aside_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """What a first sync has to leave out and why: unreadable replies and rows with a broken foreign key."""
+    warehouse = Warehouse.trial(spark)
+    sync(spark, folder, warehouse, restart=True)
+    return warehouse.read("quarantine").select("source", "source_id", "item_index", "reason")
+
+
 def dry_run_sync(spark: SparkSession, folder: str) -> DataFrame:
     """One row with the cursors, the batch sizes and the newest landing of a sync that writes nothing."""
     source = TableFolder(spark, folder)
     report = sync(spark, source, source, dry_run=True)
+    sizes = [report.fetched[name] for name in Tables._fields]
     return small_frame(
         spark,
-        [(report.cursors.landed, report.cursors.submitted, *(report.fetched[name] for name in Tables._fields), report.newest_landed)],
+        [(report.cursors.landed, report.cursors.submitted, *sizes, report.newest_landed)],
         "landed_cursor timestamp_ntz, submitted_cursor timestamp_ntz, forms bigint, form_items bigint, "
         "responses bigint, answers bigint, newest_landed timestamp_ntz",
     )
@@ -145,18 +161,7 @@ def scheduled_sync_runs(spark: SparkSession, folder: str) -> DataFrame:
     source = TableFolder(spark, folder)
     stored = {name: source.read(name) for name in ("responses", "answers")}
     warehouse = Warehouse.trial(spark, stored | {"synclog": source.read("sync_log")})
-    runs, last_landing = [], None
-    for day, run in run_schedule(warehouse, source.read("response_pages"), calendar.SUNDAY).items():
-        last_landing = run.newest_landed or last_landing
-        counts = [counted[name] for counted in (run.fetched, run.added) for name in stored]
-        runs.append((day, run.log_id, day.weekday() == calendar.SUNDAY, run.cursors.landed, run.cursors.submitted, *counts, last_landing))
-    return small_frame(
-        spark,
-        runs,
-        "run_date date, log_id bigint, full_read boolean, landed_cursor timestamp_ntz, "
-        "submitted_cursor timestamp_ntz, responses_fetched bigint, answers_fetched bigint, "
-        "responses_added bigint, answers_added bigint, last_landing timestamp_ntz",
-    )
+    return run_schedule(warehouse, source.read("response_pages"))
 
 
 def overwrite_snapshot(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from formlake.functions.labels import duration_label
 from formlake.operators import conversion, respondents, sketches
 from formlake.sources.folder import TableFolder
 
@@ -43,6 +45,13 @@ def completion_time_stats(spark: SparkSession, folder: str) -> DataFrame:
     return conversion.completion_time_stats(conversion.daily(_responses(spark, folder)))
 
 
+def completion_time_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The mean, median and spread of each tracked form's daily time, as minutes and seconds to print."""
+    stats = conversion.completion_time_stats(_tracked_days(TableFolder(spark, folder)))
+    labels = [duration_label(F.col(f"{name}_time")).alias(f"{name}_label") for name in ("mean", "median", "std")]
+    return stats.select("form", *labels)
+
+
 def conversion_by_referer(spark: SparkSession, folder: str) -> DataFrame:
     """Conversion and completion time of each form by the site that its visitors came from."""
     return conversion.by_referer(_responses(spark, folder))

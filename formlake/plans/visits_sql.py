@@ -9,6 +9,15 @@ def closing_monday(day: str) -> str:
     return f"({day} + ((8 - isodow({day})) % 7)::INTEGER)"
 
 
+def _lower_ascii(text: str) -> str:
+    return f"translate({text}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+
+
+def _duration_label(seconds: str) -> str:
+    whole = f"floor(round({seconds}, 6))::BIGINT"
+    return f"CASE WHEN {whole} >= 0 THEN printf('%02dm%02ds', {whole} // 60, {whole} % 60) END"
+
+
 _SECONDS = seconds_between("landed", "submitted")
 
 _EXACT_DAYS = f"""
@@ -50,12 +59,12 @@ WEEKLY_TRUE_CONVERSION = _weeks_of(_EXACT_DAYS)
 FORM_CONVERSION_SUMMARY = f"""
     WITH totals AS (
         SELECT form, sum(landings)::BIGINT AS landings, sum(submissions)::BIGINT AS submissions,
-               avg(avg_time) AS avg_time, floor(round(avg(avg_time), 6))::BIGINT AS seconds
+               avg(avg_time) AS avg_time
         FROM ({_TRACKED_DAYS}) GROUP BY form
     )
     SELECT form, landings, submissions, 100 * submissions / landings AS percent, avg_time,
            printf('%.2f%%', round_even(10000 * submissions / landings, 0) / 100) AS percent_label,
-           CASE WHEN seconds >= 0 THEN printf('%02dm%02ds', seconds // 60, seconds % 60) END AS time_label,
+           {_duration_label("avg_time")} AS time_label,
            concat('«', form, '» ', title) AS caption
     FROM totals LEFT JOIN forms ON forms.id = form
 """
@@ -66,10 +75,11 @@ COMPLETION_TIME_STATS = f"""
     FROM ({REPORTED_DAYS}) GROUP BY form
 """
 
-
-def _lower_ascii(text: str) -> str:
-    return f"translate({text}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
-
+COMPLETION_TIME_LABELS = f"""
+    SELECT form, {_duration_label("mean_time")} AS mean_label, {_duration_label("median_time")} AS median_label,
+           {_duration_label("std_time")} AS std_label
+    FROM ({COMPLETION_TIME_STATS}) WHERE form IN (SELECT form_id FROM tracked_fields)
+"""
 
 CONVERSION_BY_REFERER = f"""
     SELECT form, {_lower_ascii("regexp_extract(coalesce(referer, ''), '://([^/?#:]*)', 1)")} AS host,

@@ -1,4 +1,4 @@
-"""Working folders on shared storage, for intermediate results that must outlive an executor."""
+"""Folders on shared storage that the library makes for itself. They are the only ones it removes."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Mapping
 from functools import partial
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,29 +24,58 @@ def shared_root(spark: SparkSession) -> str:
     raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
 
 
-class Scratch:
-    """A newly made, uniquely named folder under the shared root.
+def _locate(spark: SparkSession, path: str):
+    """Hadoop's file system for ``path``, and the path in its full form."""
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = located.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files, files.makeQualified(located)
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    files, parent = _locate(spark, path)
+    return sorted(entry.getPath().toString() for entry in files.listStatus(parent) if entry.isDirectory())
+
+
+class OwnFolder:
+    """A new folder ``<label>-<random>`` inside ``parent``."""
+
+    _made: ClassVar[dict[str, OwnFolder]] = {}
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.spark = spark
+        self._files, self._folder = _locate(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
+        self._files.mkdirs(self._folder)
+        self.path = self._folder.toString()
+        self._made[self.path] = self
+
+    @classmethod
+    def release(cls, path: str) -> None:
+        """Remove the folder at ``path`` if this application made it, and otherwise leave it alone."""
+        if path in cls._made:
+            cls._made[path].remove()
+
+    def remove(self) -> None:
+        del self._made[self.path]
+        self._files.delete(self._folder, True)
+
+
+class Scratch(OwnFolder):
+    """A working folder under the shared root, for intermediate results that must outlive an executor.
 
     Used as a context manager, it is removed when the block ends. Otherwise it lasts until the
     application ends, so that DataFrames which read from it can be handed to the caller.
     """
 
     def __init__(self, spark: SparkSession, label: str):
-        self.spark = spark
-        name = f"formlake-{label}-{uuid.uuid4().hex}"
-        folder = spark._jvm.org.apache.hadoop.fs.Path(shared_root(spark), name)
-        self._files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
-        self._folder = self._files.makeQualified(folder)
-        self._files.mkdirs(self._folder)
+        super().__init__(spark, shared_root(spark), f"formlake-{label}")
         self._files.deleteOnExit(self._folder)
-        self.path = self._folder.toString()
 
     def __enter__(self) -> Scratch:
         return self
 
     def __exit__(self, *_exception) -> None:
         self._files.cancelDeleteOnExit(self._folder)
-        self._files.delete(self._folder, True)
+        self.remove()
 
     def keep(self, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Write ``rows`` and read them back.

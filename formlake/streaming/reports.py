@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from formlake.functions.scores import COUNTS, count_buckets, net_promoter_score, pool_buckets
 from formlake.operators import conversion, nps
 from formlake.operators.answers import answers_with_item, responses_with_form
-from formlake.operators.relational import join_summary, union_all
+from formlake.operators.relational import as_lookup, union_all
 from formlake.schemas import ANSWERS, RESPONSES, Table, Tables
 from formlake.scratch import Scratch
 from formlake.session import in_parallel
@@ -57,7 +57,8 @@ WIDE_ANSWERS = Table(
 )
 
 _ARRIVED_RESPONSES = Table(
-    "wide_answers_responses", {name: RESPONSES.types[name] for name in ("id", "form", "ip_address", "landed", "submitted")}
+    "wide_answers_responses",
+    {name: RESPONSES.types[name] for name in ("id", "form", "ip_address", "landed", "submitted")},
 )
 _WAITING_ANSWERS = Table("wide_answers_waiting", ANSWERS.types)
 
@@ -127,11 +128,10 @@ def keep_wide_answers(
             matched = answers_with_item(open_answers, at_rest.form_items).join(
                 responses_with_form(partners, at_rest.forms), "response_id"
             )
-            unmatched = join_summary(open_answers, partners.selectExpr("id AS response"), ["response"], "left_anti")
+            unmatched = open_answers.join(as_lookup(partners.selectExpr("id AS response")), "response", "left_anti")
             writes = {arrived: new_responses, waiting: unmatched, wide: matched}
             in_parallel(warehouse.spark, (partial(table.write, rows, batch_id) for table, rows in writes.items()))
-        if batch_id >= 2:
-            waiting.forget(batch_id - 2)
+        waiting.forget(batch_id - 2)
 
     tagged = [responses.withColumn("is_response", F.lit(True)), answers.withColumn("is_response", F.lit(False))]
     return for_each_batch(union_all(tagged), match, checkpoint, every)

@@ -15,8 +15,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from formlake.operators.relational import last_per_key
 from formlake.schemas import Table
+from formlake.scratch import OwnFolder
 from formlake.session import apply_defaults
 from formlake.warehouse.catalog import Warehouse
+from formlake.warehouse.tables import sql_text
 
 # Without a watermark, state grows with the data and doesn't belong on the executors' heaps.
 STREAM_DEFAULTS = {
@@ -87,23 +89,38 @@ class KeyedTable:
 
 
 class BatchTable:
-    """An append-only table with a partition per batch, which a rerun of that batch writes anew."""
+    """An append-only table with a partition per batch, which appears only once it is complete."""
 
     def __init__(self, warehouse: Warehouse, table: Table):
         self._warehouse = warehouse
         self._table = table
-        self._name = warehouse.full_name(table.name)
         warehouse.create_table(_with_batch_id(table, table.name), "PARTITIONED BY (batch_id)")
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        rows.sparkSession.sql(
-            f"INSERT OVERWRITE {self._name} PARTITION (batch_id = {batch_id}) SELECT * FROM {{rows}}",
-            rows=rows.select(*self._table.columns),
-        )
+        """Store ``rows`` as the result of a batch, unless an earlier attempt has."""
+        if not self._holds(batch_id):
+            home = self._warehouse.details(self._table.name)["location"]
+            folder = OwnFolder(self._warehouse.spark, home, f"batch-{batch_id}")
+            rows.select(*self._table.columns).write.mode("append").parquet(folder.path)
+            self._alter(f"ADD {_partition(batch_id)} LOCATION {sql_text(folder.path)}")
 
     def read(self, first_batch: int, last_batch: int) -> DataFrame:
         rows = self._warehouse.read(self._table.name)
         return rows.where(F.col("batch_id").between(first_batch, last_batch)).drop("batch_id")
 
     def forget(self, batch_id: int) -> None:
-        self._warehouse.spark.sql(f"ALTER TABLE {self._name} DROP IF EXISTS PARTITION (batch_id = {batch_id})")
+        if self._holds(batch_id):
+            folder = self._warehouse.details(self._table.name, _partition(batch_id))["location"]
+            self._alter(f"DROP {_partition(batch_id)}")
+            OwnFolder.release(folder)
+
+    def _holds(self, batch_id: int) -> bool:
+        name = self._warehouse.full_name(self._table.name)
+        return bool(self._warehouse.spark.sql(f"SHOW PARTITIONS {name} {_partition(batch_id)}").collect())
+
+    def _alter(self, change: str) -> None:
+        self._warehouse.spark.sql(f"ALTER TABLE {self._warehouse.full_name(self._table.name)} {change}")
+
+
+def _partition(batch_id: int) -> str:
+    return f"PARTITION (batch_id = {batch_id})"

@@ -1,16 +1,13 @@
-"""The warehouse: Parquet tables in one database of Spark's catalog, under a common name prefix."""
+"""The warehouse: four data tables, their views, and the options, log and quarantine of the sync."""
 
 from __future__ import annotations
 
 import atexit
-import json
-import re
 import threading
 import uuid
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import partial
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,132 +15,71 @@ from pyspark.sql import functions as F
 from formlake import __version__
 from formlake.functions.times import utc_now
 from formlake.operators import answers, nps
-from formlake.operators.relational import absent_from
-from formlake.schemas import DATA_TABLES, OPTIONS, QUARANTINE, SYNCLOG, Table, Tables
+from formlake.schemas import DATA_TABLES, OPTIONS, QUARANTINE, SYNCLOG, Tables
 from formlake.scratch import Scratch
-from formlake.session import apply_defaults, in_parallel, small_frame
+from formlake.session import small_frame
+from formlake.warehouse.tables import CatalogTables
 
 LAST_LANDING = "last_landing"
 
-VIEWS = {"super_answers": answers.super_answers, "nps": nps.summary, "nps_daily": nps.daily}
 STORED_TABLES = (*DATA_TABLES, OPTIONS, SYNCLOG)
+VIEWS = {"super_answers": answers.super_answers, "nps": nps.summary, "nps_daily": partial(nps.daily, as_view=True)}
 
 _RESPONSE_ID = {"responses": "id", "answers": "response"}
-_SIDE_SUFFIX = "__next"
 
 
-class Warehouse:
-    """Reads and writes the tables ``<database>.<prefix><name>``. It assumes one writer at a time.
-
-    The tables are managed by the catalog, so they outlast the application wherever the session
-    has a metastore.
-    """
+class Warehouse(CatalogTables):
+    """The warehouse that lies in ``database`` under ``prefix``."""
 
     def __init__(self, spark: SparkSession, database: str, prefix: str = ""):
-        if not re.fullmatch(r"\w+", database, re.ASCII) or not re.fullmatch(r"\w*", prefix, re.ASCII):
-            raise ValueError("A database or prefix may hold only letters, digits and underscores")
-        apply_defaults(spark)
-        self.spark = spark
-        self.database = database
-        self.prefix = prefix
-        self._quarantine_lock = threading.Lock()
+        super().__init__(spark, database, prefix)
+        self._views_lock = threading.Lock()
 
     @classmethod
     def trial(cls, spark: SparkSession, contents: Mapping[str, DataFrame] | None = None) -> Warehouse:
-        """A warehouse of its own in scratch space, holding a copy of ``contents`` and no views."""
+        """A warehouse in scratch space, without views, that holds a copy of ``contents``."""
         name = f"trial_{uuid.uuid4().hex[:12]}"
         warehouse = cls(spark, f"formlake_{name}", f"{name}_")
-        warehouse._create_tables(location=Scratch(spark, "warehouse").path)
+        warehouse._create_missing(Scratch(spark, "warehouse").path)
         warehouse.load({"options": warehouse._initial_options(), **(contents or {})})
         if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
-            atexit.register(warehouse._drop_trial)
+            atexit.register(warehouse._unregister_trial)
         return warehouse
 
-    def full_name(self, name: str) -> str:
-        return f"{self.database}.{self.prefix}{name}"
-
     def create(self, location: str | None = None, buckets: int | None = None) -> None:
-        """Set the warehouse up from scratch. Existing data and options are lost; the log is kept.
+        """Set the warehouse up from scratch: the data tables start empty, and only the log is kept.
 
         With ``buckets``, responses and answers are stored in that many buckets of the response id,
         so that reports join them without a shuffle.
         """
         for table in (*DATA_TABLES, OPTIONS):
-            for name in (table.name + _SIDE_SUFFIX, table.name):
-                self.spark.sql(f"DROP TABLE IF EXISTS {self.full_name(name)}")
-        self._create_tables(location, buckets)
+            self.drop_table(table.name)
+        self._create_missing(location, buckets)
         self.append("options", self._initial_options())
         self.define_views()
 
-    def create_table(self, table: Table, layout: str = "") -> None:
-        """Create a table unless it exists. ``layout`` is a partitioning or bucketing clause."""
-        self._finish_swap(table.name)
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.full_name(table.name)} ({table.ddl}) USING parquet {layout}")
+    def tables(self) -> Tables:
+        return Tables(*map(self.read, Tables._fields))
 
     def define_views(self, names: Sequence[str] = tuple(VIEWS)) -> None:
         """Let this session's SQL query the reports as ``<prefix><name>``."""
-        tables = self.tables()
-        for name in names:
-            VIEWS[name](tables).createOrReplaceTempView(self.prefix + name)
+        with self._views_lock:
+            tables = self.tables()
+            for name in names:
+                VIEWS[name](tables).createOrReplaceTempView(self.prefix + name)
 
     def view(self, name: str) -> DataFrame:
         return self.spark.table(self.prefix + name)
 
-    def read(self, name: str) -> DataFrame:
-        """The table, including what other sessions have written to it."""
-        self._finish_swap(name)
-        self.spark.catalog.refreshTable(self.full_name(name))
-        return self.spark.table(self.full_name(name))
-
-    def tables(self) -> Tables:
-        return Tables(*map(self.read, Tables._fields))
-
-    def bookmark(self, *names: str) -> Bookmark:
-        """Remember what the tables hold now, to read later what has been appended to them."""
-        return Bookmark(self, names or Tables._fields)
-
     def append(self, name: str, rows: DataFrame) -> None:
-        """Add ``rows``, which are matched to the table by column name."""
-        table = self.full_name(name)
-        details = json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {table} AS JSON").collect()[0][0])
-        rows = rows.select(*(column["name"] for column in details["columns"]))
-        if "num_buckets" in details:
-            # Otherwise every task would write a file of its own into every bucket.
-            rows = rows.repartition(details["num_buckets"], *details["bucket_columns"])
-        rows.write.insertInto(table)
-        self._refresh_views(name)
-
-    def append_and_count(self, name: str, rows: DataFrame) -> int:
-        """:meth:`append`, counting the rows from the new files and not by computing them again."""
-        start = self.bookmark(name)
-        self.append(name, rows)
-        return start.added(name).count()
-
-    def load(self, contents: Mapping[str, DataFrame]) -> None:
-        """Append to several tables at once, without any check."""
-        in_parallel(self.spark, (partial(self.append, *table) for table in contents.items()))
-
-    def insert_new(self, name: str, rows: DataFrame, keys: Sequence[str] = ("id",)) -> int:
-        """Add those ``rows``, one per key, whose key isn't stored, and count them.
-
-        Stored rows never change, so doing it again adds nothing.
-        """
-        return self.append_and_count(name, absent_from(rows, self.read(name), keys))
+        super().append(name, rows)
+        for view in self._views_over(name):
+            self.spark.catalog.refreshTable(self.prefix + view)
 
     def replace(self, name: str, rows: DataFrame) -> None:
-        """Make ``rows``, which may be computed from the table itself, its only content.
-
-        They go to a side table, and the old content stays readable until that is complete. If the
-        application dies during the swap, the next access finishes it.
-        """
-        self.create_table(Table(name, dict(rows.dtypes)))
-        table, side = self.full_name(name), self.full_name(name + _SIDE_SUFFIX)
-        self.spark.sql(f"DROP TABLE IF EXISTS {side}")
-        self.spark.sql(f"CREATE TABLE {side} LIKE {table}")
-        self.append(name + _SIDE_SUFFIX, rows)
-        self.spark.sql(f"DROP TABLE {table}")
-        self._finish_swap(name)
-        self._refresh_views(name)
+        super().replace(name, rows)
+        if views := self._views_over(name):
+            self.define_views(views)
 
     def replace_tables(self, tables: Tables) -> None:
         """Replace the four data tables, dependants first.
@@ -158,9 +94,8 @@ class Warehouse:
         """Keep ``(source, source_id, item_index, reason, raw)`` for inspection, each finding once."""
         details = QUARANTINE.columns[1:]
         keyed = findings.select(F.sha2(F.to_json(F.struct(*details)), 256).alias("id"), *details)
-        with self._quarantine_lock:
-            self.create_table(QUARANTINE)
-            self.append("quarantine", keyed.distinct().join(self.read("quarantine"), "id", "left_anti"))
+        self.create_table(QUARANTINE)
+        self.append("quarantine", keyed.distinct().join(self.read("quarantine"), "id", "left_anti"))
 
     def options(self) -> dict[str, str | None]:
         return {row.name: row.value for row in self.read("options").collect()}
@@ -169,15 +104,13 @@ class Warehouse:
         """Change or add options. The table holds a handful of settings and is rewritten whole."""
         stored = self.read("options").collect()
         rows = [(key, name, values.get(name, value), comment) for key, name, value, comment in stored]
-        for name in sorted(values.keys() - {row[1] for row in rows}):
-            rows.append((max(row[0] for row in rows) + 1, name, values[name], None))
+        next_key = max((row.id for row in stored), default=0) + 1
+        new_names = sorted(values.keys() - {row.name for row in stored})
+        rows += [(key, name, values[name], None) for key, name in enumerate(new_names, next_key)]
         self.replace("options", small_frame(self.spark, rows, OPTIONS.ddl))
 
     def log_run(
-        self,
-        fetched: Mapping[str, int],
-        newest_landed: datetime | None,
-        options: Mapping[str, str] | None = None,
+        self, fetched: Mapping[str, int], newest_landed: datetime | None, options: Mapping[str, str] | None = None
     ) -> int:
         """Store a run's newest landing, if any, and other ``options``; then log it and return its id."""
         options = dict(options or {})
@@ -190,9 +123,8 @@ class Warehouse:
         self.append("synclog", small_frame(self.spark, [entry], SYNCLOG.ddl))
         return log_id
 
-    def _create_tables(self, location: str | None, buckets: int | None = None) -> None:
-        place = "" if location is None else f"LOCATION {_sql_text(location)}"
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} {place}")
+    def _create_missing(self, location: str | None, buckets: int | None = None) -> None:
+        self.create_database(location)
         for table in STORED_TABLES:
             column = _RESPONSE_ID.get(table.name)
             self.create_table(table, f"CLUSTERED BY ({column}) INTO {buckets} BUCKETS" if buckets and column else "")
@@ -201,42 +133,11 @@ class Warehouse:
         option = (1, LAST_LANDING, None, "Newest landing, in UTC, of the last batch that had one")
         return small_frame(self.spark, [option], OPTIONS.ddl)
 
-    def _drop_trial(self) -> None:
+    def _views_over(self, table: str) -> list[str]:
+        if table not in Tables._fields:
+            return []
+        return [name for name in VIEWS if self.spark.catalog.tableExists(self.prefix + name)]
+
+    def _unregister_trial(self) -> None:
         if SparkSession.getActiveSession():
             self.spark.sql(f"DROP DATABASE IF EXISTS {self.database} CASCADE")
-
-    def _finish_swap(self, name: str) -> None:
-        table, side = self.full_name(name), self.full_name(name + _SIDE_SUFFIX)
-        if not self.spark.catalog.tableExists(table) and self.spark.catalog.tableExists(side):
-            self.spark.sql(f"ALTER TABLE {side} RENAME TO {table}")
-
-    def _refresh_views(self, changed_table: str) -> None:
-        if changed_table in Tables._fields:
-            for view in (self.prefix + name for name in VIEWS):
-                if self.spark.catalog.tableExists(view):
-                    self.spark.catalog.refreshTable(view)
-
-
-class Bookmark:
-    """The files of some append-only tables at one moment. It tells old rows from new without a join."""
-
-    def __init__(self, warehouse: Warehouse, names: Sequence[str]):
-        self._warehouse = warehouse
-        tables = {name: warehouse.read(name) for name in names}
-        self._files = {name: set(table.inputFiles()) for name, table in tables.items()}
-        self._schemas = {name: table.schema for name, table in tables.items()}
-
-    def before(self, name: str) -> DataFrame:
-        return self._read(name, self._files[name])
-
-    def added(self, name: str) -> DataFrame:
-        return self._read(name, set(self._warehouse.read(name).inputFiles()) - self._files[name])
-
-    def _read(self, name: str, files: set[str]) -> DataFrame:
-        if not files:
-            return self._warehouse.read(name).where(F.lit(False))
-        return self._warehouse.spark.read.schema(self._schemas[name]).parquet(*map(unquote, sorted(files)))
-
-
-def _sql_text(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -48,13 +48,11 @@ def upsert(warehouse: Warehouse, name: str, incoming: DataFrame) -> DataFrame:
         replaces &= new["submitted"].isNotNull() | old["submitted"].isNull()
     action = F.when(old.isNull(), "inserted").when(replaces, "updated").otherwise("unchanged")
     differing = names_where({column: ~new[column].eqNullSafe(old[column]) for column in stored.columns})
+    changed_columns = F.when(replaces, F.array_join(differing, ","))
 
     counterparts = stored.join(incoming, "id", "left_semi").select("id", row.alias("old"))
-    decisions = scratch.keep(
-        incoming.select("id", row.alias("new"))
-        .join(counterparts, "id", "left")
-        .select("new.*", action.alias("action"), F.when(replaces, F.array_join(differing, ",")).alias("changed_columns"))
-    )
+    pairs = incoming.select("id", row.alias("new")).join(counterparts, "id", "left")
+    decisions = scratch.keep(pairs.select("new.*", action.alias("action"), changed_columns.alias("changed_columns")))
     actions = {row.action for row in decisions.select("action").distinct().collect()}
     written = decisions.where(F.col("action") != "unchanged").select(*stored.columns)
     if "updated" in actions:

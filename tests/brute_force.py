@@ -221,14 +221,27 @@ def extract(list_pages, definitions, some_copies):
     }
 
 
-def load(stored, batch):
-    """The rows of ``batch`` that are added to ``stored`` and those that are set aside, by table."""
+def broken(row, ids):
+    """The columns of ``row`` that name none of the ``ids`` of their parent table."""
     parents = {"form": "forms", "response": "responses", "field": "form_items"}
-    ids = {name: {row["id"] for row in stored.get(name, [])} for name in batch}
-    added, set_aside = {name: [] for name in batch}, {name: [] for name in batch}
+    return [column for column, parent in parents.items() if column in row and row[column] not in ids[parent]]
+
+
+def sound_rows(stored, batch):
+    """The rows of ``batch`` whose parents are stored or sound themselves."""
+    ids, sound = {}, {}
     for name, rows in batch.items():
-        for row in (row for row in rows if row["id"] not in ids[name]):
-            fits = all(row[column] in ids[parent] for column, parent in parents.items() if column in row)
-            (added if fits else set_aside)[name].append(row)
-        ids[name] |= {row["id"] for row in added[name]}
+        sound[name] = [row for row in rows if not broken(row, ids)]
+        ids[name] = {row["id"] for row in stored.get(name, []) + sound[name]}
+    return sound
+
+
+def load(stored, batch):
+    """The rows of ``batch`` that are added to ``stored`` and those that are set aside, by table."""
+    added, set_aside = {}, {}
+    for name, sound in sound_rows(stored, batch).items():
+        old_ids, sound_ids = {row["id"] for row in stored.get(name, [])}, {row["id"] for row in sound}
+        new = [row for row in batch[name] if row["id"] not in old_ids]
+        added[name] = [row for row in new if row["id"] in sound_ids]
+        set_aside[name] = [row for row in new if row["id"] not in sound_ids]
     return added, set_aside

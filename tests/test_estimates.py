@@ -86,7 +86,8 @@ def test_frequent_answers_are_found_among_many_rare_ones(spark):
 def test_submissions_are_predicted_from_the_past_alone(spark, sample_folder):
     predicted = rows_of(predictions.predict_submission(spark, sample_folder))
     later = "SELECT id, form, submitted IS NOT NULL AS actual FROM responses WHERE landed >= '2024-03-01'"
-    assert_same_rows([{k: row[k] for k in ("id", "form", "actual")} for row in predicted], run_sql(sample_folder, later))
+    outcomes = [{column: row[column] for column in ("id", "form", "actual")} for row in predicted]
+    assert_same_rows(outcomes, run_sql(sample_folder, later))
     assert area_under_curve(predicted) > 0.68
 
     responses = TableFolder(spark, sample_folder).read("responses")
@@ -120,7 +121,8 @@ def test_only_the_text_of_a_comment_counts(spark):
     ]
     predicted = models.predict_detractors(small_frame(spark, rows, COMMENT_COLUMNS), at("2024-03-01")).collect()
     chance = {row.id: row.probability for row in predicted}
-    assert {row.id: row.actual for row in predicted} == {"unscored": None, "later": False, "pleased": False, "blank": True}
+    actual = {row.id: row.actual for row in predicted}
+    assert actual == {"unscored": None, "later": False, "pleased": False, "blank": True}
     assert chance["unscored"] == chance["later"] > chance["blank"] > chance["pleased"]
 
 

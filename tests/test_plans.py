@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from formlake import plans
 from formlake.operators import nps
-from formlake.operators.relational import absent_from, join_summary
+from formlake.operators.relational import absent_from, as_lookup
 from formlake.plans import answers, extraction, scores, scores_sql, visits
+from formlake.schemas import FORM_ITEMS, FORMS, RESPONSES, Tables
 from formlake.sources.folder import TableFolder
 from formlake.warehouse.catalog import Warehouse
-from tests.support import assert_same_rows, run_sql, spark_settings
+from tests.support import assert_same_rows, at, frame, run_sql, spark_settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -32,10 +33,13 @@ def test_one_question_is_looked_up_with_filters_at_the_scans(spark, sample_folde
     assert_same_rows(scores.tracked_nps_summary(spark, sample_folder, form_id, field_name), expected)
 
     with spark_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        curve = scores.tracked_nps_evolution(spark, sample_folder, form_id, field_name)
-        scans = [line for line in final_plan(curve).splitlines() if "answers.parquet" in line]
-    assert curve.count() >= expected[0]["total"]
+        plan = final_plan(scores.tracked_nps_summary(spark, sample_folder, form_id, field_name))
+    scans = [line for line in plan.splitlines() if "answers.parquet" in line]
     assert scans and all(f"EqualTo(form,{form_id})" in scan for scan in scans)
+
+    curves = run_sql(sample_folder, scores_sql.TRACKED_NPS_EVOLUTION)
+    curve = [row for row in curves if (row["form_id"], row["field_name"]) == (form_id, field_name)]
+    assert_same_rows(scores.tracked_nps_evolution(spark, sample_folder, form_id, field_name), curve)
     with pytest.raises(ValueError):
         scores.tracked_nps_summary(spark, sample_folder, form_id)
 
@@ -53,11 +57,24 @@ def test_conversion_reads_three_columns_and_shuffles_once(spark, sample_folder):
     assert plan.count("Exchange hashpartitioning") == 1
 
 
-def test_the_running_score_reads_the_answers_once(spark, sample_folder):
-    with spark_settings(spark, NO_BROADCAST | {"spark.sql.maxMetadataStringLength": "1000"}):
-        plan = final_plan(scores.nps_daily(spark, sample_folder))
-    assert plan.count("answers.parquet") == 1
-    assert "SinglePartition" not in plan
+def test_the_running_score_is_shared_out_even_if_all_answers_tie(spark):
+    tables = Tables(
+        frame(spark, FORMS, [{"id": "F"}]),
+        frame(spark, FORM_ITEMS, [{"id": "q", "form": "F"}]),
+        frame(spark, RESPONSES, [{"id": "r", "submitted": at("2024-01-01")}]),
+        spark.range(1, 4001).selectExpr(
+            "lpad(id, 4, '0') AS id",
+            "inline(array(struct('F' AS form, 'r' AS response, 0 AS sequence, 'q' AS field)))",
+            "'number' AS data_type_hint",
+            "if(id % 2 = 0, '10', '0') AS answer",
+        ),
+    )
+    with spark_settings(spark, NO_BROADCAST | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        rows = nps.daily(tables).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((int(row.answer_id), row.totl_cumulative, row.prom_cumulative, row.total) for row in rows) == [
+        (number, number, number // 2, 4000) for number in range(1, 4001)
+    ]
+    assert len({row.task for row in rows}) > 2
 
 
 def test_a_page_is_parsed_once_and_only_keys_need_python(spark, sample_folder):
@@ -83,7 +100,7 @@ def test_a_hot_key_is_split_when_rows_meet_their_summary(spark, sample_folder):
     }
     rows = spark.range(0, 100_000, numPartitions=8).withColumn("key", F.expr("if(id % 10 = 0, id, -1)"))
     with spark_settings(spark, NO_BROADCAST | tiny_thresholds):
-        joined = join_summary(rows, rows.groupBy("key").count(), ["key"]).agg(F.sum("id"), F.sum("count"))
+        joined = rows.join(as_lookup(rows.groupBy("key").count()), "key").agg(F.sum("id"), F.sum("count"))
         assert "skew=true" in final_plan(joined)
 
 

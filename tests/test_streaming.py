@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from formlake.schemas import ANSWERS, FORM_ITEMS, FORMS, RESPONSE_PAGES, RESPONSES, Table, Tables
+from formlake.scratch import subfolders
 from formlake.streaming import ingest, reports, sinks
 from formlake.warehouse.catalog import Warehouse
 from tests.replies import page, response
@@ -132,6 +133,16 @@ def test_answers_meet_their_response_in_either_order(spark, tmp_path, at_rest, r
     assert warehouse.read("wide_answers_waiting").isEmpty()
 
 
+def test_forgetting_a_batch_removes_its_files_and_no_others(spark):
+    warehouse, counts = Warehouse.trial(spark), Table("counts", {"n": "int"})
+    table = sinks.BatchTable(warehouse, counts)
+    for batch_id, n in ((0, 10), (1, 11), (1, 99)):
+        table.write(frame(spark, counts, [{"n": n}]), batch_id)
+    table.forget(0)
+    assert stored(warehouse, "counts", "n") == [(11,)]
+    assert len(subfolders(spark, warehouse.details("counts")["location"])) == 1
+
+
 def test_compaction_keeps_what_a_repeated_batch_starts_from(spark):
     warehouse, counts = Warehouse.trial(spark), Table("counts", {"key": "string", "n": "int"})
     table = sinks.KeyedTable(warehouse, counts, ["key"], compact_every=3)

@@ -8,6 +8,7 @@ from formlake.operators import key_changes
 from formlake.operators.quality import orphan_rows
 from formlake.plans import answers_sql, maintenance_sql, scores_sql, syncs
 from formlake.schemas import ANSWERS, FORMS, Tables
+from formlake.scratch import OwnFolder
 from formlake.sources.folder import TableFolder
 from formlake.warehouse import merging
 from formlake.warehouse.catalog import Warehouse
@@ -31,7 +32,11 @@ def table_names(warehouse):
 
 def test_creating_again_keeps_only_the_log(spark, odd_folder):
     runs = len(read_rows(odd_folder, "sync_log"))
-    views = {"super_answers": answers_sql.SUPER_ANSWERS, "nps": scores_sql.NPS_SUMMARY, "nps_daily": scores_sql.NPS_DAILY}
+    views = {
+        "super_answers": answers_sql.SUPER_ANSWERS,
+        "nps": scores_sql.NPS_SUMMARY,
+        "nps_daily": scores_sql.NPS_DAILY,
+    }
     assert sorted(map(tuple, syncs.create_warehouse(spark, odd_folder).collect())) == sorted(
         [
             *((name, "table", len(read_rows(odd_folder, name)), 0) for name in Tables._fields),
@@ -45,7 +50,7 @@ def test_creating_again_keeps_only_the_log(spark, odd_folder):
 def test_views_answer_sql_and_follow_their_tables(spark, source, tmp_path):
     warehouse = Warehouse(spark, "shop", "shop_")
     warehouse.create(location=str(tmp_path / "it's 100% here"))
-    start = warehouse.bookmark()
+    start = warehouse.bookmark("forms")
     warehouse.load(source.tables().by_name())
     assert start.added("forms").count() == 4
     assert_same_rows(spark.sql("SELECT * FROM shop_nps"), run_sql(source.path, scores_sql.NPS_SUMMARY))
@@ -67,21 +72,18 @@ def test_a_failed_replacement_leaves_the_old_rows_readable(spark, warehouse):
     warehouse.replace("forms", frame(spark, FORMS, [{"id": "only"}]))
     assert [row.id for row in warehouse.read("forms").collect()] == ["only"]
     assert table_names(warehouse) == before
-
-
-def test_an_interrupted_swap_is_finished_by_the_next_reader(spark, warehouse, monkeypatch):
-    sql = spark.sql
-
-    def dying(statement):
-        if "RENAME" in statement:
-            raise OSError("killed")
-        return sql(statement)
-
-    with monkeypatch.context() as patch, pytest.raises(OSError, match="killed"):
-        patch.setattr(spark, "sql", dying)
-        warehouse.replace("forms", frame(spark, FORMS, [{"id": "new"}]))
-    reopened = Warehouse(spark, warehouse.database, warehouse.prefix)
-    assert [row.id for row in reopened.read("forms").collect()] == ["new"]
+    assert not warehouse.unused_folders()
+
+
+def test_the_files_of_an_earlier_application_are_listed_and_never_deleted(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(OwnFolder, "_made", {})
+    former = {name: warehouse.details(name)["location"] for name in (*Tables._fields, "options")}
+    warehouse.replace("forms", frame(spark, FORMS, [{"id": "new"}]))
+    assert warehouse.unused_folders() == [former["forms"]]
+    warehouse.create()
+    assert warehouse.read("forms").isEmpty()
+    assert warehouse.unused_folders() == sorted(former.values())
+    assert spark.read.parquet(former["forms"]).count() == 4
 
 
 def test_inserting_twice_adds_and_quarantines_once(source, warehouse):
