@@ -97,24 +97,25 @@ def summary(tables: Tables) -> DataFrame:
             F.min("submitted").alias("first"),
             F.max("submitted").alias("last"),
             F.count("score").alias("numbers"),
-            F.avg("score").alias("mean"),
+            F.sum("score").alias("sum"),
             F.var_pop("score").alias("variance"),
         )
         .join(questions(tables), QUESTION)
     )
     namesakes = Window.partitionBy("form_id", "field_name")
-    weight, mean = F.col("weight"), F.col("mean")
-    weighted = per_item.withColumn(
-        "weight", F.try_divide("numbers", F.sum("numbers").over(namesakes))
-    ).withColumn("distance", mean - F.sum(weight * mean).over(namesakes))
-    variance = F.sum(weight * (F.col("variance") + F.col("distance") ** 2))
-    pooled = weighted.groupBy("form_id", "field_name").agg(
-        *pool_buckets(),
-        F.min("first").alias("first"),
-        F.max("last").alias("last"),
-        F.min_by(F.struct("type", "form_title", "field_title"), "field_id").alias("labels"),
-        F.sum(weight * mean).alias("average"),
-        F.sqrt(variance).alias("std_deviation"),
+    common_mean = F.try_divide(F.sum("sum").over(namesakes), F.sum("numbers").over(namesakes))
+    spread = F.col("variance") + (F.try_divide("sum", "numbers") - common_mean) ** 2
+    pooled = (
+        per_item.withColumn("squares", F.col("numbers") * spread)
+        .groupBy("form_id", "field_name")
+        .agg(
+            *pool_buckets(),
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
+            F.min_by(F.struct("type", "form_title", "field_title"), "field_id").alias("labels"),
+            F.try_divide(F.sum("sum"), F.sum("numbers")).alias("average"),
+            F.sqrt(F.try_divide(F.sum("squares"), F.sum("numbers"))).alias("std_deviation"),
+        )
     )
     return pooled.select(
         "form_id",

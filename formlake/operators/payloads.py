@@ -36,7 +36,6 @@ ANSWER_TEXT = "string"
 ANSWER_OUTLINE = "struct<type: string, field: struct<id: string>>"
 
 RESPONSE_PAGE = """
-    total_items: bigint,
     items: array<struct<
         response_id: string,
         token: string,
@@ -121,7 +120,7 @@ def parsed_response_pages(
     answer: str = ANSWER_OUTLINE,
     keep_text_of: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
-    """One row per page: ``payload`` gives way to ``total_items`` and a list of ``entries``.
+    """One row per page: ``payload`` gives way to a list of ``entries``.
 
     An entry is a parsed ``item`` and, sometimes, its JSON ``text``. The text is what tells null
     answers from missing ones and what is quarantined. It takes a second parse, which only those
@@ -139,7 +138,7 @@ def parsed_response_pages(
     entries = F.arrays_zip(items.alias("item"), F.coalesce(texts, F.array()).alias("text"))
     parsed = parse_reply(pages, RESPONSE_PAGE.format(answer=answer), text=text)
     carried = [column for column in pages.columns if column != "payload"]
-    return parsed.select(*carried, "problem", "raw", "reply.total_items", entries.alias("entries"))
+    return parsed.select(*carried, "problem", "raw", entries.alias("entries"))
 
 
 def items_of_pages(parsed_pages: DataFrame) -> DataFrame:

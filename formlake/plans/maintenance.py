@@ -73,7 +73,7 @@ def load_sql_database(spark: SparkSession, folder: str, database: SqlDatabase |
     in_parallel(
         spark,
         [
-            lambda: database.append(RESPONSES, source.read("responses")),
+            lambda: database.insert_new(RESPONSES, source.read("responses")),
             lambda: Warehouse.trial(spark).quarantine(findings),
         ],
     )

@@ -23,11 +23,12 @@ QUERY_DEFAULTS = {
 }
 
 
-def apply_defaults(spark: SparkSession, defaults: Mapping[str, str] = QUERY_DEFAULTS) -> None:
-    """Set each of ``defaults`` unless the user or the cluster has chosen a value."""
-    for key, value in defaults.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+def apply_defaults(spark: SparkSession, defaults: Mapping[str, str] = QUERY_DEFAULTS) -> list[str]:
+    """Set each of ``defaults`` unless the user or the cluster has chosen a value; list those that were set."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    return unset
 
 
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

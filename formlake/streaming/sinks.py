@@ -37,10 +37,19 @@ def for_each_batch(
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Start a query that runs at intervals of ``every``, or, if that is None, until it has caught up."""
-    apply_defaults(stream.sparkSession, STREAM_DEFAULTS)
+    spark = stream.sparkSession
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(write).trigger(**trigger)
-    return writer.option("checkpointLocation", checkpoint).start()
+
+    # State partitions are fixed at the first start and never adapted, so there is one per core. A
+    # query takes a copy of the settings when it starts, after which the session gets its own back.
+    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    borrowed = apply_defaults(spark, STREAM_DEFAULTS | one_per_core)
+    try:
+        return writer.option("checkpointLocation", checkpoint).start()
+    finally:
+        for key in borrowed:
+            spark.conf.unset(key)
 
 
 def _with_batch_id(table: Table, name: str) -> Table:

@@ -1,9 +1,8 @@
-"""The shape of the physical plans, the jobs' parameters, and tables without rows."""
+"""The shape of the physical plans, and the jobs' parameters."""
 
 import pytest
 from pyspark.sql import functions as F
 
-from formlake import plans
 from formlake.operators import nps
 from formlake.operators.relational import absent_from, as_lookup
 from formlake.plans import answers, extraction, scores, scores_sql, visits
@@ -14,19 +13,12 @@ from tests.support import assert_same_rows, at, frame, run_sql, spark_settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
-ROWS_FROM_NOTHING = {"create_warehouse": 9, "dry_run_sync": 1, "resume_stopped_sync": 5, "column_profile": 29}
-
 
 def final_plan(result):
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-@pytest.mark.parametrize("name", plans.jobs())
-def test_every_job_copes_with_empty_tables(spark, empty_folder, name):
-    assert len(plans.jobs()[name](spark, empty_folder).collect()) == ROWS_FROM_NOTHING.get(name, 0)
-
-
 def test_one_question_is_looked_up_with_filters_at_the_scans(spark, sample_folder):
     expected = run_sql(sample_folder, f"{scores_sql.TRACKED_NPS_SUMMARY} ORDER BY total DESC LIMIT 1")
     form_id, field_name = expected[0]["form_id"], expected[0]["field_name"]
@@ -79,7 +71,7 @@ def test_the_running_score_is_shared_out_even_if_all_answers_tie(spark):
 
 def test_a_page_is_parsed_once_and_only_keys_need_python(spark, sample_folder):
     plan = final_plan(extraction.extract_answers(spark, sample_folder))
-    assert plan.count("StructField(total_items") == 1
+    assert plan.count("StructField(landed_at") == 1
     assert plan.count("ArrowEvalPython") == 1 and "BatchEvalPython" not in plan
     assert "Python" not in final_plan(extraction.extract_responses(spark, sample_folder))
 

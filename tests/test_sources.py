@@ -83,8 +83,8 @@ def test_database_ids_compare_exactly_and_loading_twice_adds_nothing(spark):
     database.create_table(RESPONSES)
     first = {"id": "a", "form": "F", "agent": "long 😑" * 10_000, "landed": at("0001-01-01")}
     others = [{"id": other, "form": "", "submitted": at("2024-03-10 02:30:00.000001")} for other in ("A", "a ", "")]
-    database.append(RESPONSES, frame(spark, RESPONSES, [first]))
-    batch = frame(spark, RESPONSES, [{"id": "a", "form": "changed"}, *others])
+    database.insert_new(RESPONSES, frame(spark, RESPONSES, [first]))
+    batch = frame(spark, RESPONSES, [{"id": "a", "form": "changed"}, *others, *others])
     assert [database.insert_new(RESPONSES, batch) for _ in range(2)] == [3, 0]
     assert_same_rows(database.read(RESPONSES), (dict.fromkeys(RESPONSES.columns) | row for row in [first, *others]))
     assert spark.read.jdbc(database.url, "SYS.SYSTABLES").where("TABLETYPE = 'T'").count() == 1
@@ -94,7 +94,7 @@ def test_a_mirror_gets_the_rows_that_it_lacks(spark, odd_folder):
     database, tables = SqlDatabase.embedded(spark), TableFolder(spark, odd_folder).tables()
     for table in DATA_TABLES:
         database.create_table(table)
-    database.append(ANSWERS, tables.answers.where("sequence > 0"))
+    database.insert_new(ANSWERS, tables.answers.where("sequence > 0"))
     assert database.mirror(tables)["answers"] == tables.answers.where("sequence = 0").count()
     for table in DATA_TABLES:
         assert_same_rows(database.read(table), read_rows(odd_folder, table.name))
