@@ -10,7 +10,7 @@ from formlake.functions.json_text import parse_members
 from formlake.functions.times import closing_monday
 from formlake.functions.values import as_boolean, as_date, as_number
 from formlake.operators.ordering import fill_date_gaps, number_rows
-from formlake.operators.relational import as_lookup, union_all, with_computed
+from formlake.operators.relational import as_lookup, look_up, union_all, with_computed
 from formlake.schemas import Tables
 
 # The hidden field in which forms are told who the respondent is.
@@ -100,7 +100,7 @@ def tracked_series(tables: Tables, tracked: DataFrame) -> DataFrame:
     items = tables.form_items.join(tracked.selectExpr("field_name AS name").distinct(), "name", "left_semi")
     return (
         answers_with_item(tables.answers, items)
-        .join(responses_with_form(tables.responses, as_lookup(forms)), "response_id")
+        .join(responses_with_form(tables.responses, as_lookup(forms, "id")), "response_id")
         .join(tracked, ["form_id", "field_name"], "left_semi")
         .select(
             F.col("id").alias("answer_id"),
@@ -203,7 +203,7 @@ def item_answer_rates(form_items: DataFrame, answers: DataFrame, responses: Data
     submissions = submitted.groupBy("form").agg(F.count("*").alias("submissions"))
     counts = ["answer_count", "submissions", "answered"]
     return (
-        per_item.join(as_lookup(submissions), "form", "left")
+        look_up(per_item, submissions, ["form"], "left")
         .fillna(0, counts)
         .select(*items.columns, *counts, F.try_divide("answered", "submissions").alias("rate"))
     )
@@ -220,7 +220,10 @@ def typed_answers(answers: DataFrame) -> DataFrame:
 
 
 def response_records(responses: DataFrame, answers: DataFrame, form_items: DataFrame) -> DataFrame:
-    """One record per response, with question names and answers as two lists in answer order."""
+    """One record per response, with question names and answers as two lists in answer order.
+
+    A record is as long as one filled-in form, however many responses the form has.
+    """
     named = answers.join(form_items.selectExpr("id AS field", "name"), "field", "left")
     entry = F.struct("sequence", "id", F.coalesce("name", "field").alias("name"), "answer")
     sheets = named.groupBy("response").agg(F.sort_array(F.collect_list(entry)).alias("sheet"))

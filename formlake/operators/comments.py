@@ -18,9 +18,14 @@ from formlake.scratch import Scratch
 
 NO_THEME = -1
 
+# A keyword is in at least this share of its theme's comments, and this many times more common there
+# than among all comments.
+_LEAST_SHARE = 0.1
+_LEAST_LIFT = 2
 
-def comments(tables: Tables) -> DataFrame:
-    """``(id, submitted, text, score)`` for the long texts of submitted responses.
+
+def comments(tables: Tables, question_types: Sequence[str] = ("long_text",)) -> DataFrame:
+    """``(id, submitted, text, score)`` for what submitted responses wrote in questions of the given types.
 
     ``score`` is the lowest that the response gave to a 0 to 10 question, or null if it gave none.
     """
@@ -37,7 +42,7 @@ def comments(tables: Tables) -> DataFrame:
     )
     submissions = tables.responses.selectExpr("id AS response", "submitted").dropna()
     return (
-        answers_to("long_text")
+        answers_to(*question_types)
         .join(submissions, "response")
         .join(lowest_scores, "response", "left")
         .selectExpr("id", "submitted", "answer AS text", "score")
@@ -83,13 +88,11 @@ def themes(
     assigned = scratch.keep(_clustered(wordings, vocabulary, count))
 
     sizes = assigned.groupBy("theme").agg(F.sum("comments").alias("comments"), *pool_buckets())
-    return sizes.join(_keywords(assigned, vocabulary, keywords), "theme", "left").select(
-        "theme",
-        F.coalesce("keywords", F.lit("")).alias("keywords"),
-        "comments",
-        (F.col("comments") / everything).alias("share"),
-        *COUNTS,
-        net_promoter_score().alias("nps"),
+    sizes = sizes.withColumn("share", F.col("comments") / everything)
+    return (
+        sizes.join(_keywords(assigned, vocabulary, sizes, keywords), "theme", "left")
+        .fillna("", ["keywords"])
+        .select("theme", "keywords", "comments", "share", *COUNTS, net_promoter_score().alias("nps"))
     )
 
 
@@ -110,13 +113,16 @@ def _clustered(wordings: DataFrame, vocabulary: DataFrame, count: int) -> DataFr
     return union_all([model.transform(vectors).select(*others.columns), others])
 
 
-def _keywords(assigned: DataFrame, vocabulary: DataFrame, count: int) -> DataFrame:
+def _keywords(assigned: DataFrame, vocabulary: DataFrame, sizes: DataFrame, count: int) -> DataFrame:
     """For each theme, the terms that are both common within it and rare outside it."""
     inside = (
         assigned.select("theme", "comments", F.explode("terms").alias("term"))
         .join(vocabulary, "term")
         .groupBy("theme", "term", "uses")
         .agg(F.sum("comments").alias("inside"))
+        .join(sizes, "theme")
+        .where(F.col("inside") >= _LEAST_SHARE * F.col("comments"))
+        .where(F.col("inside") / F.col("uses") >= F.least(_LEAST_LIFT * F.col("share"), F.lit(1.0)))
     )
     strongest = Window.partitionBy("theme").orderBy(F.desc(F.col("inside") ** 2 / F.col("uses")), "term")
     ranked = inside.withColumn("place", F.row_number().over(strongest)).where(F.col("place") <= count)

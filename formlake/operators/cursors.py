@@ -16,7 +16,7 @@ from formlake.functions.times import EPOCH, MINUTES_PER_DAY, seconds_between, ti
 from formlake.operators.flatten import copy_order
 from formlake.operators.ordering import with_previous
 from formlake.operators.payloads import usable
-from formlake.operators.relational import as_lookup, union_all
+from formlake.operators.relational import look_up, union_all
 
 _TIMES = ("landed", "submitted")
 
@@ -48,7 +48,7 @@ def with_cursor(rows: DataFrame, cursors: Cursors, name: str) -> DataFrame:
     if cursors.by_form is None:
         joined, landed, submitted = rows, time_literal(cursors.landed), time_literal(cursors.submitted)
     else:
-        joined = rows.join(as_lookup(cursors.by_form), "form", "left")
+        joined = look_up(rows, cursors.by_form, ["form"], "left")
         landed, submitted = (F.coalesce(f"{time}_cursor", time_literal(EPOCH)) for time in _TIMES)
     return joined.select(*rows.columns, F.when(F.col("completed"), submitted).otherwise(landed).alias(name))
 
@@ -128,13 +128,14 @@ def sync_delay(responses: DataFrame, sync_log: DataFrame) -> DataFrame:
         & (F.col("previous").isNull() | (submitted > F.col("previous")))
     )
     wait = seconds_between(submitted, F.col("run_time"))
-    gap = seconds_between(F.col("previous"), F.col("run_time"))
-    return (
-        coverage.join(moments, belongs, "left")
-        .groupBy("run_id", "run_time", gap.alias("gap_seconds"))
+    waits = (
+        coverage.join(moments, belongs)
+        .groupBy("run_id")
         .agg(
-            F.coalesce(F.sum(count), F.lit(0)).alias("submissions"),
+            F.sum(count).alias("submissions"),
             (F.sum(wait.cast("double") * count) / F.sum(count)).alias("avg_wait"),
             F.max(wait).alias("max_wait"),
         )
     )
+    gap = seconds_between(F.col("previous"), F.col("run_time")).alias("gap_seconds")
+    return runs.select("run_id", "run_time", gap).join(waits, "run_id", "left").fillna(0, ["submissions"])

@@ -10,7 +10,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formlake.operators.relational import as_lookup, union_all
+from formlake.operators.relational import look_up, union_all
 from formlake.scratch import Scratch
 
 _PASSES_WITHOUT_SHORTCUTS = 5
@@ -111,7 +111,7 @@ def reachable(edges: DataFrame, seeds: DataFrame) -> DataFrame:
         step = edges.join(found.where("fresh"), "node", "left_semi")
         if passes >= _PASSES_WITHOUT_SHORTCUTS:
             upper, lower = (shortcuts.withColumnRenamed(end, "via") for end in ("next", "node"))
-            shortcuts = scratch.keep(lower.join(as_lookup(upper), "via").select("node", "next"))
+            shortcuts = scratch.keep(look_up(lower, upper, ["via"]).select("node", "next"))
             step = step.unionByName(shortcuts.join(found, "node", "left_semi"))
         candidates = found.withColumn("fresh", F.lit(False)).union(step.select("next", F.lit(True)))
         found = scratch.keep(candidates.groupBy("node").agg(F.bool_and("fresh").alias("fresh")))
@@ -135,10 +135,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return of.groupBy(high.alias(name)).agg(F.min(low).alias("least"))
 
     while not links.where("moved").isEmpty():
-        large_star = links.join(as_lookup(least_neighbours(links, "low")), "low", "left").select(
+        large_star = look_up(links, least_neighbours(links, "low"), ["low"], "left").select(
             high, F.coalesce(least, low).alias("low"), least.isNotNull().alias("moved")
         )
-        small_star = large_star.join(as_lookup(least_neighbours(large_star, "high")), "high").select(
+        small_star = look_up(large_star, least_neighbours(large_star, "high"), ["high"]).select(
             F.when(low == least, high).otherwise(low).alias("high"),
             least.alias("low"),
             (F.col("moved") | (low != least)).alias("moved"),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from formlake.functions.keys import answer_text, long_key
 from formlake.operators.graphs import chain_ends, reachable
-from formlake.operators.relational import as_lookup, last_per_key, union_all, with_computed
+from formlake.operators.relational import keys_among, last_per_key, look_up, union_all, with_computed
 from formlake.schemas import FOREIGN_KEYS, Tables
 from formlake.scratch import Scratch
 from formlake.session import in_parallel
@@ -50,16 +50,15 @@ def delete_cascading(tables: Tables, key_changes: DataFrame) -> Deletion:
     removed: dict[str, DataFrame] = {}
 
     def directly_hit(name: str, rows: DataFrame) -> DataFrame:
-        asked = deletes.where(F.col("entity") == ENTITIES.get(name)).selectExpr("old_id AS id")
-        doomed = {"id": asked.distinct()} | {
-            key.column: removed[key.parent]
-            for key in FOREIGN_KEYS
-            if key.table == name and key.parent != name
-        }
+        doomed = {key.column: removed[key.parent] for key in FOREIGN_KEYS if key.table == name != key.parent}
+        requested = F.lit(False)
+        if name in ENTITIES:
+            doomed["id"] = deletes.where(F.col("entity") == ENTITIES[name]).selectExpr("old_id AS id").distinct()
+            requested = F.col("hit_id").isNotNull()
         for column, ids in doomed.items():
             rows = rows.join(ids.selectExpr(f"id AS {column}", f"true AS hit_{column}"), column, "left")
         hit = F.coalesce(*(f"hit_{column}" for column in doomed))
-        return rows.where(hit).select("id", F.col("hit_id").isNotNull().alias("requested"))
+        return rows.where(hit).select("id", requested.alias("requested"))
 
     for name, rows in tables.by_name().items():
         removed[name] = scratch.keep(directly_hit(name, rows))
@@ -116,33 +115,31 @@ def resolve_chains(key_changes: DataFrame) -> DataFrame:
     )
 
 
-def _vetted_moves(tables: Tables, key_changes: DataFrame) -> DataFrame:
+def _vetted_requests(scratch: Scratch, tables: Tables, key_changes: DataFrame) -> DataFrame:
     """Every ``rekey`` request, with the ``reason`` why it is refused or null if it is applied."""
     requests = key_changes.where(F.col("operation") == "rekey").distinct()
-    stored = union_all(
+    mentioned = requests.select("entity", F.explode(F.array("old_id", "new_id")).alias("id")).distinct()
+    all_ids = union_all(
         getattr(tables, name).select(F.lit(entity).alias("entity"), "id") for name, entity in ENTITIES.items()
     )
-    latest = latest_moves(key_changes).selectExpr("change_id", "true AS is_latest")
-    looked_up = requests.join(latest, "change_id", "left")
+    stored = scratch.keep(keys_among(all_ids, mentioned, ["entity", "id"]))
+
+    judged = requests.join(latest_moves(key_changes).selectExpr("change_id", "true AS is_latest"), "change_id", "left")
     for column in ("old_id", "new_id"):
-        found = stored.selectExpr("entity", f"id AS {column}", f"true AS {column}_stored")
-        found = found.join(key_changes, ["entity", column], "left_semi")
-        looked_up = looked_up.join(found, ["entity", column], "left")
-    reason = (
+        marks = stored.selectExpr("entity", f"id AS {column}", f"true AS {column}_stored")
+        judged = judged.join(marks, ["entity", column], "left")
+    judged = judged.withColumn(
+        "reason",
         F.when(F.isnull("new_id"), "no_new_id")
         .when(F.isnull("is_latest"), "superseded")
         .when(F.isnull("old_id_stored"), "unknown_id")
-        .when(F.col("new_id_stored"), "id_taken")
+        .when(F.col("new_id_stored"), "id_taken"),
     )
-    return looked_up.select(*key_changes.columns, reason.alias("reason"))
-
 
-def _refuse_contested(requests: DataFrame) -> DataFrame:
-    """Also refuse all the requests that still want the same new id."""
     target = ["entity", "new_id"]
-    contested = requests.where(F.isnull("reason")).groupBy(*target).count().where("count > 1")
-    reason = F.coalesce("reason", F.when(F.col("count").isNotNull(), "id_contested"))
-    return requests.join(as_lookup(contested), target, "left").withColumn("reason", reason).select(*requests.columns)
+    contested = judged.where(F.isnull("reason")).groupBy(*target).count().where("count > 1")
+    reason = F.coalesce("reason", F.when(F.col("count").isNotNull(), "id_contested")).alias("reason")
+    return scratch.keep(look_up(judged, contested, target, "left").select(*key_changes.columns, reason))
 
 
 def rekey_cascading(tables: Tables, key_changes: DataFrame) -> Rekeying:
@@ -152,7 +149,7 @@ def rekey_cascading(tables: Tables, key_changes: DataFrame) -> Rekeying:
     requests that were not applied, each with its ``reason``. Hashed ids are not recomputed.
     """
     scratch = Scratch(key_changes.sparkSession, "rekey")
-    requests = scratch.keep(_refuse_contested(scratch.keep(_vetted_moves(tables, key_changes))))
+    requests = _vetted_requests(scratch, tables, key_changes)
     moves = requests.where(F.isnull("reason"))
 
     def rekey(name: str, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -199,9 +196,9 @@ def migrate_answer_keys(answers: DataFrame, form_items: DataFrame) -> KeyMigrati
     new_id = long_key(answer_text(F.col("form"), F.col("response"), F.col("name")))
     movers = scratch.keep(with_computed(named, "new_id", new_id).where("id != new_id").select("id", "new_id"))
 
-    wanted = answers.select("id").join(movers.selectExpr("new_id AS id"), "id", "left_semi")
-    taken = wanted.join(movers, "id", "left_anti").selectExpr("id AS new_id")
-    heirs = movers.groupBy("new_id").agg(F.min("id").alias("id")).join(taken, "new_id", "left_anti")
+    claims = movers.groupBy("new_id").agg(F.min("id").alias("id"))
+    taken = keys_among(answers, claims.selectExpr("new_id AS id")).join(movers, "id", "left_anti")
+    heirs = claims.join(taken.selectExpr("id AS new_id"), "new_id", "left_anti")
     changes = scratch.keep(
         movers.join(heirs.selectExpr("id", "'rekeyed' AS action"), "id", "left").fillna("dropped", ["action"])
     )

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from formlake.functions.scores import LOWEST_PASSIVE
 from formlake.functions.times import time_literal
 from formlake.functions.values import url_host, words
-from formlake.operators.relational import as_lookup
+from formlake.operators.relational import look_up
 from formlake.scratch import Scratch
 
 # How far, in log-odds, one trait or one form is expected to move a prediction before any evidence.
@@ -82,7 +82,7 @@ def predict_submission(responses: DataFrame, cutoff: datetime) -> DataFrame:
     evidence = F.sum(expected * (1 - expected)) + 1 / _PRIOR_DEVIATION**2
     shifts = predict(earlier).groupBy("form").agg((surplus / evidence).alias("shift"))
     log_odds = F.col("log_odds") + F.coalesce("shift", F.lit(0.0))
-    return predict(later).join(as_lookup(shifts), "form", "left").select(
+    return look_up(predict(later), shifts, ["form"], "left").select(
         "id", "form", "actual", _chance(log_odds).alias("probability")
     )
 

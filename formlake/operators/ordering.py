@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from formlake.scratch import Scratch
 from formlake.session import small_frame
 
+_LEADING_INITIALS = 10_000
+
 
 def cut_into_ranges(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Cut ``order`` into ranges of about equally many rows, and add each row's range number as ``name``.
@@ -46,11 +48,11 @@ def rows_at(rows: DataFrame, key: str, slices: Sequence[range], name: str) -> Da
     """The rows whose index, from 0 in the order of the unique text ``key``, lies in a slice.
 
     Counting the keys by their initials shows which rows must come after the last slice. Those are
-    spared the sort; the result is exact wherever the slices lie.
+    spared the sort. If a slice lies beyond the initials that are looked at, all rows are sorted.
     """
     needed = max(part.stop for part in slices)
     initials = F.substring(key, 1, 2)
-    counts = rows.groupBy(initials.alias("initials")).count().orderBy("initials").head(10_000)
+    counts = rows.groupBy(initials.alias("initials")).count().orderBy("initials").head(_LEADING_INITIALS)
     reached = accumulate(count for _, count in counts)
     cutoff = next((row.initials for row, total in zip(counts, reached) if total >= needed), None)
     leading = rows if cutoff is None else rows.where(initials <= cutoff)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from formlake.functions.keys import fingerprint
 from formlake.functions.values import has_non_ascii
-from formlake.operators.relational import absent_from, as_lookup, names_where, union_all
+from formlake.operators.relational import keys_among, look_up, names_where, union_all
 from formlake.schemas import FOREIGN_KEYS, ForeignKey, Table, Tables, form_column
 
 _EXACT_JSON = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -65,7 +65,7 @@ def constraint_violations(staged: DataFrame, table: Table) -> DataFrame:
         .where("earliest < latest")
     )
     duplicates = (
-        staged.join(as_lookup(repeated), "id")
+        look_up(staged, repeated, ["id"])
         .where("load_seq > earliest")
         .selectExpr("load_seq", "'id' AS column_name", "'duplicate' AS rule")
     )
@@ -142,7 +142,8 @@ def reconcile_tables(extracted: Tables, stored: Tables) -> DataFrame:
 
 def missing_keys(staged: DataFrame, stored: DataFrame) -> DataFrame:
     """The distinct staged rows whose id is null or not stored."""
-    return absent_from(staged, stored).distinct()
+    known = keys_among(stored, staged.select("id").distinct())
+    return look_up(staged.distinct(), known, ["id"], "left_anti").select(*staged.columns)
 
 
 def type_frequencies(answers: DataFrame, form_items: DataFrame) -> DataFrame:

@@ -39,7 +39,7 @@ def _one_per_key(
 
 
 def keys_among(stored: DataFrame, batch: DataFrame, keys: Sequence[str] = ("id",)) -> DataFrame:
-    """The keys of ``stored`` that occur in ``batch``.
+    """The keys of ``stored`` that occur in ``batch``, which has one row per key.
 
     An anti or outer join can't broadcast the side that it keeps, so joining a batch to a table would
     shuffle every stored key for even the smallest batch. Narrowing the table first leaves a bare
@@ -53,13 +53,18 @@ def absent_from(batch: DataFrame, stored: DataFrame, keys: Sequence[str] = ("id"
     return batch.join(keys_among(stored, batch, keys), list(keys), "left_anti").select(*batch.columns)
 
 
-def as_lookup(per_key: DataFrame) -> DataFrame:
-    """Prepare rows that were just grouped or joined by a key for a join, on that key, with skewed rows.
+def as_lookup(per_key: DataFrame, *keys: str) -> DataFrame:
+    """Prepare rows that were just grouped or joined by ``keys`` for a join, on those, with skewed rows.
 
-    Adaptive execution splits a hot join partition only if both sides come straight from a shuffle,
-    and these rows would need none. Rebalancing them gives them one.
+    Adaptive execution splits a hot join partition only if both sides come straight from the join's
+    own shuffle, and these rows would need none. Dealing them out in another way makes them need it.
     """
-    return per_key.hint("rebalance")
+    return per_key.repartition(F.xxhash64(*keys))
+
+
+def look_up(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows``, in which a key may be hot, to an aggregate that has one row per key."""
+    return rows.join(as_lookup(per_key, *keys), list(keys), how)
 
 
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:

@@ -10,7 +10,7 @@ from formlake.functions.times import seconds_between
 from formlake.functions.values import lower_ascii
 from formlake.operators.answers import user_ids
 from formlake.operators.graphs import connected_components
-from formlake.operators.relational import as_lookup, union_all
+from formlake.operators.relational import look_up, union_all
 from formlake.scratch import Scratch
 
 
@@ -37,7 +37,7 @@ def repeated_submissions(responses: DataFrame, answers: DataFrame) -> DataFrame:
         .where("members > 1")
     )
     return (
-        submissions.join(as_lookup(originals), alike)
+        look_up(submissions, originals, alike)
         .where(F.col("id") != F.col("original.id"))
         .select(
             "id",
@@ -67,10 +67,10 @@ def respondent_groups(responses: DataFrame, answers: DataFrame, form_items: Data
     scratch = Scratch(responses.sparkSession, "respondents")
     carried = scratch.keep(identifiers(responses, answers, form_items))
     hubs = carried.groupBy("kind", "value").agg(F.min("id").alias("hub"))
-    spokes = scratch.keep(carried.join(as_lookup(hubs), ["kind", "value"]).select("id", "hub"))
+    spokes = scratch.keep(look_up(carried, hubs, ["kind", "value"]).select("id", "hub"))
 
     first_hubs = spokes.groupBy("id").agg(F.min("hub").alias("node"))
-    ties = spokes.join(as_lookup(first_hubs), "id").selectExpr("hub AS a", "node AS b")
+    ties = look_up(spokes, first_hubs, ["id"]).selectExpr("hub AS a", "node AS b")
     grouped_hubs = (
         first_hubs.groupBy("node")
         .count()
@@ -78,5 +78,5 @@ def respondent_groups(responses: DataFrame, answers: DataFrame, form_items: Data
         .withColumn("group_id", F.coalesce("root", "node"))
     )
     sizes = grouped_hubs.groupBy("group_id").agg(F.sum("count").alias("group_size"))
-    groups = grouped_hubs.join(as_lookup(sizes), "group_id")
+    groups = look_up(grouped_hubs, sizes, ["group_id"])
     return first_hubs.join(groups, "node").select("id", "group_id", "group_size")

@@ -25,5 +25,5 @@ def predict_detractor_comments(
 
 
 def comment_topics(spark: SparkSession, folder: str) -> DataFrame:
-    """The themes that recur in free-text comments, each with its keywords, size and NPS."""
-    return comments.themes(comments.comments(TableFolder(spark, folder).tables()))
+    """The themes that recur in free-text answers, each with its keywords, size and NPS."""
+    return comments.themes(comments.comments(TableFolder(spark, folder).tables(), ("long_text", "short_text")))

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from formlake.functions.scores import COUNTS, count_buckets, net_promoter_score, pool_buckets
 from formlake.operators import conversion, nps
 from formlake.operators.answers import answers_with_item, responses_with_form
-from formlake.operators.relational import as_lookup, union_all
+from formlake.operators.relational import look_up, union_all
 from formlake.schemas import ANSWERS, RESPONSES, Table, Tables
 from formlake.scratch import Scratch
 from formlake.session import in_parallel
@@ -128,7 +128,7 @@ def keep_wide_answers(
             matched = answers_with_item(open_answers, at_rest.form_items).join(
                 responses_with_form(partners, at_rest.forms), "response_id"
             )
-            unmatched = open_answers.join(as_lookup(partners.selectExpr("id AS response")), "response", "left_anti")
+            unmatched = look_up(open_answers, partners.selectExpr("id AS response"), ["response"], "left_anti")
             writes = {arrived: new_responses, waiting: unmatched, wide: matched}
             in_parallel(warehouse.spark, (partial(table.write, rows, batch_id) for table, rows in writes.items()))
         waiting.forget(batch_id - 2)

@@ -39,7 +39,9 @@ def run_schedule(warehouse: Warehouse, response_pages: DataFrame, full_read_on:
         items = scratch.keep(payloads.response_items(response_pages, payloads.ANSWER_TEXT))
         dated = {name: copies.select("*", run_date) for name, copies in flatten.candidates(items).items()}
         polled = scratch.keep_all(dated, "run_date")
-        stored_before = scratch.keep_all({name: keys_among(start.before(name), polled[name]) for name in polled})
+        stored_before = scratch.keep_all(
+            {name: keys_among(start.before(name), copies.select("id").distinct()) for name, copies in polled.items()}
+        )
 
         for day in dates:
             full_read = day.weekday() == full_read_on

@@ -149,7 +149,7 @@ def test_every_comment_is_in_one_theme(spark, folder):
         folder,
         """
         SELECT count(answer) AS comments FROM answers JOIN form_items i ON i.id = field
-        JOIN responses r ON r.id = response WHERE type = 'long_text' AND submitted IS NOT NULL
+        JOIN responses r ON r.id = response WHERE type IN ('long_text', 'short_text') AND submitted IS NOT NULL
         """,
     )
     found = predictions.comment_topics(spark, folder).collect()

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from formlake.operators import nps
-from formlake.operators.relational import absent_from, as_lookup
+from formlake.operators.relational import absent_from, look_up
 from formlake.plans import answers, extraction, scores, scores_sql, visits
 from formlake.schemas import FORM_ITEMS, FORMS, RESPONSES, Tables
 from formlake.sources.folder import TableFolder
@@ -92,7 +92,7 @@ def test_a_hot_key_is_split_when_rows_meet_their_summary(spark, sample_folder):
     }
     rows = spark.range(0, 100_000, numPartitions=8).withColumn("key", F.expr("if(id % 10 = 0, id, -1)"))
     with spark_settings(spark, NO_BROADCAST | tiny_thresholds):
-        joined = rows.join(as_lookup(rows.groupBy("key").count()), "key").agg(F.sum("id"), F.sum("count"))
+        joined = look_up(rows, rows.groupBy("key").count(), ["key"]).agg(F.sum("id"), F.sum("count"))
         assert "skew=true" in final_plan(joined)
 
 
