@@ -97,7 +97,7 @@ def tracked_series(tables: Tables, tracked: DataFrame) -> DataFrame:
     what is tracked before they are joined.
     """
     forms = tables.forms.join(tracked.selectExpr("form_id AS id"), "id", "left_semi")
-    items = tables.form_items.join(tracked.selectExpr("field_name AS name").distinct(), "name", "left_semi")
+    items = look_up(tables.form_items, tracked.selectExpr("field_name AS name").distinct(), ["name"], "left_semi")
     return (
         answers_with_item(tables.answers, items)
         .join(responses_with_form(tables.responses, as_lookup(forms, "id")), "response_id")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formlake.functions.scores import bucket, count_buckets, net_promoter_score
+from formlake.functions.scores import bucket, count_buckets, net_promoter_score, pool_buckets
 from formlake.functions.times import time_slot
 from formlake.operators.answers import hidden_values, picked_options, user_ids
 from formlake.operators.nps import QUESTION, questions, submitted_numbers
@@ -20,14 +20,17 @@ def by_segment(tables: Tables, segments: DataFrame) -> DataFrame:
     """Each question's NPS within each segment.
 
     ``segments`` has a ``response`` column; its other columns name a segment of that response. An
-    answer counts once in every segment of its response.
+    answer counts once in every segment of its response. Repeats on either side are folded before the
+    join, so they don't multiply.
     """
     names = [column for column in segments.columns if column != "response"]
     return (
         submitted_numbers(tables)
+        .groupBy("response", *QUESTION)
+        .agg(*count_buckets())
         .join(segments.distinct(), "response")
         .groupBy(*QUESTION, *names)
-        .agg(*count_buckets())
+        .agg(*pool_buckets())
         .join(questions(tables), QUESTION, "left_semi")
         .withColumn("nps", net_promoter_score())
     )

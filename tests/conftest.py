@@ -8,22 +8,26 @@ from pyspark.sql import SparkSession
 from tests import odd_tables
 from tests.support import write_folder
 
+SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # A zone with an offset and summer time, so that any dependence on it shows.
+    "spark.sql.session.timeZone": "America/New_York",
+    # These only trim the fixed cost of the thousands of tiny queries that the tests run.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "20",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     root = tmp_path_factory.mktemp("spark")
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.sql.ui.retainedExecutions", "20")
-        .config("spark.sql.warehouse.dir", str(root / "warehouse"))
-        # A zone with an offset and summer time, so that any dependence on it shows.
-        .config("spark.sql.session.timeZone", "America/New_York")
-        .getOrCreate()
-    )
+    settings = SETTINGS | {"spark.sql.warehouse.dir": str(root / "warehouse")}
+    session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
     if session.conf.get("spark.checkpoint.dir", None) is None:
         session.sparkContext.setCheckpointDir(str(root / "checkpoints"))
     session.sparkContext.setLogLevel("ERROR")
