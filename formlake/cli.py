@@ -15,6 +15,7 @@ from formlake.schemas import DATA_TABLES
 from formlake.sources.service import LiveService, ServiceClient
 from formlake.sources.sql_database import SqlDatabase
 from formlake.warehouse.catalog import Warehouse
+from formlake.warehouse.merging import store_nps_daily
 from formlake.warehouse.sync import sync
 
 TOKEN_VARIABLE = "FORMLAKE_TOKEN"
@@ -42,6 +43,8 @@ def _sync(spark: SparkSession, args: argparse.Namespace) -> None:
     )
     for name, fetched in report.fetched.items():
         print(f"{name}: {fetched} fetched, {report.added.get(name, 0)} added")
+    if args.store_nps_daily and report.fetched["answers"] and not args.dry_run:
+        store_nps_daily(Warehouse(spark, args.database, args.prefix))
 
 
 def _mirror(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -59,6 +62,10 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(spark.sql(args.statement), args.output)
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    Warehouse(spark, args.database, args.prefix).compact()
+
+
 def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
     for folder in Warehouse(spark, args.database, args.prefix).unused_folders():
         print(folder)
@@ -106,6 +113,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--update", action="store_true", help="let fetched rows replace stored ones")
     load.add_argument("--cursors-per-form", action="store_true", help="start each form from its own newest times")
     load.add_argument("--look-back", type=float, default=0, metavar="HOURS", help="start this much before the cursors")
+    load.add_argument("--store-nps-daily", action="store_true", help="rebuild nps_daily_mv if answers came")
     load.set_defaults(command=_sync)
 
     mirror = commands.add_parser("mirror", parents=[warehouse], help="copy new rows to an SQL database")
@@ -117,6 +125,9 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("statement")
     sql.set_defaults(command=_sql)
 
+    compact = commands.add_parser("compact", parents=[warehouse], help="merge the small files of many syncs")
+    compact.set_defaults(command=_compact)
+
     unused = commands.add_parser("unused", parents=[warehouse], help="list the folders that no table uses any more")
     unused.set_defaults(command=_unused)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from formlake.functions.keys import fingerprint
 from formlake.functions.values import has_non_ascii
-from formlake.operators.relational import keys_among, look_up, names_where, union_all
+from formlake.operators.relational import as_lookup, keys_among, look_up, names_where, union_all
 from formlake.schemas import FOREIGN_KEYS, ForeignKey, Table, Tables, form_column
 
 _EXACT_JSON = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -81,7 +81,7 @@ def orphan_rows(tables: Tables) -> DataFrame:
         values = children.selectExpr("id", *key.within, f"{key.column} AS missing_value")
         targets = getattr(tables, key.parent).selectExpr(*key.within, f"{key.parent_column} AS missing_value")
         if key.parent_column != "id":
-            targets = targets.distinct()
+            targets = as_lookup(targets.distinct(), *targets.columns)
         return values.join(targets, targets.columns, "left_anti").select(
             F.lit(key.table).alias("table_name"), "id", F.lit(key.column).alias("column_name"), "missing_value"
         )

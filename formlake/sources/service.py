@@ -78,8 +78,8 @@ class ServiceClient:
     attempts: int = 6
     first_pause_seconds: float = 1.0
 
-    def form_list_page(self, page_id: int) -> Iterator[dict]:
-        yield self._get("forms", "items", page_size=FORMS_PER_PAGE, page=page_id)[0]
+    def form_list_page(self, number: int) -> Iterator[dict]:
+        yield self._get("forms", "items", page_size=FORMS_PER_PAGE, page=number)[0]
 
     def definition(self, form: str) -> Iterator[dict]:
         yield self._get(f"forms/{quote(form, safe='')}", "workspace")[0]
@@ -164,7 +164,10 @@ class LiveService:
         self.split_above = split_above
 
     def replies(self, cursors: Cursors) -> Replies:
-        """Fetch all forms, their definitions, and their responses from ``cursors`` on."""
+        """Fetch all forms, their definitions, and their responses from ``cursors`` on.
+
+        Replies get ids that depend on the fetch, so that those of many fetches can be read together.
+        """
         run = f"{_utc_now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
         folder = TableFolder(self.spark, f"{self.landing}/{run}")
 
@@ -173,22 +176,23 @@ class LiveService:
             return folder.read(table.name)
 
         def land_form_list(first_page: int, last_page: int) -> DataFrame:
-            numbers = self.spark.range(first_page, last_page + 1).toDF("page_id")
-            return land(FORM_LIST_PAGES, self._call(numbers, self.client.form_list_page, _REPLY_COLUMNS))
+            numbers = self.spark.range(first_page, last_page + 1).toDF("number")
+            pages = self._call(numbers, self.client.form_list_page, _REPLY_COLUMNS)
+            return land(FORM_LIST_PAGES, pages.withColumn("page_id", F.xxhash64(F.lit(run), "number")))
 
         listing = land_form_list(1, 1)
         page_count = listing.select(F.get_json_object("payload", "$.page_count").try_cast("int")).first()[0]
         if page_count and page_count > 1:
             listing = land_form_list(2, page_count)
 
-        serial = F.monotonically_increasing_id()
+        new_id = F.xxhash64(F.lit(run), F.monotonically_increasing_id())
         forms = payloads.usable(payloads.form_listings(listing)).selectExpr("id AS form").distinct()
         definitions = self._call(forms, self.client.definition, _REPLY_COLUMNS)
-        land(FORM_DEFINITIONS, definitions.withColumn("fetch_id", serial))
+        land(FORM_DEFINITIONS, definitions.withColumn("fetch_id", new_id))
         with Scratch(self.spark, "requests") as scratch:
-            requests = scratch.keep(self._requests(scratch, forms, cursors).withColumn("request_id", serial))
+            requests = scratch.keep(self._requests(scratch, forms, cursors).withColumn("request_id", new_id))
             pages = self._call(requests, self.client.response_pages, f"before_token string, {_REPLY_COLUMNS}")
-            land(RESPONSE_PAGES, pages.withColumn("page_id", serial))
+            land(RESPONSE_PAGES, pages.withColumn("page_id", new_id))
         return folder.replies()
 
     def _requests(self, scratch: Scratch, forms: DataFrame, cursors: Cursors) -> DataFrame:

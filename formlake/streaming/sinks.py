@@ -1,7 +1,8 @@
 """Warehouse tables that a stream can write to again after a crash, without repeating rows.
 
 Spark reruns an unfinished batch under the same number and with the same input. Both kinds of table
-rely on that, and both write only in proportion to the batch.
+rely on that, and both write only in proportion to the batch. A table therefore belongs to one
+checkpoint: to start a job over, start with new tables too.
 """
 
 from __future__ import annotations

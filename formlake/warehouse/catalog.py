@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from formlake import __version__
 from formlake.functions.times import utc_now
 from formlake.operators import answers, nps
-from formlake.schemas import DATA_TABLES, OPTIONS, QUARANTINE, SYNCLOG, Tables
+from formlake.schemas import DATA_TABLES, OPTIONS, QUARANTINE, SYNCLOG, Tables, form_column
 from formlake.scratch import Scratch
 from formlake.session import small_frame
 from formlake.warehouse.tables import CatalogTables
@@ -90,6 +90,12 @@ class Warehouse(CatalogTables):
         for name, rows in reversed(tables.by_name().items()):
             self.replace(name, rows)
 
+    def compact(self) -> None:
+        """Rewrite the many small files that syncs leave as few large ones, in which a form's rows lie together."""
+        for name, rows in self.tables().by_name().items():
+            bucketed, order = "num_buckets" in self.details(name), [form_column(name), "id"]
+            self.replace(name, rows if bucketed else rows.repartitionByRange(*order).sortWithinPartitions(*order))
+
     def quarantine(self, findings: DataFrame) -> None:
         """Keep ``(source, source_id, item_index, reason, raw)`` for inspection, each finding once."""
         details = QUARANTINE.columns[1:]

@@ -2,8 +2,10 @@
 
 import json
 from datetime import timedelta
+from io import BytesIO
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.error import HTTPError
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -54,6 +56,22 @@ def test_a_busy_form_is_fetched_in_spans_from_the_cursor_on(spark, tmp_path):
     assert [request.announced for request in requests if request.announced > 10] in ([13], [13, 13])
 
 
+def test_two_fetches_share_no_ids(spark, tmp_path):
+    service = LiveService(spark, client_of(FakeService({"F": [submission("F", 1, 1)]})), str(tmp_path))
+    for first, second in zip(service.replies(Cursors()), service.replies(Cursors())):
+        assert first.first()[0] != second.first()[0]
+
+
+def test_the_token_is_sent_in_a_header_that_redirects_do_not_pass_on(monkeypatch):
+    def refuse(request, timeout):
+        assert (request.headers, request.unredirected_hdrs) == ({}, {"Authorization": f"Bearer {TOKEN}"})
+        raise HTTPError(request.full_url, 404, "Not Found", {}, BytesIO('{"code":"não"}'.encode()))
+
+    monkeypatch.setattr("formlake.sources.service.urlopen", refuse)
+    (row,) = ServiceClient("https://api.example", TOKEN).definition("F")
+    assert row["payload"] == '{"code":"não"}'
+
+
 def test_passing_failures_are_tried_again():
     replies = iter([(429, "{}"), (200, '{"workspace": {"hr'), (503, "<html>"), (200, '{"workspace": {}}')])
     (row,) = client_of(lambda url, headers: next(replies)).definition("F")

@@ -86,6 +86,14 @@ def test_the_files_of_an_earlier_application_are_listed_and_never_deleted(spark,
     assert spark.read.parquet(former["forms"]).count() == 4
 
 
+def test_compacting_keeps_the_rows_in_fewer_files(source, warehouse):
+    merging.insert_staged(warehouse, ANSWERS, source.read("staged_answers"))
+    rows, files = rows_of(warehouse.read("answers")), warehouse.read("answers").inputFiles()
+    warehouse.compact()
+    assert_same_rows(warehouse.read("answers"), rows)
+    assert len(warehouse.read("answers").inputFiles()) < len(files)
+
+
 def test_inserting_twice_adds_and_quarantines_once(source, warehouse):
     assert merging.insert_staged(warehouse, ANSWERS, source.read("staged_answers")) > 0
     assert merging.insert_staged(warehouse, ANSWERS, source.read("staged_answers")) == 0
