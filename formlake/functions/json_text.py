@@ -21,10 +21,11 @@ _STRICT = {
 # Keys that are put around or into a document. They are random, so that no document can hold them.
 _PAIR, _END, _NUMERAL = (f"k{secrets.token_hex(8)}" for _ in range(3))
 
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_PUNCTUATION = r'[^"\d-]*+'
 _PLAIN_INTEGER = r"(?:0|-?[1-9]\d*+)(?![.eE\d])"
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
-_UP_TO_NEXT_NUMERAL = rf'\G((?:{_STRING}|[^"\d-]++|{_PLAIN_INTEGER})*+)({_NUMBER})'
+_UP_TO_NEXT_NUMERAL = rf"\G({_PUNCTUATION}(?:(?:{_STRING}|{_PLAIN_INTEGER}){_PUNCTUATION})*+)({_NUMBER})"
 _ESCAPE_OR_TEXT = r"(?s)\\uD[89AB]..\\uD[C-F]..|\\u....|\\.|[^\\]++"
 
 

@@ -10,7 +10,7 @@ from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from formlake.session import in_parallel
+from formlake.session import in_parallel, is_local
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -18,8 +18,7 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master
-    if master == "local" or master.startswith("local["):
+    if is_local(spark):
         return tempfile.gettempdir()
     raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
 
@@ -83,7 +82,9 @@ class Scratch(OwnFolder):
         This computes them once, cuts their lineage and lets Spark plan joins on their true size.
         """
         path = f"{self.path}/{uuid.uuid4().hex}"
-        rows.write.partitionBy(*partition_by).parquet(path)
+        # Without rebalancing, every task would write a file of its own into every partition.
+        arranged = rows.hint("rebalance", *partition_by) if partition_by else rows
+        arranged.write.partitionBy(*partition_by).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def keep_all(self, frames: Mapping[str, DataFrame], *partition_by: str) -> dict[str, DataFrame]:

@@ -31,6 +31,12 @@ def apply_defaults(spark: SparkSession, defaults: Mapping[str, str] = QUERY_DEFA
     return unset
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this one process."""
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")
+
+
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions side by side and return their results in order.
 

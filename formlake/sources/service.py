@@ -65,6 +65,7 @@ def http_get(url: str, headers: Mapping[str, str]) -> tuple[int, str]:
 
 
 def _utc_now() -> datetime:
+    """Defined here, since code that runs in tasks can't import from the rest of the package."""
     return datetime.now(UTC).replace(tzinfo=None)
 
 

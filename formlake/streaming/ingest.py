@@ -105,8 +105,8 @@ def track_response_state(
 ) -> StreamingQuery:
     """Keep ``response_state`` current: whether each response has only landed or is submitted.
 
-    A stream can't count distinct values. So repeated pages are dropped, and a page then counts
-    only where it first mentions a response.
+    A stream can't count distinct values. So the items of repeated pages are dropped, and a page then
+    counts only where it first mentions a response. Pages are parsed first, so no payload is shuffled.
     """
     table = KeyedTable(warehouse, RESPONSE_STATE, ["form", "response_id"])
 
@@ -114,7 +114,7 @@ def track_response_state(
         first_place = F.array_position("ids", entry["item"]["response_id"]) - 1
         return entry.withField("first_on_page", first_place == place)
 
-    parsed = payloads.parsed_response_pages(pages.dropDuplicates(["page_id"]))
+    parsed = payloads.parsed_response_pages(pages)
     marked = (
         with_computed(parsed, "ids", F.col("entries.item.response_id"))
         .withColumn("entries", F.transform("entries", mark_first))
@@ -122,6 +122,8 @@ def track_response_state(
     )
     states = (
         payloads.usable(payloads.items_of_pages(marked))
+        .select("page_id", "item_index", "first_on_page", "fetched_at", "form", "response_id", "landed", "submitted")
+        .dropDuplicates(["page_id", "item_index"])
         .groupBy("form", "response_id")
         .agg(
             F.min("landed").alias("landed"),
