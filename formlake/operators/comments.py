@@ -104,7 +104,7 @@ def _clustered(wordings: DataFrame, vocabulary: DataFrame, count: int) -> DataFr
     terms, rarities = zip(*known)
     counter = CountVectorizerModel.from_vocabulary(list(terms), inputCol="terms", outputCol="present")
     weigher = ElementwiseProduct(scalingVec=Vectors.dense(rarities), inputCol="present", outputCol="features")
-    has_known_term = F.arrays_overlap("terms", F.split(F.lit(" ".join(terms)), " "))
+    has_known_term = F.exists("terms", lambda term: term.isin(*terms))
     vectors = weigher.transform(counter.transform(wordings.where(has_known_term)))
     model = KMeans(
         k=count, distanceMeasure="cosine", weightCol="comments", predictionCol="theme", maxIter=15, seed=1

@@ -54,6 +54,9 @@ def fit_log_odds(examples: DataFrame, buckets: int) -> Callable[[DataFrame], Dat
             probabilityCol="",
             predictionCol="",
         ).fit(hasher.transform(folded))
+    # The training summary would carry the session into every task, and Spark 4.1 can no longer
+    # serialise a session once anyone has used an Observation in it.
+    model._java_obj.setSummary(scratch.spark._jvm.scala.Option.empty())
 
     def predict(rows: DataFrame) -> DataFrame:
         log_odds = vector_to_array(F.col("rawPrediction"))[1]

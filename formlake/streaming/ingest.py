@@ -14,7 +14,7 @@ from formlake.functions.values import as_number
 from formlake.operators import flatten, payloads
 from formlake.operators.payload_audits import problems_in
 from formlake.operators.quality import flag_unknown
-from formlake.operators.relational import absent_from, first_per_key, union_all, with_computed
+from formlake.operators.relational import first_per_key, keys_among, union_all, with_computed
 from formlake.schemas import Table
 from formlake.scratch import Scratch
 from formlake.streaming.sinks import KeyedTable, for_each_batch
@@ -63,34 +63,41 @@ def sync_responses(
 ) -> StreamingQuery:
     """Add the new responses and answers of each batch of pages, and log the batch.
 
-    There are no cursors: the stored ids are what keeps a row from being added twice. A copy whose
-    form and field are known beats one that would be set aside, so it makes no difference whether
-    the two arrive in one batch or apart.
+    There are no cursors: the stored ids are what keeps a row from being added twice.
     """
 
     def load(parsed: DataFrame, batch_id: int) -> None:
         with Scratch(warehouse.spark, "stream-sync") as scratch:
             items = scratch.keep(parsed)
-            candidates = scratch.keep_all(flatten.candidates(items))
-            unknown = scratch.keep_all(
-                {
-                    column: loading.unknown_ids(candidates.values(), column, warehouse.read(parent))
-                    for column, parent in (("form", "forms"), ("field", "form_items"))
-                }
+            batch = loading.stage(scratch, _best_copies(warehouse, scratch, items))
+            repeats = scratch.keep_all(
+                {name: keys_among(warehouse.read(name), rows) for name, rows in batch.rows.items()}
             )
-            best_first = [F.col("reason").isNotNull(), "preference"]
-            best = {
-                name: first_per_key(flag_unknown(rows, unknown), ["id"], best_first).drop(*flatten.CANDIDATE_COLUMNS)
-                for name, rows in candidates.items()
-            }
-            batch = loading.stage(scratch, best)
-            new = {name: absent_from(rows, warehouse.read(name)) for name, rows in batch.rows.items()}
+            new = {name: rows.join(repeats[name], "id", "left_anti") for name, rows in batch.rows.items()}
             loading.commit(warehouse, new, problems_in(items, "response_pages"))
         _log_once(warehouse, checkpoint, batch_id, batch)
 
     return for_each_batch(payloads.response_items(pages, payloads.ANSWER_TEXT), load, checkpoint, every)
 
 
+def _best_copies(warehouse: Warehouse, scratch: Scratch, items: DataFrame) -> dict[str, DataFrame]:
+    """One row per response and per answer, with a ``reason`` if its form or field is unknown.
+
+    A copy that fits beats one that would be set aside, so it makes no difference whether the two
+    arrive in one batch or apart.
+    """
+    candidates = scratch.keep_all(flatten.candidates(items))
+    parents = {"form": warehouse.read("forms"), "field": warehouse.read("form_items")}
+    unknown = scratch.keep_all(
+        {column: loading.unknown_ids(candidates.values(), column, parent) for column, parent in parents.items()}
+    )
+    best_first = [F.col("reason").isNotNull(), "preference"]
+    return {
+        name: first_per_key(flag_unknown(rows, unknown), ["id"], best_first).drop(*flatten.CANDIDATE_COLUMNS)
+        for name, rows in candidates.items()
+    }
+
+
 def _log_once(warehouse: Warehouse, checkpoint: str, batch_id: int, batch: loading.Batch) -> None:
     """Log a batch unless an earlier attempt did, which an option written before the row reveals."""
     option = "stream_" + hashlib.sha256(checkpoint.encode()).hexdigest()[:16]

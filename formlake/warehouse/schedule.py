@@ -40,7 +40,7 @@ def run_schedule(warehouse: Warehouse, response_pages: DataFrame, full_read_on:
         dated = {name: copies.select("*", run_date) for name, copies in flatten.candidates(items).items()}
         polled = scratch.keep_all(dated, "run_date")
         stored_before = scratch.keep_all(
-            {name: keys_among(start.before(name), copies.select("id").distinct()) for name, copies in polled.items()}
+            {name: keys_among(warehouse.read(name), copies.select("id").distinct()) for name, copies in polled.items()}
         )
 
         for day in dates:

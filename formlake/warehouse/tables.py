@@ -146,20 +146,26 @@ class CatalogTables:
             raise
 
 
+def _files_of(table: DataFrame) -> set[str]:
+    """``table.inputFiles()``, fetched from the JVM in one call and not in one per file."""
+    files = table.sparkSession._jvm.scala.collection.mutable.ArraySeq.make(table._jdf.inputFiles())
+    return set(files.mkString(" ").split(" ")) - {""}
+
+
 class Bookmark:
     """The files of some append-only tables at one moment. It tells old rows from new without a join."""
 
     def __init__(self, catalog: CatalogTables, names: Sequence[str]):
         self._catalog = catalog
         tables = {name: catalog.read(name) for name in names}
-        self._files = {name: set(table.inputFiles()) for name, table in tables.items()}
+        self._files = {name: _files_of(table) for name, table in tables.items()}
         self._schemas = {name: table.schema for name, table in tables.items()}
 
     def before(self, name: str) -> DataFrame:
         return self._read(name, self._files[name])
 
     def added(self, name: str) -> DataFrame:
-        return self._read(name, set(self._catalog.read(name).inputFiles()) - self._files[name])
+        return self._read(name, _files_of(self._catalog.read(name)) - self._files[name])
 
     def _read(self, name: str, files: set[str]) -> DataFrame:
         if not files:

@@ -5,6 +5,7 @@ from bisect import bisect_left, bisect_right
 
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from formlake.operators import comments, models, sketches
@@ -103,6 +104,14 @@ def test_a_past_without_both_outcomes_still_gives_a_chance(spark, past):
     assert row.id == "new" and 0 < row.probability <= 0.5
 
 
+def test_models_work_in_a_session_that_has_used_an_observation(spark, odd_folder):
+    session, rows = spark.newSession(), Observation()
+    session.range(3).observe(rows, F.count("*").alias("n")).collect()
+    assert rows.get == {"n": 3}
+    assert predictions.predict_submission(session, odd_folder).collect()
+    assert predictions.comment_topics(session, odd_folder).collect()
+
+
 def test_detractors_are_recognised_in_later_comments(spark, large_sample_folder):
     predicted = rows_of(predictions.predict_detractor_comments(spark, large_sample_folder))
     assert area_under_curve(predicted) > 0.8
