@@ -3,20 +3,21 @@
 from __future__ import annotations
 
 import calendar
-from collections.abc import Mapping
-from functools import partial
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formlake.operators import flatten, payloads
 from formlake.operators.cursors import Cursors, read_cursors, since
-from formlake.operators.relational import keys_among
+from formlake.operators.relational import keys_among, union_all
 from formlake.scratch import Scratch
-from formlake.session import in_parallel, small_frame
-from formlake.warehouse import loading
+from formlake.session import small_frame
 from formlake.warehouse.catalog import Warehouse
 
+# In order of writing: responses go last, since they move the cursors.
+_TABLES = ("answers", "responses")
+
 _RUN_COLUMNS = """
     run_date date, log_id bigint, full_read boolean, landed_cursor timestamp_ntz, submitted_cursor timestamp_ntz,
     responses_fetched bigint, answers_fetched bigint, responses_added bigint, answers_added bigint,
@@ -33,7 +34,7 @@ def run_schedule(warehouse: Warehouse, response_pages: DataFrame, full_read_on:
     """
     run_date = F.col("fetched_at").cast("date").alias("run_date")
     dates = sorted(row.run_date for row in response_pages.select(run_date).distinct().collect())
-    start = warehouse.bookmark("answers", "responses")
+    start = warehouse.bookmark(*_TABLES)
     runs, last_landing = [], None
     with Scratch(warehouse.spark, "schedule") as scratch:
         items = scratch.keep(payloads.response_items(response_pages, payloads.ANSWER_TEXT))
@@ -46,24 +47,29 @@ def run_schedule(warehouse: Warehouse, response_pages: DataFrame, full_read_on:
         for day in dates:
             full_read = day.weekday() == full_read_on
             cursors = Cursors() if full_read else read_cursors(warehouse.read("responses"))
-            rows, taken = {}, {}
+            parts = []
             for name, copies in polled.items():
                 todays = copies.where(F.col("run_date") == day)
-                rows[name] = flatten.preferred(todays if full_read else since(todays, cursors))
-                taken[name] = stored_before[name].union(start.added(name).select("id"))
-            batch, added = in_parallel(
-                warehouse.spark, [partial(loading.measure, rows), partial(_add_new, warehouse, rows, taken)]
-            )
-            log_id = warehouse.log_run(batch.sizes, batch.newest_landed)
-            last_landing = batch.newest_landed or last_landing
-            counts = [counted[name] for counted in (batch.sizes, added) for name in ("responses", "answers")]
+                best = flatten.preferred(todays if full_read else since(todays, cursors))
+                stored = stored_before[name].union(start.added(name).select("id")).withColumn("stored", F.lit(True))
+                parts.append(best.join(stored, "id", "left").withColumn("table", F.lit(name)))
+            fetched, added, newest_landed = _add_new(warehouse, scratch.keep(union_all(parts)))
+            log_id = warehouse.log_run(fetched, newest_landed)
+            last_landing = newest_landed or last_landing
+            counts = [counted[name] for counted in (fetched, added) for name in ("responses", "answers")]
             runs.append((day, log_id, full_read, cursors.landed, cursors.submitted, *counts, last_landing))
     return small_frame(warehouse.spark, runs, _RUN_COLUMNS)
 
 
-def _add_new(warehouse: Warehouse, rows: Mapping[str, DataFrame], taken: Mapping[str, DataFrame]) -> dict[str, int]:
-    """Append the rows whose id isn't ``taken``. Responses go last, since they move the cursors."""
-    return {
-        name: warehouse.append_and_count(name, rows[name].join(taken[name], "id", "left_anti"))
-        for name in ("answers", "responses")
-    }
+def _add_new(warehouse: Warehouse, batch: DataFrame) -> tuple[dict[str, int], dict[str, int], datetime | None]:
+    """Append the rows of ``batch`` that aren't ``stored`` to their ``table``.
+
+    Returns how many rows were fetched and how many added per table, and the newest landing.
+    """
+    fetched = {name: F.col("table") == name for name in _TABLES}
+    new = {name: of_table & F.isnull("stored") for name, of_table in fetched.items()}
+    for name in _TABLES:
+        warehouse.append(name, batch.where(new[name]))
+    counters = [F.struct(*(F.count_if(picks[name]).alias(name) for name in _TABLES)) for picks in (fetched, new)]
+    sizes, added, newest_landed = batch.agg(*counters, F.max("landed")).first()
+    return sizes.asDict(), added.asDict(), newest_landed

@@ -5,9 +5,9 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from formlake.operators import key_changes
-from formlake.operators.quality import orphan_rows
+from formlake.operators.quality import constraint_violations, orphan_rows
 from formlake.plans import answers_sql, maintenance_sql, scores_sql, syncs
-from formlake.schemas import ANSWERS, FORMS, Tables
+from formlake.schemas import ANSWERS, FORM_ITEMS, FORMS, Tables
 from formlake.scratch import OwnFolder
 from formlake.sources.folder import TableFolder
 from formlake.warehouse import merging
@@ -94,6 +94,21 @@ def test_compacting_keeps_the_rows_in_fewer_files(source, warehouse):
     assert len(warehouse.read("answers").inputFiles()) < len(files)
 
 
+def test_the_constraints_of_any_table_can_be_checked(spark):
+    rows = [
+        {"load_seq": 1, "id": "q", "form": "F", "position": 0, "name": "😑" * 45},
+        {"load_seq": 2, "id": "q", "form": None, "position": -1, "name": "x" * 46, "type": "é"},
+    ]
+    found = constraint_violations(frame(spark, FORM_ITEMS.staged(), rows), FORM_ITEMS).collect()
+    assert sorted(row[1:] for row in found) == [
+        (2, "form", "null"),
+        (2, "id", "duplicate"),
+        (2, "name", "too_long"),
+        (2, "position", "negative"),
+        (2, "type", "not_ascii"),
+    ]
+
+
 def test_inserting_twice_adds_and_quarantines_once(source, warehouse):
     assert merging.insert_staged(warehouse, ANSWERS, source.read("staged_answers")) > 0
     assert merging.insert_staged(warehouse, ANSWERS, source.read("staged_answers")) == 0
