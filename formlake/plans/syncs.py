@@ -72,14 +72,23 @@ def first_sync(spark: SparkSession, folder: str) -> DataFrame:
     return _overview(warehouse.tables().by_name())
 
 
-def incremental_sync(spark: SparkSession, folder: str) -> DataFrame:
-    """The regular sync: add what is new since the stored cursors, and list the added rows."""
+def _rows_added_by_sync(spark: SparkSession, folder: str, cursors_per_form: bool) -> DataFrame:
     warehouse = Warehouse.trial(spark, _stored(TableFolder(spark, folder)))
     start = warehouse.bookmark(*Tables._fields)
-    sync(spark, folder, warehouse.database, warehouse.prefix)
+    sync(spark, folder, warehouse.database, warehouse.prefix, cursors_per_form=cursors_per_form)
     return _overview({name: start.added(name) for name in Tables._fields})
 
 
+def incremental_sync(spark: SparkSession, folder: str) -> DataFrame:
+    """The regular sync: add what is new since the stored cursors, and list the added rows."""
+    return _rows_added_by_sync(spark, folder, cursors_per_form=False)
+
+
+def per_form_sync(spark: SparkSession, folder: str) -> DataFrame:
+    """A sync from each form's own cursors, so that a busy form can't hide a quiet one's late responses."""
+    return _rows_added_by_sync(spark, folder, cursors_per_form=True)
+
+
 def full_resync(spark: SparkSession, folder: str) -> DataFrame:
     """The weekly restart, which recovers late rows and deletes nothing: its effect per table and form."""
     warehouse = Warehouse.trial(spark, _stored(TableFolder(spark, folder)))
