@@ -1,6 +1,7 @@
 """Walks over links between rows, for chains and groups of any length.
 
 Every pass is written to shared storage, so plans stay short and a lost executor costs one task.
+A pass is removed as soon as no later one reads it.
 """
 
 from __future__ import annotations
@@ -37,7 +38,7 @@ def chain_ends(links: DataFrame) -> DataFrame:
             "hops + coalesce(more, 0) AS hops",
             "coalesce(arrived, true) AS done",
         )
-        state = scratch.keep(state.where("done").unionByName(jumped))
+        state = scratch.advance("state", state.where("done").unionByName(jumped))
         still_open = state.where(is_open).count()
         if still_open in (0, previously_open):
             return state.selectExpr("node", "if(done, next, NULL) AS end", "if(done, hops, NULL) AS hops")
@@ -111,10 +112,10 @@ def reachable(edges: DataFrame, seeds: DataFrame) -> DataFrame:
         step = edges.join(found.where("fresh"), "node", "left_semi")
         if passes >= _PASSES_WITHOUT_SHORTCUTS:
             upper, lower = (shortcuts.withColumnRenamed(end, "via") for end in ("next", "node"))
-            shortcuts = scratch.keep(look_up(lower, upper, ["via"]).select("node", "next"))
+            shortcuts = scratch.advance("shortcuts", look_up(lower, upper, ["via"]).select("node", "next"))
             step = step.unionByName(shortcuts.join(found, "node", "left_semi"))
         candidates = found.withColumn("fresh", F.lit(False)).union(step.select("next", F.lit(True)))
-        found = scratch.keep(candidates.groupBy("node").agg(F.bool_and("fresh").alias("fresh")))
+        found = scratch.advance("found", candidates.groupBy("node").agg(F.bool_and("fresh").alias("fresh")))
         if found.where("fresh").isEmpty():
             return found.select("node")
 
@@ -129,7 +130,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     scratch = Scratch(edges.sparkSession, "components")
     high, low, least = F.col("high"), F.col("low"), F.col("least")
     links = edges.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
-    links = scratch.keep(links.where(high != low).distinct().withColumn("moved", F.lit(True)))
+    links = scratch.advance("links", links.where(high != low).distinct().withColumn("moved", F.lit(True)))
 
     def least_neighbours(of: DataFrame, name: str) -> DataFrame:
         return of.groupBy(high.alias(name)).agg(F.min(low).alias("least"))
@@ -143,5 +144,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
             least.alias("low"),
             (F.col("moved") | (low != least)).alias("moved"),
         )
-        links = scratch.keep(small_star.groupBy(high, low).agg(F.bool_or("moved").alias("moved")))
+        links = scratch.advance("links", small_star.groupBy(high, low).agg(F.bool_or("moved").alias("moved")))
     return links.select(high.alias("node"), low.alias("root"))

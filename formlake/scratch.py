@@ -2,25 +2,21 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Mapping
+from contextlib import closing
 from functools import partial
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from formlake.session import in_parallel, is_local
+from formlake.session import in_parallel
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder that the cluster names for checkpoints. Only a local session may do without."""
+    """The folder that the cluster names for checkpoints, or else one in Spark's warehouse, which is shared too."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if is_local(spark):
-        return tempfile.gettempdir()
-    raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+    return (root or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints").rstrip("/")
 
 
 def _locate(spark: SparkSession, path: str):
@@ -35,6 +31,15 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().toString() for entry in files.listStatus(parent) if entry.isDirectory())
 
 
+def make_new_folder(spark: SparkSession, path: str) -> str:
+    """Make a folder for the caller to keep and return its full path. It must not exist yet."""
+    files, folder = _locate(spark, path)
+    if files.exists(folder):
+        raise FileExistsError(path)
+    files.mkdirs(folder)
+    return folder.toString()
+
+
 class OwnFolder:
     """A new folder ``<label>-<random>`` inside ``parent``."""
 
@@ -68,6 +73,7 @@ class Scratch(OwnFolder):
     def __init__(self, spark: SparkSession, label: str):
         super().__init__(spark, shared_root(spark), f"formlake-{label}")
         self._files.deleteOnExit(self._folder)
+        self._passes: dict[str, OwnFolder] = {}
 
     def __enter__(self) -> Scratch:
         return self
@@ -87,6 +93,22 @@ class Scratch(OwnFolder):
         arranged.write.partitionBy(*partition_by).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
+    def advance(self, state: str, rows: DataFrame) -> DataFrame:
+        """:meth:`keep` the next pass of a loop's ``state`` and remove the pass before, which nothing may read again."""
+        folder = OwnFolder(self.spark, self.path, state)
+        rows.write.parquet(f"{folder.path}/rows")
+        if state in self._passes:
+            self._passes[state].remove()
+        self._passes[state] = folder
+        return self.spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+
+    def put(self, name: str, content: bytes) -> str:
+        """Write a small file and return its path."""
+        file = self._folder.suffix(f"/{name}")
+        with closing(self._files.create(file)) as stream:
+            stream.write(content)
+        return file.toString()
+
     def keep_all(self, frames: Mapping[str, DataFrame], *partition_by: str) -> dict[str, DataFrame]:
         """:meth:`keep` several independent DataFrames side by side."""
         writes = (partial(self.keep, rows, *partition_by) for rows in frames.values())

@@ -136,8 +136,9 @@ def test_an_export_never_replaces_an_existing_folder(spark, tmp_path):
         write_tsv(frame(spark, RESPONSES, []), str(tmp_path))
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_root(SimpleNamespace(conf={}, sparkContext=context))
-    assert shared_root(SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:/x/"}, sparkContext=context)) == "hdfs:/x"
+def test_scratch_space_is_always_shared():
+    context = SimpleNamespace(getCheckpointDir=lambda: None)
+    settings = {"spark.sql.warehouse.dir": "hdfs:/warehouse/"}
+    assert shared_root(SimpleNamespace(conf=settings, sparkContext=context)) == "hdfs:/warehouse/checkpoints"
+    settings["spark.checkpoint.dir"] = "hdfs:/x/"
+    assert shared_root(SimpleNamespace(conf=settings, sparkContext=context)) == "hdfs:/x"
