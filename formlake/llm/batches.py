@@ -24,12 +24,16 @@ def utf8(text: Column | str) -> Column:
     return F.coalesce(text, F.lit("")).cast("binary")
 
 
-def in_batches(texts: pa.Array) -> Iterator[list[bytes]]:
-    """Cut binary ``texts`` into lists of about half a megabyte. A longer text stays whole."""
+def slices(texts: pa.Array, size: int) -> Iterator[pa.Array]:
+    """Cut binary ``texts`` into slices of about ``size`` bytes. A longer text stays whole."""
     before = offsets(pc.binary_length(texts).to_numpy())[:-1]
-    cuts = [*np.flatnonzero(np.diff(before // _BATCH_BYTES, prepend=-1)), len(texts)]
-    for start, stop in zip(cuts, cuts[1:]):
-        yield texts[start:stop].to_pylist()
+    cuts = [*np.flatnonzero(np.diff(before // size, prepend=-1)), len(texts)]
+    return (texts[start:stop] for start, stop in zip(cuts, cuts[1:]))
+
+
+def in_batches(texts: pa.Array) -> Iterator[list[bytes]]:
+    """Binary ``texts`` in lists that are small enough for the processor's caches."""
+    return (part.to_pylist() for part in slices(texts, _BATCH_BYTES))
 
 
 def map_texts(text: Column | str, compute: Callable[[list[bytes]], pa.Array], returns: str) -> Column:

@@ -12,6 +12,7 @@ A token folder holds two tables:
 
 from __future__ import annotations
 
+import re
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -22,21 +23,27 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from formlake.llm.batches import in_batches, offsets, utf8
+from formlake.llm.batches import offsets, slices, utf8
 from formlake.session import small_frame
 from formlake.shipping import ship_library
 
 _TOKENS = "doc_id bigint, shard int, begin bigint, end bigint, ids array<int>"
 _SHARDS = "shard int, first bigint, size bigint"
 
-# These bound the memory of a worker's word cache to a few hundred megabytes. They don't affect the ids.
-_CACHED_WORDS = 2_000_000
+# These bound the memory of a worker to a few hundred megabytes. They don't affect the ids.
+_CACHED_WORDS = 1_000_000
 _CACHED_WORD_BYTES = 40
+_BATCH_BYTES = 4 << 20
+
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x100))))
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([.,;:!?]*)")
+_PROBE = f" It's  a\tProbe,\n\n1 2\r\nof e \u0301 white\vspace\f. Yes. No; so: oh!? {_LETTERS} {' '.join(_LETTERS)}"
 
 
 @dataclass(frozen=True)
@@ -77,32 +84,53 @@ class _Encoder(dict):
     """Turns texts into packed 32-bit ids, and remembers the ids of the words that it has met.
 
     A tokenizer that drops white space gives a text the ids of its words, one after the other, so each
-    distinct word needs encoding only once. Any other tokenizer gets every text in one piece.
+    distinct word needs encoding only once. If it also spells Latin letters one by one and keeps them in one
+    piece, a plain word can go straight to its model. A probe shows which of these shortcuts leave the ids as
+    they are; without them, the tokenizer gets every text whole.
     """
 
-    _PROBE = " It's  a\tprobe,\n\n1 2\r\nof é ́ white\x0bspace\x0c. "
-
     def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        probe = " ".join([self._PROBE, *added]).encode()
-        self.by_word = self._encode(probe) == b"".join(map(self._encode, probe.split()))
-
-    def _encode(self, text: bytes) -> bytes:
-        return array("i", self.tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids).tobytes()
+        self.tokenizer = tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self.model, self.spelling = tokenizer.model, None
+        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        probe = " ".join([_PROBE, *added]).encode()
+        expected = self._encode(probe)
+        self.by_word = expected == b"".join(map(self._encode, probe.split()))
+        if self.by_word and tokenizer.normalizer and tokenizer.pre_tokenizer:
+            pieces = map(tokenizer.pre_tokenizer.pre_tokenize_str, map(tokenizer.normalizer.normalize_str, _LETTERS))
+            self.spelling = {ord(letter): "".join(dict(piece)) for letter, piece in zip(_LETTERS, pieces)}
+            if expected != b"".join(map(self._encode_word, probe.split())):
+                self.spelling = None
+
+    def encode_all(self, texts: pa.Array) -> list[bytes]:
+        if not self.by_word:
+            return [self._encode(text.as_py()) for text in texts]
+        words = pc.ascii_split_whitespace(texts.cast(pa.binary()).view(pa.string()))
+        distinct = words.flatten().view(pa.binary()).dictionary_encode()
+        ids = pa.array(list(map(self.__getitem__, distinct.dictionary.to_numpy(zero_copy_only=False))), pa.binary())
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids.take(distinct.indices)), b"").to_pylist()
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = self._encode(word)
+        ids = self._encode_word(word)
         if len(self) >= _CACHED_WORDS:
-            self.clear()
+            # Frequent words turn up early, so the latest entries are the least worth keeping.
+            for _ in range(_CACHED_WORDS // 4):
+                self.popitem()
         if len(word) <= _CACHED_WORD_BYTES:
             self[word] = ids
         return ids
 
-    def __call__(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.split())) if self.by_word else self._encode(text)
+    def _encode_word(self, word: bytes) -> bytes:
+        if self.spelling and (plain := _PLAIN_WORD.fullmatch(word.decode(errors="replace"))):
+            tokens = self.model.tokenize(plain[1].translate(self.spelling))
+            return array("i", [token.id for token in tokens]).tobytes() + self[plain[2].encode()]
+        return self._encode(word)
+
+    def _encode(self, text: bytes) -> bytes:
+        encoding = self.tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
+        return array("i", encoding.ids).tobytes()
 
 
 @lru_cache(maxsize=1)
@@ -114,12 +142,12 @@ def _encoder_for(path: str, definition: str) -> _Encoder:
 def _encode_shard(
     path: str, definition: Broadcast, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    encode, ending = _encoder_for(path, definition.value), array("i", [end_id]).tobytes()
+    encoder, ending = _encoder_for(path, definition.value), array("i", [end_id]).tobytes()
     shard, position = TaskContext.get().partitionId(), 0
     for batch in batches:
         doc_ids = batch["doc_id"]
-        for texts in in_batches(batch["text"]):
-            packed = [encode(text) + ending for text in texts]
+        for texts in slices(batch["text"], _BATCH_BYTES):
+            packed = [ids + ending for ids in encoder.encode_all(texts)]
             bounds = offsets([len(ids) // 4 for ids in packed])
             yield pa.record_batch(
                 {
