@@ -9,14 +9,30 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-
-from formlake.llm import near_duplicates, token_files, warc
+from pyspark.sql import functions as F
+
+from formlake.llm import (
+    decontamination,
+    language,
+    mixing,
+    near_duplicates,
+    quality_rules,
+    rule_ensemble,
+    secret_scan,
+    token_files,
+    toxicity,
+    warc,
+)
+from formlake.llm.examples import in_fold
 from formlake.llm.minhash import MinHash
+from formlake.llm.text_statistics import statistics
 from formlake.scratch import Scratch
 from formlake.session import apply_defaults
 
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
+TOXIC_FROM = 0.7
+GOOD_FROM = 0.3
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -48,3 +64,72 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of each document, linking those that share 80% of their four-word shingles."""
     return near_duplicates.components(read_table(spark, folder, "documents"), MinHash(shingle_words=4))
+
+
+def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document. A quarter is ``held_out`` from learning, to measure accuracy on."""
+    docs, held_out = read_table(spark, folder, "documents"), in_fold(4, 2)
+    model = language.fit(docs.where(~held_out))
+    predicted = docs.select("doc_id", held_out.alias("held_out"), model.predict("text").alias("found"))
+    return predicted.select("doc_id", "held_out", "found.*")
+
+
+def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """The spans of secrets in each document, counted by kind. ``base_sha256`` sums up those found by format."""
+    found, formats = F.col("found"), list(secret_scan.FORMATS)
+    docs = read_table(spark, folder, "documents")
+
+    def of_kind(*kinds: str):
+        return F.filter(found, lambda finding: finding.kind.isin(*kinds))
+
+    return docs.select("doc_id", secret_scan.SecretScanner().findings("text").alias("found")).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in formats),
+        F.sha2(secret_scan.spans_as_text(of_kind(*formats)), 256).alias("base_sha256"),
+        secret_scan.spans_as_text(found).alias("spans"),
+        F.size(of_kind("password")).cast("bigint").alias("n_password"),
+        F.array_max(found.log10_guesses).alias("max_log10_guesses"),
+    )
+
+
+def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """The draws of a mix as large as the corpus, in which no source dominates and none is read more than twice."""
+    return mixing.plan(read_table(spark, folder, "documents")).draws
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic. A third is ``held_out`` from learning, to measure accuracy on."""
+    docs, held_out = read_table(spark, folder, "documents"), in_fold(3, 1)
+    model = toxicity.fit(docs, read_table(spark, folder, "labels").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), model.predict("text").alias("found"))
+    predicted = (F.col("found.score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return scored.select("doc_id", "held_out", "found.score", predicted, "found.n_windows", "found.toxic_windows")
+
+
+def score_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is of good quality. A fifth is ``held_out`` from learning, to measure accuracy on."""
+    docs, held_out = read_table(spark, folder, "documents"), in_fold(5, 0)
+    model = rule_ensemble.fit(docs, read_table(spark, folder, "labels").where(~held_out))
+    counted = docs.select("doc_id", statistics("text").alias("counts"))
+    scored = counted.select("doc_id", held_out.alias("held_out"), model.score_counts(F.col("counts")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD_FROM).cast("int"))
+
+
+def find_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document holds benchmark items, with its ``passages`` as ``item_id:start:end:edits``."""
+    found = decontamination.with_passages(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    described = F.transform("passages", lambda one: F.concat_ws(":", one.item_id, one.start, one.end, one.edits))
+    return found.select(
+        "doc.doc_id",
+        (F.size("passages") > 0).alias("contaminated"),
+        F.size("passages").alias("n_passages"),
+        F.array_min("passages.edits").alias("fewest_edits"),
+        F.array_join(described, ",").alias("passages"),
+    )
+
+
+def apply_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document stays within the limits of its language and source, and which rules it breaks."""
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    judged = quality_rules.judge(read_table(spark, folder, "documents"))
+    return judged.select("doc_id", *counts, "base_failed", "kept", "failed_rules")
