@@ -14,6 +14,7 @@ probability. It uses only gains from dictionaries that haven't seen the document
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import lru_cache, partial
 from typing import NamedTuple
@@ -183,7 +184,8 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     parameters = zstandard.ZstdCompressionParameters(
         strategy=zstandard.STRATEGY_LAZY, min_match=4, search_log=3, hash_log=17, chain_log=16, write_dict_id=False
     )
-    dictionary = zstandard.ZstdCompressionDict(content)
+    # Only the content counts. A trained dictionary's entropy tables would shorten every window by a byte or two.
+    dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=parameters)
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
 
@@ -200,7 +202,9 @@ def _evidence(gains: np.ndarray, least_gain: int) -> np.ndarray:
 
 def _calibrate(gains: np.ndarray, toxic: np.ndarray, totals: dict[bool, int]) -> tuple[int, tuple[float, ...]]:
     """The window threshold and the coefficients with the least log loss."""
-    weights = logistic.at_true_shares(toxic, totals.get(True, 0), totals.get(False, 0))
+    if toxic.all() or not toxic.any():
+        return _GAIN_LEVELS, (math.log((toxic.sum() + 0.5) / ((~toxic).sum() + 0.5)), 0.0, 0.0, 0.0)
+    weights = logistic.at_true_shares(toxic, totals[True], totals[False])
     fits = []
     for least_gain in range(1, _GAIN_LEVELS // 3):
         inputs = _evidence(gains, least_gain)
