@@ -75,9 +75,12 @@ def components(
 
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """The rows of ``docs`` that :func:`components` keeps, with all their columns; a repeated row stays once."""
-    copies = components(docs, minhash).where("NOT kept").select("doc_id")
-    copies = Scratch(docs.sparkSession, "copies").keep(copies)
-    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).to(docs.schema)
+    verdicts = components(docs, minhash).groupBy("doc_id", "kept").count().where("NOT kept OR count > 1")
+    exceptions = Scratch(docs.sparkSession, "copies").keep(verdicts).alias("exceptions")
+    rows, listed = docs.alias("docs"), F.expr("docs.doc_id <=> exceptions.doc_id")
+    # Only the rows with a repeated id have to meet, so the other texts needn't be shuffled for that.
+    repeated = rows.join(exceptions.where("kept"), listed, "left_semi").dropDuplicates(["doc_id", "text"])
+    return rows.join(exceptions, listed, "left_anti").union(repeated)
 
 
 def _stars(sets: DataFrame, minhash: MinHash) -> DataFrame:
