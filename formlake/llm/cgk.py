@@ -49,20 +49,22 @@ def sampled_keys(words: np.ndarray, starts: np.ndarray, width: int, walks: range
     for sample, factor in enumerate(odd_factors(SAMPLES_PER_TABLE)):
         # One place out of each part of the output, so that they rarely show the same word.
         within = (scramble(tables * SAMPLES_PER_TABLE + sample) % np.uint64(2 * width)).astype(np.int64)
-        keys += outputs[(2 * width * sample + within) // SAMPLES_PER_TABLE, tables // TABLES_PER_WALK - walks.start] * factor
+        steps = (2 * width * sample + within) // SAMPLES_PER_TABLE
+        keys += outputs[steps, tables // TABLES_PER_WALK - walks.start] * factor
     return keys
 
 
 @cache
 def walks_for(width: int, edits: int, recall: float) -> int:
-    """How many walks it takes until ``recall`` of all windows with ``edits`` random edits share a key with their original.
+    """How many walks it takes until ``recall`` of the windows with ``edits`` edits share a key with their original.
 
-    The known bounds are too loose to choose by, so this is measured on simulated windows.
+    The known bounds are too loose to choose by, so this is measured on windows with random edits.
     """
     random = np.random.default_rng(width)
     originals = np.arange(_TRIALS * (width + edits)).reshape(_TRIALS, -1)
     edited, new_words = originals.tolist(), count(originals.size)
-    for words, places, kinds in zip(edited, random.integers(width, size=(_TRIALS, edits)), random.integers(3, size=(_TRIALS, edits))):
+    all_places, all_kinds = (random.integers(choices, size=(_TRIALS, edits)) for choices in (width, 3))
+    for words, places, kinds in zip(edited, all_places, all_kinds):
         for place, kind in zip(places.tolist(), kinds.tolist()):
             removes, adds = kind != 0, kind != 1
             words[place : place + removes] = [next(new_words)] * adds

@@ -102,7 +102,8 @@ class BenchmarkIndex:
         for (item_id, _), whole in zip(items, np.split(words.hashes, words.bounds[1:-1])):
             if len(whole) >= tolerance.min_words:
                 for part in np.array_split(whole, math.ceil(len(whole) / tolerance.max_words)):
-                    by_size[int(math.log(len(part), _SIZE_STEP))].append(_Item(item_id, part, tolerance.edits(len(part))))
+                    item = _Item(item_id, part, tolerance.edits(len(part)))
+                    by_size[int(math.log(len(part), _SIZE_STEP))].append(item)
         self.classes = [_SizeClass(similar, tolerance.recall) for similar in by_size.values()]
 
     def search(self, texts: list[bytes]) -> pa.Array:

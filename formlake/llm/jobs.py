@@ -117,7 +117,8 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def find_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document holds benchmark items, with its ``passages`` as ``item_id:start:end:edits``."""
-    found = decontamination.with_passages(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    found = decontamination.with_passages(docs, benchmark)
     described = F.transform("passages", lambda one: F.concat_ws(":", one.item_id, one.start, one.end, one.edits))
     return found.select(
         "doc.doc_id",

@@ -148,7 +148,8 @@ def _train_bits(examples: DataFrame, codes: np.ndarray, hash_bits: int) -> np.nd
     def count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = defaultdict(int)
         for batch in batches:
-            counted = (each for texts in in_batches(batch["text"]) for each in _ngram_counts(Characters(texts), hash_bits))
+            parts = map(Characters, in_batches(batch["text"]))
+            counted = (counts for part in parts for counts in _ngram_counts(part, hash_bits))
             for language, counts in zip(batch["language"].to_pylist(), counted):
                 totals[language] += counts
         for language, counts in totals.items():

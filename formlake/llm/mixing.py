@@ -65,8 +65,9 @@ class Target:
 
 @dataclass(frozen=True)
 class Mix:
-    """``weights`` has ``(source, tokens, weight, budget)`` and ``draws`` ``(doc_id, source, n_tokens, epoch, progress)``.
+    """The ``weights`` of the sources and the ``draws`` that realise them.
 
+    Their columns are ``(source, tokens, weight, budget)`` and ``(doc_id, source, n_tokens, epoch, progress)``.
     ``progress`` is the share of the source's budget that is spent before a draw. Reading the draws in its
     order interleaves the sources, so that every stretch of training sees the same mix.
     """
@@ -142,7 +143,8 @@ def _draw(sized: DataFrame, block_tokens: int, seed: int) -> DataFrame:
     placed = sized.withColumn("block", F.pmod(lot, F.ceil(F.col("tokens") / block_tokens)))
     blocks = placed.groupBy("group", "block", "tokens", "budget").agg(F.sum("n_tokens").alias("size"))
     epochs = F.sequence(F.lit(0), F.expr("(budget - 1) div tokens").cast("int"))
-    turns = blocks.withColumn("epoch", F.explode(epochs)).withColumn("turn", F.xxhash64(F.lit(seed), "group", "epoch", "block"))
+    turn = F.xxhash64(F.lit(seed), "group", "epoch", "block")
+    turns = blocks.withColumn("epoch", F.explode(epochs)).withColumn("turn", turn)
 
     # A permutation is summed up in stretches and then across them, so no window holds a whole source.
     turns = turns.withColumn("stretch", F.shiftright("turn", 64 - _STRETCH_BITS))

@@ -94,7 +94,8 @@ def fit(
         features = _features(F.col("counts"))
         counted = examples.select("doc_id", "label", statistics("text").alias("counts"))
         # A dozen numbers for each sampled document, in a fixed order, so that the same rules come out every time.
-        sample = counted.select("doc_id", "label", F.array(*features.values()).alias("values")).toArrow().sort_by("doc_id")
+        values = F.array(*features.values()).alias("values")
+        sample = counted.select("doc_id", "label", values).toArrow().sort_by("doc_id")
 
     good = sample["label"].to_numpy() == 1
     values = np.array(sample["values"].to_pylist()).reshape(-1, len(features))

@@ -36,7 +36,10 @@ FORMATS = {
 KINDS = (*FORMATS, "password")
 
 _LEAST_VALUE_LENGTH = 6
-_NAME = r"(?i:pass(?:word|wd|phrase|code)|(?:\b|_)(?:pwd|pass)|secret|token|credentials?|(?:api|access|secret|private)[_-]?key)"
+_NAME = (
+    r"(?i:pass(?:word|wd|phrase|code)|(?:\b|_)(?:pwd|pass)|secret|token|credentials?"
+    r"|(?:api|access|secret|private)[_-]?key)"
+)
 _QUOTED = r""""([^"\n]+)"|'([^'\n]+)'"""
 _BARE = r"""([^\s"']*[^\s"',;.)\]}])"""
 # Where a credential is expected. The group that takes part in a match is the value.
@@ -87,7 +90,8 @@ class SecretScanner:
         """A text with ``mark`` in place of each finding or run of overlapping findings; null stays null."""
 
         def redact(texts: list[bytes]) -> pa.Array:
-            return pa.array([_blank_out(text, found, mark) for text, found in zip(texts, self._scan(texts))], pa.string())
+            cleaned = [_blank_out(text, found, mark) for text, found in zip(texts, self._scan(texts))]
+            return pa.array(cleaned, pa.string())
 
         return F.when(F.isnotnull(text), map_texts(text, redact, "string"))
 

@@ -40,7 +40,7 @@ def statistics(text: Column | str) -> Column:
 
 
 def measures(counts: Column) -> dict[str, Column]:
-    """Ratios of the struct ``counts`` that don't grow with the length of a text; 0 where there is nothing to divide by."""
+    """Ratios of the struct ``counts`` that don't grow with the length of a text; 0 for an empty one."""
 
     def ratio(part: str, whole: str) -> Column:
         return counts[part] / F.greatest(counts[whole], F.lit(1))

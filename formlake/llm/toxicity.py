@@ -26,7 +26,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formlake.llm import logistic
-from formlake.llm.batches import Characters, in_category, lower_case, map_texts, odd_factors, offsets, scramble, struct_of
+from formlake.llm.batches import (
+    Characters,
+    in_category,
+    lower_case,
+    map_texts,
+    odd_factors,
+    offsets,
+    scramble,
+    struct_of,
+)
 from formlake.llm.examples import sample_examples
 from formlake.scratch import Scratch
 from formlake.session import in_parallel
@@ -98,15 +107,15 @@ def fit(
         typical = np.concatenate([codes for vocabulary in vocabularies for codes in vocabulary.values()])
         excerpt = map_texts("text", partial(_excerpts, typical), "binary").alias("excerpt")
         excerpts = sorted(examples.select("doc_id", "label", "fold", excerpt).collect())
-        *trials, final = (
-            Dictionaries(*_train_both([row for row in excerpts if row.fold != fold], codes, dictionary_bytes), window_words)
-            for fold, codes in enumerate(vocabularies)
-        )
+        seen = ([row for row in excerpts if row.fold != fold] for fold in range(_FOLDS + 1))
+        trained = (_train_both(rows, codes, dictionary_bytes) for rows, codes in zip(seen, vocabularies))
+        *trials, final = (Dictionaries(*pair, window_words) for pair in trained)
         unseen = [
             map_texts(F.when(F.col("fold") == fold, F.col("text")), partial(_listed_gains, trial), "array<bigint>")
             for fold, trial in enumerate(trials)
         ]
-        measured = sorted(examples.select("doc_id", "label", F.get(F.array(*unseen), F.col("fold").cast("int"))).collect())
+        own_fold = F.get(F.array(*unseen), F.col("fold").cast("int"))
+        measured = sorted(examples.select("doc_id", "label", own_fold).collect())
 
     toxic = np.array([label for _, label, _ in measured], bool)
     gains = np.array([histogram for _, _, histogram in measured], np.int64).reshape(-1, _GAIN_LEVELS)
@@ -130,7 +139,8 @@ def _count_codes(examples: DataFrame) -> DataFrame:
     def used(texts: list[bytes]) -> pa.Array:
         ordered = map(np.sort, _spell(texts))
         capped = [np.concatenate([codes[:2], codes[2:][codes[2:] != codes[:-2]]]) for codes in ordered]
-        return pa.ListArray.from_arrays(offsets([len(codes) for codes in capped]).astype(np.int32), np.concatenate(capped))
+        bounds = offsets([len(codes) for codes in capped])
+        return pa.ListArray.from_arrays(bounds.astype(np.int32), np.concatenate(capped))
 
     def per_fold(label: bool) -> Column:
         return F.array(*(F.count_if((F.col("label") == label) & (F.col("fold") == fold)) for fold in range(_FOLDS)))
@@ -153,7 +163,8 @@ def _typical_codes(uses: DataFrame, left_out: int, room: int) -> dict[bool, np.n
     evidence = surprise(toxic, all_toxic) + surprise(ordinary, all_ordinary)
     # What only one fold uses may be the wording of a single text and its copies.
     spread = sum(F.sign(F.col("toxic")[fold] + F.col("ordinary")[fold]) for fold in folds)
-    typical = uses.where((evidence >= _LEAST_EVIDENCE) & (F.greatest(*rates) >= _LEAST_LIFT * F.least(*rates)) & (spread > 1))
+    is_lopsided = F.greatest(*rates) >= _LEAST_LIFT * F.least(*rates)
+    typical = uses.where((evidence >= _LEAST_EVIDENCE) & is_lopsided & (spread > 1))
     best = typical.orderBy(evidence.desc(), "code").select("code", rates[0] > rates[1]).head(room)
     return {side: np.array([code for code, is_toxic in best if is_toxic == side], np.int64) for side in (True, False)}
 
@@ -197,7 +208,8 @@ def _listed_gains(dictionaries: Dictionaries, texts: list[bytes]) -> pa.Array:
 def _evidence(gains: np.ndarray, least_gain: int) -> np.ndarray:
     """What the logistic curve sees of each text: the bytes gained in windows that count, and its length."""
     gained, windows = gains[:, least_gain:] @ np.arange(least_gain, _GAIN_LEVELS), gains.sum(axis=1)
-    return np.column_stack([np.ones(len(gains)), np.log1p(gained / 8), np.log1p(gained / (windows + 2)), np.log(windows + 2)])
+    length = windows + 2
+    return np.column_stack([np.ones(len(gains)), np.log1p(gained / 8), np.log1p(gained / length), np.log(length)])
 
 
 def _calibrate(gains: np.ndarray, toxic: np.ndarray, totals: dict[bool, int]) -> tuple[int, tuple[float, ...]]:
@@ -209,5 +221,6 @@ def _calibrate(gains: np.ndarray, toxic: np.ndarray, totals: dict[bool, int]) ->
     for least_gain in range(1, _GAIN_LEVELS // 3):
         inputs = _evidence(gains, least_gain)
         coefficients = logistic.fit(inputs, toxic, weights)
-        fits.append((logistic.log_loss(inputs @ coefficients, toxic, weights), least_gain, tuple(coefficients.tolist())))
+        loss = logistic.log_loss(inputs @ coefficients, toxic, weights)
+        fits.append((loss, least_gain, tuple(coefficients.tolist())))
     return min(fits)[1:]

@@ -128,7 +128,8 @@ def write_archives(chunks: DataFrame, path: str, level: int = 1) -> int:
     write = partial(_write_archive, make_new_folder(chunks.sparkSession, path), level)
     lines = F.transform(F.map_entries("headers"), lambda field: F.concat(field.key, F.lit(": "), field.value))
     head = F.concat(F.concat_ws("\r\n", F.lit("WARC/1.1"), lines, F.lit("\r\n")).cast("binary"), "http_head")
-    pieces = chunks.select("record_id", "chunk_no", "is_last", F.when(F.col("chunk_no") == 0, head).alias("head"), "data")
+    head = F.when(F.col("chunk_no") == 0, head).alias("head")
+    pieces = chunks.select("record_id", "chunk_no", "is_last", head, "data")
     return pieces.mapInArrow(write, "records bigint").agg(F.sum("records")).first()[0] or 0
 
 
@@ -189,7 +190,8 @@ def _read_archives(schema: pa.Schema, chunk_bytes: int, batches: Iterator[pa.Rec
     for uri in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
         files, path = _open(unquote(uri))
         with files.open_input_file(path) as file:
-            for row in _chunks_of(gzip.open(file) if path.endswith(".gz") else io.BufferedReader(file), uri, chunk_bytes):
+            stream = gzip.open(file) if path.endswith(".gz") else io.BufferedReader(file)
+            for row in _chunks_of(stream, uri, chunk_bytes):
                 rows.append(row)
                 size += len(row["data"]) + len(row["http_head"]) + sum(map(len, row["headers"].values()))
                 if size >= _BATCH_BYTES:

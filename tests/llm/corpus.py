@@ -13,7 +13,7 @@ SYLLABLES = {
 
 # Extra columns whose names the operators use for their own.
 CLASHING = "id anchor bucket label fold counts group count doc passages row copy score shard n_tokens kept".split()
-COLUMNS = "doc_id bigint, text string, lang string, source string, " + ", ".join(f"`{name}` string" for name in CLASHING)
+COLUMNS = ", ".join(["doc_id bigint", *(f"`{name}` string" for name in ["text", "lang", "source", *CLASHING])])
 
 
 def words(seed, length, lang="en"):
@@ -46,7 +46,8 @@ def documents(spark, rows):
 
 
 def labels(spark, name, rows):
-    return small_frame(spark, [(*row, "clash", "clash") for row in rows], f"doc_id bigint, {name} int, text string, label string")
+    columns = f"doc_id bigint, {name} int, text string, label string"
+    return small_frame(spark, [(*row, "clash", "clash") for row in rows], columns)
 
 
 def by_id(result):

@@ -50,7 +50,8 @@ def test_a_dictionary_is_trained_down_to_its_size_and_still_tells_texts_apart():
     toxic, ordinary = toxicity._train_both(excerpts, {True: np.concatenate(texts), False: np.zeros(0)}, 4096)
     assert len(toxic) <= 4096 and zstandard.ZstdCompressionDict(toxic).dict_id()
     plain = " ".join(words(0, 30))
-    gains = toxicity.Dictionaries(toxic, ordinary, 32).gains([plain.encode(), f"{plain} 7blorp".encode()]).argmax(axis=1)
+    dictionaries = toxicity.Dictionaries(toxic, ordinary, 32)
+    gains = dictionaries.gains([plain.encode(), f"{plain} 7blorp".encode()]).argmax(axis=1)
     assert gains[0] <= 1 and gains[1] >= 6
 
 
@@ -99,7 +100,8 @@ def test_the_lasso_reaches_its_optimum_and_drops_noise():
 
 def test_a_sample_is_bounded_for_each_label_however_the_rows_lie(spark):
     docs = spark.range(3_000).selectExpr("id AS doc_id", "'x' AS text", "int(id < 5) AS rare")
-    samples = [sample_examples(rows, rows, "rare", 20, Scratch(spark, "test")) for rows in (docs, docs.sort(F.desc("doc_id")))]
+    orders = docs, docs.sort(F.desc("doc_id"))
+    samples = [sample_examples(rows, rows, "rare", 20, Scratch(spark, "test")) for rows in orders]
     first, second = (sorted(sample.rows.collect()) for sample in samples)
     assert first == second and [row.label for row in first] == [1] * 5 + [0] * 20
     assert samples[0].totals == {0: 2_995, 1: 5}

@@ -36,7 +36,7 @@ def test_passages_at_the_greatest_distance_are_found_with_the_promised_recall():
     items = [words(f"item {number}", 7 + number % 70) for number in range(400)]
     index = BenchmarkIndex([(number, " ".join(item).encode()) for number, item in enumerate(items)], tolerance)
     passages = [" ".join(edited(item, tolerance.edits(len(item)), dice)) for item in items]
-    texts = [f"{prose(number, number % 9)} {passage} {prose(-number, number % 4)}" for number, passage in enumerate(passages)]
+    texts = [f"{prose(n, n % 9)} {passage} {prose(-n, n % 4)}" for n, passage in enumerate(passages)]
     found = index.search([text.encode() for text in texts]).to_pylist()
     assert sum(map(bool, found)) >= tolerance.recall * len(items)
     for number, (text, listed) in enumerate(zip(texts, found)):
@@ -57,7 +57,7 @@ def test_the_closest_passage_is_that_of_trying_all(item, text):
 
 def test_the_embedding_turns_a_shift_into_a_small_hamming_distance():
     original = scramble(np.arange(200))
-    one, shifted, unrelated = (cgk.embed(each, np.array([0]), 60, range(200)) for each in (original, original[1:], original[99:]))
+    one, shifted, unrelated = (cgk.embed(original, np.array([start]), 60, range(200)) for start in (0, 1, 99))
     assert (one != shifted).mean() < 0.3 and (one != unrelated).mean() > 0.9
 
 

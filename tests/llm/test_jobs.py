@@ -48,7 +48,10 @@ def test_empty_tables_give_no_rows(spark, no_rows, job):
 
 @pytest.mark.parametrize(
     ("job", "sql"),
-    [(jobs.group_near_duplicates, jobs_sql.NEAR_DUPLICATE_GROUPS), (jobs.apply_quality_rules, jobs_sql.BASE_QUALITY_COUNTS)],
+    [
+        (jobs.group_near_duplicates, jobs_sql.NEAR_DUPLICATE_GROUPS),
+        (jobs.apply_quality_rules, jobs_sql.BASE_QUALITY_COUNTS),
+    ],
     ids=["near_duplicates", "quality_counts"],
 )
 def test_against_sql(spark, sample_folder, job, sql):
@@ -80,7 +83,8 @@ def test_secrets_are_listed_for_every_document(spark, sample_folder):
 def test_held_out_accuracy(spark, sample_folder, job, table, label, prediction, folds, remainder, least_accuracy):
     truth = {row["doc_id"]: row[label] for row in read_rows(sample_folder, table)}
     rows = job(spark, sample_folder).collect()
-    assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % folds == remainder) and 0 <= row.score <= 1 for row in rows)
+    assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % folds == remainder) for row in rows)
+    assert all(0 <= row.score <= 1 for row in rows)
     right = [row[prediction] == truth[row.doc_id] for row in rows if row.held_out and row.doc_id in truth]
     assert sum(right) >= least_accuracy * len(right)
 

@@ -14,14 +14,16 @@ def model(spark):
 
 
 def predictions(spark, model, rows):
-    return by_id(documents(spark, rows).select("doc_id", model.predict("text").alias("found")).select("doc_id", "found.*"))
+    predicted = documents(spark, rows).select("doc_id", model.predict("text").alias("found"))
+    return by_id(predicted.select("doc_id", "found.*"))
 
 
 def test_unseen_texts_are_recognised_and_those_without_letters_are_undetermined(spark, model):
     rows = [(number, prose(f"new {number}", 12, lang).title(), lang) for number, lang in enumerate([*SYLLABLES] * 25)]
     mostly_later = (500, prose(0, 500, "de") + " " + prose(0, 5_000, "fr"), "fr")
     found = predictions(spark, model, [*rows, mostly_later, *ODD_ROWS, (-9, "12 % 😑")])
-    assert all(found[number].lang_pred == lang and 0.5 < found[number].score <= 1 for number, _, lang in [*rows, mostly_later])
+    for number, _, lang in [*rows, mostly_later]:
+        assert found[number].lang_pred == lang and 0.5 < found[number].score <= 1
     assert {found[number][1:] for number in (-1, -2, -3, -9)} == {("und", 0.0, None, False)}
     assert found[-4].lang_pred == found[None].lang_pred == "en"
 
@@ -45,7 +47,8 @@ def test_wrong_bits_are_corrected_and_a_tie_is_visible(languages):
 
 def test_an_unreliable_bit_counts_less():
     codes, margins = np.array([[1, 1, 1], [-1, -1, -1]]), np.array([[3.0, -2.0, -2.0]])
-    even, weighted = (language.LanguageModel([], codes, np.zeros(0), np.array([row] * 2)) for row in ([1 / 3] * 3, [0.6, 0.2, 0.2]))
+    reliabilities = np.full((2, 3), 1 / 3), np.array([[0.6, 0.2, 0.2]] * 2)
+    even, weighted = (language.LanguageModel([], codes, np.zeros(0), each) for each in reliabilities)
     assert (even.decode(margins).argmax(), weighted.decode(margins).argmax()) == (1, 0)
 
 

@@ -59,6 +59,7 @@ def test_each_source_gets_its_budget_in_whole_passes_and_one_part(spark):
     assert first != second and sorted(first) == sorted(second)
 
     times = Counter(draw.doc_id for listed in draws.values() for draw in listed)
-    assert Counter(mix.apply_to(docs).collect()) == Counter(row for row in docs.collect() for _ in range(times[row.doc_id]))
+    expected = Counter(row for row in docs.collect() for _ in range(times[row.doc_id]))
+    assert Counter(mix.apply_to(docs).collect()) == expected
     reordered = mixing.plan(documents(spark, rows[::-1]), target, block_tokens=300)
     assert Counter(reordered.draws.collect()) == Counter(draw for listed in draws.values() for draw in listed)

@@ -12,6 +12,8 @@ from formlake.llm import quality_rules, text_statistics
 from formlake.scratch import Scratch
 from tests.llm.corpus import ODD_ROWS, documents, prose, words
 
+FRAGMENTS = [*"a\n \r\0#😑\xa0", "a b c d ", "a a a\n"]
+
 
 def plain_counts(text):
     found = re.findall(r"[^\x20\x09-\x0d]+", text)
@@ -19,11 +21,12 @@ def plain_counts(text):
     windows = [tuple(found[start : start + 8]) for start in range(len(found) - 7)]
     uses = Counter(windows)
     repeated = {start + step for start, window in enumerate(windows) if uses[window] > 1 for step in range(8)}
-    return len(found), sum(map(len, found)), len(re.findall("[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(repeated)
+    symbols = re.findall("[#*$%&|<>]", text)
+    return len(found), sum(map(len, found)), len(symbols), len(lines) - len(set(lines)), len(repeated)
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from([*"a\n \r\0#😑\xa0", "a b c d ", "a a a\n"]), max_size=30).map("".join), min_size=1))
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), min_size=1))
 def test_the_counts_of_a_batch_are_those_of_each_text(texts):
     counted = text_statistics._count([text.encode() for text in texts]).to_pylist()
     assert [tuple(counts.values())[:5] for counts in counted] == list(map(plain_counts, texts))
@@ -35,7 +38,8 @@ def test_the_same_text_passes_in_one_source_and_fails_in_another(spark):
     table = " | ".join(words("table", 80))
     strays = [(901, table, "en", "novels"), (902, table, "en", "tiny"), (903, table, "xx", "tiny")]
     looping = (904, " ".join(words(0, 10) * 5), "en", "novels")
-    judged = quality_rules.judge(documents(spark, [*rows, (900, table, "en", None), *strays, looping, *ODD_ROWS])).collect()
+    docs = documents(spark, [*rows, (900, table, "en", None), *strays, looping, *ODD_ROWS])
+    judged = quality_rules.judge(docs).collect()
     assert len(judged) == len(rows) + 5 + len(ODD_ROWS)
     assert {row.doc_id for row in judged if row.base_failed} == {-1, -2, -3, 904}
     assert {row.doc_id for row in judged if not row.kept} == {-1, -2, -3, 901, 902, 903, 904}
@@ -52,6 +56,7 @@ def test_merged_sketches_give_the_quantiles_of_all_documents_within_a_percent(sp
     docs = documents(spark, [(number, text, "en", f"s{number % 3}") for number, text in enumerate(texts)])
     counted = Scratch(spark, "test").keep(docs.withColumn("counts", text_statistics.statistics("text")))
     halves = (quality_rules.sketch(counted.where(condition)) for condition in ("doc_id < 99", "doc_id >= 99"))
-    found = quality_rules.quantiles(quality_rules.merge(*halves)).where("pooled = 2 AND measure = 'word_length'").first()
+    merged = quality_rules.merge(*halves)
+    found = quality_rules.quantiles(merged).where("pooled = 2 AND measure = 'word_length'").first()
     exact = np.quantile([(len(text) - 29) / 30 for text in texts], [0.25, 0.5, 0.75], method="inverted_cdf")
     assert found.size == 401 and [found.p25, found.p50, found.p75] == pytest.approx(exact, rel=0.01)

@@ -16,7 +16,8 @@ from formlake.llm.secret_scan import SecretScanner
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, by_id, documents
 
 SCANNER = SecretScanner()
-FRAGMENTS = ["PassWord", "ſecret", "api_key", "token", "=", ":", " ", '"', "'", "AKIA", "0123456789", "abcdef", "é😑", "\n", "Z#"]
+FRAGMENTS = ["PassWord", "ſecret", "api_key", "token", "AKIA", "0123456789", "abcdef", "é😑", "Z#", *"=: \"'\n"]
+PASSWORD_PARTS = ["admin", "L0ve", "1999", "asdf", "abc", "aa", "7", "%", "é"]
 
 
 def by_format(text):
@@ -71,7 +72,7 @@ def test_a_value_is_cut_into_its_patterns(value, kinds):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from(["admin", "L0ve", "1999", "asdf", "abc", "aa", "7", "%", "é"]), min_size=1, max_size=6).map("".join))
+@given(st.lists(st.sampled_from(PASSWORD_PARTS), min_size=1, max_size=6).map("".join))
 def test_no_cut_is_cheaper_than_the_one_found(value):
     patterns, joint = list(GuessCost().patterns(value)), math.log10(6)
 

@@ -37,7 +37,8 @@ def record(block, *fields):
 @pytest.fixture(scope="module")
 def archives(spark, tmp_path_factory):
     path = tmp_path_factory.mktemp("warc") / "100% new"
-    pages = small_frame(spark, [(*page, 0, 0) for page in PAGES], "page_id int, url string, html string, sha1 int, size int")
+    columns = "page_id int, url string, html string, sha1 int, size int"
+    pages = small_frame(spark, [(*page, 0, 0) for page in PAGES], columns)
     assert warc.write_archives(warc.page_chunks(pages.coalesce(2), chunk_bytes=50_000), str(path)) == len(PAGES)
     return path
 
@@ -78,7 +79,8 @@ def test_missing_chunks_and_existing_folders_are_refused(spark, archives, tmp_pa
 def test_a_plain_archive_of_another_writer_is_read(spark, tmp_path):
     # Made up for the test: the second record declares a digest that its payload doesn't have.
     info = record(b"software: x", "WARC-Type: warcinfo", "Note: folded", "\tline", "Note: again")
-    tampered = record(b"HTTP/1.0 200\n\nbody", "content-type: application/http", f"WARC-Payload-Digest: sha1:{digest(b'')}")
+    declared = f"WARC-Payload-Digest: sha1:{digest(b'')}"
+    tampered = record(b"HTTP/1.0 200\n\nbody", "content-type: application/http", declared)
     (tmp_path / "other.warc").write_bytes(info + tampered)
     first, second = warc.read_chunks(spark, str(tmp_path)).collect()
     assert (first.headers["note"], first.data, first.intact) == ("folded line, again", b"software: x", None)
