@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from formlake.functions.json_text import let
 from formlake.llm.batches import utf8
 from formlake.scratch import Scratch, make_new_folder
 from formlake.shipping import ship_library
@@ -93,15 +94,19 @@ def page_chunks(
     }
     headers = F.create_map(*chain.from_iterable((F.lit(name), value.cast("string")) for name, value in fields.items()))
     last = F.greatest(F.ceil(stored / chunk_bytes) - 1, F.lit(0)).cast("int")
-    records = rows.withColumns({"headers": headers, "stored": stored, "last": last})
-    return records.withColumn("chunk_no", F.explode(F.sequence(F.lit(0), "last"))).select(
+    starts = F.sequence(F.lit(1), last * chunk_bytes + 1, F.lit(chunk_bytes))
+    # Every mention of a binary column copies it, so the payload is bound once for all of its pieces.
+    pieces = let(
+        F.substring("payload", 1, stored),
+        lambda payload: F.transform(starts, lambda start: F.substring(payload, start, chunk_bytes)),
+    )
+    return rows.select(
         "record_id",
-        "headers",
+        headers.alias("headers"),
         F.col("http_head").cast("binary"),
-        "chunk_no",
-        (F.col("chunk_no") == F.col("last")).alias("is_last"),
-        F.substring("payload", F.col("chunk_no") * chunk_bytes + 1, F.least("stored", F.lit(chunk_bytes))).alias("data"),
-    )
+        last.alias("last"),
+        F.posexplode(pieces).alias("chunk_no", "data"),
+    ).selectExpr("record_id", "headers", "http_head", "chunk_no", "chunk_no = last AS is_last", "data")
 
 
 def _record_id(page_id: str, url: str) -> Column:
