@@ -32,7 +32,7 @@ from formlake.scratch import Scratch
 
 
 def components(
-    docs: DataFrame, minhash: MinHash = MinHash(), tile_rows: int = 2_000, tile_shingles: int = 250_000
+    docs: DataFrame, minhash: MinHash = MinHash(), tile_rows: int = 2_000, tile_bytes: int = 3 << 19
 ) -> DataFrame:
     """``(doc_id, n_shingles, component_id, kept)`` for each row of ``docs``.
 
@@ -41,7 +41,7 @@ def components(
     kept. Rows that share an id are one document, which each of their texts can link. Columns other
     than ``doc_id`` and ``text`` are ignored, and no rows give no rows.
 
-    A side of a tile holds about ``tile_rows`` signatures or ``tile_shingles`` shingles. That bounds
+    A side of a tile holds about ``tile_rows`` signatures or ``tile_bytes`` of text. That bounds
     the memory of a task and has no effect on the result.
     """
     spark = docs.sparkSession
@@ -57,14 +57,14 @@ def components(
         texts = scratch.keep(look_up(texts, _anchors(members), ["id"]).distinct())
         settled = connected_components(_confirmed_spokes(texts, minhash))
 
-        nodes = texts.select("id", "anchor").join(sets.drop("digest"), "id")
+        nodes = texts.select("id", "anchor", F.length("text").alias("n_bytes")).join(sets.drop("digest"), "id")
         nodes = nodes.join(settled.withColumnRenamed("node", "id"), "id", "left")
         nodes = scratch.keep(nodes.withColumn("root", F.coalesce("root", "id")))
         suspects = scratch.keep(_suspects(members, nodes, minhash, tile_rows))
         links = [
             linkable.join(sets.select("digest", "id"), "digest").selectExpr("doc_id AS a", "id AS b"),
             settled.selectExpr("node AS a", "root AS b"),
-            _confirmed_suspects(suspects, texts, minhash, tile_shingles),
+            _confirmed_suspects(suspects, texts, minhash, tile_bytes),
         ]
         roots = connected_components(union_all(links)).withColumnRenamed("node", "doc_id")
 
@@ -112,7 +112,7 @@ def _confirmed_spokes(texts: DataFrame, minhash: MinHash) -> DataFrame:
 
 
 def _suspects(members: DataFrame, nodes: DataFrame, minhash: MinHash, tile_rows: int) -> DataFrame:
-    """``(anchor, id, root, n_shingles, visits)``: who has to meet at which anchor for a full comparison."""
+    """``(anchor, id, root, n_bytes, visits)``: who has to meet at which anchor for a full comparison."""
     rooted = members.join(nodes.select("id", "root"), "id")
     mixed = (
         rooted.groupBy("bucket", "root")
@@ -127,18 +127,18 @@ def _suspects(members: DataFrame, nodes: DataFrame, minhash: MinHash, tile_rows:
     )
     roles = F.when(F.col("root") == F.col("largest"), F.lit([False])).otherwise(F.lit([False, True]))
     present = look_up(members.drop("hub"), mixed, ["bucket"]).join(nodes, "id").withColumn("visits", F.explode(roles))
-    returns = "anchor bigint, id bigint, root bigint, n_shingles bigint, visits boolean"
+    returns = "anchor bigint, id bigint, root bigint, n_bytes int, visits boolean"
     return _in_tiles(present, "bucket", tile_rows, partial(_compare_signatures, minhash), returns).distinct()
 
 
-def _confirmed_suspects(suspects: DataFrame, texts: DataFrame, minhash: MinHash, tile_shingles: int) -> DataFrame:
+def _confirmed_suspects(suspects: DataFrame, texts: DataFrame, minhash: MinHash, tile_bytes: int) -> DataFrame:
     """Edges ``(a, b)`` between the components of visitors and residents whose full sets are alike."""
     loads = suspects.groupBy("anchor").agg(
-        F.sum(F.when(F.col("visits"), F.col("n_shingles"))).alias("visitor_load"),
-        F.sum(F.when(~F.col("visits"), F.col("n_shingles"))).alias("resident_load"),
+        F.sum(F.when(F.col("visits"), F.col("n_bytes"))).alias("visitor_load"),
+        F.sum(F.when(~F.col("visits"), F.col("n_bytes"))).alias("resident_load"),
     )
     present = look_up(suspects, loads, ["anchor"]).join(texts.drop("anchor"), "id")
-    return _in_tiles(present, "anchor", tile_shingles, partial(_compare_sets, minhash), "a bigint, b bigint")
+    return _in_tiles(present, "anchor", tile_bytes, partial(_compare_sets, minhash), "a bigint, b bigint")
 
 
 def _in_tiles(
@@ -164,8 +164,7 @@ def _in_tiles(
 
 
 def _compare_signatures(minhash: MinHash, visitors: pa.Table, residents: pa.Table) -> pa.Table:
-    names = ["anchor", "id", "root", "n_shingles"]
-    anchors, ids, roots, sizes = (residents[name].to_numpy() for name in names)
+    anchors, ids, roots, sizes = (residents[name].to_numpy() for name in ("anchor", "id", "root", "n_shingles"))
     in_largest = roots == residents["largest"].to_numpy()
     signatures = np.frombuffer(b"".join(residents["signature"].to_pylist()), np.uint8).reshape(-1, minhash.bins)
     visited, visits = np.zeros(len(ids), bool), []
@@ -178,7 +177,7 @@ def _compare_signatures(minhash: MinHash, visitors: pa.Table, residents: pa.Tabl
         near = near[agreement >= minhash.least_agreement]
         visited[near] = True
         visits += [visitor | {"anchor": anchor} for anchor in set(anchors[near].tolist())]
-    hosts = residents.select([*names, "visits"]).filter(visited)
+    hosts = residents.select(["anchor", "id", "root", "n_bytes", "visits"]).filter(visited)
     return pa.concat_tables([hosts, pa.Table.from_pylist(visits, hosts.schema)])
 
 

@@ -53,7 +53,7 @@ def test_groups_are_those_of_all_pairs_even_where_hubs_mislead(spark):
     rows += [(900, prose(1)), (901, prose(1)), (901, prose(2)), (902, prose(2) + " end"), (None, prose(1))]
 
     docs = documents(spark, rows)
-    found = near_duplicates.components(docs, MinHash(shingle_words=4), tile_rows=8, tile_shingles=2_000)
+    found = near_duplicates.components(docs, MinHash(shingle_words=4), tile_rows=8, tile_bytes=12_000)
     assert sorted(map(tuple, found.collect()), key=repr) == sorted(all_pairs(rows, 4), key=repr)
 
 
