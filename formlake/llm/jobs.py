@@ -33,6 +33,8 @@ TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 TOXIC_FROM = 0.7
 GOOD_FROM = 0.3
+# As even as the sources can get while at most a quarter of any of them is read a second time.
+MIX = mixing.Target(entropy=1.0, max_epochs=1.25)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -93,8 +95,8 @@ def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
-    """The draws of a mix as large as the corpus, in which no source dominates and none is read more than twice."""
-    return mixing.plan(read_table(spark, folder, "documents")).draws
+    """The draws of a mix as large as the corpus, in which large sources are thinned and small ones repeated."""
+    return mixing.plan(read_table(spark, folder, "documents"), MIX).draws
 
 
 def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
