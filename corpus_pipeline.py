@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from formlake.llm import decontamination, language, mixing, near_duplicates
-from formlake.llm.jobs import read_table, through_token_files
+from formlake.llm.jobs import MIX, read_table, through_token_files
 from formlake.scratch import Scratch
 from formlake.session import apply_defaults
 
@@ -33,7 +33,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin out large sources and repeat documents of small ones, at most once, keeping the total size."""
     apply_defaults(spark)
-    return mixing.plan(docs).apply_to(docs)
+    return mixing.plan(docs, MIX).apply_to(docs)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
