@@ -99,7 +99,8 @@ def fit(
 
     good = sample["label"].to_numpy() == 1
     values = np.array(sample["values"].to_pylist()).reshape(-1, len(features))
-    rules = _grow_rules(docs.sparkSession, sample, list(features), trees, depth) if (values != values[:1]).any() else []
+    can_split = good.any() and not good.all() and (values != values[0]).any()
+    rules = _grow_rules(docs.sparkSession, sample, list(features), trees, depth) if can_split else []
     columns = dict(zip(features, values.T))
     outcomes = np.column_stack([np.ones(len(good), bool), *(rule.holds(columns) for rule in rules)])
     weights = logistic.at_true_shares(good, totals[1], totals[0])
