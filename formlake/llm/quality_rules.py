@@ -122,10 +122,9 @@ def judge(docs: DataFrame, rules: Mapping[str, Rule] = RULES, limits: DataFrame
     scratch = Scratch(docs.sparkSession, "quality-rules")
     rows = scratch.keep(docs.select("doc_id", *GROUP, statistics("text").alias("counts")))
     limits = scratch.keep(thresholds(sketch(rows, rules), rules) if limits is None else limits)
-    for pooled, keys in enumerate((GROUP, GROUP[:1])):
-        level = limits.where(F.col("pooled") == pooled).select(F.struct(*keys).alias("group"), F.col("limits").alias(f"limits_{pooled}"))
-        rows = rows.withColumn("group", F.struct(*keys)).join(level, "group", "left")
-    rows = rows.withColumn("limits", F.coalesce("limits_0", "limits_1", limits.where("pooled = 2").select("limits").scalar()))
+    # As fields of a struct, a null language and source join like any other.
+    rows = rows.withColumn("group", F.struct(*GROUP))
+    rows = rows.join(scratch.keep(_nearest_limits(rows.select("group").distinct(), limits)), "group")
 
     values, own = measures(F.col("counts")), F.col("limits")
     broken = (F.when((values[name] < own[name].low) | (values[name] > own[name].high), name) for name in rules)
@@ -134,5 +133,20 @@ def judge(docs: DataFrame, rules: Mapping[str, Rule] = RULES, limits: DataFrame
     return rows.select("doc_id", *GROUP, "counts.*", "base_failed", kept.alias("kept"), "failed_rules")
 
 
+def keep_passing(docs: DataFrame, rules: Mapping[str, Rule] = RULES, limits: DataFrame | None = None) -> DataFrame:
+    """The rows of ``docs``, unchanged, that :func:`judge` keeps. Rows that share an id go if one of them fails."""
+    failing = judge(docs, rules, limits).where("NOT kept").select("doc_id").alias("failing")
+    return docs.alias("docs").join(failing, F.expr("docs.doc_id <=> failing.doc_id"), "left_anti")
+
+
+def _nearest_limits(groups: DataFrame, limits: DataFrame) -> DataFrame:
+    """``(group, limits)``: the group's own limits, or else those of its language, or else those of the corpus."""
+    own = limits.where("pooled = 0").select(F.struct(*GROUP).alias("group"), F.col("limits").alias("own"))
+    of_language = limits.where("pooled = 1").selectExpr("lang", "limits AS of_language")
+    of_corpus = limits.where("pooled = 2").select("limits").scalar()
+    joined = groups.join(own, "group", "left").join(of_language, F.col("group.lang").eqNullSafe(F.col("lang")), "left")
+    return joined.select("group", F.coalesce("own", "of_language", of_corpus).alias("limits"))
+
+
 def _fails_base(counts: Column) -> Column:
     return (counts["n_words"] < 20) | (100 * counts["n_repeat_words"] > 30 * counts["n_words"])

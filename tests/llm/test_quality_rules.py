@@ -47,8 +47,8 @@ def test_the_same_text_passes_in_one_source_and_fails_in_another(spark):
 
 
 def test_a_corpus_too_small_for_limits_is_judged_by_the_base_alone(spark):
-    judged = quality_rules.judge(documents(spark, [(1, prose(1, 20).upper()), (2, prose(2, 19))]))
-    assert dict(judged.select("doc_id", "kept").collect()) == {1: True, 2: False}
+    docs = documents(spark, [(1, prose(1, 20).upper()), (2, prose(2, 19)), (None, None)])
+    assert quality_rules.keep_passing(docs).collect() == docs.collect()[:1]
 
 
 def test_merged_sketches_give_the_quantiles_of_all_documents_within_a_percent(spark):
