@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import io
+import os
 import zipfile
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 from formlake.scratch import Scratch
+from formlake.session import is_local
 
 _shipped_to: set[str] = set()
 
@@ -19,8 +21,12 @@ def ship_library(spark: SparkSession) -> None:
     if context.applicationId in _shipped_to:
         return
     package = Path(__file__).parent
-    # Where the library itself came as an archive, Spark has already passed that on.
-    if package.is_dir():
+    if is_local(spark):
+        # These workers see the same files, and only need to know where to look.
+        known = context.environment.get("PYTHONPATH")
+        context.environment["PYTHONPATH"] = os.pathsep.join(filter(None, [known, str(package.parent)]))
+    elif package.is_dir():
+        # Otherwise the library itself came as an archive, which Spark has already passed on.
         packed = io.BytesIO()
         with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
             for source in package.rglob("*.py"):
