@@ -15,6 +15,7 @@ from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from http import HTTPStatus
 from http.client import HTTPException
+from itertools import count
 from typing import Any
 from urllib.error import HTTPError
 from urllib.parse import quote, urlencode
@@ -79,8 +80,21 @@ class ServiceClient:
     attempts: int = 6
     first_pause_seconds: float = 1.0
 
-    def form_list_page(self, number: int) -> Iterator[dict]:
-        yield self._get("forms", "items", page_size=FORMS_PER_PAGE, page=number)[0]
+    def form_list_pages(self) -> Iterator[dict]:
+        """Read on to the last page that is announced, or else to one without new forms."""
+        listed = set()
+        for number in count(1):
+            row, page = self._get("forms", "items", page_size=FORMS_PER_PAGE, page=number)
+            yield row | {"number": number}
+            # A form without an id can't be fetched, but the service counts it.
+            new = {(item or {}).get("id") or (number, place) for place, item in enumerate(page["items"])} - listed
+            listed |= new
+            total, pages = page.get("total_items"), page.get("page_count")
+            is_short = len(listed) < (total or 0) or number < (pages or 0)
+            if not new and (is_short or page["items"]):
+                raise ServiceError(f"The form list breaks off on page {number}, after {len(listed)} forms")
+            if not new or ((total or pages) and not is_short):
+                return
 
     def definition(self, form: str) -> Iterator[dict]:
         yield self._get(f"forms/{quote(form, safe='')}", "workspace")[0]
@@ -90,18 +104,30 @@ class ServiceClient:
         yield {"total": page.get("total_items") or len(page.get("items") or [])}
 
     def response_pages(self, request_id: int, **window: Any) -> Iterator[dict]:
-        """Follow the ``before`` token. A short page needn't be the last, and pages may overlap."""
-        before, followed, delivered, announced = None, {None}, set(), None
-        while True:
-            row, page = self._responses(page_size=RESPONSES_PER_PAGE, before=before, **window)
-            yield row | {"request_id": request_id, "before_token": before}
-            tokens = [(item or {}).get("token") for item in page.get("items") or []]
-            delivered.update(filter(None, tokens))
-            announced = announced or page.get("total_items")
-            before = tokens[-1] if tokens else None
-            if before in followed or (announced and len(delivered) >= announced):
-                return
-            followed.add(before)
+        """Follow the ``before`` token. A short page needn't be the last, and pages may overlap.
+
+        A chain that ends or loops before it has delivered what was announced is read again from its start,
+        and raises in the end, since the cursors would otherwise move past the missing responses.
+        """
+        for attempt in range(self.attempts):
+            self._pause(attempt)
+            before, followed, delivered, announced = None, set(), set(), 0
+            while before not in followed:
+                followed.add(before)
+                row, page = self._responses(page_size=RESPONSES_PER_PAGE, before=before, **window)
+                yield row | {"request_id": request_id ^ attempt, "before_token": before}
+                items = [item or {} for item in page.get("items") or []]
+                for place, item in enumerate(items):
+                    delivered.add(item.get("response_id") or item.get("token") or (before, place))
+                announced = announced or page.get("total_items") or 0
+                if (len(delivered) >= announced) if announced else not items:
+                    return
+                before = next((item["token"] for item in reversed(items) if item.get("token")), None)
+        progress = f"{len(delivered)} of {announced or 'all'}"
+        raise ServiceError(f"The responses of {window['form']} break off after {progress}")
+
+    def _pause(self, attempt: int) -> None:
+        time.sleep(self.first_pause_seconds * (2**attempt // 2))
 
     def _responses(
         self, form: str, completed: bool, since: datetime, until: datetime | None, **paging: Any
@@ -124,7 +150,7 @@ class ServiceClient:
         parameters = urlencode({name: value for name, value in query.items() if value is not None})
         url = f"{self.base_url.rstrip('/')}/{path}?{parameters}".rstrip("?")
         for attempt in range(self.attempts):
-            time.sleep(self.first_pause_seconds * (2**attempt // 2))
+            self._pause(attempt)
             try:
                 status, text = self.transport(url, {"Authorization": f"Bearer {self.token}"})
                 row = {"fetched_at": _utc_now(), "payload": text}
@@ -176,15 +202,9 @@ class LiveService:
             rows.select(*table.columns).write.mode("append").parquet(f"{folder.path}/{table.name}.parquet")
             return folder.read(table.name)
 
-        def land_form_list(first_page: int, last_page: int) -> DataFrame:
-            numbers = self.spark.range(first_page, last_page + 1).toDF("number")
-            pages = self._call(numbers, self.client.form_list_page, _REPLY_COLUMNS)
-            return land(FORM_LIST_PAGES, pages.withColumn("page_id", F.xxhash64(F.lit(run), "number")))
-
-        listing = land_form_list(1, 1)
-        page_count = listing.select(F.get_json_object("payload", "$.page_count").try_cast("int")).first()[0]
-        if page_count and page_count > 1:
-            listing = land_form_list(2, page_count)
+        list_forms = self.client.form_list_pages
+        pages = self._call(self.spark.range(1), lambda **_: list_forms(), f"number bigint, {_REPLY_COLUMNS}")
+        listing = land(FORM_LIST_PAGES, pages.withColumn("page_id", F.xxhash64(F.lit(run), "number")))
 
         new_id = F.xxhash64(F.lit(run), F.monotonically_increasing_id())
         forms = payloads.usable(payloads.form_listings(listing)).selectExpr("id AS form").distinct()

@@ -109,9 +109,9 @@ def recorded_transport(scratch: Scratch, replies: Replies) -> RecordedTransport:
     return RecordedTransport(f"{scratch.path}/resources", -(-forms.count() // FORMS_PER_PAGE))
 
 
-def extract_live_service(spark: SparkSession, sf_dir: str) -> DataFrame:
+def extract_live_service(spark: SparkSession, folder: str) -> DataFrame:
     """Fetch the form list, the definitions and the responses since the stored cursors; list what was landed."""
-    source, scratch = TableFolder(spark, sf_dir), Scratch(spark, "recorded-service")
+    source, scratch = TableFolder(spark, folder), Scratch(spark, "recorded-service")
     client = ServiceClient("https://api.forms.example", "made-up", recorded_transport(scratch, source.replies()))
     landed = LiveService(spark, client, f"{scratch.path}/landing").replies(read_cursors(source.read("responses")))
     return union_all(rows.withColumn("source", F.lit(name)) for name, rows in zip(Replies._fields, landed)).select(

@@ -1,7 +1,7 @@
 """What the live source lands from the recorded service is what the recordings hold since the cursors."""
 
-from _checks.sources.recorded_service import extract_live_service
 from tests import brute_force as model
+from tests.recorded_service import extract_live_service
 from tests.support import read_rows, rows_of
 
 

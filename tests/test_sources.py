@@ -3,12 +3,13 @@
 import json
 from datetime import timedelta
 from io import BytesIO
+from itertools import cycle
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.error import HTTPError
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PythonException
 
 from formlake.functions.times import EPOCH
 from formlake.operators import flatten, payload_audits
@@ -83,17 +84,54 @@ def test_lasting_failures_raise_without_showing_the_token(status, calls):
     urls = []
     client = client_of(lambda url, headers: urls.append(url) or (status, '{"code":"NO"}'))
     with pytest.raises(ServiceError) as failure:
-        list(client.form_list_page(1))
+        list(client.form_list_pages())
     assert len(urls) == calls
     assert TOKEN not in f"{failure.value} {client} {urls}"
 
 
-def test_a_page_chain_that_loops_comes_to_an_end():
-    looping = json.dumps({"total_items": 99, "items": [{"token": "same"}]})
-    pages = client_of(lambda url, headers: (200, looping)).response_pages(
-        request_id=1, form="F", completed=True, since=EPOCH, until=None
-    )
-    assert [page["before_token"] for page in pages] == [None, "same"]
+def read_chain(*replies):
+    texts = (json.dumps(reply) for reply in cycle(replies))
+    client = client_of(lambda url, headers: (200, next(texts)))
+    return list(client.response_pages(request_id=1, form="F", completed=True, since=EPOCH, until=None))
+
+
+@pytest.mark.parametrize(
+    "reply",
+    [
+        {"total_items": 99, "items": [{"token": "same"}]},
+        {"total_items": 5000, "items": [{"response_id": "a"}, {"response_id": "b"}]},
+        {"total_items": 1, "items": []},
+        {"items": [{"token": "same"}]},
+    ],
+)
+def test_a_page_chain_that_loops_or_breaks_off_raises(reply):
+    with pytest.raises(ServiceError, match="break off"):
+        read_chain(reply)
+
+
+def test_a_page_chain_that_breaks_off_once_is_read_again():
+    first, nothing, second = ({"total_items": 2, "items": items} for items in ([{"token": "a"}], [], [{"token": "b"}]))
+    assert [page["before_token"] for page in read_chain(first, nothing, first, second)] == [None, "a", None, "a"]
+
+
+def test_nothing_is_loaded_from_a_fetch_that_ends_short(spark, tmp_path):
+    forms = {"F": [submission("F", n, n) | {"token": None} for n in range(9)]}
+    warehouse = Warehouse.trial(spark)
+    with pytest.raises(PythonException, match="7 of 9"):
+        sync(spark, LiveService(spark, client_of(FakeService(forms)), str(tmp_path)), warehouse)
+    assert warehouse.read("forms").isEmpty() and warehouse.read("responses").isEmpty()
+
+
+@pytest.mark.parametrize(("announced", "calls"), [({}, 3), ({"total_items": 201}, 2), ({"total_items": 202}, None)])
+def test_the_form_list_is_read_whole_without_a_page_count(announced, calls):
+    forms = [{"id": f"F{number}"} for number in range(201)]
+    texts = (json.dumps(announced | {"items": forms[start : start + 200]}) for start in (0, 200, 400))
+    pages = client_of(lambda url, headers: (200, next(texts))).form_list_pages()
+    if calls is None:
+        with pytest.raises(ServiceError, match="after 201 forms"):
+            list(pages)
+    else:
+        assert [len(json.loads(page["payload"])["items"]) for page in pages] == [200, 1, 0][:calls]
 
 
 def test_database_ids_compare_exactly_and_loading_twice_adds_nothing(spark):
