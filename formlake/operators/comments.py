@@ -3,23 +3,40 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
+from itertools import chain
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, StopWordsRemover
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF, StopWordsRemover
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from formlake.functions.json_text import let
 from formlake.functions.scores import COUNTS, RECOMMENDATION_TYPES, count_buckets, net_promoter_score, pool_buckets
 from formlake.functions.values import as_number, words
 from formlake.operators.relational import union_all
 from formlake.schemas import Tables
 from formlake.scratch import Scratch
+from formlake.session import in_parallel
 
 NO_THEME = -1
 
+_OTHER_LANGUAGE = "other"
+# Linking verbs and adverbs of degree or time, which go with any subject but aren't among Spark's stop words.
+_FILLERS = {
+    "english": "seem seems seemed feel feels felt look looks looked turn turns turned get gets got became remains "
+    "always often usually still really quite rather",
+    "portuguese": "parece pareceu continua continuou fica ficou sempre ainda bastante realmente",
+    "spanish": "parece pareció sigue siguió resulta resultó queda quedó siempre todavía bastante realmente",
+    "german": "scheint schien wirkt wirkte bleibt blieb wurde immer oft wirklich ziemlich",
+    "french": "semble semblait paraît reste restait devient toujours souvent encore très vraiment assez",
+}
+# What programs write where there is no answer.
+_NO_ANSWER = ("null", "none", "nan", "undefined")
+
 # A keyword is in at least this share of its theme's comments, and this many times more common there
-# than among all comments.
+# than among all comments of its language.
 _LEAST_SHARE = 0.1
 _LEAST_LIFT = 2
 
@@ -53,74 +70,74 @@ def themes(
     comments: DataFrame,
     count: int = 16,
     languages: Sequence[str] = ("english", "portuguese", "spanish", "german", "french"),
-    vocabulary_size: int = 5000,
-    least_uses: int = 3,
     keywords: int = 4,
+    hash_buckets: int = 1 << 14,
 ) -> DataFrame:
-    """Sort comments into up to ``count`` themes, and give each theme's keywords, size and NPS.
+    """Sort the comments of each language into up to ``count`` themes, and give each theme's keywords, size and NPS.
 
-    Comments are clustered by the cosine of their TF-IDF vectors, over the most used words that are
-    no stop words in ``languages``. Those without any such word form the theme :data:`NO_THEME`, so
-    every comment is counted exactly once.
+    A comment is in the one of ``languages`` whose stop words it uses most, or in ``other``. Languages share few
+    words, so clustering them together would only tell them apart. Within each, comments are clustered by the
+    cosine of their hashed TF-IDF vectors, over all words but stop words and fillers. Those without any such
+    word form the theme :data:`NO_THEME`, so every comment is counted exactly once.
     """
-    scratch = Scratch(comments.sparkSession, "themes")
-    stop_words = [word for language in languages for word in StopWordsRemover.loadDefaultStopWords(language)]
-    remover = StopWordsRemover(inputCol="words", outputCol="terms", stopWords=stop_words, caseSensitive=True)
+    spark = comments.sparkSession
+    stop_words = {
+        name: StopWordsRemover.loadDefaultStopWords(name) + _FILLERS.get(name, "").split() for name in languages
+    }
+    ignored = sorted({*chain.from_iterable(stop_words.values()), *_NO_ANSWER})
+    remover = StopWordsRemover(inputCol="words", outputCol="terms", stopWords=ignored, caseSensitive=True)
     worded = comments.withColumns(
         {"words": F.sort_array(F.array_distinct(words(F.col("text")))), "answered": F.col("score").isNotNull()}
     )
-    wordings = scratch.keep(
-        remover.transform(worded)
-        .groupBy("terms")
-        .agg(F.count("*").alias("comments"), *count_buckets())
-        .sortWithinPartitions("terms")
-    )
-    everything = F.lit(wordings.agg(F.sum("comments")).first()[0])
-    vocabulary = scratch.keep(
-        wordings.select(F.explode("terms").alias("term"), "comments")
-        .groupBy("term")
-        .agg(F.sum("comments").alias("uses"))
-        .where(F.col("uses") >= least_uses)
-        .withColumn("rarity", F.log1p(everything / F.col("uses")))
-        .orderBy(F.desc("uses"), "term")
-        .limit(vocabulary_size)
-    )
-    assigned = scratch.keep(_clustered(wordings, vocabulary, count))
-
-    sizes = assigned.groupBy("theme").agg(F.sum("comments").alias("comments"), *pool_buckets())
-    sizes = sizes.withColumn("share", F.col("comments") / everything)
-    return (
-        sizes.join(_keywords(assigned, vocabulary, sizes, keywords), "theme", "left")
-        .fillna("", ["keywords"])
-        .select("theme", "keywords", "comments", "share", *COUNTS, net_promoter_score().alias("nps"))
-    )
+    with Scratch(spark, "themes") as scratch:
+        wordings = scratch.keep(
+            remover.transform(worded)
+            .groupBy(F.when(F.size("terms") > 0, _language(stop_words)).alias("language"), "terms")
+            .agg(F.count("*").alias("comments"), *count_buckets())
+            .sortWithinPartitions("language", "terms")
+        )
+        spoken = dict(wordings.groupBy("language").sum("comments").collect())
+        clusterings = (
+            partial(_clustered, wordings.where(F.col("language") == name), count, number * count, hash_buckets)
+            for number, name in enumerate([*languages, _OTHER_LANGUAGE])
+            if name in spoken
+        )
+        wordless = wordings.where(F.isnull("language")).withColumn("theme", F.lit(NO_THEME))
+        assigned = scratch.keep(union_all([wordless, *in_parallel(spark, clusterings)]))
+
+        sizes = assigned.groupBy("language", "theme").agg(F.sum("comments").alias("comments"), *pool_buckets())
+        described = sizes.join(_keywords(assigned, sizes, keywords), "theme", "left").fillna("", ["keywords"])
+        share = (F.col("comments") / max(sum(spoken.values()), 1)).alias("share")
+        columns = ["theme", "language", "keywords", "comments", share, *COUNTS, net_promoter_score().alias("nps")]
+        return Scratch(spark, "themes").keep(described.select(*columns))
+
+
+def _language(stop_words: dict[str, list[str]]) -> Column:
+    """The language with most stop words among the column ``words``; the earlier one on a tie."""
+    hits = (F.size(F.array_intersect(F.split(F.lit(" ".join(listed)), " "), "words")) for listed in stop_words.values())
+    place = let(F.array(F.lit(0), *hits), lambda counts: F.array_position(counts, F.array_max(counts)))
+    return F.element_at(F.lit([_OTHER_LANGUAGE, *stop_words]), place.cast("int"))
+
+
+def _clustered(wordings: DataFrame, count: int, first_theme: int, hash_buckets: int) -> DataFrame:
+    """Add a ``theme`` to each distinct set of ``terms``."""
+    hashed = HashingTF(inputCol="terms", outputCol="present", numFeatures=hash_buckets, binary=True).transform(wordings)
+    # Plain IDF is 0 for a term that all comments use, which could leave a comment without a direction.
+    rarities = Vectors.dense(IDF(inputCol="present", outputCol="features").fit(hashed).idf.toArray() + 1)
+    vectors = ElementwiseProduct(scalingVec=rarities, inputCol="present", outputCol="features").transform(hashed)
+    model = KMeans(k=count, distanceMeasure="cosine", weightCol="comments", maxIter=10, seed=1).fit(vectors)
+    return model.transform(vectors).select(*wordings.columns, (F.col("prediction") + first_theme).alias("theme"))
 
 
-def _clustered(wordings: DataFrame, vocabulary: DataFrame, count: int) -> DataFrame:
-    """Add a ``theme`` to each distinct set of ``terms``."""
-    known = sorted(vocabulary.select("term", "rarity").collect())
-    if not known:
-        return wordings.withColumn("theme", F.lit(NO_THEME))
-    terms, rarities = zip(*known)
-    counter = CountVectorizerModel.from_vocabulary(list(terms), inputCol="terms", outputCol="present")
-    weigher = ElementwiseProduct(scalingVec=Vectors.dense(rarities), inputCol="present", outputCol="features")
-    has_known_term = F.exists("terms", lambda term: term.isin(*terms))
-    vectors = weigher.transform(counter.transform(wordings.where(has_known_term)))
-    model = KMeans(
-        k=count, distanceMeasure="cosine", weightCol="comments", predictionCol="theme", maxIter=15, seed=1
-    ).fit(vectors)
-    others = wordings.where(~has_known_term).withColumn("theme", F.lit(NO_THEME))
-    return union_all([model.transform(vectors).select(*others.columns), others])
-
-
-def _keywords(assigned: DataFrame, vocabulary: DataFrame, sizes: DataFrame, count: int) -> DataFrame:
-    """For each theme, the terms that are both common within it and rare outside it."""
+def _keywords(assigned: DataFrame, sizes: DataFrame, count: int) -> DataFrame:
+    """For each theme, the terms that are both common within it and rare in the rest of its language."""
+    share = F.col("comments") / F.sum("comments").over(Window.partitionBy("language"))
     inside = (
-        assigned.select("theme", "comments", F.explode("terms").alias("term"))
-        .join(vocabulary, "term")
-        .groupBy("theme", "term", "uses")
+        assigned.select("language", "theme", "comments", F.explode("terms").alias("term"))
+        .groupBy("language", "theme", "term")
         .agg(F.sum("comments").alias("inside"))
-        .join(sizes, "theme")
+        .withColumn("uses", F.sum("inside").over(Window.partitionBy("language", "term")))
+        .join(sizes.select("theme", "comments", share.alias("share")), "theme")
         .where(F.col("inside") >= _LEAST_SHARE * F.col("comments"))
         .where(F.col("inside") / F.col("uses") >= F.least(_LEAST_LIFT * F.col("share"), F.lit(1.0)))
     )

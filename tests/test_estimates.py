@@ -2,6 +2,7 @@
 
 import random
 from bisect import bisect_left, bisect_right
+from itertools import product
 
 import pandas as pd
 import pytest
@@ -144,7 +145,7 @@ def test_planted_themes_are_found_with_their_scores(spark):
         for score, words in planted.items()
         for n in range(30)
     ]
-    rows += [("blank", None, "", None), ("unique", None, "zyzzyva", 7.0)]
+    rows += [("blank", None, "", None), ("filler", None, "It seemed null", 7.0)]
     found = comments.themes(small_frame(spark, rows, COMMENT_COLUMNS), count=2).collect()
     assert sorted((row.nps, row.comments, sorted(row.keywords.split(", "))) for row in found) == [
         (-1.0, 30, planted[2.0]),
@@ -153,6 +154,32 @@ def test_planted_themes_are_found_with_their_scores(spark):
     ]
 
 
+def themes_of(spark, texts):
+    rows = [(str(number), None, text, None) for number, text in enumerate(texts)]
+    return comments.themes(small_frame(spark, rows, COMMENT_COLUMNS), count=2, keywords=2).collect()
+
+
+def test_a_theme_is_found_in_terms_that_thousands_of_others_outnumber(spark):
+    # The comments are made up for the test.
+    common = " ".join("zq" + "".join(letters) for letters in product("abcdefghijklmnopqr", repeat=3))
+    found = themes_of(spark, [common] * 5 + ["mouldy crate"] * 2)
+    assert len(common.split()) > 5000
+    assert sorted((row.comments, row.keywords) for row in found) == [(2, "crate, mouldy"), (5, "zqaaa, zqaab")]
+
+
+def test_subjects_are_told_apart_within_each_language(spark):
+    # The comments are made up for the test.
+    english = [f"The {what} seemed {how}" for what in ("parcel courier", "phone staff") for how in ("slow", "fine")]
+    subjects = "aplicativo móvel", "orçamento final"
+    portuguese = [f"O {what} continua {how}" for what in subjects for how in ("lento", "bom")]
+    assert sorted((row.language, row.keywords) for row in themes_of(spark, english * 20 + portuguese * 3)) == [
+        ("english", "courier, parcel"),
+        ("english", "phone, staff"),
+        ("portuguese", "aplicativo, móvel"),
+        ("portuguese", "final, orçamento"),
+    ]
+
+
 def test_every_comment_is_in_one_theme(spark, folder):
     (expected,) = run_sql(
         folder,
