@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 from formlake.scratch import Scratch
 from formlake.session import small_frame
 
-_LEADING_INITIALS = 10_000
-
 
 def cut_into_ranges(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Cut ``order`` into ranges of about equally many rows, and add each row's range number as ``name``.
@@ -45,19 +43,16 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start
 
 
 def rows_at(rows: DataFrame, key: str, slices: Sequence[range], name: str) -> DataFrame:
-    """The rows whose index, from 0 in the order of the unique text ``key``, lies in a slice.
+    """The rows whose index, from 0 in the order of the unique ``key``, lies in a slice.
 
-    Counting the keys by their initials shows which rows must come after the last slice. Those are
-    spared the sort. If a slice lies beyond the initials that are looked at, all rows are sorted.
+    Every task keeps only its smallest keys up to the end of the last slice. These are merged and
+    numbered, and the few that are wanted fetch their rows.
     """
-    needed = max(part.stop for part in slices)
-    initials = F.substring(key, 1, 2)
-    counts = rows.groupBy(initials.alias("initials")).count().orderBy("initials").head(_LEADING_INITIALS)
-    reached = accumulate(count for _, count in counts)
-    cutoff = next((row.initials for row, total in zip(counts, reached) if total >= needed), None)
-    leading = rows if cutoff is None else rows.where(initials <= cutoff)
+    leading = rows.select(key).orderBy(key).limit(max(part.stop for part in slices))
+    numbered = leading.withColumn(name, F.row_number().over(Window.orderBy(key)).cast("bigint") - 1)
     wanted = reduce(or_, (F.col(name).between(part.start, part.stop - 1) for part in slices))
-    return number_rows(leading, [key], name, start=0).where(wanted).select(name, *rows.columns)
+    # The limit cuts nothing. It tells Spark how few keys are left, so that the rows needn't be shuffled.
+    return rows.join(numbered.where(wanted).limit(sum(map(len, slices))), key).select(name, *rows.columns)
 
 
 def with_previous(

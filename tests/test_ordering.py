@@ -33,6 +33,13 @@ def test_slices_are_taken_in_code_point_order(spark, slices):
     assert sorted(map(tuple, found.collect())) == expected
 
 
+def test_ids_with_a_common_prefix_are_not_all_sorted(spark):
+    rows = spark.range(50_000).selectExpr("concat('answer-', lpad(49999 - id, 5, '0')) AS id", "'x' AS text")
+    found = ordering.rows_at(rows, "id", [range(1), range(700, 702)], "index")
+    assert sorted(row[:2] for row in found.collect()) == [(n, f"answer-{n:05}") for n in (0, 700, 701)]
+    assert "TakeOrderedAndProject(limit=702" in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_the_previous_row_is_found_across_slots(spark):
     dice = random.Random(2)
     rows = [(dice.choice("aaaabc"), time, dice.choice([None, time])) for time in sorted(dice.sample(range(3000), 400))]
