@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 EPOCH = datetime(1970, 1, 1)
 MINUTES_PER_DAY = 24 * 60
 
+# A calendar date and a time down to the hour at least, with or without separators.
 _ISO_TIME = (
-    r"\A((?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d(?::\d\d(?:[.,]\d+)?)?)"
+    r"\A(?!0000)(\d{4})-?(\d\d)-?(\d\d)[T ](\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?"
     r"(?:Z|[+-](?:[01]\d|2[0-3])(?::?[0-5]\d)?)?\z"
 )
 
@@ -27,8 +28,8 @@ def time_literal(moment: datetime) -> Column:
 
 def wall_clock_time(text: Column) -> Column:
     """ISO 8601 text as the time it shows: an offset is dropped, not converted. Junk gives null."""
-    shown = F.regexp_extract(text, _ISO_TIME, 1)
-    return F.replace(shown, F.lit(","), F.lit(".")).try_cast("timestamp_ntz")
+    shown = F.rtrim(F.regexp_replace(text, _ISO_TIME, "$1-$2-$3T$4:$5:$6.$7"), F.lit(":."))
+    return F.when(text.rlike(_ISO_TIME), shown.try_cast("timestamp_ntz"))
 
 
 def seconds_between(start: Column, end: Column) -> Column:

@@ -95,6 +95,9 @@ def test_offsets_are_dropped_and_junk_is_null(spark):
         "2024-03-10T02:30:00Z": at("2024-03-10 02:30"),
         "2024-01-02T22:00:00,5+0530": at("2024-01-02 22:00:00.5"),
         "2024-01-02T22:00Z": at("2024-01-02 22:00"),
+        "20240318T101500Z": at("2024-03-18 10:15"),
+        "20240318T1015-0300": at("2024-03-18 10:15"),
+        "2024-03-18T10Z": at("2024-03-18 10:00"),
         "0001-01-01T00:00:00Z": at("0001-01-01"),
     }
     junk = ["", "now", "2024", "2024-02-30T00:00:00Z", "2024-01-02T25:00:00Z", "2024-01-02T22:00:00Z!", None]
