@@ -94,3 +94,9 @@ def member_is_string(json_object: Column, key: Column) -> Column:
     """Whether the member ``key`` of a JSON object is a string, as opposed to looking like one."""
     members = F.from_json(json_object, "map<string,variant>")
     return F.schema_of_variant(F.try_element_at(members, key)).eqNullSafe("STRING")
+
+
+def members_are_strings(json_object: Column) -> Column:
+    """For each member of a JSON object in turn, whether it is a string."""
+    values = F.map_values(F.from_json(json_object, "map<string,variant>"))
+    return F.transform(values, lambda value: F.schema_of_variant(value).eqNullSafe("STRING"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from formlake.functions.answer_values import CHOICE_TYPES
-from formlake.functions.json_text import parse_members
+from formlake.functions.json_text import members_are_strings, parse_members
 from formlake.functions.times import closing_monday
 from formlake.functions.values import as_boolean, as_date, as_number
 from formlake.operators.ordering import fill_date_gaps, number_rows
@@ -81,13 +81,11 @@ def items_with_answers(form_items: DataFrame, answers: DataFrame) -> DataFrame:
 def super_answers(tables: Tables) -> DataFrame:
     """The wide view: every answer with its response, form and question.
 
-    A response without answers has one row of nulls, found apart from the others for the reason
-    given at :func:`items_with_answers`. Questions that were skipped have no row.
+    A response without answers has one row of nulls. Questions that were skipped have no row.
     """
     visits = responses_with_form(tables.responses, tables.forms)
     answers = answers_with_item(tables.answers, tables.form_items)
-    silent = visits.join(answers.select("response_id").distinct(), "response_id", "left_anti")
-    return union_all([answers.join(visits, "response_id"), silent]).select(*WIDE_COLUMNS)
+    return visits.join(answers, "response_id", "left").select(*WIDE_COLUMNS)
 
 
 def tracked_series(tables: Tables, tracked: DataFrame) -> DataFrame:
@@ -149,13 +147,15 @@ def user_ids(answers: DataFrame, form_items: DataFrame) -> DataFrame:
 def picked_options(answers: DataFrame) -> DataFrame:
     """One row per option picked in a choice answer; picking none gives a null ``option_id``.
 
-    Choices that are stored as flat labels carry no option ids and are left out.
+    Only a JSON string is a ``label``. Choices that are stored as flat labels carry no option ids and are left out.
     """
     choices = answers.where(F.col("data_type_hint").isin(*CHOICE_TYPES))
     return (
         with_computed(choices, "options", parse_members(F.col("answer")))
         .where(F.col("options").isNotNull())
-        .select("form", "field", "response", F.explode_outer("options").alias("option_id", "label"))
+        .withColumn("is_text", members_are_strings(F.col("answer")))
+        .select("*", F.posexplode_outer("options").alias("place", "option_id", "value"))
+        .selectExpr("form", "field", "response", "option_id", "if(get(is_text, place), value, NULL) AS label")
     )
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from itertools import groupby, starmap
+from operator import attrgetter
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,8 +12,12 @@ from pyspark.sql import functions as F
 
 from formlake.functions.keys import fingerprint
 from formlake.functions.values import has_non_ascii
-from formlake.operators.relational import as_lookup, keys_among, look_up, names_where, union_all
+from formlake.operators.relational import keys_among, look_up, names_where, union_all
 from formlake.schemas import FOREIGN_KEYS, ForeignKey, Table, Tables, form_column
+from formlake.scratch import Scratch
+
+_BROADCAST_BYTES = 64 << 20
+_BYTES_PER_ENTRY = 100
 
 _EXACT_JSON = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -74,19 +80,43 @@ def constraint_violations(staged: DataFrame, table: Table) -> DataFrame:
 
 
 def orphan_rows(tables: Tables) -> DataFrame:
-    """One row for each foreign key value that names no row. A null names nothing and is fine."""
-
-    def orphans(key: ForeignKey) -> DataFrame:
-        children = getattr(tables, key.table).where(F.col(key.column).isNotNull())
-        values = children.selectExpr("id", *key.within, f"{key.column} AS missing_value")
-        targets = getattr(tables, key.parent).selectExpr(*key.within, f"{key.parent_column} AS missing_value")
-        if key.parent_column != "id":
-            targets = as_lookup(targets.distinct(), *targets.columns)
-        return values.join(targets, targets.columns, "left_anti").select(
-            F.lit(key.table).alias("table_name"), "id", F.lit(key.column).alias("column_name"), "missing_value"
-        )
+    """One row for each foreign key value that names no row. A null names nothing and is fine.
+
+    Only the distinct values meet the parent tables. The rows are then held against the lists of missing
+    values in one scan per table, and are shuffled only for a list that proves too long to broadcast.
+    """
 
-    return union_all(map(orphans, FOREIGN_KEYS))
+    def as_reference(key: ForeignKey, column: str) -> Column:
+        scope = F.concat_ws("", *key.within)
+        return F.struct(F.lit(FOREIGN_KEYS.index(key)).alias("key"), scope.alias("scope"), F.col(column).alias("value"))
+
+    def values_of(table_of: Callable[[ForeignKey], str], column_of: Callable[[ForeignKey], str]) -> DataFrame:
+        return union_all(
+            getattr(tables, table).select(F.inline(F.array(*(as_reference(key, column_of(key)) for key in keys))))
+            for table, keys in groupby(sorted(FOREIGN_KEYS, key=table_of), table_of)
+        ).where(F.col("value").isNotNull())
+
+    used = values_of(attrgetter("table"), attrgetter("column")).withColumn("known", F.lit(False))
+    known = values_of(attrgetter("parent"), attrgetter("parent_column")).withColumn("known", F.lit(True))
+    missing = used.union(known).groupBy("key", "scope", "value").agg(F.max("known").alias("known")).where("NOT known")
+    missing = Scratch(used.sparkSession, "orphans").keep(missing.drop("known"))
+    size = F.sum(F.octet_length("scope") + F.octet_length("value") + _BYTES_PER_ENTRY)
+    sizes = dict(missing.groupBy("key").agg(size).collect())
+
+    def orphans(table: str, keys: Iterable[ForeignKey]) -> DataFrame:
+        rows, found = getattr(tables, table), []
+        for key in keys:
+            number = FOREIGN_KEYS.index(key)
+            listed = missing.where(F.col("key") == number).drop("key").toDF(f"scope_{number}", f"value_{number}")
+            value = F.col(f"value_{number}")
+            matches = (F.col(key.column) == value) & (F.concat_ws("", *key.within) == F.col(f"scope_{number}"))
+            is_short = sizes.get(number, 0) <= _BROADCAST_BYTES
+            rows = rows.join(F.broadcast(listed) if is_short else listed, matches, "left")
+            found.append(F.struct(F.lit(key.column).alias("column_name"), value.alias("missing_value")))
+        references = rows.select(F.lit(table).alias("table_name"), "id", F.inline(F.array(*found)))
+        return references.dropna(subset="missing_value")
+
+    return union_all(starmap(orphans, groupby(FOREIGN_KEYS, attrgetter("table"))))
 
 
 def flag_unknown(rows: DataFrame, unknown: Mapping[str, DataFrame]) -> DataFrame:

@@ -65,9 +65,11 @@ CHOICE_DISTRIBUTION = """
         FROM parsed WHERE json_type(document) = 'OBJECT'
     ),
     picked AS (
-        SELECT *, unnest(json_keys(document)) AS option_id, unnest(document ->> '$.*') AS text FROM choices
+        SELECT *, unnest(json_keys(document)) AS option_id, unnest(document ->> '$.*') AS text,
+               unnest(json_type(document, '$.*')) AS kind
+        FROM choices
     )
-    SELECT form, field, option_id, min(text) FILTER (option_id <> 'other') AS label,
+    SELECT form, field, option_id, min(text) FILTER (option_id <> 'other' AND kind = 'VARCHAR') AS label,
            count(DISTINCT response) AS picks, picks / asked AS share
     FROM picked GROUP BY form, field, option_id, asked
 """

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from formlake.operators import nps
 from formlake.operators.relational import absent_from, look_up
-from formlake.plans import answers, extraction, scores, scores_sql, visits
+from formlake.plans import answers, audits, extraction, scores, scores_sql, visits
 from formlake.schemas import FORM_ITEMS, FORMS, RESPONSES, Tables
 from formlake.sources.folder import TableFolder
 from formlake.warehouse.catalog import Warehouse
@@ -49,6 +49,16 @@ def test_conversion_reads_three_columns_and_shuffles_once(spark, sample_folder):
     assert plan.count("Exchange hashpartitioning") == 1
 
 
+def test_the_wide_view_scans_each_table_once(spark, sample_folder):
+    with spark_settings(spark, NO_BROADCAST):
+        assert final_plan(answers.super_answers(spark, sample_folder)).count("FileScan") == 4
+
+
+def test_orphans_are_picked_out_without_shuffling_any_table(spark, sample_folder):
+    with spark_settings(spark, NO_BROADCAST):
+        assert "Exchange hashpartitioning" not in final_plan(audits.orphan_rows(spark, sample_folder))
+
+
 def test_the_running_score_is_shared_out_even_if_all_answers_tie(spark):
     tables = Tables(
         frame(spark, FORMS, [{"id": "F"}]),
