@@ -57,7 +57,6 @@ def _mirror(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
-    Warehouse(spark, args.database, args.prefix).define_views()
     spark.catalog.setCurrentDatabase(args.database)
     _deliver(spark.sql(args.statement), args.output)
 

@@ -8,13 +8,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Spark's own casts also accept 'NaN', 'Infinity', '7d' and '2024-3', so the shape is checked first.
-_DECIMAL = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
+DECIMAL = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 _LEADING_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d"
 
 
 def as_number(text: Column) -> Column:
     """A decimal number, with an exponent and outer spaces allowed."""
-    return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
+    return F.when(text.rlike(DECIMAL), text.try_cast("double"))
 
 
 def as_boolean(text: Column) -> Column:

@@ -19,6 +19,7 @@ from formlake.functions.answer_values import (
 )
 from formlake.functions.json_text import let, restore_numerals
 from formlake.functions.keys import KeyScheme, answer_text, hidden_item_text, long_key
+from formlake.functions.times import EPOCH, time_literal
 from formlake.operators import payloads
 from formlake.operators.payloads import ParsedReplies, usable
 from formlake.operators.relational import first_per_key, last_per_key
@@ -29,13 +30,13 @@ _ORIGIN = ("fetched_at", "completed", "cursor_time")
 CANDIDATE_COLUMNS = ("preference", *_ORIGIN)
 
 
-def flatten(parsed: ParsedReplies) -> Tables:
-    """All four tables from replies that are parsed already."""
+def flatten(parsed: ParsedReplies, latest: bool = False) -> Tables:
+    """All four tables from replies that are parsed already. With ``latest``, a response's last copy counts."""
     return Tables(
         forms(parsed.listings, parsed.definitions),
         form_items(parsed.definitions),
-        responses(parsed.response_items),
-        answers(parsed.response_items),
+        responses(parsed.response_items, latest),
+        answers(parsed.response_items, latest=latest),
     )
 
 
@@ -106,12 +107,15 @@ def form_items(definitions: DataFrame, key: KeyScheme = long_key) -> DataFrame:
     return first_per_key(items.select(*FORM_ITEMS.columns), ["id"], ["form", "position"])
 
 
-def copy_order() -> Column:
-    """Ranks the copies of a response: those on completed pages first, then in order of arrival."""
-    return F.struct((~F.col("completed")).alias("incomplete"), "fetched_at", "page_id", "item_index")
+def copy_order(latest: bool = False) -> Column:
+    """Ranks the copies of a response: those on completed pages first, then the earliest, or the ``latest``."""
+    arrival = [F.col(name) for name in ("fetched_at", "page_id", "item_index")]
+    if latest:
+        arrival = [time_literal(EPOCH) - arrival[0], *map(F.bitwise_not, arrival[1:])]
+    return F.struct((~F.col("completed")).alias("incomplete"), *arrival)
 
 
-def _response_candidates(response_items: DataFrame) -> DataFrame:
+def _response_candidates(response_items: DataFrame, latest: bool = False) -> DataFrame:
     """A response row for every copy, with its ``preference``; the lowest is the best."""
     return usable(response_items).select(
         F.col("response_id").alias("id"),
@@ -121,18 +125,18 @@ def _response_candidates(response_items: DataFrame) -> DataFrame:
         "submitted",
         F.col("metadata.user_agent").alias("agent"),
         "metadata.referer",
-        copy_order().alias("preference"),
+        copy_order(latest).alias("preference"),
         *_ORIGIN,
     )
 
 
-def responses(response_items: DataFrame) -> DataFrame:
+def responses(response_items: DataFrame, latest: bool = False) -> DataFrame:
     """One row per response, from its best copy."""
-    return preferred(_response_candidates(response_items)).select(*RESPONSES.columns)
+    return preferred(_response_candidates(response_items, latest)).select(*RESPONSES.columns)
 
 
 def _answer_candidates(
-    response_items: DataFrame, encode_choices: ChoiceEncoding = choices_as_json
+    response_items: DataFrame, encode_choices: ChoiceEncoding = choices_as_json, latest: bool = False
 ) -> DataFrame:
     """The hidden values and then the answers of every copy, numbered from 0 but not yet keyed."""
     form, response = F.col("form"), F.col("response_id")
@@ -156,7 +160,7 @@ def _answer_candidates(
     )
     return (
         usable(response_items)
-        .select("*", copy_order().alias("copy"), F.posexplode(in_order).alias("sequence", "value"))
+        .select("*", copy_order(latest).alias("copy"), F.posexplode(in_order).alias("sequence", "value"))
         .where(F.col("value.name").isNotNull() & F.col("value.data_type_hint").isNotNull())
         .select(
             answer_text(form, response, F.col("value.name")).alias("identity"),
@@ -189,13 +193,14 @@ def answers(
     response_items: DataFrame,
     key: KeyScheme = long_key,
     encode_choices: ChoiceEncoding = choices_as_json,
+    latest: bool = False,
 ) -> DataFrame:
     """One row per answer, from the best copy that has it.
 
     Repeats are removed by the text that is hashed. Each answer is then hashed only once, and two
     answers whose short keys collide both stay.
     """
-    best = preferred(_answer_candidates(response_items, encode_choices), "identity")
+    best = preferred(_answer_candidates(response_items, encode_choices, latest), "identity")
     return _with_answer_keys(best, key).select(*ANSWERS.columns)
 
 

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from formlake.functions import scores
 from formlake.functions.labels import form_caption
 from formlake.functions.scores import COUNTS, count_buckets, net_promoter_score, pool_buckets
-from formlake.functions.times import time_slot
 from formlake.functions.values import as_number
 from formlake.operators.ordering import cut_into_ranges, fill_date_gaps
 from formlake.operators.relational import in_every_scope
@@ -130,22 +129,19 @@ def summary(tables: Tables) -> DataFrame:
     )
 
 
-def daily(tables: Tables, as_view: bool = False) -> DataFrame:
+def daily(tables: Tables) -> DataFrame:
     """For each scored answer, the NPS of its day and the running NPS of its question.
 
     Answers run in order of submission, then response id, then answer id. A single window per
     question would put a popular question in one task. So that order is cut into stretches, answers
     are counted within their stretch, and only the stretches' totals are run across the question.
-
-    The stretches are ranges of about equal size, which are written down at once. A view must stay
-    lazy to follow its tables, so ``as_view`` takes the minutes of the calendar for them.
+    The stretches are ranges of about equal size, which are written down at once.
     """
     order = ["submitted", "response", "answer_id"]
-    answers = submitted_numbers(tables).drop("sequence")
-    if as_view:
-        answers = answers.withColumn("stretch", time_slot(F.col("submitted"), 1))
-    else:
-        answers = cut_into_ranges(answers, [*QUESTION, *order], "stretch")
+    asked = questions(tables).selectExpr("form_id AS form", "field_id AS field")
+    scored = tables.answers.join(asked, ["form", "field"], "left_semi")
+    answers = submitted_numbers(tables._replace(answers=scored)).drop("sequence")
+    answers = cut_into_ranges(answers, [*QUESTION, *order], "stretch")
     answers = answers.withColumn("day", F.col("submitted").cast("date"))
     stretch = [*QUESTION, "day", "stretch"]
 

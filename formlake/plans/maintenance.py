@@ -23,7 +23,7 @@ from formlake.warehouse.catalog import Warehouse
 def insert_new_answers(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the staged answers so that the first write wins; ``added`` marks the new rows."""
     source = TableFolder(spark, folder)
-    warehouse = Warehouse.trial(spark, {"answers": source.read("answers")})
+    warehouse = Warehouse.trial(spark, attach=source.paths("answers"))
     start = warehouse.bookmark("answers")
     merging.insert_staged(warehouse, ANSWERS, source.read("staged_answers"))
     kept = start.before("answers").withColumn("added", F.lit(False))
@@ -33,7 +33,7 @@ def insert_new_answers(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_responses(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the staged responses with updates, and tell the ``action`` taken on each stored row."""
     source = TableFolder(spark, folder)
-    warehouse = Warehouse.trial(spark, {"responses": source.read("responses")})
+    warehouse = Warehouse.trial(spark, attach=source.paths("responses"))
     actions = merging.upsert_staged_responses(warehouse, source.read("staged_responses"))
     merged = warehouse.read("responses").join(actions.select("id", "action"), "id", "left")
     return merged.fillna("unchanged", ["action"])
@@ -45,7 +45,7 @@ def upsert_form_items(spark: SparkSession, folder: str) -> DataFrame:
     Items that are no longer defined stay, as ``absent``, because old answers refer to them.
     """
     source = TableFolder(spark, folder)
-    warehouse = Warehouse.trial(spark, {"form_items": source.read("form_items")})
+    warehouse = Warehouse.trial(spark, attach=source.paths("form_items"))
     current = flatten.form_items(payloads.form_definitions(source.read("form_definitions")))
     actions = merging.upsert(warehouse, "form_items", current)
     return warehouse.read("form_items").join(actions, "id", "left").fillna("absent", ["action"])
@@ -54,7 +54,7 @@ def upsert_form_items(spark: SparkSession, folder: str) -> DataFrame:
 def materialize_nps_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Store the NPS time series, load the staged batch, and read the rebuilt copy back."""
     source = TableFolder(spark, folder)
-    warehouse = Warehouse.trial(spark, source.tables().by_name())
+    warehouse = Warehouse.trial(spark, attach=source.paths())
     merging.store_nps_daily(warehouse)
     merging.load_staged_batch(warehouse, source.read("staged_responses"), source.read("staged_answers"))
     return warehouse.read(merging.STORED_NPS_DAILY)

@@ -21,7 +21,7 @@ def stream_sync(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the warehouse current as response pages arrive, and list the responses and answers added."""
     source = TableFolder(spark, folder)
     replies = source.replies()
-    warehouse = Warehouse.trial(spark, source.tables().by_name())
+    warehouse = Warehouse.trial(spark, attach=source.paths())
     start = warehouse.bookmark("responses", "answers")
     ingest.sync_forms(warehouse, replies.form_list_pages, replies.form_definitions)
     replay([replies.response_pages], partial(ingest.sync_responses, warehouse))

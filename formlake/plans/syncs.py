@@ -25,8 +25,10 @@ class _PlannedStop(Exception):
     """Ends the first run of the recovery drill."""
 
 
-def _stored(source: TableFolder) -> dict[str, DataFrame]:
-    return source.tables().by_name() | {"synclog": source.read("sync_log")}
+def _trial_over(spark: SparkSession, folder: str) -> Warehouse:
+    """A trial warehouse that starts from the tables and the log in ``folder``."""
+    source = TableFolder(spark, folder)
+    return Warehouse.trial(spark, {"synclog": source.read("sync_log")}, attach=source.paths())
 
 
 def _overview(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -48,7 +50,7 @@ def create_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 
     The second creation leaves only the log and the initial option.
     """
-    warehouse = Warehouse.trial(spark)
+    source, warehouse = TableFolder(spark, folder), Warehouse.trial(spark)
 
     def row_counts() -> DataFrame:
         objects = {(table.name, "table"): warehouse.read(table.name) for table in STORED_TABLES}
@@ -59,7 +61,7 @@ def create_warehouse(spark: SparkSession, folder: str) -> DataFrame:
         )
 
     warehouse.create()
-    warehouse.load(_stored(TableFolder(spark, folder)))
+    warehouse.load(source.tables().by_name() | {"synclog": source.read("sync_log")})
     loaded = Scratch(spark, "counts").keep(row_counts().withColumnRenamed("rows", "rows_loaded"))
     warehouse.create()
     return loaded.join(row_counts().withColumnRenamed("rows", "rows_after_rerun"), ["name", "kind"])
@@ -73,7 +75,7 @@ def first_sync(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _rows_added_by_sync(spark: SparkSession, folder: str, cursors_per_form: bool) -> DataFrame:
-    warehouse = Warehouse.trial(spark, _stored(TableFolder(spark, folder)))
+    warehouse = _trial_over(spark, folder)
     start = warehouse.bookmark(*Tables._fields)
     sync(spark, folder, warehouse.database, warehouse.prefix, cursors_per_form=cursors_per_form)
     return _overview({name: start.added(name) for name in Tables._fields})
@@ -91,7 +93,7 @@ def per_form_sync(spark: SparkSession, folder: str) -> DataFrame:
 
 def full_resync(spark: SparkSession, folder: str) -> DataFrame:
     """The weekly restart, which recovers late rows and deletes nothing: its effect per table and form."""
-    warehouse = Warehouse.trial(spark, _stored(TableFolder(spark, folder)))
+    warehouse = _trial_over(spark, folder)
     start = warehouse.bookmark(*Tables._fields)
     report = sync(spark, folder, warehouse, restart=True, count_by_form=True)
     stored = [
@@ -113,10 +115,10 @@ def full_resync(spark: SparkSession, folder: str) -> DataFrame:
 
 def updating_sync(spark: SparkSession, folder: str) -> DataFrame:
     """A sync that also brings edits and later submissions: the rows that it adds or changes."""
-    stored = _stored(TableFolder(spark, folder))
-    warehouse = Warehouse.trial(spark, stored)
+    warehouse = _trial_over(spark, folder)
+    start = warehouse.bookmark(*Tables._fields)
     sync(spark, folder, warehouse, update=True)
-    return _overview({name: rows.exceptAll(stored[name]) for name, rows in warehouse.tables().by_name().items()})
+    return _overview({name: start.added(name) for name in Tables._fields})
 
 
 def set_aside_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,9 +143,10 @@ def dry_run_sync(spark: SparkSession, folder: str) -> DataFrame:
 
 def resume_stopped_sync(spark: SparkSession, folder: str) -> DataFrame:
     """A recovery drill: stop a sync between writing answers and responses, start it again, count rows."""
-    warehouse = Warehouse.trial(spark, _stored(TableFolder(spark, folder)))
-    names = (*Tables._fields, "synclog")
-    start = warehouse.bookmark(*names)
+    warehouse = _trial_over(spark, folder)
+    start = warehouse.bookmark(*Tables._fields)
+    before = {name: start.before(name) for name in Tables._fields}
+    before["synclog"] = TableFolder(spark, folder).read("sync_log")
 
     def stop_after_answers(loaded_table: str) -> None:
         if loaded_table == "answers":
@@ -154,29 +157,25 @@ def resume_stopped_sync(spark: SparkSession, folder: str) -> DataFrame:
     sync(spark, folder, warehouse.database, warehouse.prefix)
 
     def census(name: str) -> DataFrame:
-        rows = union_all([start.before(name).withColumn("old", F.lit(True)), start.added(name)])
-        return rows.agg(
+        return warehouse.read(name).agg(F.count("*").alias("rows"), F.count_distinct("id").alias("ids")).select(
             F.lit(name).alias("table_name"),
-            F.count("old").alias("rows_before"),
-            F.count("*").alias("rows_after"),
-            F.count_distinct("id").alias("distinct_ids"),
+            before[name].agg(F.count("*")).scalar().alias("rows_before"),
+            F.col("rows").alias("rows_after"),
+            F.col("ids").alias("distinct_ids"),
         )
 
-    return union_all(map(census, names))
+    return union_all(map(census, before))
 
 
 def scheduled_sync_runs(spark: SparkSession, folder: str) -> DataFrame:
     """One sync per recorded day, with moving cursors and a full read on Sundays; one row per run."""
-    source = TableFolder(spark, folder)
-    stored = {name: source.read(name) for name in ("responses", "answers")}
-    warehouse = Warehouse.trial(spark, stored | {"synclog": source.read("sync_log")})
-    return run_schedule(warehouse, source.read("response_pages"))
+    return run_schedule(_trial_over(spark, folder), TableFolder(spark, folder).read("response_pages"))
 
 
 def overwrite_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the four tables with the current extract in its compact form, and list the answers."""
     source = TableFolder(spark, folder)
-    warehouse = Warehouse.trial(spark, source.tables().by_name())
+    warehouse = Warehouse.trial(spark, attach=source.paths())
     overwrite_with_snapshot(warehouse, source.replies())
     return warehouse.read("answers").selectExpr(
         "id", "form AS form_id", "response AS response_id", "field AS field_id", "answer"
@@ -185,7 +184,7 @@ def overwrite_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 def sync_and_refresh_nps(spark: SparkSession, folder: str) -> DataFrame:
     """From replies to scores: resync the warehouse and show how each question's NPS moved."""
-    warehouse = Warehouse.trial(spark, TableFolder(spark, folder).tables().by_name())
+    warehouse = Warehouse.trial(spark, attach=TableFolder(spark, folder).paths())
     warehouse.define_views(["nps"])
 
     def scores(moment: str) -> DataFrame:

@@ -26,6 +26,10 @@ def _locate(spark: SparkSession, path: str):
     return files, files.makeQualified(located)
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    return _locate(spark, path)[1].toString()
+
+
 def subfolders(spark: SparkSession, path: str) -> list[str]:
     files, parent = _locate(spark, path)
     return sorted(entry.getPath().toString() for entry in files.listStatus(parent) if entry.isDirectory())

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from formlake import schemas
 from formlake.operators.cursors import Cursors
 from formlake.schemas import Replies, Tables
+from formlake.scratch import full_path
 from formlake.session import apply_defaults
 
 FOLDER_TABLES = {
@@ -33,9 +34,11 @@ class TableFolder:
         self.path = str(path).rstrip("/")
 
     def read(self, name: str) -> DataFrame:
-        table = FOLDER_TABLES[name]
-        rows = self.spark.read.schema(table.ddl).parquet(f"{self.path}/{name}.parquet")
-        return self._spread(rows, table.columns[0]) if "payload" in table.types else rows
+        return self.spark.read.schema(FOLDER_TABLES[name].ddl).parquet(f"{self.path}/{name}.parquet")
+
+    def paths(self, *names: str) -> dict[str, str]:
+        """The full paths of some tables, by default of the four data tables."""
+        return {name: full_path(self.spark, f"{self.path}/{name}.parquet") for name in names or Tables._fields}
 
     def tables(self) -> Tables:
         return Tables(*map(self.read, Tables._fields))
@@ -43,8 +46,3 @@ class TableFolder:
     def replies(self, cursors: Cursors | None = None) -> Replies:
         """All recorded replies. Their times lie inside the payloads, so ``cursors`` can skip none."""
         return Replies(*map(self.read, Replies._fields))
-
-    def _spread(self, replies: DataFrame, key: str) -> DataFrame:
-        """JSON is small on disk but slow to parse, so a scan too small to occupy all cores is shared out."""
-        cores = self.spark.sparkContext.defaultParallelism
-        return replies.repartition(cores, key) if replies.rdd.getNumPartitions() < cores // 2 else replies

@@ -3,58 +3,67 @@
 from __future__ import annotations
 
 import atexit
-import threading
 import uuid
 from collections.abc import Mapping, Sequence
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formlake import __version__
 from formlake.functions.times import utc_now
-from formlake.operators import answers, nps
 from formlake.schemas import DATA_TABLES, OPTIONS, QUARANTINE, SYNCLOG, Tables, form_column
 from formlake.scratch import Scratch
 from formlake.session import small_frame
+from formlake.warehouse.loads import Bookmark, LoadedTable
 from formlake.warehouse.tables import CatalogTables
+from formlake.warehouse.views import VIEWS
 
 LAST_LANDING = "last_landing"
 
 STORED_TABLES = (*DATA_TABLES, OPTIONS, SYNCLOG)
-VIEWS = {"super_answers": answers.super_answers, "nps": nps.summary, "nps_daily": partial(nps.daily, as_view=True)}
 
 _RESPONSE_ID = {"responses": "id", "answers": "response"}
 
 
 class Warehouse(CatalogTables):
-    """The warehouse that lies in ``database`` under ``prefix``."""
+    """The warehouse that lies in ``database`` under ``prefix``. Its data tables are kept as series of loads."""
 
     def __init__(self, spark: SparkSession, database: str, prefix: str = ""):
         super().__init__(spark, database, prefix)
-        self._views_lock = threading.Lock()
+        self.data = {table.name: LoadedTable(self, table) for table in DATA_TABLES}
 
     @classmethod
-    def trial(cls, spark: SparkSession, contents: Mapping[str, DataFrame] | None = None) -> Warehouse:
-        """A warehouse in scratch space, without views, that holds a copy of ``contents``."""
+    def trial(
+        cls,
+        spark: SparkSession,
+        contents: Mapping[str, DataFrame] | None = None,
+        attach: Mapping[str, str] | None = None,
+    ) -> Warehouse:
+        """A warehouse in scratch space, without the report views, that starts from a copy of ``contents``.
+
+        Data tables can instead start from the files at the paths in ``attach``, which are neither copied nor changed.
+        """
         name = f"trial_{uuid.uuid4().hex[:12]}"
         warehouse = cls(spark, f"formlake_{name}", f"{name}_")
-        warehouse._create_missing(Scratch(spark, "warehouse").path)
+        warehouse._create_missing(Scratch(spark, "warehouse").path, attach=attach)
         warehouse.load({"options": warehouse._initial_options(), **(contents or {})})
         if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
             atexit.register(warehouse._unregister_trial)
         return warehouse
 
-    def create(self, location: str | None = None, buckets: int | None = None) -> None:
-        """Set the warehouse up from scratch: the data tables start empty, and only the log is kept.
+    def create(
+        self, location: str | None = None, buckets: int | None = None, attach: Mapping[str, str] | None = None
+    ) -> None:
+        """Set the warehouse up from scratch: only the log is kept.
 
-        With ``buckets``, responses and answers are stored in that many buckets of the response id,
-        so that reports join them without a shuffle.
+        The data tables start empty, or from the Parquet data at their path in ``attach``. With ``buckets``,
+        responses and answers are loaded into that many buckets of the response id, so that reports join
+        them without a shuffle.
         """
         for table in (*DATA_TABLES, OPTIONS):
             self.drop_table(table.name)
-        self._create_missing(location, buckets)
+        self._create_missing(location, buckets, attach)
         self.append("options", self._initial_options())
         self.define_views()
 
@@ -62,24 +71,41 @@ class Warehouse(CatalogTables):
         return Tables(*map(self.read, Tables._fields))
 
     def define_views(self, names: Sequence[str] = tuple(VIEWS)) -> None:
-        """Let this session's SQL query the reports as ``<prefix><name>``."""
-        with self._views_lock:
-            tables = self.tables()
-            for name in names:
-                VIEWS[name](tables).createOrReplaceTempView(self.prefix + name)
+        """Store the reports in the catalog, beside the tables."""
+        tables = {name: self.full_name(name) for name in self.data}
+        for name in names:
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.full_name(name)} AS {VIEWS[name].format(**tables)}")
 
     def view(self, name: str) -> DataFrame:
-        return self.spark.table(self.prefix + name)
+        return self.spark.table(self.full_name(name))
+
+    def bookmark(self, *names: str) -> Bookmark:
+        """Remember what some data tables hold now, to read later what has been loaded since."""
+        return Bookmark({name: self.data[name] for name in names})
 
     def append(self, name: str, rows: DataFrame) -> None:
-        super().append(name, rows)
-        for view in self._views_over(name):
-            self.spark.catalog.refreshTable(self.prefix + view)
+        if name in self.data:
+            self.data[name].append(rows)
+        else:
+            super().append(name, rows)
+
+    def append_and_count(self, name: str, rows: DataFrame) -> int:
+        """Append to a data table, counting the rows from the new load and not by computing them again."""
+        start = self.bookmark(name)
+        self.append(name, rows)
+        return start.added(name).count()
 
     def replace(self, name: str, rows: DataFrame) -> None:
-        super().replace(name, rows)
-        if views := self._views_over(name):
-            self.define_views(views)
+        if name in self.data:
+            self.data[name].replace(rows)
+        else:
+            super().replace(name, rows)
+
+    def drop_table(self, name: str) -> None:
+        if name in self.data and self.exists(name) and self.details(name)["type"] == "VIEW":
+            self.data[name].drop()
+        else:
+            super().drop_table(name)
 
     def replace_tables(self, tables: Tables) -> None:
         """Replace the four data tables, dependants first.
@@ -91,9 +117,9 @@ class Warehouse(CatalogTables):
             self.replace(name, rows)
 
     def compact(self) -> None:
-        """Rewrite the many small files that syncs leave as few large ones, in which a form's rows lie together."""
+        """Rewrite the many small loads and edits that syncs leave as one, in which a form's rows lie together."""
         for name, rows in self.tables().by_name().items():
-            bucketed, order = "num_buckets" in self.details(name), [form_column(name), "id"]
+            bucketed, order = "num_buckets" in self.details(self.data[name].store), [form_column(name), "id"]
             self.replace(name, rows if bucketed else rows.repartitionByRange(*order).sortWithinPartitions(*order))
 
     def quarantine(self, findings: DataFrame) -> None:
@@ -129,21 +155,21 @@ class Warehouse(CatalogTables):
         self.append("synclog", small_frame(self.spark, [entry], SYNCLOG.ddl))
         return log_id
 
-    def _create_missing(self, location: str | None, buckets: int | None = None) -> None:
+    def _create_missing(
+        self, location: str | None, buckets: int | None = None, attach: Mapping[str, str] | None = None
+    ) -> None:
         self.create_database(location)
-        for table in STORED_TABLES:
-            column = _RESPONSE_ID.get(table.name)
-            self.create_table(table, f"CLUSTERED BY ({column}) INTO {buckets} BUCKETS" if buckets and column else "")
+        for table in (OPTIONS, SYNCLOG):
+            self.create_table(table)
+        for name, table in self.data.items():
+            column = _RESPONSE_ID.get(name)
+            bucketing = f"CLUSTERED BY ({column}) INTO {buckets} BUCKETS" if buckets and column else ""
+            table.create(bucketing=bucketing, attach=(attach or {}).get(name))
 
     def _initial_options(self) -> DataFrame:
         option = (1, LAST_LANDING, None, "Newest landing, in UTC, of the last batch that had one")
         return small_frame(self.spark, [option], OPTIONS.ddl)
 
-    def _views_over(self, table: str) -> list[str]:
-        if table not in Tables._fields:
-            return []
-        return [name for name in VIEWS if self.spark.catalog.tableExists(self.prefix + name)]
-
     def _unregister_trial(self) -> None:
         if SparkSession.getActiveSession():
             self.spark.sql(f"DROP DATABASE IF EXISTS {self.database} CASCADE")

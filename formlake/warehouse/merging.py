@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from formlake.operators import nps
 from formlake.operators.quality import screen
-from formlake.operators.relational import first_per_key, last_per_key, names_where
+from formlake.operators.relational import absent_from, first_per_key, last_per_key, names_where
 from formlake.schemas import ANSWERS, RESPONSES, Table
 from formlake.scratch import Scratch
 from formlake.session import in_parallel
@@ -26,39 +27,43 @@ def insert_staged(warehouse: Warehouse, table: Table, staged: DataFrame) -> int:
     sound, findings = screen(staged, table)
     earliest = first_per_key(sound, ["id"], ["load_seq"])
     with Scratch(warehouse.spark, "insert") as scratch:
-        added, _ = in_parallel(
-            warehouse.spark,
-            [lambda: warehouse.insert_new(table.name, scratch.keep(earliest)), partial(warehouse.quarantine, findings)],
-        )
+
+        def insert() -> int:
+            new = absent_from(scratch.keep(earliest), warehouse.read(table.name))
+            return warehouse.append_and_count(table.name, new)
+
+        added, _ = in_parallel(warehouse.spark, [insert, partial(warehouse.quarantine, findings)])
     return added
 
 
-def upsert(warehouse: Warehouse, name: str, incoming: DataFrame) -> DataFrame:
-    """Insert the ``incoming`` rows, one per id, or let them replace the stored row whole.
+def upsert(warehouse: Warehouse, name: str, incoming: DataFrame, optional: Collection[str] = ()) -> DataFrame:
+    """Insert the ``incoming`` rows, one per id, or let them replace the stored row.
 
-    A stored submission is never taken back by an unsubmitted copy. The table is rewritten only if
-    a row really changes. Returns ``(id, action, changed_columns)`` for each incoming row, the action
-    being ``inserted``, ``updated`` or ``unchanged``.
+    A null in one of the ``optional`` columns means that no value was supplied, and leaves the stored one.
+    A stored submission is never taken back by an unsubmitted copy. Only rows that really change are written.
+    Returns ``(id, action, changed_columns)`` for each incoming row, the action being ``inserted``,
+    ``updated`` or ``unchanged``.
     """
     stored, scratch = warehouse.read(name), Scratch(warehouse.spark, "upsert")
-    incoming = scratch.keep(incoming)
-    row, new, old = F.struct(*stored.columns), F.col("new"), F.col("old")
+    incoming = scratch.advance("rows", incoming)
+    row, given, new, old = F.struct(*stored.columns), F.col("given"), F.col("new"), F.col("old")
+    merged = [F.coalesce(given[c], old[c]).alias(c) if c in optional else given[c].alias(c) for c in stored.columns]
     replaces = new != old
     if name == RESPONSES.name:
-        replaces &= new["submitted"].isNotNull() | old["submitted"].isNull()
+        replaces &= given["submitted"].isNotNull() | old["submitted"].isNull()
     action = F.when(old.isNull(), "inserted").when(replaces, "updated").otherwise("unchanged")
     differing = names_where({column: ~new[column].eqNullSafe(old[column]) for column in stored.columns})
     changed_columns = F.when(replaces, F.array_join(differing, ","))
 
     counterparts = stored.join(incoming, "id", "left_semi").select("id", row.alias("old"))
-    pairs = incoming.select("id", row.alias("new")).join(counterparts, "id", "left")
-    decisions = scratch.keep(pairs.select("new.*", action.alias("action"), changed_columns.alias("changed_columns")))
+    pairs = incoming.select("id", row.alias("given")).join(counterparts, "id", "left")
+    pairs = pairs.withColumn("new", F.struct(*merged))
+    decisions = pairs.select("new.*", action.alias("action"), changed_columns.alias("changed_columns"))
+    decisions = scratch.advance("rows", decisions)
     actions = {row.action for row in decisions.select("action").distinct().collect()}
-    written = decisions.where(F.col("action") != "unchanged").select(*stored.columns)
-    if "updated" in actions:
-        warehouse.replace(name, stored.join(written, "id", "left_anti").unionByName(written))
-    elif "inserted" in actions:
-        warehouse.append(name, written)
+    if actions - {"unchanged"}:
+        is_edit = F.col("action") == "updated" if "updated" in actions else None
+        warehouse.data[name].append(decisions.where(F.col("action") != "unchanged"), is_edit)
     return decisions.select("id", "action", "changed_columns")
 
 

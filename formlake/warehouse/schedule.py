@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from formlake.functions.times import time_literal
 from formlake.operators import flatten, payloads
 from formlake.operators.cursors import Cursors, read_cursors, since
 from formlake.operators.relational import keys_among, union_all
@@ -30,12 +31,12 @@ def run_schedule(warehouse: Warehouse, response_pages: DataFrame, full_read_on:
 
     A run sees only the pages of its date, and starts from the cursors that the earlier runs left,
     except on the weekday ``full_read_on``. It loads responses and answers without checking their
-    foreign keys. The pages are flattened, and compared with the stored ids, once for all runs.
+    foreign keys. The pages are flattened, and the stored rows read, once for all runs.
     """
     run_date = F.col("fetched_at").cast("date").alias("run_date")
     dates = sorted(row.run_date for row in response_pages.select(run_date).distinct().collect())
     start = warehouse.bookmark(*_TABLES)
-    runs, last_landing = [], None
+    runs, last_landing, newest = [], None, read_cursors(warehouse.read("responses"))
     with Scratch(warehouse.spark, "schedule") as scratch:
         items = scratch.keep(payloads.response_items(response_pages, payloads.ANSWER_TEXT))
         dated = {name: copies.select("*", run_date) for name, copies in flatten.candidates(items).items()}
@@ -46,14 +47,15 @@ def run_schedule(warehouse: Warehouse, response_pages: DataFrame, full_read_on:
 
         for day in dates:
             full_read = day.weekday() == full_read_on
-            cursors = Cursors() if full_read else read_cursors(warehouse.read("responses"))
+            cursors = Cursors() if full_read else newest
             parts = []
             for name, copies in polled.items():
                 todays = copies.where(F.col("run_date") == day)
                 best = flatten.preferred(todays if full_read else since(todays, cursors))
                 stored = stored_before[name].union(start.added(name).select("id")).withColumn("stored", F.lit(True))
                 parts.append(best.join(stored, "id", "left").withColumn("table", F.lit(name)))
-            fetched, added, newest_landed = _add_new(warehouse, scratch.keep(union_all(parts)))
+            batch = scratch.advance("batch", union_all(parts))
+            fetched, added, newest_landed, newest = _add_new(warehouse, batch, newest)
             log_id = warehouse.log_run(fetched, newest_landed)
             last_landing = newest_landed or last_landing
             counts = [counted[name] for counted in (fetched, added) for name in ("responses", "answers")]
@@ -61,15 +63,22 @@ def run_schedule(warehouse: Warehouse, response_pages: DataFrame, full_read_on:
     return small_frame(warehouse.spark, runs, _RUN_COLUMNS)
 
 
-def _add_new(warehouse: Warehouse, batch: DataFrame) -> tuple[dict[str, int], dict[str, int], datetime | None]:
+def _add_new(
+    warehouse: Warehouse, batch: DataFrame, cursors: Cursors
+) -> tuple[dict[str, int], dict[str, int], datetime | None, Cursors]:
     """Append the rows of ``batch`` that aren't ``stored`` to their ``table``.
 
-    Returns how many rows were fetched and how many added per table, and the newest landing.
+    Returns how many rows were fetched and how many added per table, the newest landing, and ``cursors``
+    moved on by the added rows.
     """
     fetched = {name: F.col("table") == name for name in _TABLES}
     new = {name: of_table & F.isnull("stored") for name, of_table in fetched.items()}
     for name in _TABLES:
         warehouse.append(name, batch.where(new[name]))
     counters = [F.struct(*(F.count_if(picks[name]).alias(name) for name in _TABLES)) for picks in (fetched, new)]
-    sizes, added, newest_landed = batch.agg(*counters, F.max("landed")).first()
-    return sizes.asDict(), added.asDict(), newest_landed
+    moved = [
+        F.greatest(F.max(F.when(new["responses"], F.col(time))), time_literal(getattr(cursors, time)))
+        for time in ("landed", "submitted")
+    ]
+    sizes, added, newest_landed, *newest = batch.agg(*counters, F.max("landed"), *moved).first()
+    return sizes.asDict(), added.asDict(), newest_landed, Cursors(*newest)

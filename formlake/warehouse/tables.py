@@ -8,10 +8,8 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import cached_property, partial
 from typing import Any
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from formlake.operators.relational import absent_from
 from formlake.schemas import Table
@@ -65,6 +63,11 @@ class CatalogTables:
                 definition = f"({table.ddl}) USING parquet {layout} {place}"
                 self.spark.sql(f"CREATE TABLE {self.full_name(table.name)} {definition}")
 
+    def create_like(self, name: str, model: str) -> None:
+        """Create an empty table with the columns and layout of another."""
+        with self._new_folder(name) as place:
+            self.spark.sql(f"CREATE TABLE {self.full_name(name)} LIKE {self.full_name(model)} {place}")
+
     def drop_table(self, name: str) -> None:
         if self.exists(name):
             folder = self.details(name)["location"]
@@ -76,10 +79,6 @@ class CatalogTables:
         self.spark.catalog.refreshTable(self.full_name(name))
         return self.spark.table(self.full_name(name))
 
-    def bookmark(self, *names: str) -> Bookmark:
-        """Remember what some tables hold now, to read later what has been appended to them."""
-        return Bookmark(self, names)
-
     def append(self, name: str, rows: DataFrame) -> None:
         """Add ``rows``, which are matched to the table by column name."""
         details = self.details(name)
@@ -89,22 +88,13 @@ class CatalogTables:
             rows = rows.repartition(details["num_buckets"], *details["bucket_columns"])
         rows.write.insertInto(self.full_name(name))
 
-    def append_and_count(self, name: str, rows: DataFrame) -> int:
-        """:meth:`append`, counting the rows from the new files and not by computing them again."""
-        start = self.bookmark(name)
-        self.append(name, rows)
-        return start.added(name).count()
-
     def load(self, contents: Mapping[str, DataFrame]) -> None:
         """Append to several tables at once, without any check."""
         in_parallel(self.spark, (partial(self.append, *table) for table in contents.items()))
 
-    def insert_new(self, name: str, rows: DataFrame, keys: Sequence[str] = ("id",)) -> int:
-        """Add those ``rows``, one per key, whose key isn't stored, and count them.
-
-        Stored rows never change, so doing it again adds nothing.
-        """
-        return self.append_and_count(name, absent_from(rows, self.read(name), keys))
+    def insert_new(self, name: str, rows: DataFrame, keys: Sequence[str] = ("id",)) -> None:
+        """Add those ``rows``, one per key, whose key isn't stored. Doing it again adds nothing."""
+        self.append(name, absent_from(rows, self.read(name), keys))
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make ``rows``, which may be computed from the table itself, its only content.
@@ -144,30 +134,3 @@ class CatalogTables:
         except BaseException:
             folder.remove()
             raise
-
-
-def _files_of(table: DataFrame) -> set[str]:
-    """``table.inputFiles()``, fetched from the JVM in one call and not in one per file."""
-    files = table.sparkSession._jvm.scala.collection.mutable.ArraySeq.make(table._jdf.inputFiles())
-    return set(files.mkString(" ").split(" ")) - {""}
-
-
-class Bookmark:
-    """The files of some append-only tables at one moment. It tells old rows from new without a join."""
-
-    def __init__(self, catalog: CatalogTables, names: Sequence[str]):
-        self._catalog = catalog
-        tables = {name: catalog.read(name) for name in names}
-        self._files = {name: _files_of(table) for name, table in tables.items()}
-        self._schemas = {name: table.schema for name, table in tables.items()}
-
-    def before(self, name: str) -> DataFrame:
-        return self._read(name, self._files[name])
-
-    def added(self, name: str) -> DataFrame:
-        return self._read(name, _files_of(self._catalog.read(name)) - self._files[name])
-
-    def _read(self, name: str, files: set[str]) -> DataFrame:
-        if not files:
-            return self._catalog.read(name).where(F.lit(False))
-        return self._catalog.spark.read.schema(self._schemas[name]).parquet(*map(unquote, sorted(files)))

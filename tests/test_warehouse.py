@@ -1,5 +1,9 @@
 """Creating, replacing and merging into the stored tables."""
 
+import re
+from pathlib import Path
+from urllib.parse import urlsplit
+
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
@@ -7,13 +11,19 @@ from pyspark.sql import functions as F
 from formlake.operators import key_changes
 from formlake.operators.quality import constraint_violations, orphan_rows
 from formlake.plans import answers_sql, maintenance_sql, scores_sql, syncs
-from formlake.schemas import ANSWERS, FORM_ITEMS, FORMS, Tables
+from formlake.schemas import ANSWERS, FORM_ITEMS, FORMS, RESPONSES, Tables
 from formlake.scratch import OwnFolder
 from formlake.sources.folder import TableFolder
 from formlake.warehouse import merging
 from formlake.warehouse.catalog import Warehouse
 from tests.support import assert_same_rows, frame, read_rows, rows_of, run_sql
 
+VIEW_RESULTS = {
+    "super_answers": answers_sql.SUPER_ANSWERS,
+    "nps": scores_sql.NPS_SUMMARY,
+    "nps_daily": scores_sql.NPS_DAILY,
+}
+
 
 @pytest.fixture
 def source(spark, odd_folder):
@@ -27,20 +37,15 @@ def warehouse(spark, source):
 
 def table_names(warehouse):
     listed = warehouse.spark.sql(f"SHOW TABLES IN {warehouse.database}").where("NOT isTemporary")
-    return {row.tableName.removeprefix(warehouse.prefix) for row in listed.collect()}
+    return sorted(re.sub("__[0-9a-f]{8}$", "__loads", row.tableName) for row in listed.collect())
 
 
 def test_creating_again_keeps_only_the_log(spark, odd_folder):
     runs = len(read_rows(odd_folder, "sync_log"))
-    views = {
-        "super_answers": answers_sql.SUPER_ANSWERS,
-        "nps": scores_sql.NPS_SUMMARY,
-        "nps_daily": scores_sql.NPS_DAILY,
-    }
     assert sorted(map(tuple, syncs.create_warehouse(spark, odd_folder).collect())) == sorted(
         [
             *((name, "table", len(read_rows(odd_folder, name)), 0) for name in Tables._fields),
-            *((name, "view", len(run_sql(odd_folder, sql)), 0) for name, sql in views.items()),
+            *((name, "view", len(run_sql(odd_folder, sql)), 0) for name, sql in VIEW_RESULTS.items()),
             ("options", "table", 1, 1),
             ("synclog", "table", runs, runs),
         ]
@@ -53,9 +58,10 @@ def test_views_answer_sql_and_follow_their_tables(spark, source, tmp_path):
     start = warehouse.bookmark("forms")
     warehouse.load(source.tables().by_name())
     assert start.added("forms").count() == 4
-    assert_same_rows(spark.sql("SELECT * FROM shop_nps"), run_sql(source.path, scores_sql.NPS_SUMMARY))
+    for name, sql in VIEW_RESULTS.items():
+        assert_same_rows(spark.newSession().sql(f"SELECT * FROM shop.shop_{name}"), run_sql(source.path, sql))
     warehouse.replace("forms", warehouse.read("forms").where("id = 'fA'"))
-    assert [row.form_id for row in spark.sql("SELECT DISTINCT form_id FROM shop_nps_daily").collect()] == ["fA"]
+    assert [row.form_id for row in spark.sql("SELECT DISTINCT form_id FROM shop.shop_nps_daily").collect()] == ["fA"]
 
 
 @pytest.mark.parametrize(("database", "prefix"), [("a; DROP", ""), ("", ""), ("fine", "a.b")])
@@ -77,7 +83,8 @@ def test_a_failed_replacement_leaves_the_old_rows_readable(spark, warehouse):
 
 def test_the_files_of_an_earlier_application_are_listed_and_never_deleted(spark, warehouse, monkeypatch):
     monkeypatch.setattr(OwnFolder, "_made", {})
-    former = {name: warehouse.details(name)["location"] for name in (*Tables._fields, "options")}
+    stores = {name: table.store for name, table in warehouse.data.items()} | {"options": "options"}
+    former = {name: warehouse.details(store)["location"] for name, store in stores.items()}
     warehouse.replace("forms", frame(spark, FORMS, [{"id": "new"}]))
     assert warehouse.unused_folders() == [former["forms"]]
     warehouse.create()
@@ -129,6 +136,28 @@ def test_upserting_twice_rewrites_nothing(source, warehouse):
     assert warehouse.read("responses").inputFiles() == files
 
 
+def test_what_a_merge_writes_does_not_grow_with_the_stored_table(spark, tmp_path):
+    def files(folder):
+        return {file: file.read_bytes() for file in Path(urlsplit(str(folder)).path).rglob("*.parquet")}
+
+    written = []
+    for size in (10, 100_000):
+        folder = tmp_path / str(size)
+        stored = spark.range(size).selectExpr("string(id) AS id", "'F' AS form", "md5(string(id)) AS agent")
+        stored.write.parquet(str(folder))
+        given, warehouse = files(folder), Warehouse.trial(spark, attach={"responses": str(folder)})
+        for agent in ("first edit", "second edit"):
+            rows = [{"id": one, "form": "F", "agent": agent} for one in ("3", "new")]
+            merging.upsert(warehouse, "responses", frame(spark, RESPONSES, rows).coalesce(1))
+        edited = warehouse.read("responses").where("id IN ('3', 'new')")
+        assert [row.agent for row in edited.collect()] == ["second edit"] * 2
+        written.append(sum(map(len, files(warehouse.location).values())))
+        warehouse.replace("responses", warehouse.read("responses"))
+        assert warehouse.read("responses").count() == size + 1
+        assert files(folder) == given
+    assert written[0] == written[1]
+
+
 def test_the_stored_time_series_is_left_alone_without_answers(spark, source, warehouse):
     merging.store_nps_daily(warehouse)
     files = warehouse.read(merging.STORED_NPS_DAILY).inputFiles()
