@@ -11,11 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 from formlake.functions.scores import COUNTS, count_buckets, net_promoter_score, pool_buckets
 from formlake.operators import conversion, nps
 from formlake.operators.answers import answers_with_item, responses_with_form
-from formlake.operators.relational import look_up, union_all
+from formlake.operators.relational import union_all
 from formlake.schemas import ANSWERS, RESPONSES, Table, Tables
 from formlake.scratch import Scratch
 from formlake.session import in_parallel
-from formlake.streaming.sinks import BatchTable, KeyedTable, for_each_batch
+from formlake.streaming.sinks import BatchTable, History, KeyedTable, for_each_batch
 from formlake.warehouse.catalog import Warehouse
 
 CURRENT_NPS = Table(
@@ -106,32 +106,37 @@ def keep_wide_answers(
     answers: DataFrame,
     checkpoint: str,
     every: str | None = None,
+    shards: int = 16,
+    compact_every: int = 100,
 ) -> StreamingQuery:
     """Append each answer to ``wide_answers`` once both it and its response have arrived.
 
     Each stream must deliver an id only once. A stream-stream join without a watermark would hold
-    every answer for ever. Here only the responses are remembered, and an answer only while it waits.
+    every answer for ever. Here only the responses are remembered, and the answers that have to wait.
+    Each is written once, into one of ``shards``; choose more of them the larger the history is against
+    a batch. Every ``compact_every`` batches, the files are merged and answers that wait no more are dropped.
     """
-    arrived, waiting, wide = (
-        BatchTable(warehouse, table) for table in (_ARRIVED_RESPONSES, _WAITING_ANSWERS, WIDE_ANSWERS)
-    )
+    arrived = History(warehouse, _ARRIVED_RESPONSES, "id", shards)
+    waiting = History(warehouse, _WAITING_ANSWERS, "response", shards)
+    wide = BatchTable(warehouse, WIDE_ANSWERS)
 
     def match(both: DataFrame, batch_id: int) -> None:
         with Scratch(warehouse.spark, "wide-answers") as scratch:
-            left_over = waiting.read(batch_id - 1, batch_id - 1).withColumn("is_response", F.lit(False))
-            both = scratch.keep(union_all([both, left_over]))
+            both = scratch.keep(both)
             new_responses = both.where("is_response").select(*_ARRIVED_RESPONSES.columns)
-            open_answers = both.where("NOT is_response").select(*ANSWERS.columns)
-            partners = new_responses.unionByName(arrived.read(0, batch_id - 1)).join(
-                open_answers.selectExpr("response AS id").distinct(), "id", "left_semi"
-            )
+            new_answers = both.where("NOT is_response").select(*ANSWERS.columns)
+            partners = new_responses.unionByName(scratch.keep(arrived.find(new_answers.select("response"), batch_id)))
+            open_answers = new_answers.unionByName(waiting.find(new_responses.select("id"), batch_id))
             matched = answers_with_item(open_answers, at_rest.form_items).join(
                 responses_with_form(partners, at_rest.forms), "response_id"
             )
-            unmatched = look_up(open_answers, partners.selectExpr("id AS response"), ["response"], "left_anti")
-            writes = {arrived: new_responses, waiting: unmatched, wide: matched}
-            in_parallel(warehouse.spark, (partial(table.write, rows, batch_id) for table, rows in writes.items()))
-        waiting.forget(batch_id - 2)
+            unmatched = new_answers.join(partners.selectExpr("id AS response"), "response", "left_anti")
+            writes = {arrived.add: new_responses, waiting.add: unmatched, wide.write: matched}
+            in_parallel(warehouse.spark, (partial(write, rows, batch_id) for write, rows in writes.items()))
+        if batch_id and batch_id % compact_every == 0:
+            # This batch may yet be run again, so the answers that it has just matched have to stay.
+            waiting.compact(settled_keys=arrived.before(batch_id).select("id"))
+            arrived.compact()
 
     tagged = [responses.withColumn("is_response", F.lit(True)), answers.withColumn("is_response", F.lit(False))]
     return for_each_batch(union_all(tagged), match, checkpoint, every)

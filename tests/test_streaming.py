@@ -2,12 +2,14 @@
 
 from datetime import date
 from functools import partial
+from pathlib import Path
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from formlake.schemas import ANSWERS, FORM_ITEMS, FORMS, RESPONSE_PAGES, RESPONSES, Table, Tables
-from formlake.scratch import subfolders
 from formlake.streaming import ingest, reports, sinks
 from formlake.warehouse.catalog import Warehouse
 from tests.replies import page, response
@@ -128,19 +130,33 @@ def test_answers_meet_their_response_in_either_order(spark, tmp_path, at_rest, r
     ]
     for inbox, row, expected in steps:
         inbox.deliver(row)
-        run_with_crash(partial(reports.keep_wide_answers, warehouse, at_rest, responses.stream, answers.stream))
+        streams = responses.stream, answers.stream
+        run_with_crash(partial(reports.keep_wide_answers, warehouse, at_rest, *streams, compact_every=1))
         assert stored(warehouse, "wide_answers", "id") == expected
     assert warehouse.read("wide_answers_waiting").isEmpty()
 
 
-def test_forgetting_a_batch_removes_its_files_and_no_others(spark):
+def test_a_repeated_batch_is_stored_once(spark):
     warehouse, counts = Warehouse.trial(spark), Table("counts", {"n": "int"})
     table = sinks.BatchTable(warehouse, counts)
     for batch_id, n in ((0, 10), (1, 11), (1, 99)):
         table.write(frame(spark, counts, [{"n": n}]), batch_id)
-    table.forget(0)
-    assert stored(warehouse, "counts", "n") == [(11,)]
-    assert len(subfolders(spark, warehouse.details("counts")["location"])) == 1
+    assert stored(warehouse, "counts", "n") == [(10,), (11,)]
+
+
+def test_a_small_batch_reads_only_its_own_shard_of_the_history(spark):
+    warehouse, numbers = Warehouse.trial(spark), Table("numbers", {"id": "bigint"})
+    history = sinks.History(warehouse, numbers, "id", shards=4)
+    for batch_id in (0, 1, 1):
+        history.add(spark.range(100 * batch_id, 100 * batch_id + 100), batch_id)
+    history.compact()
+    files = dict(warehouse.read("numbers").select("id", F.input_file_name()).collect())
+    assert len(set(files.values())) == 4
+    # Damaged on purpose: reading any other shard would now fail.
+    for other in set(files.values()) - {files[107]}:
+        Path(urlsplit(other).path).write_bytes(b"not parquet")
+    assert [row.id for row in history.find(spark.range(107, 108), 2).collect()] == [107]
+    assert history.find(spark.range(107, 108), 1).isEmpty()
 
 
 def test_compaction_keeps_what_a_repeated_batch_starts_from(spark):
