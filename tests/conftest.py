@@ -34,14 +34,20 @@ def spark(tmp_path_factory):
     return session
 
 
+def sample(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR doesn't name the sample tables")
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def sample_folder():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_folder():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return sample("sf0.1")
 
 
 @pytest.fixture(scope="session")
