@@ -48,7 +48,8 @@ def test_every_document_comes_back_in_order_with_its_place(spark, written, expec
 
 def test_the_files_have_the_encoding_row_groups_and_page_indexes(written, expected):
     files = [pq.ParquetFile(path) for path in sorted(written.glob("tokens/*.parquet"))]
-    assert [one for file in files for one in file.read(["doc_id"])["doc_id"].to_pylist()] == [one for one, _ in expected]
+    stored = [one for file in files for one in file.read(["doc_id"])["doc_id"].to_pylist()]
+    assert stored == [one for one, _ in expected]
     assert len(files) == 3 and files[1].num_row_groups > 1
     doc_ids, ids = (files[1].metadata.row_group(0).column(place) for place in (0, 4))
     assert "DELTA_BINARY_PACKED" in doc_ids.encodings
@@ -59,13 +60,14 @@ def test_the_files_have_the_encoding_row_groups_and_page_indexes(written, expect
 def test_a_stretch_of_the_stream_is_read_across_documents_and_shards(spark, written, expected):
     stream = [token for _, ids in expected for token in ids]
     for start, stop in ((len(stream) - 40_000, len(stream) - 3), (len(stream), len(stream) + 9)):
-        pieces = sorted(token_files.read_positions(spark, str(written), start, stop).collect(), key=lambda row: row.start)
+        pieces = token_files.read_positions(spark, str(written), start, stop).collect()
+        pieces.sort(key=lambda row: row.start)
         assert [token for piece in pieces for token in piece.ids] == stream[start:stop]
 
 
 @pytest.mark.parametrize(("name", "by_word"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
 def test_the_shortcuts_never_change_the_ids(name, by_word, monkeypatch):
-    monkeypatch.setattr(token_files, "_CACHED_WORDS", 40)
+    monkeypatch.setattr(token_files, "_CACHE_BYTES", 400)
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
     encoder = token_files._Encoder(Path(tokenizer_file(name)).read_text())
     assert encoder.by_word == bool(encoder.spelling) == by_word
