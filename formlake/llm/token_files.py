@@ -211,17 +211,19 @@ def write_tokens(
     """Encode the whole ``text`` of each row of ``docs``, append ``end_id`` and write a new token folder.
 
     A null or empty text gives ``end_id`` alone. Null ids come first; rows that share an id are all
-    written, in the order of their texts. Other columns are ignored, and no rows give an empty folder.
-    Spark chooses the number of ``shards`` unless it is given. The texts are shuffled once and the
-    ids never, since positions are stored relative to their shard.
+    written, ordered by the CRC-32 of their texts, so that even a very common id spreads over shards.
+    Other columns are ignored, and no rows give an empty folder. Spark chooses the number of ``shards``
+    unless it is given. The texts are shuffled once and the ids never, since positions are stored
+    relative to their shard.
     """
     spark = docs.sparkSession
     ship_library(spark)
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
     texts = docs.select(F.col("doc_id").cast("bigint"), utf8("text").alias("text"))
-    ranged = texts.repartitionByRange(shards, "doc_id") if shards else texts.repartitionByRange("doc_id")
+    order = "doc_id", F.crc32("text")
+    ranged = texts.repartitionByRange(shards, *order) if shards else texts.repartitionByRange(*order)
     encode = partial(_encode_shard, path, definition, end_id)
-    encoded = ranged.sortWithinPartitions("doc_id", "text").mapInArrow(encode, _TOKENS)
+    encoded = ranged.sortWithinPartitions(*order, "text").mapInArrow(encode, _TOKENS)
     encoded.write.options(**layout.writer_options()).parquet(f"{path}/tokens")
 
     sizes = sorted(spark.read.schema(_TOKENS).parquet(f"{path}/tokens").groupBy("shard").agg(F.max("end")).collect())

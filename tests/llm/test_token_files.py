@@ -26,7 +26,7 @@ def tokenizer_file(name="word_bpe_49k.json"):
 @pytest.fixture(scope="module")
 def expected():
     tokenizer = Tokenizer.from_file(tokenizer_file())
-    ordered = sorted(ROWS, key=lambda row: (row[0] is not None, row[0], (row[1] or "").encode()))
+    ordered = sorted(ROWS, key=lambda row: (row[0] is not None, row[0], zlib.crc32((row[1] or "").encode())))
     return [(row[0], [*tokenizer.encode(row[1] or "", add_special_tokens=False).ids, 1]) for row in ordered]
 
 
