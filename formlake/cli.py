@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from formlake import plans
 from formlake.schemas import DATA_TABLES
+from formlake.sources.folder import TableFolder
 from formlake.sources.service import LiveService, ServiceClient
 from formlake.sources.sql_database import SqlDatabase
 from formlake.warehouse.catalog import Warehouse
@@ -22,7 +23,8 @@ TOKEN_VARIABLE = "FORMLAKE_TOKEN"
 
 
 def _create(spark: SparkSession, args: argparse.Namespace) -> None:
-    Warehouse(spark, args.database, args.prefix).create(args.location, args.buckets)
+    attach = args.attach and TableFolder(spark, args.attach).paths()
+    Warehouse(spark, args.database, args.prefix).create(args.location, args.buckets, attach)
 
 
 def _sync(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -99,6 +101,7 @@ def _parser() -> argparse.ArgumentParser:
     create = commands.add_parser("create", parents=[warehouse], help="set up or EMPTY a warehouse, keeping its log")
     create.add_argument("--location", help="the folder of a new database")
     create.add_argument("--buckets", type=int, help="bucket responses and answers, for joins without a shuffle")
+    create.add_argument("--attach", metavar="FOLDER", help="start from these data tables, without copying them")
     create.set_defaults(command=_create)
 
     load = commands.add_parser("sync", parents=[warehouse], help="add what is new at the source")

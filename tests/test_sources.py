@@ -25,7 +25,7 @@ from formlake.warehouse.sync import sync
 from tests.fake_service import TOKEN, FakeService
 from tests.odd_tables import TEXTS
 from tests.replies import response
-from tests.support import assert_same_rows, at, frame, read_rows
+from tests.support import assert_same_rows, at, frame, read_rows, rows_of
 
 
 def client_of(transport, token=TOKEN):
@@ -156,6 +156,16 @@ def test_a_mirror_gets_the_rows_that_it_lacks(spark, odd_folder):
         assert_same_rows(database.read(table), read_rows(odd_folder, table.name))
 
 
+def test_a_table_of_another_program_is_read_in_parallel(spark):
+    database = SqlDatabase.embedded(spark)
+    rows = spark.range(40).selectExpr("nullif(id, 7) AS n", "timestamp_ntz'2024-01-01' + n * interval 1 hour AS time")
+    rows.coalesce(1).write.jdbc(database.url, "theirs")
+    for column in ("n", "time"):
+        read = database.read_existing("theirs", column)
+        assert_same_rows(read, rows_of(rows))
+        assert read.selectExpr("spark_partition_id()").distinct().count() > 2
+
+
 def test_every_character_survives_an_export(spark, tmp_path):
     specials = ["", '"', "\\", "\t", "\n", "\r", "\x00", " ", "#", "x"]
     texts = TEXTS + [chr(point) for point in range(0x100)] + ["long\n" * 20_000]
