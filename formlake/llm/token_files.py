@@ -12,10 +12,9 @@ A token folder holds two tables:
 
 from __future__ import annotations
 
-import re
 import zlib
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
 from itertools import accumulate
@@ -23,27 +22,19 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
-from xxhash import xxh3_64_intdigest
 
 from formlake.llm.batches import offsets, slices, utf8
+from formlake.llm.tokenizing import Encoder
 from formlake.session import small_frame
 from formlake.shipping import ship_library
 
 _TOKENS = "doc_id bigint, shard int, begin bigint, end bigint, ids array<int>"
 _SHARDS = "shard int, first bigint, size bigint"
 
-# These bound the memory of a worker. They don't affect the ids.
-_CACHE_BYTES = 32 << 20
-_BATCH_BYTES = 2 << 20
-
-_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x100))))
-_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([.,;:!?]*)")
-_PROBE = f" It's  a\tProbe,\n\n1 2\r\nof e \u0301 white\vspace\f. Yes. No; so: oh!? {_LETTERS} {' '.join(_LETTERS)}"
+_BATCH_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -80,107 +71,10 @@ class Layout:
         }
 
 
-class _Strings:
-    """A list of byte strings that grows in place, without an object for each."""
-
-    def __init__(self):
-        self.data, self.bounds = bytearray(), array("i", [0])
-
-    def __len__(self) -> int:
-        return len(self.bounds) - 1
-
-    def extend(self, strings: list[bytes]) -> None:
-        self.bounds.extend(accumulate(map(len, strings), initial=self.bounds.pop()))
-        self.data += b"".join(strings)
-
-    def truncate(self, length: int) -> None:
-        del self.data[self.bounds[length] :], self.bounds[length + 1 :]
-
-    def take(self, places: np.ndarray) -> pa.Array:
-        buffers = [None, pa.py_buffer(self.bounds), pa.py_buffer(self.data)]
-        return pa.Array.from_buffers(pa.binary(), len(self), buffers).take(places)
-
-
-class _WordCache:
-    """The ids of the words met so far. ``slots`` tells where the word behind each of the sorted ``hashes`` lies."""
-
-    def __init__(self, encode: Callable[[bytes], bytes]):
-        self.encode, self.words, self.ids = encode, _Strings(), _Strings()
-        self.words.extend([b""])
-        self.ids.extend([b""])
-        self.hashes, self.slots = np.array([xxh3_64_intdigest(b"")], np.uint64), np.zeros(1, np.int32)
-
-    def look_up(self, words: pa.DictionaryArray) -> pa.Array:
-        # Frequent words turn up early, so the latest entries are the least worth keeping.
-        while len(self.words.data) + len(self.ids.data) > _CACHE_BYTES:
-            length = len(self.words) * 3 // 4
-            self.words.truncate(length)
-            self.ids.truncate(length)
-            self.hashes, self.slots = self.hashes[self.slots < length], self.slots[self.slots < length]
-
-        distinct = words.dictionary.to_numpy(zero_copy_only=False)
-        hashes = np.fromiter(map(xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-        order = np.argsort(hashes)
-        places = np.empty_like(order)
-        places[order] = np.searchsorted(self.hashes, hashes[order])
-        slots = self.slots.take(places, mode="clip")
-        new = order[np.asarray(pc.not_equal(self.words.take(slots), words.dictionary))[order]]
-        slots[new] = len(self.words) + np.arange(len(new))
-        self.ids.extend(list(map(self.encode, distinct[new])))
-        self.words.extend(distinct[new].tolist())
-        self.hashes = np.insert(self.hashes, places[new], hashes[new])
-        self.slots = np.insert(self.slots, places[new], slots[new])
-        return self.ids.take(slots[words.indices.to_numpy()])
-
-
-class _Encoder:
-    """Turns texts into packed 32-bit ids, and remembers the ids of the words that it has met.
-
-    A tokenizer that drops white space gives a text the ids of its words, one after the other, so each
-    distinct word needs encoding only once. If it also spells Latin letters one by one and keeps them in one
-    piece, a plain word can go straight to its model. A probe shows which of these shortcuts leave the ids as
-    they are; without them, the tokenizer gets every text whole.
-    """
-
-    def __init__(self, definition: str):
-        self.tokenizer = tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        self.model, self.spelling = tokenizer.model, None
-        self.cache = _WordCache(self._encode_word)
-        self.stop_ids = lru_cache(maxsize=256)(lambda stop: self._encode(stop.encode()))
-        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-        probe = " ".join([_PROBE, *added]).encode()
-        expected = self._encode(probe)
-        self.by_word = expected == b"".join(map(self._encode, probe.split()))
-        if self.by_word and tokenizer.normalizer and tokenizer.pre_tokenizer:
-            pieces = map(tokenizer.pre_tokenizer.pre_tokenize_str, map(tokenizer.normalizer.normalize_str, _LETTERS))
-            self.spelling = {ord(letter): "".join(dict(piece)) for letter, piece in zip(_LETTERS, pieces)}
-            if expected != b"".join(map(self._encode_word, probe.split())):
-                self.spelling = None
-
-    def encode_all(self, texts: pa.Array) -> list[bytes]:
-        if not self.by_word:
-            return [self._encode(text.as_py()) for text in texts]
-        words = pc.ascii_split_whitespace(texts.cast(pa.binary()).view(pa.string()))
-        ids = self.cache.look_up(words.flatten().view(pa.binary()).dictionary_encode())
-        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"").to_pylist()
-
-    def _encode_word(self, word: bytes) -> bytes:
-        if self.spelling and (plain := _PLAIN_WORD.fullmatch(word.decode(errors="replace"))):
-            tokens = self.model.tokenize(plain[1].translate(self.spelling))
-            return array("i", [token.id for token in tokens]).tobytes() + self.stop_ids(plain[2])
-        return self._encode(word)
-
-    def _encode(self, text: bytes) -> bytes:
-        encoding = self.tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
-        return array("i", encoding.ids).tobytes()
-
-
 @lru_cache(maxsize=1)
-def _encoder_for(path: str, definition: str) -> _Encoder:
+def _encoder_for(path: str, definition: str) -> Encoder:
     """The encoder that a worker shares between its tasks of the write to ``path``."""
-    return _Encoder(definition)
+    return Encoder(definition)
 
 
 def _encode_shard(

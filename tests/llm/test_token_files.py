@@ -12,10 +12,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from formlake.llm import token_files
+from formlake.llm import token_files, tokenizing
 from tests.llm.corpus import ODD_ROWS, documents, prose
 
-AWKWARD = ["It's ÉTÉ, straße!? ΟΔΟΣ İ", "a<|endoftext|>b", "é ́x\xa0y z\x1c1 23", "😑\0'S ..."]
+AWKWARD = ["It's ÉTÉ, straße!? ΟΔΟΣ İ", "a<|endoftext|>b", "e\u0301 \u0301x\xa0y\u2028z\x1c1 23", "😑\0'S ..."]
+TRICKY_CHARACTERS = st.sampled_from("aAsStÉéßµªÿ'.,%\"<> \n\x0b1\u0301")
 ROWS = [*ODD_ROWS, *enumerate(AWKWARD, 500), *((n, prose(n, 60, "fr")) for n in range(400, 0, -1)), (7, "a tie")]
 
 
@@ -67,13 +68,13 @@ def test_a_stretch_of_the_stream_is_read_across_documents_and_shards(spark, writ
 
 @pytest.mark.parametrize(("name", "by_word"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
 def test_the_shortcuts_never_change_the_ids(name, by_word, monkeypatch):
-    monkeypatch.setattr(token_files, "_CACHE_BYTES", 400)
+    monkeypatch.setattr(tokenizing, "_CACHE_BYTES", 400)
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
-    encoder = token_files._Encoder(Path(tokenizer_file(name)).read_text())
+    encoder = tokenizing.Encoder(Path(tokenizer_file(name)).read_text())
     assert encoder.by_word == bool(encoder.spelling) == by_word
 
     @settings(deadline=None, max_examples=200)
-    @given(st.lists(st.text(st.sampled_from("aAsStÉéßµªÿ'.,!? \n\x0b1́") | st.characters(codec="utf-8")), min_size=1))
+    @given(st.lists(st.text(TRICKY_CHARACTERS | st.characters(codec="utf-8")), min_size=1))
     def check(texts):
         packed = encoder.encode_all(pa.array([b"left out", *map(str.encode, texts)])[1:])
         for text, ids in zip(texts, packed, strict=True):
