@@ -22,7 +22,7 @@ from formlake.warehouse.tables import CatalogTables, sql_text
 
 
 class _Parts(NamedTuple):
-    """What a view is made of. It is stored in the view's properties, so both change in one step."""
+    """What a view is made of. The view's own text is the only record of it, so a change takes a single step."""
 
     store: str
     attached: bool = False
@@ -52,7 +52,7 @@ class LoadedTable:
         if attach:
             definition = f"({self._table.ddl}) USING parquet LOCATION {sql_text(attach)}"
             self._catalog.spark.sql(f"CREATE TABLE {self._catalog.full_name(parts.store)}_attached {definition}")
-        self._publish(parts)
+        self._publish(parts, "CREATE")
 
     def drop(self) -> None:
         if self._catalog.exists(self._table.name):
@@ -113,15 +113,13 @@ class LoadedTable:
             query += f" ANTI JOIN ({edits}) AS edits ON edits.id = stored.id AND edits.load_id > stored.load_id"
         return query
 
-    def _publish(self, parts: _Parts) -> None:
-        properties = ", ".join(f"'formlake.{name}' = '{value}'" for name, value in parts._asdict().items())
-        view = self._catalog.full_name(self._table.name)
-        self._catalog.spark.sql(f"CREATE OR REPLACE VIEW {view} TBLPROPERTIES ({properties}) AS {self._query(parts)}")
+    def _publish(self, parts: _Parts, verb: str = "ALTER") -> None:
+        self._catalog.spark.sql(f"{verb} VIEW {self._catalog.full_name(self._table.name)} AS {self._query(parts)}")
 
     def _parts(self) -> _Parts:
-        properties = self._catalog.details(self._table.name)["table_properties"]
-        store, *flags = (properties[f"formlake.{name}"] for name in _Parts._fields)
-        return _Parts(store, *(flag == "True" for flag in flags))
+        query = self._catalog.details(self._table.name)["view_text"]
+        store = re.search(f"{self._table.name}__[0-9a-f]{{8}}", query)[0]
+        return _Parts(store, attached=f"{store}_attached" in query, edited="ANTI JOIN" in query)
 
     def _new_name(self) -> str:
         return f"{self._table.name}__{uuid.uuid4().hex[:8]}"
