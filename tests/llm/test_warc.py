@@ -5,7 +5,10 @@ import gzip
 import hashlib
 import io
 import tracemalloc
+from itertools import count
+from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 
@@ -76,6 +79,24 @@ def test_missing_chunks_and_existing_folders_are_refused(spark, archives, tmp_pa
         warc.write_archives(chunks, str(archives))
 
 
+def test_a_task_that_dies_or_runs_twice_leaves_one_whole_archive(tmp_path, monkeypatch):
+    head = record(b"abc")[: -len(b"abc\r\n\r\n")]
+    batch = pa.record_batch({"record_id": ["r"], "chunk_no": [0], "is_last": [True], "head": [head], "data": [b"abc"]})
+    task = SimpleNamespace(taskAttemptId=count().__next__, partitionId=lambda: 7)
+    monkeypatch.setattr(warc.TaskContext, "get", lambda: task)
+
+    def lost_halfway():
+        yield batch
+        raise OSError("executor lost")
+
+    with pytest.raises(OSError):
+        list(warc._write_archive(tmp_path.as_uri(), 1, lost_halfway()))
+    assert not list(tmp_path.glob("*.gz"))
+    for _ in range(2):
+        list(warc._write_archive(tmp_path.as_uri(), 1, iter([batch])))
+    assert [gzip.decompress(file.read_bytes()) for file in tmp_path.glob("*.gz")] == [record(b"abc")]
+
+
 def test_a_plain_archive_of_another_writer_is_read(spark, tmp_path):
     # Made up for the test: the second record declares a digest that its payload doesn't have.
     info = record(b"software: x", "WARC-Type: warcinfo", "Note: folded", "\tline", "Note: again")
