@@ -20,6 +20,8 @@ QUERY_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # All joins are on text ids, which are slow to sort. Hash them where every partition proves small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
+    # JSON and text are small on disk but slow to work through, so splits may be far smaller than the usual 4 MB.
+    "spark.sql.files.openCostInBytes": "256KB",
 }
 
 
