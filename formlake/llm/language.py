@@ -26,10 +26,14 @@ from formlake.scratch import Scratch
 from formlake.shipping import ship_library
 
 UNDETERMINED = "und"
+LEAST_LEAD = 0.7
 
 _LONGEST_NGRAM = 4
 _EXHAUSTIVE_UP_TO = 7
 _UNSEEN_SHARE = 0.02
+# Margins are scaled so that a text in one language has this much, and shrink for texts of so few n-grams.
+_TYPICAL_MARGIN = 6.0
+_FEW_NGRAMS = 10
 
 
 def codewords(languages: int) -> np.ndarray:
@@ -56,12 +60,13 @@ class LanguageModel:
     weights: np.ndarray
     reliability: np.ndarray
 
-    def predict(self, text: Column | str, least_lead: float = 0.1) -> Column:
+    def predict(self, text: Column | str, least_lead: float = LEAST_LEAD) -> Column:
         """A struct of ``lang_pred``, its ``score`` from 0 to 1, the ``runner_up`` and ``ambiguous``.
 
-        A text is ambiguous if its score leads the runner-up's by less than ``least_lead``; on a tie the
-        first language in the alphabet wins. A null text, a text without a letter, and any text if the model
-        knows no language, is ``und`` with score 0 and not ambiguous. Texts of any length are read whole.
+        A text is ambiguous if its score leads the runner-up's by less than ``least_lead``, as for most
+        texts that are half in one language and half in another; on a tie the first language in the alphabet
+        wins. A null text, a text without a letter, and any text if the model knows no language, is ``und``
+        with score 0 and not ambiguous. Texts of any length are read whole.
         """
         returns = "lang_pred string, score double, runner_up string, ambiguous boolean"
         return map_texts(text, partial(self._predict, least_lead), returns)
@@ -104,13 +109,15 @@ def fit(docs: DataFrame, per_language: int = 5_000, hash_bits: int = 15) -> Lang
             return LanguageModel(languages, codes, np.zeros((0, 1 << hash_bits), np.float32), np.ones(codes.shape))
         examples = examples.select((F.array_position(F.lit(languages), F.col("label")) - 1).alias("language"), "text")
         weights = _train_bits(examples, codes, hash_bits)
-        return LanguageModel(languages, codes, weights, _reliability(examples, codes, weights))
+        return LanguageModel(languages, codes, *_calibrate(examples, codes, weights))
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, wanted: list[str] | None = None) -> DataFrame:
-    """The rows of ``docs``, unchanged, whose text is clearly in one of the ``wanted`` languages, by default any."""
+def keep_identified(
+    docs: DataFrame, model: LanguageModel, wanted: list[str] | None = None, least_lead: float = LEAST_LEAD
+) -> DataFrame:
+    """The rows of ``docs``, unchanged, that are unambiguously in one of the ``wanted`` languages, by default any."""
     wanted = [language for language in (model.languages if wanted is None else wanted) if language != UNDETERMINED]
-    verdict = F.array(model.predict("text"))
+    verdict = F.array(model.predict("text", least_lead))
     return docs.where(F.exists(verdict, lambda found: found.lang_pred.isin(wanted) & ~found.ambiguous))
 
 
@@ -139,9 +146,9 @@ def _ngram_counts(characters: Characters, hash_bits: int) -> Iterator[np.ndarray
 
 
 def _margins(weights: np.ndarray, characters: Characters) -> np.ndarray:
-    """The log odds of each bit for each text. N-grams overlap, so their evidence counts only by its square root."""
+    """The log odds per n-gram of each bit for each text. Their sum would make every long text look certain."""
     counts = (each.astype(np.float32) for each in _ngram_counts(characters, weights.shape[1].bit_length() - 1))
-    return np.array([weights @ each / math.sqrt(max(each.sum(), 1)) for each in counts], np.float64)
+    return np.array([weights @ each / (each.sum() + _FEW_NGRAMS) for each in counts], np.float64)
 
 
 def _train_bits(examples: DataFrame, codes: np.ndarray, hash_bits: int) -> np.ndarray:
@@ -169,14 +176,15 @@ def _train_bits(examples: DataFrame, codes: np.ndarray, hash_bits: int) -> np.nd
     return (log_likelihood(codes > 0) - log_likelihood(codes < 0)).astype(np.float32)
 
 
-def _reliability(examples: DataFrame, codes: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The share of each language's examples that each bit gets right, scaled so that a row adds up to 1."""
-
-    def signs(texts: list[bytes]) -> pa.Array:
-        return pa.array(np.sign(_margins(weights, Characters(texts))).tolist())
-
-    votes = examples.select("language", F.posexplode(map_texts("text", signs, "array<double>")).alias("bit", "sign"))
-    accuracy = np.full(codes.shape, 0.5)
-    for language, bit, balance, size in votes.groupBy("language", "bit").agg(F.sum("sign"), F.count("*")).collect():
+def _calibrate(examples: DataFrame, codes: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rescaled ``weights``, and how often each bit is right for each language, in rows that add up to 1."""
+    margins = map_texts("text", lambda texts: pa.array(_margins(weights, Characters(texts)).tolist()), "array<double>")
+    votes = examples.select("language", F.posexplode(margins).alias("bit", "margin"))
+    # Decimals add up to the same total in any order.
+    totals = F.sum(F.sign("margin")), F.count("*"), F.avg(F.abs("margin").cast("decimal(12, 6)"))
+    accuracy, strength = np.full(codes.shape, 0.5), np.zeros(codes.shape)
+    for language, bit, balance, size, mean in votes.groupBy("language", "bit").agg(*totals).collect():
         accuracy[language, bit] = ((size + balance * codes[language, bit]) / 2 + 1) / (size + 2)
-    return accuracy / accuracy.sum(axis=1, keepdims=True)
+        strength[language, bit] = mean
+    scale = _TYPICAL_MARGIN / strength.mean(axis=0).clip(1e-6)
+    return (weights * scale[:, None]).astype(np.float32), accuracy / accuracy.sum(axis=1, keepdims=True)

@@ -28,6 +28,13 @@ def test_unseen_texts_are_recognised_and_those_without_letters_are_undetermined(
     assert found[-4].lang_pred == found[None].lang_pred == "en"
 
 
+def test_a_text_in_two_languages_is_ambiguous_however_long(spark, model):
+    both = f"{prose(1, 5_000, 'de')} {prose(1, 5_000, 'fr')}"
+    found = predictions(spark, model, [(1, both), (2, prose(2, 40, "de"))])
+    assert found[1].ambiguous and {found[1].lang_pred, found[1].runner_up} == {"de", "fr"}
+    assert not found[2].ambiguous
+
+
 def test_the_filter_keeps_rows_of_the_wanted_languages_unchanged(spark, model):
     docs = documents(spark, [(1, prose(1, 30, "de")), (2, prose(2, 30, "ru")), (3, None), (4, "漢")])
     assert language.keep_identified(docs, model).collect() == docs.collect()[:2]
