@@ -12,6 +12,7 @@ A token folder holds two tables:
 
 from __future__ import annotations
 
+import gc
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -34,7 +35,7 @@ from formlake.shipping import ship_library
 _TOKENS = "doc_id bigint, shard int, begin bigint, end bigint, ids array<int>"
 _SHARDS = "shard int, first bigint, size bigint"
 
-_BATCH_BYTES = 4 << 20
+_BATCH_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -73,16 +74,25 @@ class Layout:
 
 @lru_cache(maxsize=1)
 def _encoder_for(path: str, definition: str) -> Encoder:
-    """The encoder that a worker shares between its tasks of the write to ``path``."""
+    """The encoder that a worker shares between its tasks of the write to ``path``. An earlier one is freed first."""
+    _encoder_for.cache_clear()
+    gc.collect()
     return Encoder(definition)
 
 
+def _release_free_memory() -> None:
+    """Workers live long, and their allocators would hold on to whatever an earlier batch or job has needed."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def _encode_shard(
     path: str, definition: Broadcast, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     encoder, ending = _encoder_for(path, definition.value), array("i", [end_id]).tobytes()
     shard, position = TaskContext.get().partitionId(), 0
     for batch in batches:
+        _release_free_memory()
         doc_ids = batch["doc_id"]
         for texts in slices(batch["text"], _BATCH_BYTES):
             packed = [ids + ending for ids in encoder.encode_all(texts)]

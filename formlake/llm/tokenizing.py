@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 from xxhash import xxh3_64_intdigest
 
 # Bounds the memory of a worker, and doesn't affect the ids.
-_CACHE_BYTES = 32 << 20
+_CACHE_BYTES = 20 << 20
 
 _LETTERS = "".join(filter(str.isalpha, map(chr, range(0x100))))
 # Without the apostrophe, which begins contractions, and the signs of special tokens.
