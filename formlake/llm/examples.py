@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formlake.scratch import Scratch
 from formlake.session import small_frame
 
-_DRAWS = 1 << 40
+_DRAWS = 1 << 48
+_STEPS = 1 << 10
 
 
 def in_fold(folds: int, remainder: int) -> Column:
@@ -35,13 +37,21 @@ def sample_examples(docs: DataFrame, labels: DataFrame, label: str, per_label: i
     known = scratch.keep(known.groupBy("doc_id").agg(F.max("label").alias("label")))
     totals = dict(sorted(known.groupBy("label").count().collect()))
 
-    # Thinning each label to a little more than is needed keeps the window small.
-    limits = [(value, int(_DRAWS * min(1, (2 * per_label + 50) / total))) for value, total in totals.items()]
-    limits = small_frame(docs.sparkSession, limits, f"label {dict(known.dtypes)['label']}, below bigint")
-    draw = F.pmod(F.xxhash64(F.lit("examples"), "doc_id"), F.lit(_DRAWS))
-    place = F.row_number().over(Window.partitionBy("label").orderBy(draw, "doc_id"))
-    thinned = known.join(F.broadcast(limits), "label").where(draw < F.col("below"))
-    chosen = thinned.select("doc_id", "label", place.alias("place")).where(F.col("place") <= per_label)
+    def drawn_below(limits: dict[Any, int]) -> DataFrame:
+        columns = f"label {dict(known.dtypes)['label']}, below bigint"
+        listed = small_frame(docs.sparkSession, list(limits.items()), columns)
+        draws = known.withColumn("draw", F.pmod(F.xxhash64(F.lit("examples"), "doc_id"), F.lit(_DRAWS)))
+        return draws.join(F.broadcast(listed), "label").where("draw < below")
+
+    # Draws below a generous limit are counted in steps, and the limit is lowered to the last step that fits.
+    generous = {value: int(_DRAWS * min(1, (2 * per_label + 50) / total)) for value, total in totals.items()}
+    steps = drawn_below(generous).groupBy("label", F.expr(f"draw * {_STEPS} div below"))
+    limits, taken = {}, Counter()
+    for value, _, size, highest in sorted(steps.agg(F.count("*"), F.max("draw")).collect()):
+        taken[value] += size
+        if taken[value] <= per_label:
+            limits[value] = highest + 1
+    chosen = drawn_below(limits).select("doc_id", "label")
 
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
     rows = texts.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
