@@ -126,15 +126,17 @@ def write_archives(chunks: DataFrame, path: str, level: int = 1) -> int:
 
     Each partition becomes an archive, so the chunks of a record must follow each other within one, as they
     do after :func:`page_chunks`, :func:`read_chunks` and :func:`regroup`; anything else is an error.
-    Fields whose value is null are left out. An archive gets its name only when it is complete, so a task
-    that is lost or repeated leaves no partial or second copy for readers to find.
+    Fields whose value is null are left out, and a null ``http_head`` or ``data`` is empty. An archive gets its
+    name only when it is complete, so a task that is lost or repeated leaves no partial or second copy for
+    readers to find.
     """
     ship_library(chunks.sparkSession)
     write = partial(_write_archive, make_new_folder(chunks.sparkSession, path), level)
+    http_head, data = (F.coalesce(name, F.lit(b"")) for name in ("http_head", "data"))
     lines = F.transform(F.map_entries("headers"), lambda field: F.concat(field.key, F.lit(": "), field.value))
-    head = F.concat(F.concat_ws("\r\n", F.lit("WARC/1.1"), lines, F.lit("\r\n")).cast("binary"), "http_head")
+    head = F.concat(F.concat_ws("\r\n", F.lit("WARC/1.1"), lines, F.lit("\r\n")).cast("binary"), http_head)
     head = F.when(F.col("chunk_no") == 0, head).alias("head")
-    pieces = chunks.select("record_id", "chunk_no", "is_last", head, "data")
+    pieces = chunks.select("record_id", "chunk_no", "is_last", head, data.alias("data"))
     return pieces.mapInArrow(write, "records bigint").agg(F.sum("records")).first()[0] or 0
 
 

@@ -79,6 +79,17 @@ def test_missing_chunks_and_existing_folders_are_refused(spark, archives, tmp_pa
         warc.write_archives(chunks, str(archives))
 
 
+def test_a_null_http_head_or_payload_is_written_as_empty(spark, tmp_path):
+    rows = [
+        ("a", [("WARC-Type", "resource"), ("Content-Length", "3")], None, 0, True, b"\xff\0a"),
+        ("b", [("WARC-Type", "metadata"), ("Content-Length", "0")], None, 0, True, None),
+    ]
+    columns = "record_id string, headers map<string,string>, http_head binary, chunk_no int, is_last boolean"
+    warc.write_archives(small_frame(spark, rows, f"{columns}, data binary").coalesce(1), str(tmp_path / "bare"))
+    chunks = warc.read_chunks(spark, str(tmp_path / "bare")).collect()
+    assert [(one.headers["warc-type"], one.data) for one in chunks] == [("resource", b"\xff\0a"), ("metadata", b"")]
+
+
 def test_a_task_that_dies_or_runs_twice_leaves_one_whole_archive(tmp_path, monkeypatch):
     head = record(b"abc")[: -len(b"abc\r\n\r\n")]
     batch = pa.record_batch({"record_id": ["r"], "chunk_no": [0], "is_last": [True], "head": [head], "data": [b"abc"]})
