@@ -1,7 +1,8 @@
 """From raw documents to token ids for training: language, near copies, benchmarks, source mix, tokens.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input tables. All but the last
-return rows with the columns of ``docs``.
+return rows with the columns of ``docs``, including extra ones of any name. Every stage reads texts of any length
+whole, and gives no rows for no rows.
 """
 
 from __future__ import annotations
@@ -15,29 +16,49 @@ from formlake.session import apply_defaults
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop texts that are clearly in none of them."""
+    """Learn the languages from the labelled documents, and drop texts that aren't clearly in one of them.
+
+    Null and empty texts, those without a letter and those on which two languages tie are dropped. A row with a null
+    id or language teaches nothing, but is judged like any other. Repeats of a row stay or go together.
+    """
     return language.keep_identified(docs, language.fit(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of documents linked by 80% of their five-word shingles."""
+    """Keep the smallest id of each group of documents linked by 80% of their five-word shingles.
+
+    Null and empty texts and rows without an id are linked with nothing and stay. Of rows that tie in id and text,
+    one stays.
+    """
     apply_defaults(spark)
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the table ``benchmark``."""
+    """Drop the documents that hold an item of the table ``benchmark``.
+
+    Only the text decides, so repeats of a row stay or go together. Null and empty texts stay, and null and empty
+    items match nothing.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out large sources and repeat documents of small ones, at most once, keeping the total size."""
+    """Thin out large sources and repeat documents of small ones, at most once, keeping the total size.
+
+    A null or empty text counts as one token, and a null source is a source of its own. Sources that tie in size get
+    equal weights. Rows of one source that share an id, null included, are drawn together.
+    """
     apply_defaults(spark)
     return mixing.plan(docs, MIX).apply_to(docs)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write token files and return each row's place, checksum and ids as they were read back."""
+    """Write token files and return each row's place, checksum and ids as they were read back.
+
+    A null or empty text gives the end id alone. Rows without an id come first. Rows that tie in their id are all
+    written, in the order of their texts' checksums. Columns other than ``doc_id`` and ``text`` are ignored.
+    """
     return through_token_files(docs)
 
 
