@@ -137,6 +137,7 @@ def keep_wide_answers(
             # This batch may yet be run again, so the answers that it has just matched have to stay.
             waiting.compact(settled_keys=arrived.before(batch_id).select("id"))
             arrived.compact()
+            wide.compact()
 
     tagged = [responses.withColumn("is_response", F.lit(True)), answers.withColumn("is_response", F.lit(False))]
     return for_each_batch(union_all(tagged), match, checkpoint, every)

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from formlake.operators.relational import last_per_key
 from formlake.schemas import Table
-from formlake.scratch import OwnFolder
+from formlake.scratch import OwnFolder, subfolders
 from formlake.session import apply_defaults
 from formlake.warehouse.catalog import Warehouse
 from formlake.warehouse.loads import LoadedTable
@@ -139,28 +139,68 @@ class History:
 
 
 class BatchTable:
-    """An append-only table with a partition per batch, which appears only once it is complete."""
+    """An append-only table in which a batch appears only once it is complete.
+
+    Each batch becomes a partition of ``<name>_parts``, until :meth:`compact` merges the latest of them into
+    one. The catalog view ``<name>`` shows the merged partitions up to some batch and the single ones after it,
+    so moving that boundary swaps them in one step. No row is merged twice.
+    """
 
     def __init__(self, warehouse: Warehouse, table: Table):
         self._warehouse = warehouse
-        self._table = table
-        warehouse.create_table(_with_batch_id(table, table.name), "PARTITIONED BY (batch_id)")
+        self._table = _with_batch_id(table, table.name)
+        self._parts = f"{table.name}_parts"
+        if warehouse.exists(table.name) and not warehouse.exists(self._parts):
+            raise ValueError(f"{warehouse.full_name(table.name)} exists already, and is no view of {self._parts}")
+
+        parts = replace(table, name=self._parts, types={**self._table.types, "kind": "string", "last_batch": "bigint"})
+        warehouse.create_table(parts, "PARTITIONED BY (kind, last_batch)")
+        self._home = warehouse.details(self._parts)["location"]
+        self._publish("CREATE VIEW IF NOT EXISTS", boundary=-1)
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store ``rows`` as the result of a batch, unless an earlier attempt has."""
-        if not self._holds(batch_id):
-            home = self._warehouse.details(self._table.name)["location"]
-            folder = OwnFolder(self._warehouse.spark, home, f"batch-{batch_id}")
-            rows.select(*self._table.columns).write.mode("append").parquet(folder.path)
-            self._alter(f"ADD {_partition(batch_id)} LOCATION {sql_text(folder.path)}")
-
-    def _holds(self, batch_id: int) -> bool:
-        name = self._warehouse.full_name(self._table.name)
-        return bool(self._warehouse.spark.sql(f"SHOW PARTITIONS {name} {_partition(batch_id)}").collect())
+        if batch_id > self._merged_up_to() and batch_id not in self._listed("single"):
+            self._add("single", batch_id, rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+
+    def compact(self) -> None:
+        """Merge the batches since the last call into few files. It also completes a call that was cut short."""
+        singles, done = self._listed("single"), self._merged_up_to()
+        if not singles:
+            return
+        if max(singles) > done:
+            fresh = self._warehouse.read(self._parts).where(f"kind = 'single' AND last_batch > {done}")
+            self._add("merged", max(singles), fresh.hint("rebalance"))
+        self._publish("ALTER VIEW", boundary=max(done, *singles))
+        self._alter("DROP " + ", ".join(_partition("single", batch_id) for batch_id in singles))
+        for folder in subfolders(self._warehouse.spark, self._home):
+            if folder.rpartition("/")[2].startswith("single-"):
+                OwnFolder.release(folder)
+
+    def _add(self, kind: str, last_batch: int, rows: DataFrame) -> None:
+        folder = OwnFolder(self._warehouse.spark, self._home, f"{kind}-{last_batch}")
+        rows.select(*self._table.columns).write.mode("append").parquet(folder.path)
+        self._alter(f"ADD {_partition(kind, last_batch)} LOCATION {sql_text(folder.path)}")
+
+    def _listed(self, kind: str) -> list[int]:
+        """The last batch of each partition of this ``kind``."""
+        name = self._warehouse.full_name(self._parts)
+        partitions = self._warehouse.spark.sql(f"SHOW PARTITIONS {name} PARTITION (kind = '{kind}')").collect()
+        return [int(partition.rpartition("=")[2]) for (partition,) in partitions]
+
+    def _merged_up_to(self) -> int:
+        return max(self._listed("merged"), default=-1)
+
+    def _publish(self, command: str, boundary: int) -> None:
+        view, parts = map(self._warehouse.full_name, (self._table.name, self._parts))
+        self._warehouse.spark.sql(
+            f"{command} {view} AS SELECT * EXCEPT (kind, last_batch) FROM {parts} "
+            f"WHERE (kind = 'merged' AND last_batch <= {boundary}) OR (kind = 'single' AND last_batch > {boundary})"
+        )
 
     def _alter(self, change: str) -> None:
-        self._warehouse.spark.sql(f"ALTER TABLE {self._warehouse.full_name(self._table.name)} {change}")
+        self._warehouse.spark.sql(f"ALTER TABLE {self._warehouse.full_name(self._parts)} {change}")
 
 
-def _partition(batch_id: int) -> str:
-    return f"PARTITION (batch_id = {batch_id})"
+def _partition(kind: str, last_batch: int) -> str:
+    return f"PARTITION (kind = '{kind}', last_batch = {last_batch})"

@@ -167,3 +167,40 @@ def test_compaction_keeps_what_a_repeated_batch_starts_from(spark):
     assert stored(warehouse, "counts", "n") == [(3,)]
     assert stored(warehouse, "counts_versions", "n") == [(2,), (3,)]
     assert table.before(3, frame(spark, counts, [{"key": "a"}])).first().n == 2
+
+
+@pytest.mark.parametrize("dies_at", [None, "ADD PARTITION", "ALTER VIEW", "DROP PARTITION"])
+def test_merging_batches_shows_each_row_once_and_leaves_earlier_merges_alone(spark, monkeypatch, dies_at):
+    warehouse, numbers, run_sql = Warehouse.trial(spark), Table("numbers", {"id": "bigint"}), spark.sql
+
+    def write(*batch_ids):
+        table = sinks.BatchTable(warehouse, numbers)
+        for batch_id in batch_ids:
+            table.write(spark.range(10 * batch_id, 10 * batch_id + 10, numPartitions=2), batch_id)
+        return table
+
+    def dying_sql(statement):
+        if dies_at in statement:
+            raise OSError("killed")
+        return run_sql(statement)
+
+    table = write(0, 1)
+    if dies_at:
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="killed"):
+            patch.setattr(spark, "sql", dying_sql)
+            table.compact()
+    assert stored(warehouse, "numbers", "id", "batch_id") == [(n, n // 10) for n in range(20)]
+
+    write(1, 2).compact()
+    merged = set(warehouse.read("numbers_parts").inputFiles())
+    write(2, 3, 4).compact()
+    files = set(warehouse.read("numbers_parts").inputFiles())
+    assert merged < files and len(files - merged) == 1
+    assert not list(Path(urlsplit(warehouse.details("numbers_parts")["location"]).path).glob("single-*"))
+    write(4, 5)
+    assert stored(warehouse, "numbers", "id", "batch_id") == [(n, n // 10) for n in range(60)]
+
+
+def test_batches_are_not_written_behind_another_table_of_the_same_name(spark):
+    with pytest.raises(ValueError, match="exists already"):
+        sinks.BatchTable(Warehouse.trial(spark), FORMS)
