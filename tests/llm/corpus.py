@@ -12,7 +12,10 @@ SYLLABLES = {
 }
 
 # Extra columns whose names the operators use for their own.
-CLASHING = "id anchor bucket label fold counts group count doc passages row copy score shard n_tokens kept".split()
+CLASHING = """
+id anchor bucket label fold counts group count doc passages row copy score shard n_tokens kept
+form cuts draws bytes slab ids values rank size total
+""".split()
 COLUMNS = ", ".join(["doc_id bigint", *(f"`{name}` string" for name in ["text", "lang", "source", *CLASHING])])
 
 
@@ -38,6 +41,26 @@ ODD_ROWS = [
     (None, prose("nameless"), "en", "web"),
 ]
 
+# Four vectors that can't be used, then an empty, a short, a very long and a repeated one, and one without an id.
+ODD_VECTORS = [
+    (-1, None),
+    (-2, [0.5, None]),
+    (-3, [float("nan"), 0.5]),
+    (-4, [0.5, float("-inf")]),
+    (-5, []),
+    (-6, [-0.3]),
+    (-7, [0.01] * 5_000),
+    (-8, [0.9, 0.9]),
+    (-8, [0.9, 0.9]),
+    (None, [0.9, 0.9]),
+]
+
+
+def embeddings(spark, rows):
+    """A DataFrame from ``(vec_id, embedding)``, with the clashing columns added."""
+    columns = ", ".join(["vec_id bigint, embedding array<double>", *(f"`{name}` string" for name in CLASHING)])
+    return small_frame(spark, [(*row, *CLASHING) for row in rows], columns).coalesce(2)
+
 
 def documents(spark, rows):
     """A DataFrame from ``(doc_id, text)`` or ``(doc_id, text, lang, source)``, with the clashing columns added."""
