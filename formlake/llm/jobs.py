@@ -1,7 +1,7 @@
-"""Ready-made jobs over a folder with the tables ``documents``, ``labels``, ``benchmark`` and ``pages``.
+"""Ready-made jobs over a folder of ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings``.
 
-Each takes ``(spark, folder)``, applies one operator to a whole table and returns a row per document or
-page. Files that a job writes go to scratch space; call the operator itself to keep them.
+Each takes ``(spark, folder)``, applies one operator to a whole table and returns its result for every document,
+page or vector. Files that a job writes go to scratch space; call the operator itself to keep them.
 """
 
 from __future__ import annotations
@@ -22,10 +22,14 @@ from formlake.llm import (
     token_files,
     toxicity,
     warc,
+    whitening,
 )
 from formlake.llm.examples import in_fold
+from formlake.llm.fill_in_middle import FillInMiddle
 from formlake.llm.minhash import MinHash
 from formlake.llm.text_statistics import statistics
+from formlake.llm.vector_search import Search
+from formlake.llm.vectors import FixedPoint
 from formlake.scratch import Scratch
 from formlake.session import apply_defaults
 
@@ -136,3 +140,40 @@ def apply_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     judged = quality_rules.judge(read_table(spark, folder, "documents"))
     return judged.select("doc_id", *counts, "base_failed", "kept", "failed_rules")
+
+
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the highest inner product, at eight binary places."""
+    embeddings = read_table(spark, folder, "embeddings")
+    return Search(5, FixedPoint(256)).between(embeddings.where(F.col("vec_id") % 50 == 0), embeddings)
+
+
+def fill_in_middle(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is cut and rearranged, with checksums of the result and of the text restored from that."""
+    recipe = FillInMiddle()
+    return recipe.apply_to(read_table(spark, folder, "documents").select("doc_id", "text")).select(
+        "doc.doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(recipe.restore(F.col("text"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's coordinates on the eight leading components, at ten binary places, and how white they are."""
+    embeddings = read_table(spark, folder, "embeddings")
+    model = whitening.fit(embeddings, 8, coding=FixedPoint(1024, offset=100_000))
+    measures = model.deviation("embedding").alias("deviation"), model.whiten("embedding").alias("coordinates")
+    white = Scratch(spark, "whitened").keep(embeddings.select("vec_id", *measures))
+    return white.select("*", F.posexplode("coordinates").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.size).cast("bigint").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(model.explained).cast("array<double>"), "place").alias("explained"),
+        F.lit(whitening.identity_error(white, "coordinates")).alias("identity_error"),
+    )

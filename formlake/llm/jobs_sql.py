@@ -60,3 +60,40 @@ BASE_QUALITY_COUNTS = f"""
            n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed
     FROM split LEFT JOIN repeats USING (doc_id)
 """
+
+NEAREST_NEIGHBOURS = """
+    WITH coded AS (
+        SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS codes FROM embeddings
+        WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+    ),
+    scored AS (
+        SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.codes, c.codes)::BIGINT AS score
+        FROM coded q JOIN coded c ON q.vec_id != c.vec_id
+        WHERE q.vec_id % 50 = 0
+    )
+    SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank, vec_id, score
+    FROM scored QUALIFY rank <= 5
+"""
+
+FILL_IN_MIDDLE_CUTS = """
+    WITH drawn AS (
+        SELECT doc_id, coalesce(text, '') AS whole, length(whole) AS n,
+               [('0x' || substr(sha256('1:' || doc_id), place, 8))::BIGINT FOR place IN [1, 9, 17, 25]] AS draws
+        FROM documents
+    ),
+    cut AS (
+        SELECT *, least(draws[1] % (n + 1), draws[2] % (n + 1)) AS low,
+               greatest(draws[1] % (n + 1), draws[2] % (n + 1)) AS high,
+               CASE WHEN n = 0 OR regexp_matches(whole, '<[PSM]>') OR draws[3] % 100 >= 90 THEN 'plain'
+                    WHEN draws[4] % 100 < 20 THEN 'spm' ELSE 'psm' END AS form,
+               '<P>' || substr(whole, 1, low) AS opening, '<M>' || substr(whole, low + 1, high - low) AS middle,
+               '<S>' || substr(whole, high + 1) AS closing
+        FROM drawn
+    )
+    SELECT doc_id, n, form, if(form = 'plain', NULL, low) AS prefix_chars,
+           if(form = 'plain', NULL, high - low) AS middle_chars,
+           sha256(CASE form WHEN 'psm' THEN opening || closing || middle
+                            WHEN 'spm' THEN closing || opening || middle ELSE whole END) AS output_sha256,
+           sha256(whole) AS restored_sha256
+    FROM cut
+"""

@@ -7,6 +7,7 @@ from collections import Counter
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
@@ -17,7 +18,7 @@ from tests.llm.test_near_duplicates import all_pairs
 from tests.llm.test_secret_scan import by_format
 from tests.support import assert_same_rows, read_rows, rows_of
 
-TABLES = ("documents", "labels", "benchmark", "pages")
+TABLES = ("documents", "labels", "benchmark", "pages", "embeddings")
 JOBS = [
     jobs.export_tokens,
     jobs.identify_languages,
@@ -29,6 +30,9 @@ JOBS = [
     jobs.group_near_duplicates,
     jobs.find_contamination,
     jobs.apply_quality_rules,
+    jobs.nearest_neighbours,
+    jobs.fill_in_middle,
+    jobs.whiten_embeddings,
     corpus_pipeline.run,
 ]
 
@@ -51,17 +55,36 @@ def test_empty_tables_give_no_rows(spark, no_rows, job):
     [
         (jobs.group_near_duplicates, jobs_sql.NEAR_DUPLICATE_GROUPS),
         (jobs.apply_quality_rules, jobs_sql.BASE_QUALITY_COUNTS),
+        (jobs.nearest_neighbours, jobs_sql.NEAREST_NEIGHBOURS),
+        (jobs.fill_in_middle, jobs_sql.FILL_IN_MIDDLE_CUTS),
     ],
-    ids=["near_duplicates", "quality_counts"],
+    ids=["near_duplicates", "quality_counts", "nearest_neighbours", "fill_in_middle"],
 )
 def test_against_sql(spark, sample_folder, job, sql):
     with duckdb.connect() as database:
-        database.read_parquet(f"{sample_folder}/documents.parquet").create_view("documents")
+        for name in TABLES:
+            database.read_parquet(f"{sample_folder}/{name}.parquet").create_view(name)
         result = database.sql(sql)
         expected = [dict(zip(result.columns, row)) for row in result.fetchall()]
     assert_same_rows(job(spark, sample_folder).select(*expected[0]), expected)
 
 
+def test_whitened_embeddings_are_those_of_a_full_eigendecomposition(spark, sample_folder):
+    stored = sorted(read_rows(sample_folder, "embeddings"), key=lambda row: row["vec_id"])
+    codes = np.floor(1024 * np.array([row["embedding"] for row in stored])).astype(np.int64) + 100_000
+    gaps = len(codes) * codes - codes.sum(axis=0)
+    values, directions = (part[..., ::-1] for part in np.linalg.eigh(np.cov(codes.T, bias=True)))
+    expected = (gaps / len(codes) @ directions / np.sqrt(values))[:, :8]
+
+    result = jobs.whiten_embeddings(spark, sample_folder).sort("vec_id", "component").toArrow()
+    found = {name: result[name].to_numpy().reshape(-1, 8) for name in result.column_names}
+    assert (found["vec_id"].T == [row["vec_id"] for row in stored]).all() and (found["component"] == range(1, 9)).all()
+    assert (found["n"] == len(codes)).all() and (found["deviation"].T == np.square(gaps).sum(axis=1)).all()
+    assert np.abs(found["whitened"] * np.sign(found["whitened"][0] * expected[0]) - expected).max() < 1e-9
+    assert np.allclose(found["explained"], values[:8] / values.sum(), rtol=1e-12)
+    assert found["identity_error"].max() < 1e-12
+
+
 def test_secrets_are_listed_for_every_document(spark, sample_folder):
     texts = {row["doc_id"]: row["text"] for row in read_rows(sample_folder, "documents")}
     for row in jobs.scan_secrets(spark, sample_folder).collect():
