@@ -29,8 +29,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formlake.llm.batches import offsets, slices, struct_of, utf8
-from formlake.llm.wavelet_matrix import WaveletMatrix, bisect_counts
+from formlake.llm.batches import bisect_counts, offsets, slices, struct_of, utf8
+from formlake.llm.wavelet_matrix import WaveletMatrix
 from formlake.shipping import ship_library
 
 # The classes of a byte: inside a character, or the start of an ordinary one, of a word's first or of a line's first.

@@ -9,10 +9,16 @@ from __future__ import annotations
 
 import math
 import re
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from array import array
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import chain, groupby, pairwise
-from typing import NamedTuple
+from typing import Any, NamedTuple
+
+import numpy as np
+
+from formlake.llm.repetitions import repetitions
+
+KINDS = ("brute_force", "word", "date", "repeat", "sequence", "keyboard")
 
 # Common passwords, placeholders and words that follow "password" in prose or code; the likeliest first.
 COMMON_WORDS = """
@@ -48,9 +54,9 @@ _DATES = [
         (rf"(?:{_DAY}[-./]?{_MONTH}|{_MONTH}[-./]?{_DAY})[-./]?(?:{_YEAR}|\d\d)", 2 * 200 * 365),
     )
 ]
-_REPEAT = re.compile(r"(.{1,16}?)\1++", re.DOTALL)
 # The attacker also has to guess what kind of piece comes next.
 _JOINT = math.log10(6)
+_PACKED_PIECE = np.dtype([("end", np.int32), ("start", np.int32), ("cost", np.float64), ("kind", np.uint8)])
 
 
 class Piece(NamedTuple):
@@ -67,32 +73,42 @@ class GuessCost:
         self._ranks = {word.lower(): rank for rank, word in reversed(list(enumerate(words, start=1)))}
         self._beginnings = {word[:length] for word in self._ranks for length in range(1, len(word) + 1)}
 
-    def cheapest(self, value: str) -> tuple[float, list[Piece]]:
-        """The least cost of ``value`` and the pieces that reach it. Time grows in proportion to its length."""
-        ending_at = defaultdict(list)
-        for piece in self.patterns(value):
-            ending_at[piece.end].append(piece)
-        per_character = brute_force_cost(value)
-        costs, last_pieces, opening = [-_JOINT], [None], 0
+    def cheapest(self, value: str, unit_costs: dict[str, float] | None = None) -> tuple[float, list[Piece]]:
+        """The least cost of ``value`` and the pieces that reach it. ``unit_costs`` remembers those of repeated units.
+
+        The table is kept in flat arrays, so even a value of megabytes takes only some dozen bytes per character.
+        """
+        found = self.patterns(value, unit_costs)
+        packed = np.fromiter(((end, start, cost, KINDS.index(kind)) for kind, start, end, cost in found), _PACKED_PIECE)
+        by_end = map(packed.item, np.argsort(packed["end"], kind="stable"))
+        upcoming, per_character, opening = next(by_end, None), brute_force_cost(value), 0
+        # For each prefix: its least cost, and the start and kind of the last piece.
+        costs, starts, kinds = array("d", [-_JOINT]), array("i", [0]), bytearray(1)
         for end in range(1, len(value) + 1):
             # All characters cost the same by brute force, so only the best place to begin such a span matters.
             if costs[end - 1] < costs[opening] + per_character * (end - 1 - opening):
                 opening = end - 1
-            forced = Piece("brute_force", opening, end, per_character * (end - opening))
-            best = min([*ending_at.pop(end, ()), forced], key=lambda piece: costs[piece.start] + piece.cost)
-            costs.append(costs[best.start] + best.cost + _JOINT)
-            last_pieces.append(best)
-        pieces = [last_pieces[-1]]
-        while pieces[-1]:
-            pieces.append(last_pieces[pieces[-1].start])
-        return max(costs[-1], 0.0), pieces[-2::-1]
-
-    def patterns(self, value: str) -> Iterator[Piece]:
+            best = costs[opening] + per_character * (end - opening), opening, 0
+            while upcoming and upcoming[0] == end:
+                _, start, cost, kind = upcoming
+                best, upcoming = min(best, (costs[start] + cost, start, kind)), next(by_end, None)
+            costs.append(best[0] + _JOINT)
+            starts.append(best[1])
+            kinds.append(best[2])
+
+        pieces, end = [], len(value)
+        while end:
+            pieces.append(Piece(KINDS[kinds[end]], starts[end], end, costs[end] - costs[starts[end]] - _JOINT))
+            end = starts[end]
+        return max(costs[-1], 0.0), pieces[::-1]
+
+    def patterns(self, value: str, unit_costs: dict[str, float] | None = None) -> Iterator[Piece]:
         """Every piece of ``value`` that follows a pattern. They may overlap."""
-        return chain(self._words(value), self._repeats(value), _dates(value), _sequences(value), _walks(value))
+        repeats = self._repeats(value, {} if unit_costs is None else unit_costs)
+        return chain(repeats, self._words(value), _dates(value), _sequences(value), _walks(value))
 
     def _words(self, value: str) -> Iterator[Piece]:
-        lower = "".join(character.lower()[0] for character in value)
+        lower = value.translate({ord(character): character.lower()[0] for character in set(value)})
         for spelling in dict.fromkeys([lower, lower.translate(LOOKALIKES)]):
             for start in range(len(value)):
                 end = start + 1
@@ -103,10 +119,12 @@ class GuessCost:
                         yield Piece("word", start, end, math.log10(guesses))
                     end += 1
 
-    def _repeats(self, value: str) -> Iterator[Piece]:
-        for repeat in _REPEAT.finditer(value):
-            times = len(repeat[0]) // len(repeat[1])
-            yield Piece("repeat", *repeat.span(), self.cheapest(repeat[1])[0] + math.log10(times))
+    def _repeats(self, value: str, unit_costs: dict[str, float]) -> Iterator[Piece]:
+        for start, end, period in repetitions(value):
+            unit, times = value[start : start + period], (end - start) // period
+            if unit not in unit_costs:
+                unit_costs[unit] = self.cheapest(unit, unit_costs)[0]
+            yield Piece("repeat", start, start + period * times, unit_costs[unit] + math.log10(times))
 
 
 def brute_force_cost(value: str) -> float:
@@ -124,26 +142,27 @@ def _dates(value: str) -> Iterator[Piece]:
     return (Piece("date", *found.span(1), cost) for pattern, cost in _DATES for found in pattern.finditer(value))
 
 
-def _stretches(steps: list, key=None) -> Iterator[tuple[int, list]]:
-    """Where two or more ``steps`` in a row have the same true ``key``, and those steps."""
+def _stretches(steps: Iterable, key=None) -> Iterator[tuple[int, int, Any, int]]:
+    """Two or more ``steps`` in a row with the same true ``key``: where, how many, the key, and in how many legs."""
     start = 0
     for shared, group in groupby(steps, key):
-        stretch = list(group)
-        if shared and len(stretch) >= 2:
-            yield start, stretch
-        start += len(stretch)
+        length, legs, previous = 0, 0, None
+        for step in group:
+            length, legs, previous = length + 1, legs + (step != previous), step
+        if shared and length >= 2:
+            yield start, length, shared, legs
+        start += length
 
 
 def _sequences(value: str) -> Iterator[Piece]:
-    for start, steps in _stretches([ord(right) - ord(left) for left, right in pairwise(value)]):
-        if abs(steps[0]) <= 2:
+    for start, length, step, _ in _stretches(ord(right) - ord(left) for left, right in pairwise(value)):
+        if abs(step) <= 2:
             firsts = 10 if value[start].isdigit() else 26
-            yield Piece("sequence", start, start + len(steps) + 1, math.log10(4 * firsts * len(steps)))
+            yield Piece("sequence", start, start + length + 1, math.log10(4 * firsts * length))
 
 
 def _walks(value: str) -> Iterator[Piece]:
-    moves = [old and new and (new[0] - old[0], new[1] - old[1]) for old, new in pairwise(map(_KEYS.get, value))]
-    for start, steps in _stretches(moves, _NEIGHBOURS.__contains__):
-        headings = sum(1 for _ in groupby(steps))
-        cost = math.log10(len(_KEYS) * len(steps)) + headings * math.log10(len(_NEIGHBOURS))
-        yield Piece("keyboard", start, start + len(steps) + 1, cost)
+    moves = (old and new and (new[0] - old[0], new[1] - old[1]) for old, new in pairwise(map(_KEYS.get, value)))
+    for start, length, _, headings in _stretches(moves, _NEIGHBOURS.__contains__):
+        cost = math.log10(len(_KEYS) * length) + headings * math.log10(len(_NEIGHBOURS))
+        yield Piece("keyboard", start, start + length + 1, cost)

@@ -82,7 +82,11 @@ class SecretScanner:
         self.guess_cost = GuessCost(words)
 
     def findings(self, text: Column | str) -> Column:
-        """The list of :class:`Finding` in a whole text, by start and then by kind; empty if the text is null."""
+        """The list of :class:`Finding` in a text, by start and on a tie by kind; empty for a null or empty text.
+
+        Texts and values of any length are read whole. It is a plain column, so every repeat of a row gets the same
+        list, other columns play no part, and no rows give none.
+        """
         returns = "array<struct<kind string, start bigint, end bigint, log10_guesses double, pieces string>>"
         return map_texts(text, lambda texts: pa.array(self._scan(texts), pa.list_(_FINDING)), returns)
 

@@ -7,24 +7,9 @@ count on each, and equal symbols end up side by side. All queries take arrays, a
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 import numpy as np
 
-from formlake.llm.batches import offsets
-
-
-def bisect_counts(count_before: Callable[[np.ndarray], np.ndarray], nth: np.ndarray, low, high) -> np.ndarray:
-    """Where the ``nth`` counted thing lies, counting from 0, given that it lies from ``low`` to ``high``.
-
-    That is the last position with no more than ``nth`` of them before it, and ``high`` if there aren't so many.
-    """
-    low, high = (np.broadcast_to(end, nth.shape) for end in (low, high))
-    while (low < high).any():
-        middle = (low + high + 1) >> 1
-        is_past = count_before(middle) > nth
-        low, high = np.where(is_past, low, middle), np.where(is_past, middle - 1, high)
-    return low
+from formlake.llm.batches import bisect_counts, offsets
 
 
 class BitVector:

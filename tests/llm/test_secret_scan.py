@@ -3,8 +3,11 @@
 All credentials here are made up for the tests and open nothing.
 """
 
+import base64
 import math
+import random
 import re
+import tracemalloc
 from functools import cache
 
 import pytest
@@ -12,6 +15,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from formlake.llm.guess_cost import GuessCost, brute_force_cost
+from formlake.llm.repetitions import repetitions
 from formlake.llm.secret_scan import SecretScanner
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, by_id, documents
 
@@ -87,6 +91,33 @@ def test_no_cut_is_cheaper_than_the_one_found(value):
     assert "".join(value[piece.start : piece.end] for piece in pieces) == value
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.tuples(st.text("ab😑", max_size=7), st.integers(1, 4)), max_size=4))
+def test_repetitions_are_those_of_trying_every_period(parts):
+    text, expected = "".join(unit * times for unit, times in parts), {}
+    for period in range(1, len(text)):
+        recurs = "".join("+" if left == right else " " for left, right in zip(text, text[period:]))
+        for stretch in re.finditer(rf"\+{{{period},}}", recurs):
+            expected.setdefault((stretch.start(), stretch.end() + period), period)
+    assert sorted(repetitions(text)) == sorted((*span, period) for span, period in expected.items())
+
+
+@pytest.mark.parametrize("length", [16, 17, 5_000])
+def test_a_repeated_unit_of_any_length_costs_little_more_than_the_unit(length):
+    unit = base64.b64encode(random.Random(0).randbytes(length)).decode()[:length]
+    assert GuessCost().cheapest(unit * 4)[0] == pytest.approx(GuessCost().cheapest(unit)[0] + math.log10(4))
+
+
+@pytest.mark.parametrize("content", [random.Random(0).randbytes(120_000), (bytes(60_000) + b"\1") * 2], ids=len)
+def test_a_very_long_value_takes_less_than_fifty_bytes_a_character(content):
+    text = "token=" + base64.b64encode(content).decode()
+    tracemalloc.start()
+    first, *_ = SCANNER.find(text)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert first[:3] == ("assign", 0, len(text)) and peak < 50 * len(text)
+
+
 def test_whole_texts_are_scanned_and_redacted(spark):
     rows = [*ODD_ROWS, (1, f"{LONG_TEXT} 😑 token={'ab12' * 5_000} end"), (2, "password=Tr0ub4&dor!x; ok")]
     columns = SCANNER.findings("text").alias("found"), SCANNER.redacted("text").alias("clean")
