@@ -150,12 +150,16 @@ class Characters:
         """Marks everything but the space and the controls from tab to carriage return."""
         return (self.codes != 0x20) & ((self.codes < 0x09) | (self.codes > 0x0D))
 
-    def runs(self, inside: np.ndarray, spelling: np.ndarray | None = None) -> Runs:
+    def runs(self, inside: np.ndarray, spelling: np.ndarray | None = None, alone: np.ndarray | None = None) -> Runs:
         """The unbroken runs of code points marked ``inside``, which must leave out line breaks.
 
-        They are hashed to 64 bits, after translation by the table ``spelling`` if there is one.
+        One that is also marked ``alone`` is a run by itself. They are hashed to 64 bits, after translation by the
+        table ``spelling`` if there is one.
         """
         edges = np.flatnonzero(np.diff(inside, prepend=False))
+        if alone is not None and alone.any():
+            cuts = np.flatnonzero(inside[:-1] & inside[1:] & (alone[:-1] | alone[1:])) + 1
+            edges = np.sort(np.concatenate([edges, cuts, cuts]))
         starts, ends = edges[::2], edges[1::2]
         lengths = ends - starts
         codes = self.codes[inside] if spelling is None else spelling.take(self.codes[inside])

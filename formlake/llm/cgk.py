@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cache
-from itertools import count
 
 import numpy as np
 
@@ -20,7 +19,9 @@ from formlake.llm.batches import odd_factors, offsets, ranges, scramble
 TABLES_PER_WALK = 8
 SAMPLES_PER_TABLE = 3
 
-_TRIALS = 2_000
+# Edits may be scattered over a window, or lie together in some part of it.
+_EDIT_PATTERNS = ("scattered", "head", "middle", "tail")
+_TRIALS = 600
 _CELLS_AT_ONCE = 1 << 21
 
 
@@ -46,33 +47,54 @@ def sampled_keys(words: np.ndarray, starts: np.ndarray, width: int, walks: range
     outputs = embed(words, starts, width, walks)
     tables = np.arange(walks.start * TABLES_PER_WALK, walks.stop * TABLES_PER_WALK)
     keys = np.repeat(scramble(tables)[:, None], len(starts), axis=1)
+
+    def drawn(turn: int) -> np.ndarray:
+        return (scramble(tables * (SAMPLES_PER_TABLE + 1) + turn) % np.uint64(width)).astype(np.int64)
+
+    # A table samples from half of the output, so that some tables lie clear of any burst of edits. It takes one place
+    # out of each part of that half, so that they rarely show the same word.
     for sample, factor in enumerate(odd_factors(SAMPLES_PER_TABLE)):
-        # One place out of each part of the output, so that they rarely show the same word.
-        within = (scramble(tables * SAMPLES_PER_TABLE + sample) % np.uint64(2 * width)).astype(np.int64)
-        steps = (2 * width * sample + within) // SAMPLES_PER_TABLE
+        steps = drawn(SAMPLES_PER_TABLE) + (width * sample + drawn(sample)) // SAMPLES_PER_TABLE
         keys += outputs[steps, tables // TABLES_PER_WALK - walks.start] * factor
     return keys
 
 
 @cache
 def walks_for(width: int, edits: int, recall: float) -> int:
-    """How many walks it takes until ``recall`` of the windows with ``edits`` edits share a key with their original.
+    """How many walks it takes until ``recall`` of the passages with ``edits`` edits share a key with their original.
 
-    The known bounds are too loose to choose by, so this is measured on windows with random edits.
+    The known bounds are too loose to choose by, so this is measured, for the least favourable pattern of edits. To
+    allow for the luck of the trials, only half as many of them may be missed.
     """
+    return max(_walks_until(pattern, width, edits, (1 - recall) / 2) for pattern in _EDIT_PATTERNS)
+
+
+def _walks_until(pattern: str, width: int, edits: int, missed_share: float) -> int:
     random = np.random.default_rng(width)
-    originals = np.arange(_TRIALS * (width + edits)).reshape(_TRIALS, -1)
-    edited, new_words = originals.tolist(), count(originals.size)
-    all_places, all_kinds = (random.integers(choices, size=(_TRIALS, edits)) for choices in (width, 3))
-    for words, places, kinds in zip(edited, all_places, all_kinds):
-        for place, kind in zip(places.tolist(), kinds.tolist()):
+    # Each trial has words of its own: some before the passage, the passage, some after it, and some to put in.
+    fresh = np.arange(_TRIALS * (width + 3 * edits)).reshape(_TRIALS, -1)
+    places, kinds = (random.integers(choices, size=(_TRIALS, edits)) for choices in (width, 3))
+    if pattern != "scattered":
+        room = width - edits
+        firsts = {"head": 0, "middle": random.integers(room + 1, size=(_TRIALS, 1)), "tail": room}[pattern]
+        places, kinds = np.broadcast_arrays(firsts + np.arange(edits), kinds[:, :1])
+
+    # Of the windows at all positions, only those in line with the passage's start and with its end are counted on.
+    from_start, from_end = [], []
+    for words, own_places, own_kinds in zip(fresh.tolist(), np.sort(places).tolist(), kinds.tolist()):
+        start = end = edits
+        for place, kind in zip(reversed(own_places), own_kinds):
             removes, adds = kind != 0, kind != 1
-            words[place : place + removes] = [next(new_words)] * adds
-    pair = scramble(originals[:, :width].ravel()), scramble(np.array([words[:width] for words in edited]).ravel())
+            words[start + place : start + place + removes] = [words.pop()] * adds
+            end += adds - removes
+        from_start.append(words[start : start + width])
+        from_end.append(words[end : end + width])
+
+    windows = [scramble(np.ravel(words)) for words in (fresh[:, edits : edits + width], from_start, from_end)]
     missed, walks = np.arange(_TRIALS) * width, 0
-    while len(missed) > (1 - recall) * _TRIALS:
-        keys, other_keys = (sampled_keys(words, missed, width, range(walks, walks + 2)) for words in pair)
-        missed, walks = missed[~(keys == other_keys).any(axis=0)], walks + 2
+    while len(missed) > missed_share * _TRIALS:
+        keys, *other_keys = (sampled_keys(words, missed, width, range(walks, walks + 2)) for words in windows)
+        missed, walks = missed[~(keys == other_keys).any(axis=(0, 1))], walks + 2
     return walks
 
 

@@ -1,12 +1,14 @@
 """Finding benchmark items inside documents, even with a few words changed, added or left out.
 
-Texts are compared as runs of letters and digits in lower case, so spacing and punctuation don't matter. A
-*passage* of a document matches an item if few enough word edits turn one into the other.
+Texts are compared as runs of letters and digits in lower case, so spacing and punctuation don't matter. In scripts
+that are written without spaces, every character counts as a word. A *passage* of a document matches an item if few
+enough word edits turn one into the other.
 
-Items are sorted into classes by size. Every position of every document begins a window of each size. Windows
-that share too few word pairs with the items of their size can't match, and are passed over. The others are
+Long items are cut into parts, of which a match leaves at least one within the same share of edits. Parts are sorted
+into classes by size. Every position of every document, and of a margin before it, begins a window of each size.
+Windows that share too few word pairs with the parts of their size can't match, and are passed over. The others are
 embedded and looked up (:mod:`formlake.llm.cgk`), and around each hit the exact edit distance to the whole item
-decides. The index travels to the documents, so the corpus is scanned and never shuffled.
+decides. The index travels to the documents, so the corpus is scanned and its texts are never written.
 """
 
 from __future__ import annotations
@@ -15,20 +17,35 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formlake.llm import cgk
 from formlake.llm.batches import Characters, Runs, in_category, lower_case, map_texts, ranges, utf8
+from formlake.operators.relational import union_all, with_computed
 from formlake.scratch import Scratch
 
-_PASSAGE = pa.struct({"item_id": pa.int64(), "start": pa.int64(), "end": pa.int64(), "edits": pa.int64()})
-_PASSAGES = "array<struct<item_id bigint, start bigint, end bigint, edits bigint>>"
+# The Unicode blocks of Thai and Lao, Myanmar, Khmer, the Japanese kana and the Chinese characters.
+UNSPACED_SCRIPTS = (
+    (0x0E00, 0x0EFF),
+    (0x1000, 0x109F),
+    (0x1780, 0x17FF),
+    (0x3040, 0x30FF),
+    (0x3400, 0x9FFF),
+    (0xF900, 0xFAFF),
+    (0x20000, 0x3FFFF),
+)
+
+_HIT = pa.struct({**dict.fromkeys(("start", "item_id", "end", "edits"), pa.int64()), "is_phrase": pa.bool_()})
+_HITS = "array<struct<start bigint, item_id bigint, end bigint, edits bigint, is_phrase boolean>>"
 _SIZE_STEP = 1.2
+_MARGIN_WORD = 0xD1B54A32D192ED03
 
 
 @dataclass(frozen=True)
@@ -36,18 +53,19 @@ class Tolerance:
     """What counts as a match.
 
     A passage may need edits for up to ``edit_percent`` of an item's words. At that distance, at least ``recall``
-    of the passages are found; closer ones more often, and unedited ones always. An item of fewer than ``min_words``
-    is a common phrase and matches nothing. One of more than ``max_words`` is cut into equal parts, any of which counts.
+    of the passages are found, wherever the edits lie; closer ones more often, and unedited ones always. An item of
+    fewer than ``min_words`` may well be a common phrase, so its matches are listed apart. ``part_words`` is the size
+    of the parts by which a long item is found, and has no bearing on what matches.
     """
 
     edit_percent: int = 15
     recall: float = 0.99
     min_words: int = 5
-    max_words: int = 80
+    part_words: int = 80
 
     def __post_init__(self):
-        if not (0 <= self.edit_percent <= 30 and 0 < self.recall < 1 and 2 <= self.min_words <= self.max_words // 2):
-            raise ValueError("Needs edit_percent up to 30, recall between 0 and 1, and 2 <= min_words <= max_words / 2")
+        if not (0 <= self.edit_percent <= 30 and 0 < self.recall < 1 and self.part_words >= 8):
+            raise ValueError("Needs edit_percent up to 30, recall between 0 and 1, and part_words of at least 8")
 
     def edits(self, words: int) -> int:
         return words * self.edit_percent // 100
@@ -56,34 +74,50 @@ class Tolerance:
 def with_passages(
     docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance(), index_bytes: int = 2 << 20
 ) -> DataFrame:
-    """Each row of ``docs`` as a struct ``doc``, beside the list of its ``passages`` from ``benchmark``.
+    """Each row of ``docs`` as a struct ``doc``, beside lists of its ``passages`` and ``phrases`` from ``benchmark``.
 
-    A passage is ``(item_id, start, end, edits)``, in code points without the end, ordered by start and item. Where
-    several overlap for one item, that with the fewest edits is given, and on a tie the one that ends first. Texts of
-    any length are searched whole; null and empty ones match nothing. Repeated documents each get their row, repeated
-    items count once, and an item without an id is reported with a null one. Either table may be empty.
+    Phrases are the matches of very short items. Both are ``(item_id, start, end, edits)``, in code points without the
+    end, ordered by start and item. Where several overlap for one item, that with the fewest edits is given, and on a
+    tie the one that ends first. Texts of any length are searched whole, each regardless of its neighbours; null and
+    empty ones match nothing. Repeated documents each get their row, repeated items count once, and an item without an
+    id is reported with a null one. Other columns of any name stay inside ``doc``, and either table may be empty.
 
-    One index holds about ``index_bytes`` of items. A larger benchmark is searched in blocks, a scan for each.
+    One index holds about ``index_bytes`` of items. A larger benchmark is searched in blocks, a scan for each. All but
+    the last write down only their hits, under a digest of the text, and these are joined to the documents once.
     """
     spark = docs.sparkSession
     items = benchmark.select(F.col("item_id").cast("bigint"), utf8("text").alias("text")).distinct()
-    blocks = math.ceil((items.agg(F.sum(F.length("text") + 8)).first()[0] or 0) / index_bytes)
-    rows = docs.select(F.struct("*").alias("doc"), F.array().cast(_PASSAGES).alias("passages"))
-    scratch = Scratch(spark, "passages")
-    for block in range(blocks):
-        if block:
-            # Writing down what was found keeps one index at a time in the workers.
-            rows = scratch.advance("rows", rows)
-        in_block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        index = spark.sparkContext.broadcast(BenchmarkIndex(in_block, tolerance))
-        found = map_texts("doc.text", lambda texts, index=index: index.value.search(texts), _PASSAGES)
-        rows = rows.withColumn("passages", F.concat("passages", found))
-    keyed = F.transform("passages", lambda passage: F.struct(passage.start, passage.alias("passage")))
-    return rows.withColumn("passages", F.sort_array(keyed).getField("passage"))
+    blocks = math.ceil((items.agg(F.sum(F.length("text") + 8)).first()[0] or 1) / index_bytes)
+    rows, scratch = docs.select(F.struct("*").alias("doc")), Scratch(spark, "passages")
+    digest = F.unhex(F.sha2(utf8("doc.text"), 256)).alias("digest")
+
+    def index_of(block: int) -> Broadcast:
+        in_block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
+        return spark.sparkContext.broadcast(BenchmarkIndex(in_block.collect(), tolerance))
+
+    def searched(index: Broadcast) -> DataFrame:
+        return with_computed(rows, "hits", map_texts("doc.text", lambda texts: index.value.search(texts), _HITS))
+
+    earlier = []
+    for index in map(index_of, range(blocks - 1)):
+        earlier.append(scratch.keep(searched(index).where(F.size("hits") > 0).select(digest, "hits").distinct()))
+        index.destroy()
+    found = searched(index_of(blocks - 1))
+    if earlier:
+        gathered = union_all(earlier).groupBy("digest").agg(F.flatten(F.collect_list("hits")).alias("earlier"))
+        found = found.select("*", digest).join(scratch.keep(gathered), "digest", "left")
+        found = found.withColumn("hits", F.concat("hits", F.coalesce("earlier", F.array())))
+
+    def listed(phrases: bool) -> Column:
+        hits = F.filter(F.sort_array("hits"), lambda hit: hit.is_phrase == phrases)
+        fields = "item_id", "start", "end", "edits"
+        return F.transform(hits, lambda hit: F.struct(*(hit[name].alias(name) for name in fields)))
+
+    return found.select("doc", listed(False).alias("passages"), listed(True).alias("phrases"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
-    """The rows of ``docs``, unchanged, in which :func:`with_passages` finds nothing."""
+    """The rows of ``docs``, unchanged, in which :func:`with_passages` finds no passage. A phrase does no harm."""
     return with_passages(docs, benchmark, tolerance).where(F.size("passages") == 0).select("doc.*")
 
 
@@ -91,6 +125,16 @@ class _Item(NamedTuple):
     item_id: int | None
     words: np.ndarray
     edits: int
+    is_phrase: bool
+
+
+class _Part(NamedTuple):
+    """Some ``words`` of the item with this ``number``, from ``offset`` on."""
+
+    number: int
+    offset: int
+    words: np.ndarray
+    edits: int
 
 
 class BenchmarkIndex:
@@ -98,62 +142,78 @@ class BenchmarkIndex:
 
     def __init__(self, items: list[tuple[int | None, bytes]], tolerance: Tolerance):
         _, words = _words([text for _, text in items])
-        by_size = defaultdict(list)
+        self.items, by_size = [], defaultdict(list)
         for (item_id, _), whole in zip(items, np.split(words.hashes, words.bounds[1:-1])):
-            if len(whole) >= tolerance.min_words:
-                for part in np.array_split(whole, math.ceil(len(whole) / tolerance.max_words)):
-                    item = _Item(item_id, part, tolerance.edits(len(part)))
-                    by_size[int(math.log(len(part), _SIZE_STEP))].append(item)
+            if len(whole):
+                for places in np.array_split(np.arange(len(whole)), math.ceil(len(whole) / tolerance.part_words)):
+                    part = _Part(len(self.items), int(places[0]), whole[places], tolerance.edits(len(places)))
+                    by_size[int(math.log(len(places), _SIZE_STEP))].append(part)
+                self.items.append(_Item(item_id, whole, tolerance.edits(len(whole)), len(whole) < tolerance.min_words))
         self.classes = [_SizeClass(similar, tolerance.recall) for similar in by_size.values()]
 
     def search(self, texts: list[bytes]) -> pa.Array:
-        """The list of passages in each text."""
+        """The list of hits in each text."""
         characters, words = _words(texts)
-        pairs, owners = _pairs(words.hashes), words.owners()
-        passages = [set() for _ in texts]
+        hits = [set() for _ in texts]
+        for text, item, low, high in self._regions(words):
+            for start, stop, edits in closest_passages(item.words, words.hashes[low:high], item.edits):
+                first, end = (words.starts[low + start], words.ends[low + stop - 1]) - characters.bounds[text]
+                hits[text].add((first, item.item_id, end, edits, item.is_phrase))
+        return pa.array([list(found) for found in hits], pa.list_(_HIT))
+
+    def _regions(self, words: Runs) -> Iterator[tuple[int, _Item, int, int]]:
+        """For each text and item, the stretches of ``words`` around the index's hits; those that overlap are joined."""
+        # Margins keep a window from reaching into another text, and let it line up with a passage that lacks its start.
+        margin = max((size_class.span for size_class in self.classes), default=0)
+        shifts = margin * np.arange(1, len(words.bounds))
+        places = np.arange(len(words.hashes)) + shifts[words.owners()]
+        padded = np.full(len(places) + margin * len(words.bounds), _MARGIN_WORD, np.uint64)
+        padded[places] = words.hashes
+        in_one_text = np.diff(places) == 1
+        grams = {1: (words.hashes, places), 2: (_grams(words.hashes, 2)[in_one_text], places[:-1][in_one_text])}
+
+        beginnings, text_ends = defaultdict(set), words.bounds[1:] + shifts
         for size_class in self.classes:
-            for item, low, high in size_class.regions(words.hashes, pairs):
-                for text in range(owners[low], owners[high - 1] + 1):
-                    first, origin = max(low, words.bounds[text]), characters.bounds[text]
-                    region = words.hashes[first : min(high, words.bounds[text + 1])]
-                    for start, stop, edits in closest_passages(item.words, region, item.edits):
-                        span = words.starts[first + start] - origin, words.ends[first + stop - 1] - origin
-                        passages[text].add((item.item_id, *span, edits))
-        return pa.array([list(found) for found in passages], pa.list_(_PASSAGE))
+            for part, start in size_class.candidates(padded, *grams[size_class.gram_words]):
+                text = text_ends.searchsorted(start, "right")
+                beginnings[text, part.number].add(start - shifts[text] - part.offset)
+        for (text, number), starts in beginnings.items():
+            item, (first, stop), regions = self.items[number], words.bounds[text : text + 2], []
+            for start in sorted(starts):
+                low, high = max(start - 2 * item.edits, first), min(start + len(item.words) + 2 * item.edits, stop)
+                regions.append((regions.pop()[0] if regions and low < regions[-1][1] else low, high))
+            yield from ((text, item, low, high) for low, high in regions if low < high)
 
 
 class _SizeClass:
-    """Items of nearly the same number of words, which share a window as wide as the shortest of them."""
-
-    def __init__(self, items: list[_Item], recall: float):
-        self.items = items
-        width, edits = min(len(item.words) for item in items), max(item.edits for item in items)
-        self.index = cgk.WindowIndex([item.words for item in items], width, cgk.walks_for(width, edits, recall))
-        # An edit breaks at most two of an item's word pairs, so a match keeps this many within this span.
-        self.pairs_kept = min(len(item.words) - 1 - 2 * item.edits for item in items)
-        self.span = max(len(item.words) + item.edits for item in items)
-        pairs = np.concatenate([_pairs(item.words) for item in items])
-        self.shift = np.uint64(58 - len(pairs).bit_length())
-        self.known_pairs = np.zeros(1 << (64 - int(self.shift)), bool)
-        self.known_pairs[pairs >> self.shift] = True
-
-    def possible_starts(self, pairs: np.ndarray) -> np.ndarray:
-        """All positions that are followed by enough of the items' word pairs for a match to begin there."""
-        known = np.flatnonzero(self.known_pairs.take((pairs >> self.shift).view(np.int64)))
-        completed_at = known[self.pairs_kept - 1 :]
+    """Parts of nearly the same number of words, which share a window as wide as the shortest of them."""
+
+    def __init__(self, parts: list[_Part], recall: float):
+        self.parts = parts
+        width, edits = min(len(part.words) for part in parts), max(part.edits for part in parts)
+        self.index = cgk.WindowIndex([part.words for part in parts], width, cgk.walks_for(width, edits, recall))
+        # Grams are word pairs, except for parts of a single word. An edit breaks at most two of them, so a match keeps
+        # this many within this span.
+        self.gram_words = min(width, 2)
+        self.grams_kept = min(len(part.words) + 1 - self.gram_words - 2 * part.edits for part in parts)
+        self.span = max(len(part.words) + part.edits for part in parts)
+        grams = np.concatenate([_grams(part.words, self.gram_words) for part in parts])
+        self.shift = np.uint64(58 - len(grams).bit_length())
+        self.known_grams = np.zeros(1 << (64 - int(self.shift)), bool)
+        self.known_grams[grams >> self.shift] = True
+
+    def candidates(self, words: np.ndarray, grams: np.ndarray, places: np.ndarray) -> Iterator[tuple[_Part, int]]:
+        """The parts that a window of ``words`` shares a key with, and where it starts. ``grams`` lie at ``places``.
+
+        Only those windows are embedded that are followed by enough of the parts' grams for a match to begin there.
+        """
+        known = places[self.known_grams.take((grams >> self.shift).view(np.int64))]
+        completed_at = known[self.grams_kept - 1 :]
         latest = known[: len(completed_at)]
-        earliest = np.maximum(completed_at + 2 - self.span, np.concatenate([[0], latest + 1])[:-1])
-        return ranges(earliest, (latest - earliest + 1).clip(0))
-
-    def regions(self, words: np.ndarray, pairs: np.ndarray) -> Iterator[tuple[_Item, int, int]]:
-        """The stretches of ``words`` around the index's hits for each item; those that overlap are joined."""
-        starts = self.possible_starts(pairs)
-        regions = defaultdict(list)
-        for number, start in sorted(self.index.candidates(words, starts)) if len(starts) else ():
-            item, found = self.items[number], regions[number]
-            low, high = max(start - 2 * item.edits, 0), min(start + len(item.words) + 2 * item.edits, len(words))
-            found.append((found.pop()[0] if found and low < found[-1][1] else low, high))
-        return ((self.items[number], *region) for number, found in regions.items() for region in found)
+        earliest = np.maximum(completed_at + self.gram_words - self.span, np.concatenate([[0], latest + 1])[:-1])
+        starts = ranges(earliest, (latest - earliest + 1).clip(0))
+        for number, start in self.index.candidates(words, starts) if len(starts) else ():
+            yield self.parts[number], start
 
 
 def closest_passages(item: np.ndarray, words: np.ndarray, most_edits: int) -> list[tuple[int, int, int]]:
@@ -178,10 +238,19 @@ def closest_passages(item: np.ndarray, words: np.ndarray, most_edits: int) -> li
     return passages
 
 
+@cache
+def _is_unspaced() -> np.ndarray:
+    table = np.zeros_like(in_category("L"))
+    for first, last in UNSPACED_SCRIPTS:
+        table[first : last + 1] = True
+    return table
+
+
 def _words(texts: list[bytes]) -> tuple[Characters, Runs]:
     characters = Characters(texts)
-    return characters, characters.runs(in_category("L", "M", "N").take(characters.codes), lower_case())
+    inside, alone = in_category("L", "M", "N").take(characters.codes), _is_unspaced().take(characters.codes)
+    return characters, characters.runs(inside, lower_case(), alone)
 
 
-def _pairs(words: np.ndarray) -> np.ndarray:
-    return words[:-1] * np.uint64(0x9E3779B97F4A7C15) + words[1:]
+def _grams(words: np.ndarray, size: int) -> np.ndarray:
+    return words if size == 1 else words[:-1] * np.uint64(0x9E3779B97F4A7C15) + words[1:]

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formlake.llm import (
@@ -35,6 +35,7 @@ from formlake.session import apply_defaults
 
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
+# A score that ties with one of these limits reaches it.
 TOXIC_FROM = 0.7
 GOOD_FROM = 0.3
 # As even as the sources can get while at most a quarter of any of them is read a second time.
@@ -122,16 +123,23 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def find_contamination(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each document holds benchmark items, with its ``passages`` as ``item_id:start:end:edits``."""
+    """Whether each document holds benchmark items, with its ``passages`` as ``item_id:start:end:edits``.
+
+    Matches of items that are too short to prove anything are listed as ``phrases``.
+    """
+
+    def described(matches: str) -> Column:
+        each = F.transform(matches, lambda one: F.concat_ws(":", one.item_id, one.start, one.end, one.edits))
+        return F.array_join(each, ",").alias(matches)
+
     docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
-    found = decontamination.with_passages(docs, benchmark)
-    described = F.transform("passages", lambda one: F.concat_ws(":", one.item_id, one.start, one.end, one.edits))
-    return found.select(
+    return decontamination.with_passages(docs, benchmark).select(
         "doc.doc_id",
         (F.size("passages") > 0).alias("contaminated"),
         F.size("passages").alias("n_passages"),
         F.array_min("passages.edits").alias("fewest_edits"),
-        F.array_join(described, ",").alias("passages"),
+        described("passages"),
+        described("phrases"),
     )
 
 

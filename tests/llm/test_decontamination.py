@@ -1,6 +1,7 @@
 """Benchmark passages against plain edit distance, and the recall of the index."""
 
 import random
+from itertools import product
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ from hypothesis import strategies as st
 from formlake.llm import cgk, decontamination
 from formlake.llm.batches import scramble
 from formlake.llm.decontamination import BenchmarkIndex, Tolerance
+from formlake.scratch import Scratch
 from formlake.session import small_frame
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, prose, words
 
@@ -40,12 +42,72 @@ def test_passages_at_the_greatest_distance_are_found_with_the_promised_recall():
     found = index.search([text.encode() for text in texts]).to_pylist()
     assert sum(map(bool, found)) >= tolerance.recall * len(items)
     for number, (text, listed) in enumerate(zip(texts, found)):
-        for item_id, start, end, edits in map(dict.values, listed):
+        for start, item_id, end, edits, _ in map(dict.values, listed):
             assert item_id == number
             assert edit_distance(items[number], text[start:end].split()) == edits <= tolerance.edits(len(items[number]))
     assert not any(index.search([" ".join(item[::-1]).encode() for item in items]).to_pylist())
 
 
+def least_edits(item, text):
+    """The edit distance from ``item`` to the closest passage of ``text``."""
+    row = [0] * (len(text) + 1)
+    for done, word in enumerate(item, 1):
+        above, row = row, [done]
+        for place, other in enumerate(text):
+            row.append(min(row[-1] + 1, above[place + 1] + 1, above[place] + (word != other)))
+    return min(row)
+
+
+def hits(items, texts, tolerance=Tolerance()):
+    index = BenchmarkIndex([(number, item.encode()) for number, item in enumerate(items)], tolerance)
+    found = index.search([text.encode() for text in texts]).to_pylist()
+    return [sorted(tuple(hit.values()) for hit in listed) for listed in found]
+
+
+@pytest.mark.parametrize("share", [0, 0.2, 0.5, 0.8, 1], ids=["head", "early", "middle", "late", "tail"])
+def test_a_burst_of_edits_is_found_as_by_comparing_all_items_with_all_texts_in_any_batch(share):
+    tolerance, texts = Tolerance(), []
+    items = [[f"{word}{number % 9}" for word in words(number, 7 + 2 * number)] for number in range(50)]
+    for number, item in enumerate(items):
+        edits = tolerance.edits(len(item))
+        place = int(share * (len(item) - edits))
+        for removed, added in ((edits, 0), (0, edits), (edits, edits)):
+            passage = item[:place] + words("new", added) + item[place + removed :]
+            texts += [passage, words(-number, 9) + passage + words(-number, 3), passage[: len(item) - edits - 1]]
+
+    expected = set()
+    for (place, text), (number, item) in product(enumerate(texts), enumerate(items)):
+        most, present = tolerance.edits(len(item)), set(text)
+        # A word that the text lacks costs an edit, which spares most pairs their table.
+        if sum(word not in present for word in item) <= most and (edits := least_edits(item, text)) <= most:
+            expected.add((place, number, edits))
+
+    index = BenchmarkIndex([(number, " ".join(item).encode()) for number, item in enumerate(items)], tolerance)
+    batch = [" ".join(text).encode() for text in texts]
+    together = index.search(batch).to_pylist()
+    found = {(place, hit["item_id"], hit["edits"]) for place, listed in enumerate(together) for hit in listed}
+    assert found <= expected and len(found) >= tolerance.recall * len(expected) and len(expected) >= 300
+    assert together == [index.search([text])[0].as_py() for text in batch]
+
+
+@pytest.mark.parametrize("length", [80, 81, 400])
+def test_a_shared_preamble_is_no_match_however_long_the_item(length):
+    item = words("item", length)
+    texts = [" ".join(item[: length // 2 + 1] + words("other", 50)), " ".join(item)]
+    assert hits(texts[1:], texts) == [[], [(0, 0, len(texts[1]), 0, False)]]
+
+
+def test_short_items_and_scripts_without_spaces_are_found():
+    items = ["Who wrote this poem?", "Zebra", "中国的首都是哪一个城市？"]
+    texts = ["So who wrote this poem", "who wrote that poem", "a zebra, zebras", "请问abc中国的首都是哪个城市呢"]
+    assert hits(items, texts) == [[(3, 0, 22, 0, True)], [], [(2, 1, 7, 0, True)], [(5, 2, 15, 1, False)]]
+    assert hits(items, texts[2:3], Tolerance(min_words=1)) == [[(2, 1, 7, 0, False)]]
+
+
+def test_of_overlapping_passages_that_tie_the_one_that_ends_first_is_given():
+    assert hits(["a b a b a b"], ["a b a b a b a b"]) == [[(0, 0, 11, 0, False)]]
+
+
 @settings(deadline=None)
 @given(st.lists(st.integers(0, 2), min_size=3, max_size=6), st.lists(st.integers(0, 2), max_size=10))
 def test_the_closest_passage_is_that_of_trying_all(item, text):
@@ -61,18 +123,24 @@ def test_the_embedding_turns_a_shift_into_a_small_hamming_distance():
     assert (one != shifted).mean() < 0.3 and (one != unrelated).mean() > 0.9
 
 
-@pytest.mark.parametrize("index_bytes", [1 << 20, 900])
-def test_odd_documents_and_items_in_one_index_or_several(spark, index_bytes):
+@pytest.mark.parametrize("index_bytes", [1 << 20, 500])
+def test_odd_documents_and_items_in_one_index_or_several(spark, index_bytes, monkeypatch):
+    written, keep = [], Scratch.keep
+    monkeypatch.setattr(Scratch, "keep", lambda scratch, rows: written.append(rows.columns) or keep(scratch, rows))
     question, essay, nameless = prose("question", 20), words("essay", 150), prose("no id", 9)
-    items = [(1, question), (1, question), (2, " ".join(essay)), (3, None), (4, ""), (5, "th er"), (None, nameless)]
+    items = [(1, question), (1, question), (2, " ".join(essay)), (3, None), (4, ""), (None, nameless)]
+    items += [(5, "quick fox")]
     halves = " ".join(question.split()[:10]), " ".join(question.split()[10:])
     rows = [
         (1, f"{LONG_TEXT} İ😑 {question}"),
         (2, question.upper().replace(" ", ",\n")),
         (3, f"{question} {question}"),
-        (4, " ".join(essay[75:])),
+        (4, " ".join(essay[20:])),
+        (5, nameless),
         (5, nameless),
         *enumerate(halves, 6),
+        (8, " ".join(essay[75:])),
+        (9, "So, quick fox!"),
         *ODD_ROWS,
     ]
     size, offset = len(question), len(LONG_TEXT) + 4
@@ -80,13 +148,15 @@ def test_odd_documents_and_items_in_one_index_or_several(spark, index_bytes):
         1: [(1, offset, offset + size, 0)],
         2: [(1, 0, size + 19, 0)],
         3: [(1, 0, size, 0), (1, size + 1, 2 * size + 1, 0)],
-        4: [(2, 0, len(rows[3][1]), 0)],
+        4: [(2, 0, len(rows[3][1]), 20)],
         5: [(None, 0, len(nameless), 0)],
     }
     docs, benchmark = documents(spark, rows), small_frame(spark, items, "item_id bigint, text string")
     found = decontamination.with_passages(docs, benchmark, index_bytes=index_bytes).collect()
     assert [(row.doc.doc_id, row.passages) for row in found] == [(row[0], expected.get(row[0], [])) for row in rows]
-    assert decontamination.drop_contaminated(docs, benchmark).collect() == docs.collect()[5:]
+    assert {row.doc.doc_id: row.phrases for row in found if row.phrases} == {9: [(5, 4, 13, 0)]}
+    assert {tuple(columns) for columns in written} <= {("digest", "hits"), ("digest", "earlier")}
+    assert decontamination.drop_contaminated(docs, benchmark).collect() == docs.collect()[6:]
 
 
 def test_an_empty_benchmark_drops_nothing(spark):
