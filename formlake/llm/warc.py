@@ -19,6 +19,7 @@ import gzip
 import hashlib
 import io
 import re
+import sys
 import zlib
 from collections.abc import Iterator
 from functools import partial
@@ -184,7 +185,7 @@ def read_chunks(spark: SparkSession, path: str, chunk_bytes: int = CHUNK_BYTES)
     Field names are in lower case, and a repeated field has its values joined by commas. ``archive`` and
     ``record_no`` tell records with equal ids apart. On a last chunk, ``intact`` says whether the payload
     has the SHA-1 that the record declares; it is null for revisits and where none is declared. An archive
-    that is cut short or isn't WARC fails the job.
+    that is cut short, isn't WARC or has a head of over a mebibyte fails the job.
     """
     ship_library(spark)
     listing = spark.read.format("binaryFile").options(pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
@@ -210,12 +211,12 @@ def _read_archives(schema: pa.Schema, chunk_bytes: int, batches: Iterator[pa.Rec
 def _chunks_of(stream: BinaryIO, archive: str, chunk_bytes: int) -> Iterator[dict]:
     lines = iter(partial(stream.readline, _HEAD_BYTES), b"")
     for record_no, version in enumerate(filter(bytes.strip, lines)):
-        headers = _parse_fields(_read_head(stream, _HEAD_BYTES))
+        headers = _parse_fields(_read_head(stream))
         if not version.startswith(b"WARC/") or not headers.get("content-length", "").isdecimal():
             raise ValueError(f"Record {record_no} of {archive} is no WARC record")
         length = int(headers["content-length"])
         is_http = headers.get("content-type", "").lower().startswith("application/http")
-        http_head = _read_head(stream, min(length, _HEAD_BYTES)) if is_http else b""
+        http_head = _read_head(stream, length) if is_http else b""
         payload_bytes, so_far, sha1 = length - len(http_head), 0, hashlib.sha1()
         for chunk_no in count():
             wanted = min(chunk_bytes, payload_bytes - so_far)
@@ -241,13 +242,15 @@ def _chunks_of(stream: BinaryIO, archive: str, chunk_bytes: int) -> Iterator[dic
                 break
 
 
-def _read_head(stream: BinaryIO, limit: int) -> bytes:
-    """The lines up to and including the first empty one, but no more than ``limit`` bytes."""
+def _read_head(stream: BinaryIO, block_bytes: int = sys.maxsize) -> bytes:
+    """The lines up to and including the first empty one, or all ``block_bytes`` if they end before that."""
     head = bytearray()
-    while line := stream.readline(limit - len(head)):
+    while line := stream.readline(min(block_bytes, _HEAD_BYTES + 1) - len(head)):
         head += line
         if line in (b"\r\n", b"\n"):
             break
+    if len(head) > _HEAD_BYTES:
+        raise ValueError(f"A record's head is longer than {_HEAD_BYTES} bytes: {bytes(head[:80])!r}")
     return bytes(head)
 
 

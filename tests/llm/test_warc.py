@@ -125,6 +125,13 @@ def test_a_damaged_archive_is_an_error(damaged):
         list(warc._chunks_of(io.BytesIO(damaged), "damaged", 4))
 
 
+def test_an_endless_http_head_is_an_error_and_never_counted_as_payload():
+    # Made up for the test: a response with two mebibytes of cookies.
+    block = b"HTTP/1.1 200\r\n" + b"Set-Cookie: a=b\r\n" * 125_000 + b"\r\nbody"
+    with pytest.raises(ValueError, match="head is longer"):
+        list(warc._chunks_of(io.BytesIO(record(block, "content-type: application/http")), "endless", 1 << 20))
+
+
 def test_reading_a_huge_record_takes_little_memory():
     packed = gzip.compress(record(bytes(50 << 20)), compresslevel=1)
     tracemalloc.start()
