@@ -43,6 +43,7 @@ from formlake.session import in_parallel
 _STEM_LETTERS = 5
 _FOLDS = 3
 _GAIN_LEVELS = 48
+_LEAST_SAMPLES = 8
 # A code is typical of a class that uses it this many times as much, with a G statistic for p < 0.0005.
 _LEAST_LIFT, _LEAST_EVIDENCE = 8, 12.1
 # Zstandard stores a block as it is unless it saves a few percent. This tail always saves that much.
@@ -75,7 +76,8 @@ class ToxicityModel:
     def predict(self, text: Column | str) -> Column:
         """A struct of the probability ``score``, ``n_windows`` and ``toxic_windows``, which reach the calibrated gain.
 
-        The windows cover the whole text, however long. A null text or one without words scores 0.
+        The windows cover the whole text, however long, and one whose gain ties with the threshold counts. A null text
+        or one without words scores 0. Every repeat of a text gets the same score.
         """
         return map_texts(text, self._predict, "score double, n_windows bigint, toxic_windows bigint")
 
@@ -101,7 +103,7 @@ def fit(
         examples = examples.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(_FOLDS)))
         uses = scratch.keep(_count_codes(examples))
         # The last vocabulary leaves out no fold and is the one that the model keeps.
-        choices = (partial(_typical_codes, uses, fold, dictionary_bytes // 32) for fold in range(_FOLDS + 1))
+        choices = (partial(_typical_codes, uses, fold) for fold in range(_FOLDS + 1))
         vocabularies = in_parallel(docs.sparkSession, choices)
 
         typical = np.concatenate([codes for vocabulary in vocabularies for codes in vocabulary.values()])
@@ -149,8 +151,8 @@ def _count_codes(examples: DataFrame) -> DataFrame:
     return uses.groupBy("code").agg(per_fold(True).alias("toxic"), per_fold(False).alias("ordinary"))
 
 
-def _typical_codes(uses: DataFrame, left_out: int, room: int) -> dict[bool, np.ndarray]:
-    """The codes that best tell toxic texts (True) from ordinary ones (False), as many as the dictionaries hold."""
+def _typical_codes(uses: DataFrame, left_out: int) -> dict[bool, np.ndarray]:
+    """All codes of the sample that tell toxic texts (True) from ordinary ones (False)."""
     folds = [fold for fold in range(_FOLDS) if fold != left_out]
     toxic, ordinary = (sum(F.col(side)[fold] for fold in folds) for side in ("toxic", "ordinary"))
     all_toxic, all_ordinary = (total or 1 for total in uses.agg(F.sum(toxic), F.sum(ordinary)).first())
@@ -165,8 +167,8 @@ def _typical_codes(uses: DataFrame, left_out: int, room: int) -> dict[bool, np.n
     spread = sum(F.sign(F.col("toxic")[fold] + F.col("ordinary")[fold]) for fold in folds)
     is_lopsided = F.greatest(*rates) >= _LEAST_LIFT * F.least(*rates)
     typical = uses.where((evidence >= _LEAST_EVIDENCE) & is_lopsided & (spread > 1))
-    best = typical.orderBy(evidence.desc(), "code").select("code", rates[0] > rates[1]).head(room)
-    return {side: np.array([code for code, is_toxic in best if is_toxic == side], np.int64) for side in (True, False)}
+    codes, is_toxic = (column.to_numpy() for column in typical.select("code", rates[0] > rates[1]).toArrow().columns)
+    return {side: codes[is_toxic == side] for side in (True, False)}
 
 
 def _excerpts(typical: np.ndarray, texts: list[bytes]) -> pa.Array:
@@ -181,14 +183,16 @@ def _train_both(excerpts: list, vocabulary: dict[bool, np.ndarray], size: int) -
     for side, typical in vocabulary.items():
         texts = (np.frombuffer(row.excerpt, np.int64) for row in excerpts if row.label == side and row.excerpt)
         samples = [sample for codes in texts if (sample := codes[np.isin(codes, typical)].tobytes())]
-        if sum(map(len, samples)) <= size:
-            # There is nothing to choose from, and the trainer would refuse so little.
-            trained.append(b"".join(samples))
-        else:
-            trained.append(zstandard.train_dictionary(size, samples, k=16, d=8, f=22, split_point=1.0).as_bytes())
+        trained.append(_train(samples, size) if samples else b"")
     return trained
 
 
+def _train(samples: list[bytes], size: int) -> bytes:
+    # The trainer refuses a handful of samples. Showing it each of them equally often changes none of its choices.
+    enough = samples * math.ceil(_LEAST_SAMPLES / len(samples))
+    return zstandard.train_dictionary(size, enough, k=32, d=8, f=22, split_point=1.0).as_bytes()
+
+
 @lru_cache(maxsize=2 * _FOLDS)
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     # The faster strategies skip ahead where nothing matches, and would jump over single words.
