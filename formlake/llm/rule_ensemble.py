@@ -63,7 +63,10 @@ class RuleEnsemble:
     weights: dict[Rule, float]
 
     def score(self, text: Column | str) -> Column:
-        """The probability that a text is good. It is read whole, and a null text scores as an empty one."""
+        """The probability that a text is good. It is read whole, and a null text scores as an empty one.
+
+        A measure that ties with a rule's threshold counts as below it. Every repeat of a text gets the same score.
+        """
         return F.transform(F.array(statistics(text)), self.score_counts)[0]
 
     def score_counts(self, counts: Column) -> Column:
@@ -112,8 +115,11 @@ def _grow_rules(spark: SparkSession, sample: pa.Table, features: list[str], tree
     """The rules of a random forest, the shortest first."""
     rows = spark.createDataFrame(sample).coalesce(1).select("label", array_to_vector(F.col("values")).alias("features"))
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, maxBins=128, minInstancesPerNode=2, seed=0)
-    rules = set(tree_rules(forest.fit(rows).toDebugString, features))
-    return sorted(rules, key=lambda rule: (len(rule.conditions), rule))
+    model = forest.fit(rows)
+    rules = list(tree_rules(model.toDebugString, features))
+    if len(rules) != model.totalNumNodes - trees:
+        raise RuntimeError("MLlib describes its trees in an unknown format, so their rules can't be read")
+    return sorted(set(rules), key=lambda rule: (len(rule.conditions), rule))
 
 
 def tree_rules(description: str, features: list[str]) -> Iterator[Rule]:
