@@ -117,7 +117,8 @@ def judge(docs: DataFrame, rules: Mapping[str, Rule] = RULES, limits: DataFrame
     empty texts fail. It is kept if it passes the base and all ``rules``; a value on a limit passes. The
     ``limits`` are the :func:`thresholds` of all of ``docs`` unless they are given. A group that has none falls
     back on those of its language, then of the corpus, and then on the base alone. A null language or source is
-    a group like any other. Every repeat of a row counts and is judged; other columns are ignored.
+    a group like any other. Texts of any length are counted whole. Every repeat of a row counts and is judged; other
+    columns are ignored, and no rows give none.
     """
     scratch = Scratch(docs.sparkSession, "quality-rules")
     rows = scratch.keep(docs.select("doc_id", *GROUP, statistics("text").alias("counts")))

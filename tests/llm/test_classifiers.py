@@ -1,8 +1,12 @@
 """The toxicity and quality classifiers, on documents whose labels they haven't seen."""
 
+import math
 import random
+import re
+from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import zstandard
 from pyspark.sql import Row
@@ -12,6 +16,7 @@ from formlake.llm import logistic, rule_ensemble, toxicity
 from formlake.llm.examples import sample_examples
 from formlake.scratch import Scratch
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, by_id, documents, labels, words
+from tests.llm.plain_models import measures_of, word_code
 
 # Made up for the test: harmless words that stand in for abuse.
 INSULTS = "blorp snarfle grumpkin zibble quonk".split()
@@ -32,6 +37,35 @@ def spoilt(number, good):
     return " ".join(text) if good else junk[number % 3]
 
 
+def window_gains(dictionaries, text):
+    def length(window, content):
+        settings = {"min_match": 4, "search_log": 3, "hash_log": 17, "chain_log": 16, "write_dict_id": False}
+        parameters = zstandard.ZstdCompressionParameters(strategy=zstandard.STRATEGY_LAZY, **settings)
+        dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
+        dictionary.precompute_compress(compression_params=parameters)
+        return len(zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters).compress(window))
+
+    spelled = [word_code(word[:5], 0) + word_code(word, 1) for word in re.findall(r"[^\W_]+", text.lower())]
+    windows = [b"".join(spelled[start : start + 32]) + bytes(64) for start in range(0, len(spelled), 32)]
+    gains = [length(window, dictionaries.ordinary) - length(window, dictionaries.toxic) for window in windows]
+    return [min(max(gain, 0), 47) for gain in gains]
+
+
+def plain_toxicity(model, text):
+    gains = window_gains(model.dictionaries, text)
+    counting = [gain for gain in gains if gain >= model.least_gain]
+    inputs = 1, math.log1p(sum(counting) / 8), math.log1p(sum(counting) / (len(gains) + 2)), math.log(len(gains) + 2)
+    odds = sum(weight * value for weight, value in zip(model.coefficients, inputs))
+    return 1 / (1 + math.exp(-odds)), len(gains), len(counting)
+
+
+def plain_quality(model, text):
+    values, odds = measures_of(text), model.intercept
+    for rule, weight in model.weights.items():
+        odds += weight * all((values[feature] > limit) == above for feature, above, limit in rule.conditions)
+    return 1 / (1 + math.exp(-odds))
+
+
 def test_a_few_insults_in_ordinary_prose_are_noticed(spark):
     truth = [(number, int(number % 5 == 0)) for number in range(600)]
     at_the_end = (-9, f"{LONG_TEXT} {' '.join(INSULTS)}")
@@ -41,6 +75,23 @@ def test_a_few_insults_in_ordinary_prose_are_noticed(spark):
     assert sum((found[number].score >= 0.7) != toxic for number, toxic in truth[400:]) <= 2
     assert {found[number].score for number in (-1, -2, -3)} == {0.0}
     assert found[-9].toxic_windows > found[-4].toxic_windows and found[-4].score < 0.5
+    assert zstandard.ZstdCompressionDict(model.dictionaries.toxic).dict_id()
+    for number, toxic in truth[400:]:
+        assert found[number][1:] == pytest.approx(plain_toxicity(model, insulting(number, toxic)))
+
+    (gain,) = window_gains(model.dictionaries, "Such a blorp")
+    verdicts = [replace(model, least_gain=limit)._predict([b"Such a blorp"])[0] for limit in (gain, gain + 1)]
+    assert [verdict["toxic_windows"].as_py() for verdict in verdicts] == [1, 0]
+
+
+def test_a_vocabulary_of_thousands_of_insults_is_learned_whole(spark):
+    # Made up for the test. With its stem, each of these words makes two codes.
+    insults = [f"{number:05d}blorp" for number in range(1_500)]
+    rows = [(n, " ".join(words(n, 60) + random.Random(n).sample(insults, 60 * (n % 2)))) for n in range(2_400)]
+    model = toxicity.fit(documents(spark, rows), labels(spark, "toxic", [(n, n % 2) for n, _ in rows]), 4_000, 1 << 17)
+    gains = [window_gains(model.dictionaries, f"Such a {insult}")[0] for insult in insults]
+    assert sum(gain >= 4 for gain in gains) >= 0.99 * len(insults)
+    assert window_gains(model.dictionaries, "Such a kindness")[0] <= 1
 
 
 def test_a_dictionary_is_trained_down_to_its_size_and_still_tells_texts_apart():
@@ -63,6 +114,20 @@ def test_few_rules_tell_junk_from_prose(spark):
     assert sum((found[number].score >= 0.3) != good for number, good in truth[400:]) <= 2
     assert 0 < len(model.weights) <= 25 and len(str(model).splitlines()) == len(model.weights) + 1
     assert found[-1].score == found[-2].score and all(0 <= row.score <= 1 for row in found.values())
+    for number, good in truth:
+        assert found[number].score == pytest.approx(plain_quality(model, spoilt(number, good)))
+
+
+def test_a_measure_on_a_threshold_is_not_above_it(spark):
+    model = rule_ensemble.RuleEnsemble(0.0, {rule_ensemble.Rule((rule_ensemble.Condition("n_words", True, 2),)): 50.0})
+    assert documents(spark, [(1, "a b"), (2, "a b c")]).select(model.score("text")).collect() == [(0.5,), (1.0,)]
+
+
+def test_trees_that_cannot_be_read_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr(rule_ensemble, "_BRANCH", re.compile("another format"))
+    sample = pa.table({"label": [0, 1] * 20, "values": [[0.0], [1.0]] * 20})
+    with pytest.raises(RuntimeError, match="unknown format"):
+        rule_ensemble._grow_rules(spark, sample, ["x"], 2, 1)
 
 
 def test_labels_of_one_kind_give_every_text_the_same_score(spark):

@@ -1,5 +1,8 @@
 """Language identification on texts that the model hasn't seen."""
 
+import math
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -63,3 +66,50 @@ def test_an_unreliable_bit_counts_less():
 def test_fewer_than_two_languages(spark, lang, expected):
     rows = [(1, "some words", lang)]
     assert predictions(spark, language.fit(documents(spark, rows)), rows)[1][1:3] == expected
+
+
+def test_nine_languages_are_learned_and_scored_as_by_counting_in_plain_python(spark):
+    def text(seed, number):
+        """The languages are made up, by shifting the alphabet."""
+        return "".join(c if c == " " else chr(97 + (ord(c) + 3 * number) % 26) for c in prose(seed, 30))
+
+    def ngrams(text):
+        letters, found = [0] * 3 + [ord(c) * c.isalpha() for c in text] + [0] * 3, Counter()
+        for start in range(len(letters) - 3):
+            rolling = letters[start] * 0x9E3779B1
+            for letter in letters[start + 1 : start + 4]:
+                rolling = (rolling + letter) * 0x9E3779B1 % 2**32
+                found[rolling >> 22] += 1
+        return Counter({ngram: uses for ngram, uses in found.items() if ngram})
+
+    examples = [[text(seed, number) for seed in range(8)] for number in range(9)]
+    rows = [(8 * n + seed, one, f"l{n}") for n, texts in enumerate(examples) for seed, one in enumerate(texts)]
+    model = language.fit(documents(spark, rows), hash_bits=10)
+    unseen = [(n, text("unseen", n)) for n in range(9)] + [(9, f"{text('both', 0)} {text('both', 1)}")]
+    found = predictions(spark, model, unseen)
+
+    totals = [sum(map(ngrams, texts), Counter()) for texts in examples]
+    profiles = [[uses[n] / size + 0.02 / 1024 for n in range(1024)] for uses in totals if (size := uses.total())]
+    counted, asked = [list(map(ngrams, texts)) for texts in examples], [ngrams(one) for _, one in unseen]
+
+    def margin(uses, odds):
+        return sum(odds[ngram] * times for ngram, times in uses.items()) / (uses.total() + 10)
+
+    losses, trust = [[0.0] * 9 for _ in unseen], [0.0] * 9
+    for bits in model.codes.T.tolist():
+        sides = ([profile for profile, bit in zip(profiles, bits) if bit == side] for side in (1, -1))
+        having, lacking = ([sum(shares) / len(shares) for shares in zip(*side)] for side in sides)
+        odds = [math.log(one / other) for one, other in zip(having, lacking)]
+        margins = [[margin(uses, odds) for uses in texts] for texts in counted]
+        scale = 6 * len(rows) / sum(abs(one) for own in margins for one in own)
+        for number, (bit, own) in enumerate(zip(bits, margins)):
+            accuracy = (sum(bit * one > 0 for one in own) + 1) / (len(own) + 2)
+            trust[number] += accuracy
+            for loss, uses in zip(losses, asked):
+                loss[number] += accuracy * math.log1p(math.exp(-bit * scale * margin(uses, odds)))
+
+    for (doc_id, _), loss in zip(unseen, losses):
+        chances = [math.exp(-2 * total / weight) for total, weight in zip(loss, trust)]
+        assert found[doc_id].lang_pred == f"l{chances.index(max(chances))}"
+        assert found[doc_id].score == pytest.approx(max(chances) / sum(chances), abs=1e-4)
+    assert [found[number].lang_pred for number in range(9)] == [f"l{number}" for number in range(9)]

@@ -1,9 +1,12 @@
 """Temperature weights against their definition, and the draws against the weights."""
 
 import math
+import struct
 from collections import Counter, defaultdict
+from itertools import count
 
 import pytest
+from xxhash import xxh64_intdigest
 
 from formlake.llm import mixing
 from formlake.scratch import Scratch
@@ -63,3 +66,35 @@ def test_each_source_gets_its_budget_in_whole_passes_and_one_part(spark):
     assert Counter(mix.apply_to(docs).collect()) == expected
     reordered = mixing.plan(documents(spark, rows[::-1]), target, block_tokens=300)
     assert Counter(reordered.draws.collect()) == Counter(draw for listed in draws.values() for draw in listed)
+
+
+def test_the_draws_are_those_of_walking_through_each_source(spark):
+    def hashed(*parts):
+        """As Spark hashes a seed of 0 and these values."""
+        state = 42
+        for part in (struct.pack("<i", 0), *parts):
+            state = xxh64_intdigest(part, state)
+        return state - (state >> 63 << 64)
+
+    def passes_over(source, sizes):
+        lots = {doc_id: hashed(struct.pack("<q", doc_id)) for doc_id in sizes}
+        blocks = math.ceil(sum(sizes.values()) / 200)
+        for epoch in count():
+            turns = [hashed(source.encode(), struct.pack("<i", epoch), struct.pack("<q", n)) for n in range(blocks)]
+            yield from ((doc_id, epoch) for *_, doc_id in sorted((turns[n % blocks], n, d) for d, n in lots.items()))
+
+    names = ["hot"] * 300 + ["middling"] * 60 + ["small"] * 15
+    rows, sources = [(n, prose(n, 10 + n % 30), "en", name) for n, name in enumerate(names)], defaultdict(dict)
+    for doc_id, text, _, source in rows:
+        sources[source][doc_id] = len(text.split()) + 1
+    mix = mixing.plan(documents(spark, rows), mixing.Target(entropy=0.9, max_epochs=9), block_tokens=200)
+
+    tokens, expected = [sum(sizes.values()) for sizes in sources.values()], []
+    weights = [size**mix.exponent / sum(other**mix.exponent for other in tokens) for size in tokens]
+    assert -sum(weight * math.log(weight, 3) for weight in weights) == pytest.approx(0.9)
+    for (source, sizes), weight in zip(sources.items(), weights):
+        left, draws = round(weight * sum(tokens)), passes_over(source, sizes)
+        while left > 0:
+            expected.append(next(draws))
+            left -= sizes[expected[-1][0]]
+    assert sorted(mix.draws.select("doc_id", "epoch").collect()) == sorted(expected)

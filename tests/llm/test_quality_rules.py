@@ -1,7 +1,8 @@
 """Text statistics against plain counting, sketches against exact quantiles, and limits that adapt."""
 
-import re
-from collections import Counter
+import math
+import random
+from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -10,21 +11,13 @@ from hypothesis import strategies as st
 
 from formlake.llm import quality_rules, text_statistics
 from formlake.scratch import Scratch
+from formlake.session import small_frame
 from tests.llm.corpus import ODD_ROWS, documents, prose, words
+from tests.llm.plain_models import measures_of, plain_counts
 
 FRAGMENTS = [*"a\n \r\0#😑\xa0", "a b c d ", "a a a\n"]
 
 
-def plain_counts(text):
-    found = re.findall(r"[^\x20\x09-\x0d]+", text)
-    lines = [line for line in text.split("\n") if line.strip(" \t\x0b\x0c\r")]
-    windows = [tuple(found[start : start + 8]) for start in range(len(found) - 7)]
-    uses = Counter(windows)
-    repeated = {start + step for start, window in enumerate(windows) if uses[window] > 1 for step in range(8)}
-    symbols = re.findall("[#*$%&|<>]", text)
-    return len(found), sum(map(len, found)), len(symbols), len(lines) - len(set(lines)), len(repeated)
-
-
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), min_size=1))
 def test_the_counts_of_a_batch_are_those_of_each_text(texts):
@@ -60,3 +53,43 @@ def test_merged_sketches_give_the_quantiles_of_all_documents_within_a_percent(sp
     found = quality_rules.quantiles(merged).where("pooled = 2 AND measure = 'word_length'").first()
     exact = np.quantile([(len(text) - 29) / 30 for text in texts], [0.25, 0.5, 0.75], method="inverted_cdf")
     assert found.size == 401 and [found.p25, found.p50, found.p75] == pytest.approx(exact, rel=0.01)
+
+
+def test_verdicts_are_those_of_sorting_each_group(spark):
+    def text(number):
+        dice = random.Random(number)
+        noise, rate = dice.choice(["|", "SHOUT", "1234", "x" * 60]), dice.random() ** (12 if number % 3 else 3)
+        return " ".join(noise if dice.random() < rate else word for word in words(number, dice.randint(15, 90)))
+
+    def quartiles(values):
+        exact = (sorted(values)[math.ceil(share * len(values)) - 1] for share in (0.25, 0.5, 0.75))
+        return [max(1.02 ** (math.ceil(math.log(value * 1e4 + 1, 1.02)) - 0.5) - 1, 0) / 1e4 for value in exact]
+
+    origins = [("en", "forum"), ("en", None), ("de", "news")] * 150 + [("en", "tiny"), (None, "tiny")] * 20
+    rows = [(number, text(number), *origin) for number, origin in enumerate(origins)]
+    measured, groups = {row[0]: measures_of(row[1]) for row in rows}, defaultdict(list)
+    sound = [row for row in rows if measured[row[0]]["n_words"] >= 20 and measured[row[0]]["repeat_word_share"] <= 0.3]
+    for doc_id, _, *origin in sound:
+        for depth in range(3):
+            groups[tuple(origin[:depth])].append(measured[doc_id])
+
+    def passes(doc_id, _, *origin):
+        peers = next(groups[origin[:depth]] for depth in (2, 1, 0) if len(groups[origin[:depth]]) >= 50)
+        for name, (below, above) in quality_rules.RULES.items():
+            (low, median, high), value = quartiles([peer[name] for peer in peers]), measured[doc_id][name]
+            if below and median - value > max(below, 8 * (median - low)):
+                return False
+            if above and value - median > max(above, 8 * (high - median)):
+                return False
+        return True
+
+    expected = {row[0] for row in sound if passes(*row)}
+    assert {row.doc_id for row in quality_rules.judge(documents(spark, rows)).collect() if row.kept} == expected
+    assert 300 < len(expected) < len(sound) - 10
+
+
+def test_a_value_on_an_adaptive_limit_passes(spark):
+    columns = "pooled int, lang string, source string, limits map<string, struct<low double, high double>>"
+    limits = small_frame(spark, [(0, "en", "web", [("word_length", (3.0, 4.0))])], columns)
+    docs = documents(spark, [(size, " ".join(f"{n:0{size}d}" for n in range(20))) for size in (2, 3, 4, 5)])
+    assert sorted(row.doc_id for row in quality_rules.keep_passing(docs, limits=limits).collect()) == [3, 4]
