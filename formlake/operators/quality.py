@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
-from itertools import groupby, starmap
-from operator import attrgetter
+from itertools import accumulate, groupby, starmap
+from operator import attrgetter, itemgetter
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from formlake.functions.keys import fingerprint
 from formlake.functions.values import has_non_ascii
-from formlake.operators.relational import keys_among, look_up, names_where, union_all
-from formlake.schemas import FOREIGN_KEYS, ForeignKey, Table, Tables, form_column
+from formlake.operators.relational import keys_among, look_up, names_where, union_all, with_computed
+from formlake.schemas import FOREIGN_KEYS, QUARANTINE, ForeignKey, Table, Tables, form_column
 from formlake.scratch import Scratch
+from formlake.session import small_frame
 
 _BROADCAST_BYTES = 64 << 20
 _BYTES_PER_ENTRY = 100
@@ -22,6 +23,10 @@ _BYTES_PER_ENTRY = 100
 _EXACT_JSON = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
+class LoadMismatchError(RuntimeError):
+    """The rows that were read back are not the rows that were written."""
+
+
 class Screened(NamedTuple):
     sound: DataFrame
     findings: DataFrame
@@ -49,6 +54,17 @@ def as_findings(rows: DataFrame, source: str, key: str) -> DataFrame:
     )
 
 
+def from_findings(findings: DataFrame, table: Table) -> DataFrame:
+    """Undo :func:`as_findings` for rows of ``table``."""
+    return with_computed(findings, "row", F.from_json("raw", table.ddl, _EXACT_JSON)).select("row.*", "reason")
+
+
+def keyed_findings(findings: DataFrame) -> DataFrame:
+    """Each of ``findings`` once, under an ``id`` that depends only on what it says."""
+    details = QUARANTINE.columns[1:]
+    return findings.select(F.sha2(F.to_json(F.struct(*details)), 256).alias("id"), *details).distinct()
+
+
 def screen(staged: DataFrame, table: Table, rules: Collection[str] = ("null",)) -> Screened:
     """Split staged rows into those that keep all of ``rules`` and findings about the others."""
     broken = names_where(
@@ -83,7 +99,8 @@ def orphan_rows(tables: Tables) -> DataFrame:
     """One row for each foreign key value that names no row. A null names nothing and is fine.
 
     Only the distinct values meet the parent tables. The rows are then held against the lists of missing
-    values in one scan per table, and are shuffled only for a list that proves too long to broadcast.
+    values in one scan per table, and are shuffled only for the longest lists if together they prove too long
+    to broadcast. A table without orphans is not read again.
     """
 
     def as_reference(key: ForeignKey, column: str) -> Column:
@@ -99,24 +116,29 @@ def orphan_rows(tables: Tables) -> DataFrame:
     used = values_of(attrgetter("table"), attrgetter("column")).withColumn("known", F.lit(False))
     known = values_of(attrgetter("parent"), attrgetter("parent_column")).withColumn("known", F.lit(True))
     missing = used.union(known).groupBy("key", "scope", "value").agg(F.max("known").alias("known")).where("NOT known")
-    missing = Scratch(used.sparkSession, "orphans").keep(missing.drop("known"))
+    spark = used.sparkSession
+    missing = Scratch(spark, "orphans").keep(missing.drop("known"))
     size = F.sum(F.octet_length("scope") + F.octet_length("value") + _BYTES_PER_ENTRY)
-    sizes = dict(missing.groupBy("key").agg(size).collect())
+    sizes = dict(sorted(missing.groupBy("key").agg(size).collect(), key=itemgetter(1)))
+    short = [number for number, total in zip(sizes, accumulate(sizes.values())) if total <= _BROADCAST_BYTES]
+    entries = missing.select("key", F.struct(*missing.columns).alias("missing"))
+    # All joins with this one list share a single broadcast.
+    short_lists = F.broadcast(entries.where(F.col("key").isin(short)).select("missing"))
 
     def orphans(table: str, keys: Iterable[ForeignKey]) -> DataFrame:
         rows, found = getattr(tables, table), []
         for key in keys:
             number = FOREIGN_KEYS.index(key)
-            listed = missing.where(F.col("key") == number).drop("key").toDF(f"scope_{number}", f"value_{number}")
-            value = F.col(f"value_{number}")
-            matches = (F.col(key.column) == value) & (F.concat_ws("", *key.within) == F.col(f"scope_{number}"))
-            is_short = sizes.get(number, 0) <= _BROADCAST_BYTES
-            rows = rows.join(F.broadcast(listed) if is_short else listed, matches, "left")
-            found.append(F.struct(F.lit(key.column).alias("column_name"), value.alias("missing_value")))
+            listed = short_lists if number in short else entries.where(F.col("key") == number).select("missing")
+            entry = F.col(f"missing_{number}")
+            rows = rows.join(listed.toDF(f"missing_{number}"), as_reference(key, key.column) == entry, "left")
+            found.append(F.struct(F.lit(key.column).alias("column_name"), entry["value"].alias("missing_value")))
         references = rows.select(F.lit(table).alias("table_name"), "id", F.inline(F.array(*found)))
         return references.dropna(subset="missing_value")
 
-    return union_all(starmap(orphans, groupby(FOREIGN_KEYS, attrgetter("table"))))
+    broken = [key for number, key in enumerate(FOREIGN_KEYS) if number in sizes]
+    none = small_frame(spark, [], "table_name string, id string, column_name string, missing_value string")
+    return union_all([none, *starmap(orphans, groupby(broken, attrgetter("table")))])
 
 
 def flag_unknown(rows: DataFrame, unknown: Mapping[str, DataFrame]) -> DataFrame:
@@ -148,6 +170,14 @@ def reconcile_rows(left: DataFrame, right: DataFrame, columns: Sequence[str]) ->
     )
 
 
+def require_same_rows(written: DataFrame, read_back: DataFrame, columns: Sequence[str], name: str) -> None:
+    """Raise unless both hold the same rows equally often. Only ids and fingerprints are shuffled."""
+    slim = (rows.select("id", fingerprint(*columns).alias("content")) for rows in (written, read_back))
+    differing = reconcile_rows(*slim, ["id", "content"]).where("left_rows != right_rows")
+    if examples := differing.selectExpr("id", "left_rows AS written", "right_rows AS read_back").take(5):
+        raise LoadMismatchError(f"The copy of {name} differs from its source, for example in {examples}")
+
+
 def reconcile_tables(extracted: Tables, stored: Tables) -> DataFrame:
     """Per table and form, how many ids are the same, different, only extracted or only stored."""
 

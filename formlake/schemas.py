@@ -157,6 +157,18 @@ QUARANTINE = Table(
     },
 )
 
+COMPACTIONS = Table(
+    "compactions",
+    {
+        "timestamp": "timestamp_ntz",
+        "table_name": "string",
+        "files_before": "bigint",
+        "files_after": "bigint",
+        "files_merged": "bigint",
+        "bytes_merged": "bigint",
+    },
+)
+
 FORM_LIST_PAGES = Table(
     "form_list_pages", {"page_id": "bigint", "fetched_at": "timestamp_ntz", "payload": "string"}
 )

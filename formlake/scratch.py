@@ -5,11 +5,14 @@ from __future__ import annotations
 import uuid
 from collections.abc import Mapping
 from contextlib import closing
+from copy import copy
 from functools import partial
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from formlake.operators.relational import union_all
 from formlake.session import in_parallel
 
 
@@ -21,7 +24,7 @@ def shared_root(spark: SparkSession) -> str:
 
 def _locate(spark: SparkSession, path: str):
     """Hadoop's file system for ``path``, and the path in its full form."""
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     files = located.getFileSystem(spark._jsc.hadoopConfiguration())
     return files, files.makeQualified(located)
 
@@ -62,11 +65,46 @@ class OwnFolder:
         if path in cls._made:
             cls._made[path].remove()
 
+    @classmethod
+    def release_small_files(cls, path: str, least_bytes: int) -> None:
+        """Remove the Parquet files under ``least_bytes`` from the folder at ``path``, if this application made it."""
+        if folder := cls._made.get(path):
+            entries = folder._files.listFiles(folder._folder, True)
+            while entries.hasNext():
+                entry = entries.next()
+                if entry.getLen() < least_bytes and entry.getPath().getName().endswith(".parquet"):
+                    folder._files.delete(entry.getPath(), False)
+
+    def parts(self) -> list[OwnFolder]:
+        """The folders that have been written into this one. From now on each can be released by itself."""
+        found = []
+        for entry in self._files.listStatus(self._folder):
+            if entry.isDirectory():
+                part = copy(self)
+                part._folder = entry.getPath()
+                part.path = part._folder.toString()
+                found.append(self._made.setdefault(part.path, part))
+        return found
+
     def remove(self) -> None:
-        del self._made[self.path]
+        for path in list(self._made):
+            if f"{path}/".startswith(f"{self.path}/"):
+                self._made.pop(path, None)
         self._files.delete(self._folder, True)
 
 
+class ReservedFolder(OwnFolder):
+    """The folder at ``path``, which doesn't exist yet and which a write of this application is about to make."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self._files, self._folder = _locate(spark, path)
+        if self._files.exists(self._folder):
+            raise FileExistsError(path)
+        self.path = self._folder.toString()
+        self._made[self.path] = self
+
+
 class Scratch(OwnFolder):
     """A working folder under the shared root, for intermediate results that must outlive an executor.
 
@@ -118,6 +156,11 @@ class Scratch(OwnFolder):
         writes = (partial(self.keep, rows, *partition_by) for rows in frames.values())
         return dict(zip(frames, in_parallel(self.spark, writes)))
 
+    def keep_together(self, frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """:meth:`keep` several DataFrames in a single write. Spark then takes each to be as large as all together."""
+        kept = self.keep(union_all(rows.withColumn("_frame", F.lit(name)) for name, rows in frames.items()))
+        return {name: kept.where(F.col("_frame") == name).select(*rows.columns) for name, rows in frames.items()}
+
     def move(self, source: str, target: str) -> None:
         """Rename one subfolder to another, if it exists. Both names are relative to this folder."""
         old, new = self._folder.suffix(f"/{source}"), self._folder.suffix(f"/{target}")

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from formlake import schemas
-from formlake.operators.cursors import Cursors
+from formlake.operators.cursors import Cursors, read_cursors
 from formlake.schemas import Replies, Tables
 from formlake.scratch import full_path
 from formlake.session import apply_defaults
@@ -43,6 +45,10 @@ class TableFolder:
     def tables(self) -> Tables:
         return Tables(*map(self.read, Tables._fields))
 
+    def cursors(self, per_form: bool = False, look_back: timedelta = timedelta(), remember: bool = False) -> Cursors:
+        """Where a sync into these tables would start. A folder can't ``remember``, so they are scanned."""
+        return read_cursors(self.read("responses"), per_form, look_back)
+
     def replies(self, cursors: Cursors | None = None) -> Replies:
         """All recorded replies. Their times lie inside the payloads, so ``cursors`` can skip none."""
         return Replies(*map(self.read, Replies._fields))

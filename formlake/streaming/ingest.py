@@ -14,7 +14,7 @@ from formlake.functions.values import as_number
 from formlake.operators import flatten, payloads
 from formlake.operators.payload_audits import problems_in
 from formlake.operators.quality import flag_unknown
-from formlake.operators.relational import first_per_key, keys_among, union_all, with_computed
+from formlake.operators.relational import first_per_key, union_all, with_computed
 from formlake.schemas import Table
 from formlake.scratch import Scratch
 from formlake.streaming.sinks import KeyedTable, for_each_batch
@@ -70,8 +70,8 @@ def sync_responses(
         with Scratch(warehouse.spark, "stream-sync") as scratch:
             items = scratch.keep(parsed)
             batch = loading.stage(scratch, _best_copies(warehouse, scratch, items))
-            repeats = scratch.keep_all(
-                {name: keys_among(warehouse.read(name), rows) for name, rows in batch.rows.items()}
+            repeats = scratch.keep_together(
+                {name: warehouse.with_ids(name, rows).select("id") for name, rows in batch.rows.items()}
             )
             new = {name: rows.join(repeats[name], "id", "left_anti") for name, rows in batch.rows.items()}
             loading.commit(warehouse, new, problems_in(items, "response_pages"))
@@ -86,9 +86,9 @@ def _best_copies(warehouse: Warehouse, scratch: Scratch, items: DataFrame) -> di
     A copy that fits beats one that would be set aside, so it makes no difference whether the two
     arrive in one batch or apart.
     """
-    candidates = scratch.keep_all(flatten.candidates(items))
+    candidates = scratch.keep_together(flatten.candidates(items))
     parents = {"form": warehouse.read("forms"), "field": warehouse.read("form_items")}
-    unknown = scratch.keep_all(
+    unknown = scratch.keep_together(
         {column: loading.unknown_ids(candidates.values(), column, parent) for column, parent in parents.items()}
     )
     best_first = [F.col("reason").isNotNull(), "preference"]

@@ -5,21 +5,28 @@ from __future__ import annotations
 import atexit
 import uuid
 from collections.abc import Mapping, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formlake import __version__
 from formlake.functions.times import utc_now
-from formlake.schemas import DATA_TABLES, OPTIONS, QUARANTINE, SYNCLOG, Tables, form_column
+from formlake.operators.cursors import Cursors
+from formlake.operators.quality import keyed_findings
+from formlake.operators.relational import union_all
+from formlake.schemas import COMPACTIONS, DATA_TABLES, OPTIONS, QUARANTINE, SYNCLOG, Tables
 from formlake.scratch import Scratch
-from formlake.session import small_frame
+from formlake.session import in_parallel, small_frame
+from formlake.warehouse.compaction import TARGET_BYTES, Compaction, compact_table, list_files
+from formlake.warehouse.high_water import stored_cursors
 from formlake.warehouse.loads import Bookmark, LoadedTable
 from formlake.warehouse.tables import CatalogTables
 from formlake.warehouse.views import VIEWS
 
 LAST_LANDING = "last_landing"
+INITIAL_OPTION = (1, LAST_LANDING, None, "Newest landing, in UTC, of the last batch that had one")
 
 STORED_TABLES = (*DATA_TABLES, OPTIONS, SYNCLOG)
 
@@ -101,11 +108,11 @@ class Warehouse(CatalogTables):
         else:
             super().replace(name, rows)
 
-    def drop_table(self, name: str) -> None:
+    def drop_table(self, name: str, with_files: bool = True) -> None:
         if name in self.data and self.exists(name) and self.details(name)["type"] == "VIEW":
             self.data[name].drop()
         else:
-            super().drop_table(name)
+            super().drop_table(name, with_files)
 
     def replace_tables(self, tables: Tables) -> None:
         """Replace the four data tables, dependants first.
@@ -116,18 +123,34 @@ class Warehouse(CatalogTables):
         for name, rows in reversed(tables.by_name().items()):
             self.replace(name, rows)
 
-    def compact(self) -> None:
-        """Rewrite the many small loads and edits that syncs leave as one, in which a form's rows lie together."""
-        for name, rows in self.tables().by_name().items():
-            bucketed, order = "num_buckets" in self.details(self.data[name].store), [form_column(name), "id"]
-            self.replace(name, rows if bucketed else rows.repartitionByRange(*order).sortWithinPartitions(*order))
+    def with_ids(self, name: str, ids: DataFrame) -> DataFrame:
+        """The rows of a data table whose ``id`` is in ``ids``. For a few ids, few rows are read."""
+        return self.data[name].with_ids(ids)
+
+    def cursors(self, per_form: bool = False, look_back: timedelta = timedelta(), remember: bool = True) -> Cursors:
+        """Where the next sync starts. Only the loads since the cursors were last remembered are read."""
+        return stored_cursors(self.data["responses"], per_form, look_back, remember)
+
+    def compact(
+        self, target_bytes: int = TARGET_BYTES, fold_edits: bool = False, names: Sequence[str] = Tables._fields
+    ) -> list[Compaction]:
+        """Merge the small files of the data tables, and note in ``compactions`` how many there were and are."""
+        runs = in_parallel(self.spark, (partial(compact_table, self.data[n], target_bytes, fold_edits) for n in names))
+        self.create_table(COMPACTIONS)
+        now = utc_now()
+        entries = small_frame(self.spark, [(now, *run) for run in runs], COMPACTIONS.ddl)
+        self.append(COMPACTIONS.name, entries.coalesce(1))
+        return runs
+
+    def superseded_files(self) -> DataFrame:
+        """The ``path`` of each file that an earlier application wrote and that compaction has made needless."""
+        listed = union_all(list_files(table, table.state()[0]._replace(attached=False)) for table in self.data.values())
+        return listed.where("NOT shown").select("path")
 
     def quarantine(self, findings: DataFrame) -> None:
         """Keep ``(source, source_id, item_index, reason, raw)`` for inspection, each finding once."""
-        details = QUARANTINE.columns[1:]
-        keyed = findings.select(F.sha2(F.to_json(F.struct(*details)), 256).alias("id"), *details)
         self.create_table(QUARANTINE)
-        self.append("quarantine", keyed.distinct().join(self.read("quarantine"), "id", "left_anti"))
+        self.append("quarantine", keyed_findings(findings).join(self.read("quarantine"), "id", "left_anti"))
 
     def options(self) -> dict[str, str | None]:
         return {row.name: row.value for row in self.read("options").collect()}
@@ -139,18 +162,26 @@ class Warehouse(CatalogTables):
         next_key = max((row.id for row in stored), default=0) + 1
         new_names = sorted(values.keys() - {row.name for row in stored})
         rows += [(key, name, values[name], None) for key, name in enumerate(new_names, next_key)]
-        self.replace("options", small_frame(self.spark, rows, OPTIONS.ddl))
+        if rows != stored:
+            self.replace("options", small_frame(self.spark, rows, OPTIONS.ddl).coalesce(1))
 
     def log_run(
-        self, fetched: Mapping[str, int], newest_landed: datetime | None, options: Mapping[str, str] | None = None
+        self,
+        fetched: Mapping[str, int],
+        newest_landed: datetime | None,
+        options: Mapping[str, str] | None = None,
+        previous_id: int | None = None,
     ) -> int:
-        """Store a run's newest landing, if any, and other ``options``; then log it and return its id."""
+        """Store a run's newest landing, if any, and other ``options``; then log it and return its id.
+
+        A caller that has logged the run before this one passes its id, which spares a read of the log.
+        """
         options = dict(options or {})
         if newest_landed is not None:
             options[LAST_LANDING] = str(newest_landed)
         if options:
             self.set_options(options)
-        log_id = (self.read("synclog").agg(F.max("id")).first()[0] or 0) + 1
+        log_id = (previous_id or self.read("synclog").agg(F.max("id")).first()[0] or 0) + 1
         entry = (log_id, utc_now(), __version__, *(fetched.get(name, 0) for name in Tables._fields))
         self.append("synclog", small_frame(self.spark, [entry], SYNCLOG.ddl))
         return log_id
@@ -167,8 +198,7 @@ class Warehouse(CatalogTables):
             table.create(bucketing=bucketing, attach=(attach or {}).get(name))
 
     def _initial_options(self) -> DataFrame:
-        option = (1, LAST_LANDING, None, "Newest landing, in UTC, of the last batch that had one")
-        return small_frame(self.spark, [option], OPTIONS.ddl)
+        return small_frame(self.spark, [INITIAL_OPTION], OPTIONS.ddl)
 
     def _unregister_trial(self) -> None:
         if SparkSession.getActiveSession():

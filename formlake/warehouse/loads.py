@@ -2,15 +2,16 @@
 
 The name of such a table is a catalog view over a Parquet table with one partition per load. Files that exist
 elsewhere can be attached beneath the loads without copying them. An edited row is loaded again with a mark,
-and the view hides its earlier versions until the table is next rewritten.
+and the view hides its earlier versions until they are compacted away.
+
+The files carry Parquet's Bloom filters on ``id``, so looking for a few ids opens only the row groups that hold one.
 """
 
 from __future__ import annotations
 
-import re
-import time
+import hashlib
+import json
 import uuid
-from collections.abc import Sequence
 from dataclasses import replace
 from typing import NamedTuple
 
@@ -18,125 +19,223 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formlake.schemas import Table
+from formlake.scratch import ReservedFolder
 from formlake.warehouse.tables import CatalogTables, sql_text
 
+# The load that attached files count as.
+ATTACHED = 0
+
+# Each writer tries filters of many sizes, and keeps the smallest that errs for one id in a million.
+_FILE_OPTIONS = {
+    "parquet.enable.dictionary#id": "false",
+    "parquet.bloom.filter.enabled#id": "true",
+    "parquet.bloom.filter.fpp#id": "0.000001",
+    "parquet.bloom.filter.adaptive.enabled": "true",
+    "parquet.bloom.filter.candidates.number#id": "12",
+    "parquet.bloom.filter.max.bytes": str(8 << 20),
+    "parquet.block.row.count.limit": str(1 << 20),
+}
+
+# From about this many ids on, handing them to every file's reader costs more than reading the file's ids.
+PROBED_IDS = 5_000
+
+_NEWEST_LOAD = "formlake.newest_load"
+
 
-class _Parts(NamedTuple):
-    """What a view is made of. The view's own text is the only record of it, so a change takes a single step."""
+class Layout(NamedTuple):
+    """What a view is made of.
+
+    ``hidden`` loads are not yet, or no longer, part of the table. ``trimmed`` has pairs of a load and a size in bytes:
+    the smaller files of that load have been merged into a later one.
+    """
 
     store: str
     attached: bool = False
     edited: bool = False
+    hidden: tuple[int, ...] = ()
+    trimmed: tuple[tuple[int, int], ...] = ()
+
+
+class Version(NamedTuple):
+    """A table at one moment. As long as the store is the same, all that has changed since lies in later loads."""
+
+    store: str
+    load: int
 
 
 class LoadedTable:
     """The table ``table.name`` of ``catalog``."""
 
     def __init__(self, catalog: CatalogTables, table: Table):
-        self._catalog = catalog
+        self.catalog = catalog
+        self.name, self.columns = table.name, table.columns
         self._table = table
 
     @property
     def store(self) -> str:
         """The name of the Parquet table that holds the loads."""
-        return self._parts().store
-
-    def create(self, partition_by: Sequence[str] = (), bucketing: str = "", attach: str | None = None) -> None:
+        return self.state()[0].store
+
+    def state(self) -> tuple[Layout, int]:
+        """The layout of the view and the number of the newest load, both from the view's properties."""
+        details = self.catalog.details(self.name)
+        properties = details.get("table_properties", {})
+        described = properties.get(_layout_property(details.get("view_text", "")))
+        if described is None:
+            raise ValueError(f"{self.catalog.full_name(self.name)} was not defined by this version of the library")
+        layout = Layout(**json.loads(described))
+        # A load is hidden before it is written. Its number stays taken even if it never is.
+        return layout, max([int(properties.get(_NEWEST_LOAD, ATTACHED)), *layout.hidden])
+
+    def version(self) -> Version:
+        layout, newest = self.state()
+        return Version(layout.store, newest)
+
+    def create(self, bucketing: str = "", attach: str | None = None) -> None:
         """Create the table unless it exists. It starts with the Parquet data at ``attach``, which is only ever read."""
-        if self._catalog.exists(self._table.name):
+        if self.catalog.exists(self.name):
             return
-        parts = _Parts(self._new_name(), attached=attach is not None)
-        store = replace(self._table, name=parts.store, types={**self._table.types, "load_id": "bigint", "edit": "int"})
-        partitioning = ", ".join([*partition_by, "load_id", "edit"])
-        self._catalog.create_table(store, f"PARTITIONED BY ({partitioning}) {bucketing}")
+        layout = Layout(self._new_name(), attached=attach is not None)
+        store = replace(self._table, name=layout.store, types={**self._table.types, "load_id": "bigint", "edit": "int"})
+        options = ", ".join(f"'{name}' = '{value}'" for name, value in _FILE_OPTIONS.items())
+        self.catalog.create_table(store, f"OPTIONS ({options}) PARTITIONED BY (load_id, edit) {bucketing}")
         if attach:
             definition = f"({self._table.ddl}) USING parquet LOCATION {sql_text(attach)}"
-            self._catalog.spark.sql(f"CREATE TABLE {self._catalog.full_name(parts.store)}_attached {definition}")
-        self._publish(parts, "CREATE")
+            self.catalog.spark.sql(f"CREATE TABLE {self.catalog.full_name(layout.store)}_attached {definition}")
+        view, query = self.catalog.full_name(self.name), self._query(layout)
+        described = f"'{_layout_property(query)}' = {sql_text(json.dumps(layout._asdict()))}"
+        self.catalog.spark.sql(f"CREATE VIEW {view} TBLPROPERTIES ({described}) AS {query}")
 
     def drop(self) -> None:
-        if self._catalog.exists(self._table.name):
-            parts = self._parts()
-            self._catalog.spark.sql(f"DROP VIEW {self._catalog.full_name(self._table.name)}")
-            self._discard(parts)
+        """Unregister the view and all tables beneath it."""
+        self.catalog.spark.sql(f"DROP VIEW IF EXISTS {self.catalog.full_name(self.name)}")
+        self.drop_side_tables(in_use=None)
+
+    def drop_side_tables(self, in_use: Layout | None) -> None:
+        """Unregister the stores and attachments, also those of runs that died, which aren't ``in_use``."""
+        kept = {in_use.store, in_use.attached and f"{in_use.store}_attached"} if in_use else ()
+        for name in self.catalog.names(rf"{self.name}__[0-9a-f]{{8}}(_attached)?"):
+            if name not in kept:
+                self.catalog.drop_table(name, with_files=not name.endswith("_attached"))
 
     def append(self, rows: DataFrame, is_edit: Column | None = None) -> None:
         """Add ``rows`` as a new load. Where ``is_edit`` holds, they supersede the stored row with their id."""
-        parts = self._parts()
-        if is_edit is not None and not parts.edited:
-            self._publish(parts._replace(edited=True))
-        self._write(parts.store, rows, F.lit(False) if is_edit is None else is_edit)
+        layout, newest = self.state()
+        if is_edit is not None and not layout.edited:
+            self.publish(layout._replace(edited=True))
+        self.write(layout.store, rows, range(newest + 1, newest + 2), is_edit=is_edit)
+
+    def append_series(self, rows: DataFrame, loads: int, number: Column) -> None:
+        """Add ``rows`` as so many ``loads`` in one pass. ``number`` tells which of them, from 0, a row belongs to."""
+        layout, newest = self.state()
+        numbered = rows.withColumn("_number", number).hint("rebalance", "_number")
+        self.write(layout.store, numbered, range(newest + 1, newest + 1 + loads), F.col("_number"))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which may be computed from the table itself, its only content.
 
         Readers see the old rows until all new ones are written, also if the application dies.
         """
-        former, parts = self._parts(), _Parts(self._new_name())
-        self._catalog.create_like(parts.store, former.store)
+        (former, newest), layout = self.state(), Layout(self._new_name())
+        self.catalog.create_like(layout.store, former.store)
         try:
-            self._write(parts.store, rows, F.lit(False))
+            self.write(layout.store, rows, range(newest + 1, newest + 2))
         except BaseException:
-            self._discard(parts)
+            self.catalog.drop_table(layout.store)
             raise
-        self._publish(parts)
-        self._discard(former)
+        self.publish(layout)
+        self.drop_side_tables(in_use=layout)
 
-    def newest_load(self) -> int:
-        return self._newest_load(self.store)
+    def with_ids(self, ids: DataFrame) -> DataFrame:
+        """The rows whose ``id`` is in ``ids``, from all loads and exactly.
+
+        A few ids are pushed down to the Bloom filters. Many would hit most row groups anyway, and are joined to a scan.
+        """
+        rows = self.catalog.read(self.name)
+        if self.version().load != ATTACHED:
+            listed = ids.select("id").dropna().distinct().limit(PROBED_IDS + 1).toArrow()["id"].to_pylist()
+            if len(listed) <= PROBED_IDS:
+                return rows.where(f"id IN ({', '.join(map(sql_text, listed))})" if listed else "false")
+        return rows.join(ids.select("id"), "id", "left_semi")
 
     def loaded_after(self, load_id: int) -> DataFrame:
-        """The rows that later loads added or edited. No other file is listed or read."""
-        return self._catalog.read(self.store).where(F.col("load_id") > load_id).select(*self._table.columns)
+        """The current versions of the rows that later loads added or edited. No other file is listed or read."""
+        return self.rows(self.state()[0]._replace(attached=False), f"load_id > {load_id}")
 
     def as_of(self, load_id: int) -> DataFrame:
-        """The table as it was after a load."""
-        return self._catalog.spark.sql(self._query(self._parts(), f"load_id <= {load_id}"))
-
-    def _write(self, store: str, rows: DataFrame, is_edit: Column) -> None:
-        # Going by the clock, a load never lands in the folder that a crashed one has left half full.
-        load_id = max(self._newest_load(store) + 1, time.time_ns() // 1_000_000)
-        self._catalog.append(store, rows.withColumns({"load_id": F.lit(load_id), "edit": is_edit.cast("int")}))
-
-    def _newest_load(self, store: str) -> int:
-        partitions = self._catalog.spark.sql(f"SHOW PARTITIONS {self._catalog.full_name(store)}").collect()
-        return max((int(re.search(r"load_id=(\d+)", name)[1]) for (name,) in partitions), default=0)
-
-    def _query(self, parts: _Parts, of_loads: str = "true") -> str:
-        store, columns = self._catalog.full_name(parts.store), ", ".join(f"`{name}`" for name in self._table.columns)
-        versions = f"SELECT {columns}, load_id FROM {store} WHERE {of_loads}"
-        if parts.attached:
-            versions += f" UNION ALL SELECT {columns}, 0L FROM {store}_attached"
-        query = f"SELECT {columns} FROM ({versions}) AS stored"
-        if parts.edited:
-            edits = f"SELECT id, load_id FROM {store} WHERE edit = 1 AND {of_loads}"
+        """The table as it was after a load, provided that it hasn't been compacted or replaced since."""
+        return self.rows(self.state()[0], f"load_id <= {load_id}")
+
+    def rows(self, layout: Layout, of_loads: str = "true", origin: bool = False) -> DataFrame:
+        """What ``layout`` shows of some loads; with ``origin``, also ``load_id``, ``edit`` and ``file_bytes``."""
+        self.catalog.spark.catalog.refreshTable(self.catalog.full_name(layout.store))
+        return self.catalog.spark.sql(self._query(layout, of_loads, origin))
+
+    def write(
+        self, store: str, rows: DataFrame, loads: range, number: Column | int = 0, is_edit: Column | None = None
+    ) -> None:
+        """Write new ``loads``. Their numbers are taken first, so none is used again after a crash."""
+        self.catalog.set_properties(self.name, {_NEWEST_LOAD: str(loads.stop - 1)}, "VIEW")
+        folder = self.catalog.details(store)["location"]
+        for load in loads:
+            ReservedFolder(self.catalog.spark, f"{folder}/load_id={load}")
+        marks = {"load_id": F.lit(loads.start) + number, "edit": F.lit(0) if is_edit is None else is_edit.cast("int")}
+        self.catalog.append(store, rows.withColumns(marks))
+
+    def publish(self, layout: Layout) -> None:
+        """Switch the view to ``layout`` in one step.
+
+        A layout is filed under a digest of its query, so the one that is found always belongs to the current view.
+        """
+        view, query = self.catalog.full_name(self.name), self._query(layout)
+        former, key = map(_layout_property, (self.catalog.details(self.name)["view_text"], query))
+        self.catalog.set_properties(self.name, {key: json.dumps(layout._asdict())}, "VIEW")
+        self.catalog.spark.sql(f"ALTER VIEW {view} AS {query}")
+        if former != key:
+            self.catalog.spark.sql(f"ALTER VIEW {view} UNSET TBLPROPERTIES IF EXISTS ('{former}')")
+
+    def _query(self, layout: Layout, of_loads: str = "true", origin: bool = False) -> str:
+        store, columns = self.catalog.full_name(layout.store), ", ".join(f"`{name}`" for name in self.columns)
+        least_bytes = dict(layout.trimmed)
+
+        def select(source: str, marks: str, condition: str) -> str:
+            file = ", _metadata.file_size AS file_bytes" * origin
+            return f"SELECT {columns}, {marks}{file} FROM {source} WHERE {condition}"
+
+        def among(*loads: int) -> str:
+            return f"load_id IN ({', '.join(map(str, loads))})"
+
+        # A condition on loads and sizes prunes files only if it is a plain conjunction.
+        conditions = [f"NOT {among(ATTACHED, *layout.hidden, *least_bytes)}"]
+        for size in sorted({size for load, size in least_bytes.items() if load != ATTACHED}):
+            trimmed = (load for load in least_bytes if least_bytes[load] == size)
+            conditions.append(f"{among(*trimmed)} AND _metadata.file_size >= {size}")
+        parts = [select(store, "load_id, edit", f"{of_loads} AND {condition}") for condition in conditions]
+        if layout.attached:
+            condition = f"_metadata.file_size >= {least_bytes[ATTACHED]}" if ATTACHED in least_bytes else "true"
+            parts.append(select(f"{store}_attached", f"{ATTACHED}L, 0", condition))
+
+        query = f"SELECT {'*' if origin else columns} FROM ({' UNION ALL '.join(parts)}) AS stored"
+        if layout.edited:
+            shown = f"{of_loads} AND NOT {among(ATTACHED, *layout.hidden)}"
+            edits = f"SELECT id, load_id FROM {store} WHERE edit = 1 AND {shown}"
             query += f" ANTI JOIN ({edits}) AS edits ON edits.id = stored.id AND edits.load_id > stored.load_id"
         return query
 
-    def _publish(self, parts: _Parts, verb: str = "ALTER") -> None:
-        self._catalog.spark.sql(f"{verb} VIEW {self._catalog.full_name(self._table.name)} AS {self._query(parts)}")
-
-    def _parts(self) -> _Parts:
-        query = self._catalog.details(self._table.name)["view_text"]
-        store = re.search(f"{self._table.name}__[0-9a-f]{{8}}", query)[0]
-        return _Parts(store, attached=f"{store}_attached" in query, edited="ANTI JOIN" in query)
-
     def _new_name(self) -> str:
-        return f"{self._table.name}__{uuid.uuid4().hex[:8]}"
+        return f"{self.name}__{uuid.uuid4().hex[:8]}"
+
 
-    def _discard(self, parts: _Parts) -> None:
-        self._catalog.drop_table(parts.store)
-        if parts.attached:
-            # The table is external, so its files stay.
-            self._catalog.spark.sql(f"DROP TABLE {self._catalog.full_name(parts.store)}_attached")
+def _layout_property(query: str) -> str:
+    return f"formlake.layout.{hashlib.sha256(query.encode()).hexdigest()[:16]}"
 
 
 class Bookmark:
-    """The newest load of some tables at one moment. It tells old rows from new without a join."""
+    """The newest load of some tables at one moment. Until a compaction, it tells old rows from new without a join."""
 
     def __init__(self, tables: dict[str, LoadedTable]):
         self._tables = tables
-        self._loads = {name: table.newest_load() for name, table in tables.items()}
+        self._loads = {name: table.version().load for name, table in tables.items()}
 
     def before(self, name: str) -> DataFrame:
         return self._tables[name].as_of(self._loads[name])

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from formlake.functions.times import time_literal
 from formlake.operators import flatten, payloads
-from formlake.operators.cursors import Cursors, read_cursors, since
-from formlake.operators.relational import keys_among, union_all
+from formlake.operators.cursors import Cursors, since
+from formlake.operators.relational import union_all
 from formlake.scratch import Scratch
 from formlake.session import small_frame
 from formlake.warehouse.catalog import Warehouse
@@ -36,13 +36,13 @@ def run_schedule(warehouse: Warehouse, response_pages: DataFrame, full_read_on:
     run_date = F.col("fetched_at").cast("date").alias("run_date")
     dates = sorted(row.run_date for row in response_pages.select(run_date).distinct().collect())
     start = warehouse.bookmark(*_TABLES)
-    runs, last_landing, newest = [], None, read_cursors(warehouse.read("responses"))
+    runs, log_id, last_landing, newest = [], None, None, warehouse.cursors()
     with Scratch(warehouse.spark, "schedule") as scratch:
         items = scratch.keep(payloads.response_items(response_pages, payloads.ANSWER_TEXT))
         dated = {name: copies.select("*", run_date) for name, copies in flatten.candidates(items).items()}
         polled = scratch.keep_all(dated, "run_date")
         stored_before = scratch.keep_all(
-            {name: keys_among(warehouse.read(name), copies.select("id").distinct()) for name, copies in polled.items()}
+            {name: warehouse.with_ids(name, rows.select("id").distinct()).select("id") for name, rows in polled.items()}
         )
 
         for day in dates:
@@ -56,7 +56,7 @@ def run_schedule(warehouse: Warehouse, response_pages: DataFrame, full_read_on:
                 parts.append(best.join(stored, "id", "left").withColumn("table", F.lit(name)))
             batch = scratch.advance("batch", union_all(parts))
             fetched, added, newest_landed, newest = _add_new(warehouse, batch, newest)
-            log_id = warehouse.log_run(fetched, newest_landed)
+            log_id = warehouse.log_run(fetched, newest_landed, previous_id=log_id)
             last_landing = newest_landed or last_landing
             counts = [counted[name] for counted in (fetched, added) for name in ("responses", "answers")]
             runs.append((day, log_id, full_read, cursors.landed, cursors.submitted, *counts, last_landing))
@@ -73,12 +73,13 @@ def _add_new(
     """
     fetched = {name: F.col("table") == name for name in _TABLES}
     new = {name: of_table & F.isnull("stored") for name, of_table in fetched.items()}
-    for name in _TABLES:
-        warehouse.append(name, batch.where(new[name]))
     counters = [F.struct(*(F.count_if(picks[name]).alias(name) for name in _TABLES)) for picks in (fetched, new)]
     moved = [
         F.greatest(F.max(F.when(new["responses"], F.col(time))), time_literal(getattr(cursors, time)))
         for time in ("landed", "submitted")
     ]
     sizes, added, newest_landed, *newest = batch.agg(*counters, F.max("landed"), *moved).first()
+    for name in _TABLES:
+        if added[name]:
+            warehouse.append(name, batch.where(new[name]))
     return sizes.asDict(), added.asDict(), newest_landed, Cursors(*newest)

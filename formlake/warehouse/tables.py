@@ -8,6 +8,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import cached_property, partial
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,7 +20,9 @@ from formlake.session import apply_defaults, in_parallel
 
 def sql_text(text: str) -> str:
     """``text`` as a quoted literal, for the statements that take no parameters."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    # Spark would fill in a variable here, even between quotes.
+    return "'" + escaped.replace("${", "\\u0024{") + "'"
 
 
 class CatalogTables:
@@ -40,7 +43,7 @@ class CatalogTables:
 
     @cached_property
     def location(self) -> str:
-        return self.spark.catalog.getDatabase(self.database).locationUri
+        return unquote(self.spark.catalog.getDatabase(self.database).locationUri)
 
     def full_name(self, name: str) -> str:
         return f"{self.database}.{self.prefix}{name}"
@@ -52,6 +55,22 @@ class CatalogTables:
         """The catalog's entry for a table or one of its partitions: ``location``, ``columns`` and so on."""
         return self._describe(f"{self.full_name(name)} {partition}")
 
+    def names(self, pattern: str) -> list[str]:
+        """The tables and views whose name, without the prefix, matches the regular expression ``pattern``."""
+        listed = self.spark.sql(f"SHOW TABLES IN {self.database}").collect()
+        wanted = re.compile(f"(?i:{self.prefix})({pattern})")
+        return [match[1] for row in listed if not row.isTemporary and (match := wanted.fullmatch(row.tableName))]
+
+    def partitions(self, name: str) -> list[str]:
+        return [partition for (partition,) in self.spark.sql(f"SHOW PARTITIONS {self.full_name(name)}").collect()]
+
+    def properties(self, name: str) -> dict[str, str]:
+        return self.details(name).get("table_properties", {})
+
+    def set_properties(self, name: str, values: Mapping[str, str], kind: str = "TABLE") -> None:
+        listed = ", ".join(f"{sql_text(key)} = {sql_text(value)}" for key, value in values.items())
+        self.spark.sql(f"ALTER {kind} {self.full_name(name)} SET TBLPROPERTIES ({listed})")
+
     def create_database(self, location: str | None = None) -> None:
         place = "" if location is None else f"LOCATION {sql_text(location)}"
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} {place}")
@@ -59,20 +78,29 @@ class CatalogTables:
     def create_table(self, table: Table, layout: str = "") -> None:
         """Create a table unless it exists. ``layout`` is a partitioning or bucketing clause."""
         if not self.exists(table.name):
-            with self._new_folder(table.name) as place:
-                definition = f"({table.ddl}) USING parquet {layout} {place}"
+            with self._new_folder(table.name) as folder:
+                definition = f"({table.ddl}) USING parquet {layout} LOCATION {sql_text(folder)}"
                 self.spark.sql(f"CREATE TABLE {self.full_name(table.name)} {definition}")
 
     def create_like(self, name: str, model: str) -> None:
         """Create an empty table with the columns and layout of another."""
-        with self._new_folder(name) as place:
-            self.spark.sql(f"CREATE TABLE {self.full_name(name)} LIKE {self.full_name(model)} {place}")
+        with self._new_folder(name) as folder:
+            definition = f"LIKE {self.full_name(model)} LOCATION {sql_text(folder)}"
+            self.spark.sql(f"CREATE TABLE {self.full_name(name)} {definition}")
 
-    def drop_table(self, name: str) -> None:
+    def drop_table(self, name: str, with_files: bool = True) -> None:
+        """Unregister a table. Its files go only if this application made their folder."""
         if self.exists(name):
             folder = self.details(name)["location"]
             self.spark.sql(f"DROP TABLE {self.full_name(name)}")
-            OwnFolder.release(folder)
+            if with_files:
+                OwnFolder.release(folder)
+
+    def drop_partitions(self, name: str, partitions: Sequence[str]) -> None:
+        """Unregister those of ``partitions``, such as ``"part = 3"``, that exist. Their files stay."""
+        if partitions:
+            listed = ", ".join(f"PARTITION ({partition})" for partition in partitions)
+            self.spark.sql(f"ALTER TABLE {self.full_name(name)} DROP IF EXISTS {listed}")
 
     def read(self, name: str) -> DataFrame:
         """The table, including what other sessions have written to it."""
@@ -99,22 +127,42 @@ class CatalogTables:
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make ``rows``, which may be computed from the table itself, its only content.
 
-        They are written through a side table to a new folder, and the table is then pointed there in
-        one step. Until that step readers see the old rows, also if the application dies.
+        They are written to a new folder, and the table, which must be neither partitioned nor bucketed, is then
+        pointed there in one step. Until that step readers see the old rows, also if the application dies.
         """
         self.create_table(Table(name, dict(rows.dtypes)))
-        side_name, former = f"{name}__next", self.details(name)["location"]
-        table, side = self.full_name(name), self.full_name(side_name)
-        self.spark.sql(f"DROP TABLE IF EXISTS {side}")
-        with self._new_folder(name) as place:
-            self.spark.sql(f"CREATE TABLE {side} LIKE {table} {place}")
-            try:
-                self.append(side_name, rows)
-            finally:
-                self.spark.sql(f"DROP TABLE {side}")
-        self.spark.sql(f"ALTER TABLE {table} SET {place}")
+        table, former = self.full_name(name), self.details(name)["location"]
+        with self._new_folder(name) as folder:
+            stored = self.spark.table(table)
+            rows.select(*stored.columns).to(stored.schema).write.mode("append").parquet(folder)
+        self.spark.sql(f"ALTER TABLE {table} SET LOCATION {sql_text(folder)}")
         OwnFolder.release(former)
 
+    def replace_partitions(self, name: str, column: str, values: Sequence[int], rows: DataFrame) -> None:
+        """Make ``rows`` the only content of their partitions, and of those whose ``column`` is among ``values``.
+
+        It is a dynamic partition overwrite that deletes nothing first. The rows go to a new folder, and only then is
+        each partition pointed there, in one step. The other partitions are untouched.
+        """
+        table, stored = self.full_name(name), set(self.partitions(name))
+        folder = OwnFolder(self.spark, self.details(name)["location"], "partitions")
+        rows.write.partitionBy(column).mode("append").parquet(folder.path)
+        written = {part.path.rpartition("/")[2]: part.path for part in folder.parts()}
+        if new := [f"PARTITION ({part}) LOCATION {sql_text(written[part])}" for part in written.keys() - stored]:
+            self.spark.sql(f"ALTER TABLE {table} ADD {' '.join(new)}")
+        for part in sorted(stored & {*written, *(f"{column}={value}" for value in values)}):
+            former = self.details(name, f"PARTITION ({part})")["location"]
+            if part in written:
+                self.spark.sql(f"ALTER TABLE {table} PARTITION ({part}) SET LOCATION {sql_text(written[part])}")
+            else:
+                self.drop_partitions(name, [part])
+            OwnFolder.release(former)
+
+    def unused_files(self, name: str) -> list[str]:
+        """The files in the folder of a partitioned table that belong to none of its partitions any more."""
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        return sorted(set(reader.load(self.details(name)["location"]).inputFiles()) - set(self.read(name).inputFiles()))
+
     def unused_folders(self) -> list[str]:
         """The folders that replaced tables and failed runs have left, for their owner to delete."""
         listed = self.spark.sql(f"SHOW TABLES IN {self.database}").where("NOT isTemporary").collect()
@@ -127,10 +175,10 @@ class CatalogTables:
 
     @contextmanager
     def _new_folder(self, name: str) -> Iterator[str]:
-        """The ``LOCATION`` clause for a new folder of a table, which is removed if the block fails."""
+        """The path of a new folder for a table, which is removed if the block fails."""
         folder = OwnFolder(self.spark, self.location, self.prefix + name)
         try:
-            yield f"LOCATION {sql_text(folder.path)}"
+            yield folder.path
         except BaseException:
             folder.remove()
             raise
