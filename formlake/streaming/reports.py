@@ -12,10 +12,10 @@ from formlake.functions.scores import COUNTS, count_buckets, net_promoter_score,
 from formlake.operators import conversion, nps
 from formlake.operators.answers import answers_with_item, responses_with_form
 from formlake.operators.relational import union_all
-from formlake.schemas import ANSWERS, RESPONSES, Table, Tables
+from formlake.schemas import ANSWERS, Table, Tables
 from formlake.scratch import Scratch
 from formlake.session import in_parallel
-from formlake.streaming.sinks import BatchTable, History, KeyedTable, for_each_batch
+from formlake.streaming.sinks import BatchTable, KeyedTable, for_each_batch
 from formlake.warehouse.catalog import Warehouse
 
 CURRENT_NPS = Table(
@@ -56,11 +56,10 @@ WIDE_ANSWERS = Table(
     },
 )
 
-_ARRIVED_RESPONSES = Table(
-    "wide_answers_responses",
-    {name: RESPONSES.types[name] for name in ("id", "form", "ip_address", "landed", "submitted")},
-)
-_WAITING_ANSWERS = Table("wide_answers_waiting", ANSWERS.types)
+# A row without an id notes that its response has arrived.
+_WAITING_ANSWERS = Table("wide_answers_waiting", {**ANSWERS.types, "since": "bigint"})
+
+_VISIT = ("form", "ip_address", "landed", "submitted")
 
 
 def keep_daily_conversion(
@@ -106,38 +105,56 @@ def keep_wide_answers(
     answers: DataFrame,
     checkpoint: str,
     every: str | None = None,
-    shards: int = 16,
     compact_every: int = 100,
 ) -> StreamingQuery:
     """Append each answer to ``wide_answers`` once both it and its response have arrived.
 
-    Each stream must deliver an id only once. A stream-stream join without a watermark would hold
-    every answer for ever. Here only the responses are remembered, and the answers that have to wait.
-    Each is written once, into one of ``shards``; choose more of them the larger the history is against
-    a batch. Every ``compact_every`` batches, the files are merged and answers that wait no more are dropped.
+    Each stream must deliver an id only once. A stream-stream join without a watermark would hold every answer for
+    ever. Here Spark's state store holds one slim row per response, and a batch fetches those of its own keys.
+
+    Answers that come before their response wait in a table, so that no state row grows, however many they are. The
+    state tells in which batches they came. That table is read only when such a response arrives, and only for those
+    batches. Every ``compact_every`` batches, the files are merged and answers that wait no more are dropped.
     """
-    arrived = History(warehouse, _ARRIVED_RESPONSES, "id", shards)
-    waiting = History(warehouse, _WAITING_ANSWERS, "response", shards)
-    wide = BatchTable(warehouse, WIDE_ANSWERS)
+    warehouse.create_table(_WAITING_ANSWERS)
+    wide, waiting = BatchTable(warehouse, WIDE_ANSWERS), _WAITING_ANSWERS.name
 
     def match(both: DataFrame, batch_id: int) -> None:
         with Scratch(warehouse.spark, "wide-answers") as scratch:
             both = scratch.keep(both)
-            new_responses = both.where("is_response").select(*_ARRIVED_RESPONSES.columns)
-            new_answers = both.where("NOT is_response").select(*ANSWERS.columns)
-            partners = new_responses.unionByName(scratch.keep(arrived.find(new_answers.select("response"), batch_id)))
-            open_answers = new_answers.unionByName(waiting.find(new_responses.select("id"), batch_id))
-            matched = answers_with_item(open_answers, at_rest.form_items).join(
-                responses_with_form(partners, at_rest.forms), "response_id"
-            )
-            unmatched = new_answers.join(partners.selectExpr("id AS response"), "response", "left_anti")
-            writes = {arrived.add: new_responses, waiting.add: unmatched, wide.write: matched}
-            in_parallel(warehouse.spark, (partial(write, rows, batch_id) for write, rows in writes.items()))
+            new_answers = both.where(F.isnotnull("since")).select(*_WAITING_ANSWERS.columns)
+            arrived = both.where(F.isnotnull("visit"))
+            awaited = arrived.where("arrived_at = now AND (first_answer != now OR last_answer != now)")
+            first, last = awaited.agg(F.min("first_answer"), F.max("last_answer")).first()
+            open_answers = new_answers
+            if first is not None:
+                candidates = warehouse.read(waiting).where(F.col("since").between(first, last))
+                # A batch that was run twice has added its rows twice.
+                open_answers = open_answers.unionByName(candidates.join(awaited, "response", "left_semi").distinct())
+            partners = responses_with_form(arrived.selectExpr("response AS id", "visit.*"), at_rest.forms)
+            matched = answers_with_item(open_answers, at_rest.form_items).join(partners, "response_id")
+            notes = union_all([new_answers.join(arrived, "response", "left_anti"), awaited.select("response")])
+            writes = partial(wide.write, matched, batch_id), partial(warehouse.append, waiting, notes.hint("rebalance"))
+            in_parallel(warehouse.spark, writes)
         if batch_id and batch_id % compact_every == 0:
-            # This batch may yet be run again, so the answers that it has just matched have to stay.
-            waiting.compact(settled_keys=arrived.before(batch_id).select("id"))
-            arrived.compact()
+            # If this batch is run again, its result is stored already and needs none of the rows that go here.
+            rows = warehouse.read(waiting)
+            unsettled = rows.join(rows.where(F.isnull("id")), "response", "left_anti")
+            warehouse.replace(waiting, unsettled.sort("since", "id"))
             wide.compact()
 
-    tagged = [responses.withColumn("is_response", F.lit(True)), answers.withColumn("is_response", F.lit(False))]
-    return for_each_batch(union_all(tagged), match, checkpoint, every)
+    # The time of a batch is kept in the checkpoint, so it is the same when the batch is run again.
+    now = F.unix_micros(F.current_timestamp())
+    dated = answers.select(*ANSWERS.columns, now.alias("since"))
+    visits = responses.select(F.col("id").alias("response"), F.struct(*_VISIT).alias("visit"), now.alias("arrived_at"))
+    states = (
+        union_all([visits, dated.select("response", "since")])
+        .groupBy("response")
+        .agg(
+            F.max("visit").alias("visit"),
+            F.min("arrived_at").alias("arrived_at"),
+            F.min("since").alias("first_answer"),
+            F.max("since").alias("last_answer"),
+        )
+    )
+    return for_each_batch(union_all([states.withColumn("now", now), dated]), match, checkpoint, every, "update")

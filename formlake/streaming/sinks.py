@@ -19,7 +19,6 @@ from formlake.schemas import Table
 from formlake.scratch import OwnFolder, subfolders
 from formlake.session import apply_defaults
 from formlake.warehouse.catalog import Warehouse
-from formlake.warehouse.loads import LoadedTable
 from formlake.warehouse.tables import sql_text
 
 # Without a watermark, state grows with the data and doesn't belong on the executors' heaps.
@@ -99,45 +98,6 @@ class KeyedTable:
         return last_per_key(versions, self._keys, ["batch_id"])
 
 
-class History:
-    """Rows that later batches look up by ``key``.
-
-    They are partitioned by a hash of the key, so a lookup reads only the shards of its own keys. The number of
-    ``shards`` must stay the same for the life of the table.
-    """
-
-    def __init__(self, warehouse: Warehouse, table: Table, key: str, shards: int):
-        self._warehouse = warehouse
-        self._table = table
-        self._key = key
-        self._shard = F.pmod(F.xxhash64(key), F.lit(shards)).cast("int")
-        stamped = replace(table, types={**table.types, "batch_id": "bigint", "shard": "int"})
-        self._loads = LoadedTable(warehouse, stamped)
-        self._loads.create(partition_by=["shard"])
-
-    def add(self, rows: DataFrame, batch_id: int) -> None:
-        """A batch that is run again adds its rows again; they are read only once."""
-        stamped = rows.withColumns({"batch_id": F.lit(batch_id), "shard": self._shard})
-        self._loads.append(stamped.hint("rebalance", "shard"))
-
-    def before(self, batch_id: int) -> DataFrame:
-        return self._warehouse.read(self._table.name).where(F.col("batch_id") < batch_id)
-
-    def find(self, keys: DataFrame, batch_id: int) -> DataFrame:
-        """The rows of the batches before ``batch_id`` whose key is in the only column of ``keys``."""
-        keys = keys.toDF(self._key)
-        (shards,) = keys.agg(F.collect_set(self._shard)).first()
-        nearby = self.before(batch_id).where(F.col("shard").isin(shards))
-        return nearby.join(keys.distinct(), self._key, "left_semi").select(*self._table.columns).distinct()
-
-    def compact(self, settled_keys: DataFrame | None = None) -> None:
-        """Merge the files of all batches into few per shard, leaving out the rows with ``settled_keys``."""
-        rows = self._warehouse.read(self._table.name)
-        if settled_keys is not None:
-            rows = rows.join(settled_keys.toDF(self._key), self._key, "left_anti")
-        self._loads.replace(rows.hint("rebalance", "shard"))
-
-
 class BatchTable:
     """An append-only table in which a batch appears only once it is complete.
 

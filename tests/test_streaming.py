@@ -7,7 +7,6 @@ from urllib.parse import urlsplit
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from formlake.schemas import ANSWERS, FORM_ITEMS, FORMS, RESPONSE_PAGES, RESPONSES, Table, Tables
 from formlake.streaming import ingest, reports, sinks
@@ -144,19 +143,24 @@ def test_a_repeated_batch_is_stored_once(spark):
     assert stored(warehouse, "counts", "n") == [(10,), (11,)]
 
 
-def test_a_small_batch_reads_only_its_own_shard_of_the_history(spark):
-    warehouse, numbers = Warehouse.trial(spark), Table("numbers", {"id": "bigint"})
-    history = sinks.History(warehouse, numbers, "id", shards=4)
-    for batch_id in (0, 1, 1):
-        history.add(spark.range(100 * batch_id, 100 * batch_id + 100), batch_id)
-    history.compact()
-    files = dict(warehouse.read("numbers").select("id", F.input_file_name()).collect())
-    assert len(set(files.values())) == 4
-    # Damaged on purpose: reading any other shard would now fail.
-    for other in set(files.values()) - {files[107]}:
-        Path(urlsplit(other).path).write_bytes(b"not parquet")
-    assert [row.id for row in history.find(spark.range(107, 108), 2).collect()] == [107]
-    assert history.find(spark.range(107, 108), 1).isEmpty()
+def test_a_batch_of_a_thousand_keys_touches_only_their_state(spark, tmp_path, at_rest, monkeypatch):
+    warehouse = Warehouse.trial(spark)
+    responses, answers = Inbox(spark, RESPONSES, tmp_path), Inbox(spark, ANSWERS, tmp_path)
+
+    def run():
+        query = reports.keep_wide_answers(warehouse, at_rest, responses.stream, answers.stream, str(tmp_path / "state"))
+        query.awaitTermination()
+        return query.lastProgress.stateOperators[0]
+
+    responses.deliver(*({"id": str(number), "form": "F1"} for number in range(20_000)))
+    answers.deliver(answer("waits", "never", "1"))
+    run()
+    answers.deliver(*(answer(f"a{number}", str(20 * number), "1") for number in range(1_000)))
+    with monkeypatch.context() as patch:
+        patch.setattr(warehouse, "read", lambda name: pytest.fail(f"The batch has read {name}"))
+        state = run()
+    assert (state.numRowsUpdated, state.numRowsTotal) == (1_000, 20_001)
+    assert stored(warehouse, "wide_answers", "response_id") == sorted((str(20 * number),) for number in range(1_000))
 
 
 def test_compaction_keeps_what_a_repeated_batch_starts_from(spark):
