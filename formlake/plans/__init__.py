@@ -13,7 +13,18 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-MODULES = ("syncs", "extraction", "scores", "visits", "answers", "maintenance", "audits", "streams", "predictions")
+MODULES = (
+    "syncs",
+    "extraction",
+    "scores",
+    "visits",
+    "answers",
+    "maintenance",
+    "databases",
+    "audits",
+    "streams",
+    "predictions",
+)
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
