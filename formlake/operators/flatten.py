@@ -68,10 +68,15 @@ def forms(listings: DataFrame, definitions: DataFrame) -> DataFrame:
 
 
 def form_items(definitions: DataFrame, key: KeyScheme = long_key) -> DataFrame:
-    """The items of each form's current definition, numbered from 0.
+    """The items of each form's current definition. Copied forms share field ids, which go to the smallest form id."""
+    items = defined_items(_current(definitions, "hidden", "fields"), key)
+    return first_per_key(items.select(*FORM_ITEMS.columns), ["id"], ["form", "position"])
+
+
+def defined_items(definitions: DataFrame, key: KeyScheme = long_key) -> DataFrame:
+    """The items of each of ``definitions``, numbered from 0, with the definition's other columns.
 
     Hidden fields come first, then each field followed by its children; deeper levels are ignored.
-    Copied forms share field ids, which go to the smallest form id.
     """
     parts = ("hidden_name", "id", "parent_id", "name", "parent_name", "type", "title", "description")
 
@@ -97,14 +102,14 @@ def form_items(definitions: DataFrame, key: KeyScheme = long_key) -> DataFrame:
         F.flatten(F.transform(_or_empty(F.col("fields")), family)),
     )
     hidden_id = key(hidden_item_text(F.col("form"), F.col("hidden_name")))
-    items = (
-        _current(definitions, "hidden", "fields")
-        .select("form", F.posexplode(in_order).alias("position", "item"))
-        .select("form", "position", "item.*")
+    carried = definitions.drop("hidden", "fields").columns
+    return (
+        definitions.select(*carried, F.posexplode(in_order).alias("position", "item"))
+        .select(*carried, "position", "item.*")
         .where(F.coalesce("id", "hidden_name").isNotNull())
         .withColumn("id", F.coalesce("id", hidden_id))
+        .drop("hidden_name")
     )
-    return first_per_key(items.select(*FORM_ITEMS.columns), ["id"], ["form", "position"])
 
 
 def copy_order(latest: bool = False) -> Column:

@@ -56,7 +56,7 @@ def rows_at(rows: DataFrame, key: str, slices: Sequence[range], name: str) -> Da
 
 
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], slot: Column, order: Sequence[str], value: str, name: str
+    rows: DataFrame, keys: Sequence[str], slot: Column, order: Sequence[Column | str], value: str, name: str
 ) -> DataFrame:
     """Add as ``name`` the ``value`` of the row before, within ``keys`` in ``order``: a ``lag``.
 
