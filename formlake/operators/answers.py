@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -144,7 +146,7 @@ def user_ids(answers: DataFrame, form_items: DataFrame) -> DataFrame:
     )
 
 
-def picked_options(answers: DataFrame) -> DataFrame:
+def picked_options(answers: DataFrame, keys: Sequence[str] = ("form", "field", "response")) -> DataFrame:
     """One row per option picked in a choice answer; picking none gives a null ``option_id``.
 
     Only a JSON string is a ``label``. Choices that are stored as flat labels carry no option ids and are left out.
@@ -155,7 +157,7 @@ def picked_options(answers: DataFrame) -> DataFrame:
         .where(F.col("options").isNotNull())
         .withColumn("is_text", members_are_strings(F.col("answer")))
         .select("*", F.posexplode_outer("options").alias("place", "option_id", "value"))
-        .selectExpr("form", "field", "response", "option_id", "if(get(is_text, place), value, NULL) AS label")
+        .selectExpr(*keys, "option_id", "if(get(is_text, place), value, NULL) AS label")
     )
 
 

@@ -8,15 +8,17 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formlake.operators import nps
+from formlake.operators import choices, nps, payloads
+from formlake.operators.item_history import item_versions
 from formlake.operators.quality import screen
-from formlake.operators.relational import absent_from, first_per_key, last_per_key, names_where
+from formlake.operators.relational import first_per_key, last_per_key, names_where
 from formlake.schemas import ANSWERS, RESPONSES, Table
 from formlake.scratch import Scratch
 from formlake.session import in_parallel
 from formlake.warehouse.catalog import Warehouse
 
 STORED_NPS_DAILY = "nps_daily_mv"
+ITEM_HISTORY = "form_item_history"
 
 
 def insert_staged(warehouse: Warehouse, table: Table, staged: DataFrame) -> int:
@@ -29,13 +31,20 @@ def insert_staged(warehouse: Warehouse, table: Table, staged: DataFrame) -> int:
     with Scratch(warehouse.spark, "insert") as scratch:
 
         def insert() -> int:
-            new = absent_from(scratch.keep(earliest), warehouse.read(table.name))
+            rows = scratch.keep(earliest)
+            new = rows.join(warehouse.with_ids(table.name, rows).select("id"), "id", "left_anti")
             return warehouse.append_and_count(table.name, new)
 
         added, _ = in_parallel(warehouse.spark, [insert, partial(warehouse.quarantine, findings)])
     return added
 
 
+def insert_staged_batch(warehouse: Warehouse, responses: DataFrame, answers: DataFrame) -> None:
+    """Add the new staged answers and then the responses, which move the cursors."""
+    insert_staged(warehouse, ANSWERS, answers)
+    insert_staged(warehouse, RESPONSES, responses)
+
+
 def upsert(warehouse: Warehouse, name: str, incoming: DataFrame, optional: Collection[str] = ()) -> DataFrame:
     """Insert the ``incoming`` rows, one per id, or let them replace the stored row.
 
@@ -55,7 +64,7 @@ def upsert(warehouse: Warehouse, name: str, incoming: DataFrame, optional: Colle
     differing = names_where({column: ~new[column].eqNullSafe(old[column]) for column in stored.columns})
     changed_columns = F.when(replaces, F.array_join(differing, ","))
 
-    counterparts = stored.join(incoming, "id", "left_semi").select("id", row.alias("old"))
+    counterparts = warehouse.with_ids(name, incoming).select("id", row.alias("old"))
     pairs = incoming.select("id", row.alias("given")).join(counterparts, "id", "left")
     pairs = pairs.withColumn("new", F.struct(*merged))
     decisions = pairs.select("new.*", action.alias("action"), changed_columns.alias("changed_columns"))
@@ -81,6 +90,38 @@ def upsert_staged_responses(warehouse: Warehouse, staged: DataFrame) -> DataFram
     return decisions
 
 
+def backfill_by_day(warehouse: Warehouse, responses: DataFrame, answers: DataFrame) -> None:
+    """Store existing responses and answers as daily syncs would have: in one load for each date of landing.
+
+    An answer goes by the date of its response, and the rows that have none form one more load. Nothing is checked.
+    """
+    dated = responses.withColumn("day", F.col("landed").cast("date"))
+    days = sorted(day for (day,) in dated.select("day").dropna().distinct().collect())
+    number = F.coalesce(F.array_position(F.lit(days).cast("array<date>"), F.col("day")), F.lit(0))
+    day_of_response = dated.selectExpr("id AS response", "day")
+    tables = {"responses": dated, "answers": answers.join(day_of_response, "response", "left")}
+    loads = (partial(warehouse.data[name].append_series, rows, len(days) + 1, number) for name, rows in tables.items())
+    in_parallel(warehouse.spark, loads)
+
+
+def migrate_choices(warehouse: Warehouse) -> DataFrame:
+    """Convert the old choice answers that have one clear reading, and return :func:`choices.resolve_old_choices`.
+
+    Only the converted rows are written, as one load of edits. They teach no new label, so a rerun converts nothing.
+    """
+    resolved = choices.resolve_old_choices(warehouse.read("answers"))
+    converted = resolved.where(F.col("outcome") == choices.CONVERTED)
+    if not converted.isEmpty():
+        warehouse.data["answers"].append(converted, is_edit=F.lit(True))
+    return resolved
+
+
+def store_item_history(warehouse: Warehouse, form_definitions: DataFrame) -> None:
+    """Build ``form_item_history`` from the stored items and all recorded definitions, and swap it in once complete."""
+    versions = item_versions(warehouse.read("form_items"), payloads.form_definitions(form_definitions))
+    warehouse.replace(ITEM_HISTORY, versions)
+
+
 def store_nps_daily(warehouse: Warehouse) -> None:
     """Build the stored copy of the NPS time series, and swap it in once it is complete."""
     warehouse.replace(STORED_NPS_DAILY, nps.daily(warehouse.tables()))
@@ -91,8 +132,7 @@ def load_staged_batch(warehouse: Warehouse, responses: DataFrame, answers: DataF
 
     The copy is rebuilt whole, since one late answer changes all later running values.
     """
-    insert_staged(warehouse, ANSWERS, answers)
-    insert_staged(warehouse, RESPONSES, responses)
+    insert_staged_batch(warehouse, responses, answers)
     if answers.isEmpty():
         return False
     store_nps_daily(warehouse)
