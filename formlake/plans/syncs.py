@@ -2,24 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from formlake.operators.overview import overview
 from formlake.operators.relational import union_all
-from formlake.schemas import Tables, form_column
+from formlake.schemas import ANSWERS, RESPONSES, Tables, form_column
 from formlake.scratch import Scratch
 from formlake.session import small_frame
 from formlake.sources.folder import TableFolder
+from formlake.streaming.ingest import sync_forms
 from formlake.warehouse.catalog import STORED_TABLES, VIEWS, Warehouse
+from formlake.warehouse.retry import retry_quarantined, waiting_rows
 from formlake.warehouse.schedule import run_schedule
 from formlake.warehouse.sync import overwrite_with_snapshot, sync
 
-# The column that best tells a reader what a row of each table is about.
-_CONTENT = {"forms": "title", "form_items": "title", "responses": "agent", "answers": "answer"}
-
 
 class _PlannedStop(Exception):
     """Ends the first run of the recovery drill."""
@@ -31,20 +30,6 @@ def _trial_over(spark: SparkSession, folder: str) -> Warehouse:
     return Warehouse.trial(spark, {"synclog": source.read("sync_log")}, attach=source.paths())
 
 
-def _overview(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The rows of the four tables in one list."""
-    return union_all(
-        rows.select(
-            F.lit(name).alias("table_name"),
-            "id",
-            F.col(form_column(name)).alias("form"),
-            F.col(_CONTENT[name]).alias("content"),
-            *(("landed", "submitted") if name == "responses" else ()),
-        )
-        for name, rows in tables.items()
-    )
-
-
 def create_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Create the tables and views, fill them and create them again; count their rows both times.
 
@@ -71,14 +56,14 @@ def first_sync(spark: SparkSession, folder: str) -> DataFrame:
     """Fill an empty warehouse from the replies, verify the load and list every stored row."""
     warehouse = Warehouse.trial(spark)
     sync(spark, folder, warehouse, restart=True, verify=True)
-    return _overview(warehouse.tables().by_name())
+    return overview(warehouse.tables().by_name())
 
 
 def _rows_added_by_sync(spark: SparkSession, folder: str, cursors_per_form: bool) -> DataFrame:
     warehouse = _trial_over(spark, folder)
     start = warehouse.bookmark(*Tables._fields)
     sync(spark, folder, warehouse.database, warehouse.prefix, cursors_per_form=cursors_per_form)
-    return _overview({name: start.added(name) for name in Tables._fields})
+    return overview({name: start.added(name) for name in Tables._fields})
 
 
 def incremental_sync(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,7 +103,7 @@ def updating_sync(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = _trial_over(spark, folder)
     start = warehouse.bookmark(*Tables._fields)
     sync(spark, folder, warehouse, update=True)
-    return _overview({name: start.added(name) for name in Tables._fields})
+    return overview({name: start.added(name) for name in Tables._fields})
 
 
 def set_aside_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,6 +113,27 @@ def set_aside_rows(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read("quarantine").select("source", "source_id", "item_index", "reason")
 
 
+def retry_quarantined_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Load responses before their forms and questions, then those, and retry what had to wait.
+
+    Lists each row that was set aside, with what it lacked as ``reason`` and, unless it was added, ``still_missing``.
+    """
+    source, warehouse = TableFolder(spark, folder), _trial_over(spark, folder)
+
+    def waiting(name: str) -> DataFrame:
+        rows = overview({table.name: waiting_rows(warehouse, table) for table in (RESPONSES, ANSWERS)}, "reason")
+        return rows.withColumn("reason", F.substring_index("reason", "_", -1)).withColumnRenamed("reason", name)
+
+    sync(spark, source, warehouse, restart=True, responses_only=True)
+    reasons = Scratch(spark, "reasons").keep(waiting("reason").select("table_name", "id", "reason"))
+    sync_forms(warehouse, source.read("form_list_pages"), source.read("form_definitions"))
+    start = warehouse.bookmark("responses", "answers")
+    retry_quarantined(warehouse)
+    released = overview({name: start.added(name) for name in ("responses", "answers")})
+    outcomes = union_all([released, waiting("still_missing")]).join(reasons, ["table_name", "id"])
+    return outcomes.select("table_name", "id", "form", "content", "reason", "still_missing")
+
+
 def dry_run_sync(spark: SparkSession, folder: str) -> DataFrame:
     """One row with the cursors, the batch sizes and the newest landing of a sync that writes nothing."""
     source = TableFolder(spark, folder)
