@@ -64,6 +64,12 @@ def is_object(text: Column) -> Column:
     return _parse_whole(text, f"struct<{_END}: string>").isNotNull()
 
 
+def is_value(text: Column) -> Column:
+    """Whether all of ``text`` is one valid JSON value of any kind. Nothing else fits both a member and a list."""
+    as_member, as_list = (F.concat(F.lit(left), text, F.lit(right)) for left, right in (('{"":', "}"), ('{"":[', "]}")))
+    return is_object(as_member) & is_object(as_list)
+
+
 def protect_numerals(text: Column) -> Column:
     """Box each number that parsing might respell, such as ``1.50`` or ``1e3``, as quoted text.
 
