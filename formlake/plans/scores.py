@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from formlake.operators import nps, nps_breakdowns
+from formlake.operators import nps, nps_breakdowns, shifts
 from formlake.schemas import Tables
 from formlake.sources.folder import TableFolder
 
@@ -75,3 +75,8 @@ def nps_bucket_moves(spark: SparkSession, folder: str) -> DataFrame:
 def score_correlations(spark: SparkSession, folder: str) -> DataFrame:
     """Which numeric questions of a form move together, to find the ratings behind a score."""
     return nps_breakdowns.score_correlations(TableFolder(spark, folder).tables())
+
+
+def nps_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """The months in which a question's NPS really moved, told from chance across all questions."""
+    return shifts.nps_shifts(TableFolder(spark, folder).tables())
