@@ -7,24 +7,33 @@ import logging
 import os
 from collections.abc import Sequence
 from datetime import timedelta
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
 from formlake import plans
-from formlake.schemas import DATA_TABLES
+from formlake.schemas import DATA_TABLES, TRACKED_FIELDS
 from formlake.sources.folder import TableFolder
 from formlake.sources.service import LiveService, ServiceClient
 from formlake.sources.sql_database import SqlDatabase
+from formlake.warehouse import nps_series
 from formlake.warehouse.catalog import Warehouse
-from formlake.warehouse.merging import store_nps_daily
+from formlake.warehouse.compaction import TARGET_BYTES
+from formlake.warehouse.merging import migrate_choices, store_nps_daily
+from formlake.warehouse.reporting import tracked_overview
+from formlake.warehouse.retry import retry_quarantined
+from formlake.warehouse.sql_warehouse import SqlWarehouse, import_tables
 from formlake.warehouse.sync import sync
 
 TOKEN_VARIABLE = "FORMLAKE_TOKEN"
 
 
 def _create(spark: SparkSession, args: argparse.Namespace) -> None:
-    attach = args.attach and TableFolder(spark, args.attach).paths()
-    Warehouse(spark, args.database, args.prefix).create(args.location, args.buckets, attach)
+    if args.database.startswith("jdbc:"):
+        SqlWarehouse(SqlDatabase(spark, args.database, args.prefix)).create()
+    else:
+        attach = args.attach and TableFolder(spark, args.attach).paths()
+        Warehouse(spark, args.database, args.prefix).create(args.location, args.buckets, attach)
 
 
 def _sync(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -58,18 +67,48 @@ def _mirror(spark: SparkSession, args: argparse.Namespace) -> None:
         print(f"{name}: {added} added")
 
 
+def _import(spark: SparkSession, args: argparse.Namespace) -> None:
+    database = SqlDatabase(spark, args.url, args.source_prefix)
+    import_tables(database, Warehouse(spark, args.database, args.prefix), args.parts)
+
+
+def _retry(spark: SparkSession, args: argparse.Namespace) -> None:
+    for name, added in retry_quarantined(Warehouse(spark, args.database, args.prefix)).items():
+        print(f"{name}: {added} added")
+
+
+def _migrate_choices(spark: SparkSession, args: argparse.Namespace) -> None:
+    _deliver(migrate_choices(Warehouse(spark, args.database, args.prefix)), args.output)
+
+
+def _refresh_nps(spark: SparkSession, args: argparse.Namespace) -> None:
+    warehouse = Warehouse(spark, args.database, args.prefix)
+    if not warehouse.exists(nps_series.NPS_SERIES):
+        nps_series.store_series(warehouse, args.parts)
+    _deliver(nps_series.refresh_series(warehouse), args.output)
+
+
+def _report(spark: SparkSession, args: argparse.Namespace) -> None:
+    tracked = spark.read.schema(TRACKED_FIELDS.ddl).parquet(args.tracked)
+    _deliver(tracked_overview(Warehouse(spark, args.database, args.prefix), tracked), args.output)
+
+
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     spark.catalog.setCurrentDatabase(args.database)
     _deliver(spark.sql(args.statement), args.output)
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    Warehouse(spark, args.database, args.prefix).compact()
+    for run in Warehouse(spark, args.database, args.prefix).compact(args.target_mb << 20, args.fold_edits):
+        print(f"{run.table_name}: {run.files_before} files before, {run.files_after} after")
 
 
 def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
-    for folder in Warehouse(spark, args.database, args.prefix).unused_folders():
-        print(folder)
+    warehouse = Warehouse(spark, args.database, args.prefix)
+    of_series = warehouse.unused_files(nps_series.NPS_SERIES) if warehouse.exists(nps_series.NPS_SERIES) else []
+    superseded = (row.path for row in warehouse.superseded_files().toLocalIterator())
+    for path in chain(warehouse.unused_folders(), superseded, of_series):
+        print(path)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -93,7 +132,9 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
 
     warehouse = argparse.ArgumentParser(add_help=False)
-    warehouse.add_argument("--database", required=True, help="the warehouse's database in Spark's catalog")
+    warehouse.add_argument(
+        "--database", required=True, help="a database in Spark's catalog; create and sync also take a JDBC URL"
+    )
     warehouse.add_argument("--prefix", default="", help="put before the name of every table and view")
     result = argparse.ArgumentParser(add_help=False)
     result.add_argument("--output", help="a new folder for the whole result as Parquet; by default the top is shown")
@@ -123,14 +164,36 @@ def _parser() -> argparse.ArgumentParser:
     mirror.add_argument("--create-tables", action="store_true", help="needed the first time")
     mirror.set_defaults(command=_mirror)
 
+    take_over = commands.add_parser("import", parents=[warehouse], help="fill an empty warehouse from an SQL database")
+    take_over.add_argument("url", help="its JDBC URL")
+    take_over.add_argument("--source-prefix", default="", help="stands before the names of its tables")
+    take_over.add_argument("--parts", type=int, default=8, help="how many tasks read each table")
+    take_over.set_defaults(command=_import)
+
+    retry = commands.add_parser("retry", parents=[warehouse], help="load the quarantined rows that now fit")
+    retry.set_defaults(command=_retry)
+
+    migrate = commands.add_parser("migrate-choices", parents=[warehouse, result], help="convert old choice answers")
+    migrate.set_defaults(command=_migrate_choices)
+
+    refresh = commands.add_parser("refresh-nps", parents=[warehouse, result], help="update nps_series and list changes")
+    refresh.add_argument("--parts", type=int, default=64, help="how many partitions a new series gets")
+    refresh.set_defaults(command=_refresh_nps)
+
+    report = commands.add_parser("report", parents=[warehouse, result], help="look tracked questions up in the views")
+    report.add_argument("tracked", help="Parquet with their form_id and field_name")
+    report.set_defaults(command=_report)
+
     sql = commands.add_parser("sql", parents=[warehouse, result], help="query the tables and views")
     sql.add_argument("statement")
     sql.set_defaults(command=_sql)
 
     compact = commands.add_parser("compact", parents=[warehouse], help="merge the small files of many syncs")
+    compact.add_argument("--target-mb", type=int, default=TARGET_BYTES >> 20, help="the size of the merged files")
+    compact.add_argument("--fold-edits", action="store_true", help="also rewrite large files that hold outdated rows")
     compact.set_defaults(command=_compact)
 
-    unused = commands.add_parser("unused", parents=[warehouse], help="list the folders that no table uses any more")
+    unused = commands.add_parser("unused", parents=[warehouse], help="list the folders and files that no table uses")
     unused.set_defaults(command=_unused)
 
     run = commands.add_parser("run", parents=[result], help="run a ready-made job over a folder of tables")

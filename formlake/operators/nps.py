@@ -7,6 +7,8 @@ so the only join of two large tables is the evenly spread one on the response id
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from formlake.schemas import Tables
 
 QUESTION = ["form_id", "field_id"]
 
-_CUMULATIVE = {
+CUMULATIVE = {
     "detractors": "detr_cumulative",
     "passives": "pass_cumulative",
     "promoters": "prom_cumulative",
@@ -129,13 +131,14 @@ def summary(tables: Tables) -> DataFrame:
     )
 
 
-def daily(tables: Tables) -> DataFrame:
+def daily(tables: Tables, keep: Sequence[str] = ()) -> DataFrame:
     """For each scored answer, the NPS of its day and the running NPS of its question.
 
     Answers run in order of submission, then response id, then answer id. A single window per
     question would put a popular question in one task. So that order is cut into stretches, answers
     are counted within their stretch, and only the stretches' totals are run across the question.
-    The stretches are ranges of about equal size, which are written down at once.
+    The stretches are ranges of about equal size, which are written down at once. ``keep`` names
+    further columns of :func:`submitted_numbers` for the result.
     """
     order = ["submitted", "response", "answer_id"]
     asked = questions(tables).selectExpr("form_id AS form", "field_id AS field")
@@ -164,7 +167,7 @@ def daily(tables: Tables) -> DataFrame:
     running = counted.join(totals, stretch).withColumns(
         {
             cumulative: F.coalesce(f"{name}_earlier", F.lit(0)) + F.col(f"{name}_so_far")
-            for name, cumulative in _CUMULATIVE.items()
+            for name, cumulative in CUMULATIVE.items()
         }
     )
     running_score = net_promoter_score("prom_cumulative", "detr_cumulative", "totl_cumulative")
@@ -179,7 +182,8 @@ def daily(tables: Tables) -> DataFrame:
         net_promoter_score().alias("nps_ofdate"),
         *COUNTS,
         running_score.alias("nps_cumulative"),
-        *_CUMULATIVE.values(),
+        *CUMULATIVE.values(),
+        *keep,
     )
 
 

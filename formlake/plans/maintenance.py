@@ -1,4 +1,4 @@
-"""Merging staged batches into stored tables, exporting them, and changing keys in bulk."""
+"""Merging staged batches into stored tables, keeping those tidy and current, and changing them in bulk."""
 
 from __future__ import annotations
 
@@ -7,7 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formlake.operators import flatten, key_changes, payloads
+from formlake.operators import choices, erasure, flatten, key_changes, payloads
+from formlake.operators.overview import overview
 from formlake.operators.quality import as_findings, screen
 from formlake.operators.relational import first_per_key
 from formlake.schemas import ANSWERS, RESPONSES
@@ -16,8 +17,11 @@ from formlake.session import in_parallel
 from formlake.sources.folder import TableFolder
 from formlake.sources.sql_database import SqlDatabase
 from formlake.sources.tsv import read_tsv, write_tsv
-from formlake.warehouse import merging
+from formlake.warehouse import merging, nps_series
 from formlake.warehouse.catalog import Warehouse
+from formlake.warehouse.compaction import TARGET_BYTES
+from formlake.warehouse.reporting import tracked_overview
+from formlake.warehouse.tables import CatalogTables
 
 
 def insert_new_answers(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,6 +64,46 @@ def materialize_nps_daily(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read(merging.STORED_NPS_DAILY)
 
 
+def refresh_changed_nps(spark: SparkSession, folder: str, parts: int = 64) -> DataFrame:
+    """Store the NPS series, load the staged batch and apply the deletions; list what refreshing the series changes."""
+    source = TableFolder(spark, folder)
+    warehouse = Warehouse.trial(spark, attach=source.paths())
+    nps_series.store_series(warehouse, parts)
+    merging.insert_staged_batch(warehouse, source.read("staged_responses"), source.read("staged_answers"))
+    warehouse.replace_tables(key_changes.delete_cascading(warehouse.tables(), source.read("key_changes")).tables)
+    return nps_series.refresh_series(warehouse)
+
+
+def report_from_stored_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Define the views once and load the staged batch; a new session then looks the tracked questions up in them."""
+    source = TableFolder(spark, folder)
+    warehouse = Warehouse.trial(spark, attach=source.paths())
+    warehouse.define_views()
+    merging.insert_staged_batch(warehouse, source.read("staged_responses"), source.read("staged_answers"))
+
+    reader = CatalogTables(spark.newSession(), warehouse.database, warehouse.prefix)
+    report = tracked_overview(reader, TableFolder(reader.spark, folder).read("tracked_fields"))
+    return Scratch(spark, "report").keep(report)
+
+
+def form_item_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Store every version of every question with the period in which it was seen, and read that table back."""
+    source = TableFolder(spark, folder)
+    warehouse = Warehouse.trial(spark, attach=source.paths("form_items"))
+    merging.store_item_history(warehouse, source.read("form_definitions"))
+    return warehouse.read(merging.ITEM_HISTORY)
+
+
+def compact_warehouse(spark: SparkSession, folder: str, target_bytes: int = TARGET_BYTES) -> DataFrame:
+    """Store responses and answers in daily loads, merge their files towards ``target_bytes``, and list all rows."""
+    source, warehouse, names = TableFolder(spark, folder), Warehouse.trial(spark), ("responses", "answers")
+    merging.backfill_by_day(warehouse, *map(source.read, names))
+    warehouse.compact(target_bytes, names=names)
+    responses, answers = map(warehouse.read, names)
+    listed = overview({"responses": responses.withColumn("response", F.col("id")), "answers": answers}, "response")
+    return listed.select("table_name", "id", "form", "response", "content", "landed", "submitted")
+
+
 def load_sql_database(spark: SparkSession, folder: str, database: SqlDatabase | None = None) -> DataFrame:
     """Put the responses in a new SQL table, add the staged ones that it can hold, and read it back.
 
@@ -101,6 +145,17 @@ def cascade_delete(spark: SparkSession, folder: str) -> DataFrame:
     return deletion.removed
 
 
+def erase_from_replies(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write the response pages without the responses and forms that are to be deleted, and tell what each page lost.
+
+    The cleaned archive goes to the new folder ``target``, or else to scratch space.
+    """
+    source = TableFolder(spark, folder)
+    target = target or f"{Scratch(spark, 'archive').path}/response_pages.parquet"
+    cleaned = erasure.write_cleaned_archive(source.read("response_pages"), source.read("key_changes"), target)
+    return cleaned.select("page_id", "action", "erased", "kept_ids", "payload")
+
+
 def cascade_rekey(spark: SparkSession, folder: str) -> DataFrame:
     """Write the tables with the requested new ids, quarantine refused requests, list the changed cells."""
     source = TableFolder(spark, folder)
@@ -122,3 +177,11 @@ def migrate_answer_keys(spark: SparkSession, folder: str) -> DataFrame:
     migration = key_changes.migrate_answer_keys(source.read("answers"), source.read("form_items"))
     Warehouse.trial(spark).append("answers", migration.answers)
     return migration.changes
+
+
+def migrate_choice_answers(spark: SparkSession, folder: str) -> DataFrame:
+    """Convert choice answers from joined labels to JSON where that is unambiguous; list each with its stored text."""
+    warehouse = Warehouse.trial(spark, attach=TableFolder(spark, folder).paths("answers"))
+    outcomes = merging.migrate_choices(warehouse).select("id", "old_answer", "outcome")
+    converted = (F.col("outcome") == choices.CONVERTED).alias("converted")
+    return warehouse.read("answers").join(outcomes, "id").select("id", "field", "old_answer", "answer", converted)

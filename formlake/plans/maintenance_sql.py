@@ -1,6 +1,7 @@
 """What the maintenance jobs return, stated in plain DuckDB SQL. The tests compare the jobs with it."""
 
-from formlake.plans.scores_sql import NPS_DAILY
+from formlake.plans.answers_sql import SUPER_ANSWERS
+from formlake.plans.scores_sql import NPS_DAILY, NPS_SUMMARY
 
 
 def _after_insert(table: str, acceptable: str) -> str:
@@ -23,9 +24,60 @@ INSERT_NEW_ANSWERS = _after_insert("answers", _WHOLE_ANSWER)
 
 LOAD_SQL_DATABASE = f"SELECT * EXCLUDE (added) FROM ({_after_insert('responses', _FITTING_RESPONSE)})"
 
-MATERIALIZE_NPS_DAILY = f"""
-    WITH responses AS ({_after_insert("responses", _WHOLE_RESPONSE)}), answers AS ({INSERT_NEW_ANSWERS})
-    {NPS_DAILY}
+_ENLARGED = f"responses AS ({_after_insert('responses', _WHOLE_RESPONSE)}), answers AS ({INSERT_NEW_ANSWERS})"
+
+MATERIALIZE_NPS_DAILY = f"WITH {_ENLARGED} {NPS_DAILY}"
+
+REPORT_FROM_STORED_VIEWS = f"""
+    WITH {_ENLARGED},
+    latest AS (
+        SELECT *, count(*) OVER (PARTITION BY form_id, field_name) AS points FROM ({NPS_DAILY})
+        QUALIFY row_number() OVER (
+            PARTITION BY form_id, field_name ORDER BY date DESC, totl_cumulative DESC, answer_id DESC
+        ) = 1
+    )
+    SELECT form_id, field_name, coalesce(wide.size, 0) AS answer_rows, coalesce(points, 0) AS series_rows,
+           coalesce(summary.total, 0) AS total, nps, date AS last_date, nps_ofdate AS last_nps_ofdate,
+           nps_cumulative AS last_nps_cumulative
+    FROM (SELECT DISTINCT form_id, field_name FROM tracked_fields WHERE form_id || field_name IS NOT NULL)
+    LEFT JOIN (SELECT form_id, field_name, count(*) AS size FROM ({SUPER_ANSWERS}) GROUP BY ALL) wide
+        USING (form_id, field_name)
+    LEFT JOIN ({NPS_SUMMARY}) summary USING (form_id, field_name)
+    LEFT JOIN latest USING (form_id, field_name)
+"""
+
+COMPACT_WAREHOUSE = """
+    SELECT 'responses' AS table_name, id, form, id AS response, agent AS content, landed, submitted FROM responses
+    UNION ALL SELECT 'answers', id, form, response, answer, NULL, NULL FROM answers
+"""
+
+MIGRATE_CHOICE_ANSWERS = """
+    WITH RECURSIVE given AS (
+        SELECT *, CASE WHEN json_valid(answer) THEN json_type(answer) = 'OBJECT' ELSE false END AS is_new
+        FROM answers WHERE data_type_hint IN ('choice', 'choices') AND answer IS NOT NULL
+    ),
+    labels AS (
+        SELECT field, member.value ->> '$' AS label, min(member.key) AS option_id
+        FROM given, json_each(if(is_new, answer, '{}')) member
+        WHERE member.type = 'VARCHAR' AND member.key != 'other'
+        GROUP BY ALL HAVING count(DISTINCT member.key) = 1
+    ),
+    readings AS (
+        SELECT id, field, data_type_hint, answer || '|' AS rest, []::VARCHAR[] AS ids, []::VARCHAR[] AS members
+        FROM given WHERE NOT is_new
+        UNION ALL
+        SELECT id, field, data_type_hint, rest[length(label) + 2:], ids || [option_id],
+               members || [concat(to_json(option_id), ':', to_json(label))]
+        FROM readings JOIN labels USING (field)
+        WHERE starts_with(rest, label || '|') AND (data_type_hint = 'choices' OR ids = [])
+    ),
+    resolved AS (
+        SELECT id, '{' || array_to_string(any_value(members), ',') || '}' AS encoded FROM readings WHERE rest = ''
+        GROUP BY id HAVING count(*) = 1 AND bool_and(list_unique(ids) = len(ids))
+    )
+    SELECT id, field, given.answer AS old_answer, coalesce(encoded, given.answer) AS answer,
+           encoded IS NOT NULL AS converted
+    FROM given LEFT JOIN resolved USING (id) WHERE NOT is_new
 """
 
 UPSERT_RESPONSES = f"""
@@ -73,6 +125,26 @@ CASCADE_DELETE = """
     SELECT table_name, gone.id, asked.id IS NOT NULL AS requested FROM gone LEFT JOIN asked USING (entity, id)
 """
 
+_COUNTS = """
+    detractors, passives, promoters, total, detr_cumulative, pass_cumulative, prom_cumulative, totl_cumulative
+"""
+
+# An answer goes with its response, item or form, so the series needs only the answers removed.
+REFRESH_CHANGED_NPS = f"""
+    WITH earlier AS (SELECT *, [{_COUNTS}] AS counts FROM ({NPS_DAILY})),
+    later AS (
+        WITH {_ENLARGED},
+        remaining AS (FROM answers ANTI JOIN (FROM ({CASCADE_DELETE}) WHERE table_name = 'answers') USING (id))
+        SELECT *, [{_COUNTS}] AS counts FROM (WITH answers AS (FROM remaining) {NPS_DAILY})
+    )
+    SELECT answer_id, form_id, coalesce(a.field_name, b.field_name) AS field_name, date,
+           CASE WHEN b.counts IS NULL THEN 'inserted' WHEN a.counts IS NULL THEN 'deleted' ELSE 'updated' END AS change,
+           b.nps_ofdate AS nps_ofdate_before, a.nps_ofdate AS nps_ofdate_after,
+           b.totl_cumulative AS totl_cumulative_before, a.totl_cumulative AS totl_cumulative_after,
+           b.nps_cumulative AS nps_cumulative_before, a.nps_cumulative AS nps_cumulative_after
+    FROM earlier b FULL JOIN later a USING (answer_id, form_id, date) WHERE a.counts IS DISTINCT FROM b.counts
+"""
+
 _MOVES = """
     SELECT entity, old_id, arg_max(new_id, change_id) AS new_id
     FROM key_changes WHERE operation = 'rekey' AND new_id IS NOT NULL GROUP BY entity, old_id
