@@ -14,10 +14,9 @@ each, and Spark merges the tiles' best. Slabs are dealt by their position, so no
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cache, partial
-from itertools import pairwise
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -39,6 +38,8 @@ _FOUND = ("query_slab", "query_place", "query_id", "vec_id", "score")
 _QUERIES_AT_ONCE = 128
 # Fetching a listed pair's values costs about this many times its share of a matrix product.
 _LISTING_COST = 32
+# Where a threshold is missing, this many times k of the most promising pairs are scored to get one.
+_LEADS_PER_PLACE = 4
 _SCORE_LIMIT = 2**63 - 2
 _VACANT = -(2**63)
 
@@ -56,7 +57,7 @@ class Search:
     coding: FixedPoint
     metric: str = "inner_product"
     skip_own_id: bool = True
-    blocks: int = 4
+    blocks: int = 16
     slab_rows: int = 2048
     tile_bytes: int = 16 << 20
 
@@ -176,50 +177,62 @@ class Slab(NamedTuple):
         return self.values[np.argsort(self.dimensions)].T
 
 
-class Candidates:
-    """A slab that is prepared for the queries of a tile.
+class Side:
+    """The queries or the candidates of a comparison, as ``values`` with a column for each, in blocks of rows.
 
-    For each block of dimensions there is a matrix with a column per vector, on either side. Below the block's values
-    it has the length that remains after the block and, negated for queries, the one that the block replaces. So a
-    single product both adds a block's terms and tightens the bound, and after the last block the bound is the score.
+    ``lengths`` has a row for each of the ``cuts`` between blocks, with the length of what lies behind it. The rows of
+    ``extras`` hold terms of the score that belong to no dimension.
     """
 
+    def __init__(self, values: np.ndarray, cuts: np.ndarray, kind: type, sign: int, extras: list[np.ndarray]):
+        masses = np.add.reduceat(np.pad(np.square(values), ((0, 1), (0, 0))), cuts)
+        lengths = _lengths(np.cumsum(masses[::-1], axis=0)[::-1])
+        # Before the first block there is no bound yet that would have to be taken back.
+        lengths[0] = 0
+        self._values, self._lengths = _as(values, kind), _as(lengths, kind)
+        self._cuts, self._sign, self._extras = cuts, sign, extras
+        self._stretches: dict[tuple[int, int], np.ndarray] = {}
+
+    def stretch(self, start: int, stop: int) -> np.ndarray:
+        """The blocks from ``start`` up to ``stop``, above the length behind them and, signed, the one they replace.
+
+        So one product of both sides adds the blocks' terms and tightens the bound, which in the end is the score.
+        """
+        if (start, stop) not in self._stretches:
+            values, lengths = self._values[self._cuts[start] : self._cuts[stop]], self._lengths
+            extras = self._extras if start == 0 else []
+            self._stretches[start, stop] = np.vstack([values, lengths[stop], self._sign * lengths[start], *extras])
+        return self._stretches[start, stop]
+
+
+class Candidates:
+    """A slab that is prepared once for all queries of a tile."""
+
     def __init__(self, search: Search, slab: Slab):
-        self.ids, self._dimensions = slab.ids, slab.dimensions
+        self.ids, self._dimensions, self._values = slab.ids, slab.dimensions, slab.values.astype(np.float64)
         self._is_distance = search.metric == "euclidean"
-        width = len(slab.dimensions)
-        self._cuts = np.linspace(0, width, max(min(search.blocks, width), 1) + 1).astype(int)
-        values = slab.values.astype(np.float64)
-        self._longest = _lengths(np.square(values).sum(axis=0)).max()
-        self._own_blocks = cache(partial(self._candidate_blocks, values))
-
-    def blocks_for(self, queries: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Both sides of each block, in the fastest type of number in which all their sums are exact."""
+        self.blocks = max(min(search.blocks, len(slab.dimensions)), 1)
+        self._cuts = np.arange(self.blocks + 1) * len(slab.dimensions) // self.blocks
+        self._longest = _lengths(np.square(self._values).sum(axis=0)).max()
+        self._sides: dict[type, Side] = {}
+
+    def sides(self, queries: np.ndarray) -> tuple[Side, Side, type]:
+        """The rows ``queries`` and the candidates, in the fastest type of number in which all their sums are exact."""
         queries = queries.astype(np.float64)
         reach = 16 * max(self._longest, _lengths(np.square(queries).sum(axis=1)).max()) ** 2
         kind = np.float32 if reach < 2**24 else np.float64 if reach < 2**53 else object
-        blocks = self._cut(resized(queries, len(self._dimensions)).T[self._dimensions], -1, kind)
-        if self._is_distance:
-            squares = np.square(_as(queries, kind)).sum(axis=1)
-            blocks = [2 * block for block in blocks]
-            blocks[0] = np.vstack([blocks[0], -np.ones_like(squares), -squares])
-        return list(zip(blocks, self._own_blocks(kind)))
-
-    def _candidate_blocks(self, values: np.ndarray, kind: type) -> list[np.ndarray]:
-        blocks = self._cut(values, 1, kind)
-        if self._is_distance:
+
+        def extras(values: np.ndarray) -> list[np.ndarray]:
+            """Minus a squared distance is twice the inner product, less both squared lengths."""
+            if not self._is_distance:
+                return []
             squares = np.square(_as(values, kind)).sum(axis=0)
-            blocks[0] = np.vstack([blocks[0], squares, np.ones_like(squares)])
-        return blocks
+            return [squares, -np.ones_like(squares)]
 
-    def _cut(self, values: np.ndarray, sign: int, kind: type) -> list[np.ndarray]:
-        parts = [values[start:stop] for start, stop in pairwise(self._cuts)]
-        masses = np.array([np.square(part).sum(axis=0) for part in parts])
-        # Before the first block there is no bound to replace, and after the last nothing remains.
-        remaining = np.zeros((len(parts) + 1, values.shape[1]))
-        remaining[1:-1] = _lengths(np.cumsum(masses[:0:-1], axis=0)[::-1])
-        stacks = ([part, after, sign * before] for part, (before, after) in zip(parts, pairwise(remaining)))
-        return [_as(np.vstack(stack), kind) for stack in stacks]
+        if kind not in self._sides:
+            self._sides[kind] = Side(self._values, self._cuts, kind, 1, extras(self._values))
+        aligned = resized(queries, len(self._dimensions)).T[self._dimensions] * (2 if self._is_distance else 1)
+        return Side(aligned, self._cuts, kind, -1, extras(queries.T)[::-1]), self._sides[kind], kind
 
 
 class Leaderboard:
@@ -229,45 +242,59 @@ class Leaderboard:
         self.query_ids, self._queries, self._search = query_ids, queries, search
         self.ids = np.zeros((len(queries), search.k), np.int64)
         self.scores = np.full(self.ids.shape, _VACANT)
+        # How many blocks it took, with the last slab, until few pairs were left. So many are added without a look.
+        self._warm_up = math.ceil(search.blocks / 4)
 
     def meet(self, candidates: Candidates) -> list[int]:
-        """Take in those ``candidates`` that earn a place, and tell how many pairs each block was read for."""
-        blocks = candidates.blocks_for(self._queries)
-        needed, pending, read = self._needed(candidates.ids[0], blocks[0][0].dtype), iter(blocks), []
-        bounds = 0
-        for of_queries, of_candidates in pending:
+        """Take in those ``candidates`` that earn a place, and tell for how many pairs each block was read."""
+        *sides, kind = candidates.sides(self._queries)
+        needed, last = self._needed(candidates.ids[0], kind), candidates.blocks
+        read, bounds, stop = [], 0, max(min(self._warm_up, last - 1), 1)
+
+        def terms(rows: np.ndarray, columns: np.ndarray, stop: int) -> np.ndarray:
+            of_queries, of_candidates = (side.stretch(len(read), stop) for side in sides)
+            return (of_queries.take(rows, axis=1) * of_candidates.take(columns, axis=1)).sum(axis=0)
+
+        while True:
+            of_queries, of_candidates = (side.stretch(len(read), stop) for side in sides)
             bounds += of_queries.T @ of_candidates
-            read.append(bounds.size)
-            alive = bounds >= needed[:, None]
-            if np.count_nonzero(alive) * _LISTING_COST <= alive.size:
+            read += [bounds.size] * (stop - len(read))
+            alive, few, is_final = bounds >= needed[:, None], bounds.size / _LISTING_COST, stop >= last - 1
+            if self.scores[:, -1].min() == _VACANT or (is_final and np.count_nonzero(alive) > few):
+                needed = np.maximum(needed, self._reached(bounds, candidates.ids, partial(terms, stop=last)))
+                alive = bounds >= needed[:, None]
+            if is_final or np.count_nonzero(alive) <= few:
                 break
-        else:
-            alive &= self._among_best(bounds, candidates.ids)
+            stop = (stop + last) // 2
 
         places = np.flatnonzero(alive)
         (rows, columns), bounds = np.divmod(places, len(candidates.ids)), bounds.take(places)
-        for of_queries, of_candidates in pending:
-            bounds += (of_queries.take(rows, axis=1) * of_candidates.take(columns, axis=1)).sum(axis=0)
-            read.append(bounds.size)
+        self._warm_up, step = stop - (len(places) < few / 8), 1
+        while len(read) < last:
+            stop, step = min(len(read) + step, last), 2 * step
+            bounds += terms(rows, columns, stop)
+            read += [bounds.size] * (stop - len(read))
             alive = bounds >= needed[rows]
             rows, columns, bounds = rows[alive], columns[alive], bounds[alive]
         self._admit(rows, candidates.ids[columns], _within_limits(bounds))
         return read
 
-    def _needed(self, smallest_id: int, kind: np.dtype) -> np.ndarray:
+    def _needed(self, smallest_id: int, kind: type) -> np.ndarray:
         """The least score with which an id from ``smallest_id`` on could get a place, for each query."""
         last_scores, last_ids = self.scores[:, -1], self.ids[:, -1]
-        needed = (last_scores + (smallest_id >= last_ids)).astype(kind)
-        needed[last_scores <= -_SCORE_LIMIT] = -np.inf
-        return needed
-
-    def _among_best(self, scores: np.ndarray, ids: np.ndarray) -> np.ndarray:
-        """Marks the k best of each row and their ties. It thins out a slab that came before any good threshold."""
-        scores = _within_limits(scores)
+        return _as_threshold(last_scores + (smallest_id >= last_ids), kind)
+
+    def _reached(self, bounds: np.ndarray, ids: np.ndarray, remaining_terms: Callable) -> np.ndarray:
+        """For each query, a score that k candidates are sure to reach: found by following up the highest bounds."""
+        k = self._search.k
+        leads = min(_LEADS_PER_PLACE * k, len(ids))
+        if leads < k:
+            return np.full(len(bounds), -np.inf, bounds.dtype)
+        rows, columns = np.arange(len(bounds))[:, None], np.argpartition(bounds, -leads, axis=1)[:, -leads:]
+        scores = _within_limits(bounds[rows, columns] + remaining_terms(rows, columns))
         if self._search.skip_own_id:
-            scores[self.query_ids[:, None] == ids] = _VACANT
-        place = max(len(ids) - self._search.k, 0)
-        return scores >= np.partition(scores, place, axis=1)[:, place, None]
+            scores[ids[columns] == self.query_ids[:, None]] = _VACANT
+        return _as_threshold(np.sort(scores, axis=1)[:, -k], bounds.dtype)
 
     def _admit(self, rows: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
         if self._search.skip_own_id:
@@ -293,3 +320,10 @@ def _as(whole_numbers: np.ndarray, kind: type) -> np.ndarray:
 
 def _within_limits(scores: np.ndarray) -> np.ndarray:
     return (scores.clip(-_SCORE_LIMIT, _SCORE_LIMIT) if scores.dtype == object else scores).astype(np.int64)
+
+
+def _as_threshold(scores: np.ndarray, kind: type) -> np.ndarray:
+    """Any bound reaches a vacant place, or one whose score may have been raised to the limit."""
+    thresholds = scores.astype(kind)
+    thresholds[scores <= -_SCORE_LIMIT] = -np.inf
+    return thresholds

@@ -108,13 +108,14 @@ def test_pruning_loses_no_neighbour(spread, scale):
     assert in_one_tile(rows[:40], rows, search) == all_pairs(rows[:40], rows, search)
 
 
-def test_later_blocks_are_read_only_for_the_few_pairs_that_survive():
+@pytest.mark.parametrize(("spread", "listed_from"), [(0.1, 4), (100, 15)], ids=["clusters", "noise"])
+def test_later_blocks_are_read_only_for_the_few_pairs_that_survive(spread, listed_from):
     search = Search(5, FixedPoint(256))
-    codes, ids = search.coding.encode(clustered(4_000, 64, 0.1)), np.arange(4_000)
+    codes, ids = search.coding.encode(clustered(4_000, 64, spread)), np.arange(4_000)
     board = Leaderboard(search, ids[:100], codes[:100])
-    first, second = (board.meet(Candidates(search, Slab.of_rows(ids[half], codes[half]))) for half in np.split(ids, 2))
-    assert first == [200_000] * 4
-    assert second[0] == 200_000 and 5_000 > second[1] >= second[2] >= second[3] > 0
+    for half in np.split(ids, 2):
+        read = board.meet(Candidates(search, Slab.of_rows(ids[half], codes[half])))
+        assert read == sorted(read, reverse=True) and read[0] == 200_000 and 6_500 > read[listed_from] >= read[-1] > 0
 
 
 @pytest.mark.parametrize("options", [{"k": 0}, {"k": 1, "metric": "cosine"}])
