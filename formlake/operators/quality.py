@@ -15,7 +15,7 @@ from formlake.functions.values import has_non_ascii
 from formlake.operators.relational import keys_among, look_up, names_where, union_all, with_computed
 from formlake.schemas import FOREIGN_KEYS, QUARANTINE, ForeignKey, Table, Tables, form_column
 from formlake.scratch import Scratch
-from formlake.session import small_frame
+from formlake.session import is_broadcast, small_frame
 
 _BROADCAST_BYTES = 64 << 20
 _BYTES_PER_ENTRY = 100
@@ -98,9 +98,26 @@ def constraint_violations(staged: DataFrame, table: Table) -> DataFrame:
 def orphan_rows(tables: Tables) -> DataFrame:
     """One row for each foreign key value that names no row. A null names nothing and is fine.
 
-    Only the distinct values meet the parent tables. The rows are then held against the lists of missing
-    values in one scan per table, and are shuffled only for the longest lists if together they prove too long
-    to broadcast. A table without orphans is not read again.
+    Rows meet a parent table directly only if Spark will broadcast its keys. Otherwise just their distinct values
+    do, so that no table is shuffled by a form or a field.
+    """
+    found, of_large_parents = [], []
+    for key in FOREIGN_KEYS:
+        known = getattr(tables, key.parent).select(*key.within, F.col(key.parent_column).alias(key.column))
+        if is_broadcast(known):
+            rows = getattr(tables, key.table).dropna(subset=key.column).join(known, known.columns, "left_anti")
+            labels = f"'{key.table}' AS table_name", "id", f"'{key.column}' AS column_name"
+            found.append(rows.selectExpr(*labels, f"{key.column} AS missing_value"))
+        else:
+            of_large_parents.append(key)
+    return union_all(found + [_orphans_by_value(tables, of_large_parents)] if of_large_parents else found)
+
+
+def _orphans_by_value(tables: Tables, foreign_keys: Sequence[ForeignKey]) -> DataFrame:
+    """List the missing values first, and then hold the rows against these lists in one scan per table.
+
+    Rows are shuffled only for the longest lists, if together they prove too long to broadcast. A table without
+    orphans is not read again.
     """
 
     def as_reference(key: ForeignKey, column: str) -> Column:
@@ -110,7 +127,7 @@ def orphan_rows(tables: Tables) -> DataFrame:
     def values_of(table_of: Callable[[ForeignKey], str], column_of: Callable[[ForeignKey], str]) -> DataFrame:
         return union_all(
             getattr(tables, table).select(F.inline(F.array(*(as_reference(key, column_of(key)) for key in keys))))
-            for table, keys in groupby(sorted(FOREIGN_KEYS, key=table_of), table_of)
+            for table, keys in groupby(sorted(foreign_keys, key=table_of), table_of)
         ).where(F.col("value").isNotNull())
 
     used = values_of(attrgetter("table"), attrgetter("column")).withColumn("known", F.lit(False))

@@ -20,10 +20,11 @@ QUERY_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # All joins are on text ids, which are slow to sort. Hash them where every partition proves small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
-    # JSON and text are small on disk but slow to work through, so splits may be far smaller than the usual 4 MB.
-    "spark.sql.files.openCostInBytes": "256KB",
 }
 
+# JSON and text are small on disk but slow to work through, so splits may be far smaller than the usual 4 MB.
+TEXT_SCAN_DEFAULTS = {"spark.sql.files.openCostInBytes": "256KB"}
+
 
 def apply_defaults(spark: SparkSession, defaults: Mapping[str, str] = QUERY_DEFAULTS) -> list[str]:
     """Set each of ``defaults`` unless the user or the cluster has chosen a value; list those that were set."""
@@ -39,6 +40,12 @@ def is_local(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+def is_broadcast(rows: DataFrame) -> bool:
+    """Whether the size of its files puts ``rows`` within the session's limit for the side of a broadcast join."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions side by side and return their results in order.
 

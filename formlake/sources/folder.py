@@ -10,7 +10,7 @@ from formlake import schemas
 from formlake.operators.cursors import Cursors, read_cursors
 from formlake.schemas import Replies, Tables
 from formlake.scratch import full_path
-from formlake.session import apply_defaults
+from formlake.session import TEXT_SCAN_DEFAULTS, apply_defaults
 
 FOLDER_TABLES = {
     table.name: table
@@ -36,6 +36,8 @@ class TableFolder:
         self.path = str(path).rstrip("/")
 
     def read(self, name: str) -> DataFrame:
+        if name in Replies._fields:
+            apply_defaults(self.spark, TEXT_SCAN_DEFAULTS)
         return self.spark.read.schema(FOLDER_TABLES[name].ddl).parquet(f"{self.path}/{name}.parquet")
 
     def paths(self, *names: str) -> dict[str, str]:

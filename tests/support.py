@@ -1,7 +1,6 @@
 """Writing small tables, running SQL on them and comparing results."""
 
 import math
-import uuid
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -43,20 +42,6 @@ def spark_settings(spark, settings):
                 spark.conf.set(key, value)
 
 
-def rows_read(spark, action):
-    """The result of ``action``, and how many rows its tasks read from files."""
-    context = spark.sparkContext
-    context.setJobGroup(group := uuid.uuid4().hex, "measured")
-    try:
-        result = action()
-    finally:
-        context.setLocalProperty("spark.jobGroup.id", None)
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
-    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    return result, sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
-
-
 def files_under(location):
     """The sizes of the Parquet files in a folder, at any depth."""
     return {file: file.stat().st_size for file in Path(urlsplit(str(location)).path).rglob("*.parquet")}

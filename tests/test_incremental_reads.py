@@ -9,7 +9,7 @@ from formlake.operators.cursors import read_cursors
 from formlake.schemas import RESPONSES
 from formlake.warehouse import loads
 from formlake.warehouse.catalog import Warehouse
-from tests.support import at, frame, rows_read
+from tests.support import at, files_under, frame, spark_settings
 
 AWKWARD_IDS = ["it's", "back\\slash", "${env:HOME}", "a ", "A", "", "😑\n"]
 
@@ -31,20 +31,31 @@ def test_a_small_batch_reads_few_of_the_stored_ids_and_misses_none(spark, large,
     batch = frame(spark, RESPONSES, [{"id": one} for one in wanted])
 
     def look_up():
-        return sorted(row.id for row in large.with_ids("responses", batch).collect())
-
-    found, read = rows_read(spark, look_up)
+        """The ids found, and how many rows the scans have handed on."""
+        with spark_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+            rows = large.with_ids("responses", batch)
+            ids = sorted(row.id for row in rows.collect())
+        scans = rows._jdf.queryExecution().executedPlan().collectLeaves()
+        return ids, sum(scans.apply(place).longMetric("numOutputRows").value() for place in range(scans.size()))
+
+    found, read = look_up()
     assert found == sorted([old, *AWKWARD_IDS]) and 0 < read < 21_000
     monkeypatch.setattr(loads, "PROBED_IDS", 10)
-    scanned, read = rows_read(spark, look_up)
+    scanned, read = look_up()
     assert scanned == found and read >= 200_000
 
 
-def test_cursors_read_only_the_loads_since_the_last_sync(spark, large):
-    large.cursors(per_form=True)
-    large.append("responses", frame(spark, RESPONSES, [{"id": "new", "form": "G", "landed": at("2025-01-01")}]))
-    cursors, read = rows_read(spark, lambda: large.cursors(per_form=True))
-    assert (cursors.landed, cursors.submitted) == (at("2025-01-01"), at("2024-01-03 07:33:19")) and read < 50
+def test_cursors_read_only_the_loads_since_the_last_sync(spark):
+    old = {"id": "old", "form": "F", "landed": at("2024-01-01"), "submitted": at("2024-01-02")}
+    warehouse = Warehouse.trial(spark, {"responses": frame(spark, RESPONSES, [old])})
+    warehouse.cursors(per_form=True)
+    # Damaged on purpose: reading the first load again would now fail.
+    for file in files_under(warehouse.details(warehouse.data["responses"].store)["location"]):
+        file.write_bytes(b"not parquet")
+    warehouse.append("responses", frame(spark, RESPONSES, [{"id": "new", "form": "G", "landed": at("2025-01-01")}]))
+    cursors = warehouse.cursors(per_form=True)
+    assert (cursors.landed, cursors.submitted) == (at("2025-01-01"), old["submitted"])
+    assert cursors.by_form.where("form = 'F'").first() == ("F", old["landed"], old["submitted"])
 
 
 def test_cursors_equal_the_scanned_ones_after_edits_deletions_and_stops(spark, monkeypatch):

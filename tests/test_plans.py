@@ -3,9 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from formlake.operators import nps
+from formlake.operators import nps, quality
 from formlake.operators.relational import absent_from, look_up
-from formlake.plans import answers, audits, extraction, scores, scores_sql, visits
+from formlake.plans import answers, audits, audits_sql, extraction, scores, scores_sql, visits
 from formlake.schemas import FORM_ITEMS, FORMS, RESPONSES, Tables
 from formlake.sources.folder import TableFolder
 from formlake.warehouse.catalog import Warehouse
@@ -59,6 +59,13 @@ def test_orphans_are_picked_out_without_shuffling_any_table(spark, sample_folder
         assert "Exchange hashpartitioning" not in final_plan(audits.orphan_rows(spark, sample_folder))
 
 
+@pytest.mark.parametrize("room", [1 << 20, 500])
+def test_orphans_of_large_parents_are_the_same_whichever_lists_are_broadcast(spark, odd_folder, room, monkeypatch):
+    monkeypatch.setattr(quality, "_BROADCAST_BYTES", room)
+    with spark_settings(spark, NO_BROADCAST):
+        assert_same_rows(audits.orphan_rows(spark, odd_folder), run_sql(odd_folder, audits_sql.ORPHAN_ROWS))
+
+
 def test_the_running_score_is_shared_out_even_if_all_answers_tie(spark):
     tables = Tables(
         frame(spark, FORMS, [{"id": "F"}]),
