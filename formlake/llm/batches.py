@@ -14,11 +14,25 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from formlake.session import apply_defaults
 from formlake.shipping import ship_library
 
+# Spark sizes its batches for rows of some dozen bytes. With rows of whole documents, the buffers on both sides of
+# a Python worker would grow to hundreds of megabytes, and they are never given back.
+WIDE_ROW_DEFAULTS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2MB",
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
+}
+
 _BATCH_BYTES = 1 << 19
 
 
+def prepare_for_texts(spark: SparkSession) -> None:
+    """Let the Python workers import the library, and have whole documents sent to them in small batches."""
+    ship_library(spark)
+    apply_defaults(spark, WIDE_ROW_DEFAULTS)
+
+
 def utf8(text: Column | str) -> Column:
     """The bytes of a text; null counts as empty."""
     return F.coalesce(text, F.lit("")).cast("binary")
@@ -38,7 +52,7 @@ def in_batches(texts: pa.Array) -> Iterator[list[bytes]]:
 
 def map_texts(text: Column | str, compute: Callable[[list[bytes]], pa.Array], returns: str) -> Column:
     """A column of type ``returns`` that ``compute`` makes from batches of whole texts, one value for each."""
-    ship_library(SparkSession.active())
+    prepare_for_texts(SparkSession.active())
 
     def over_batches(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(batch) for batch in in_batches(texts)])

@@ -31,7 +31,7 @@ from formlake.llm.text_statistics import statistics
 from formlake.llm.vector_search import Search
 from formlake.llm.vectors import FixedPoint
 from formlake.scratch import Scratch
-from formlake.session import apply_defaults
+from formlake.session import QUERY_DEFAULTS, TEXT_SCAN_DEFAULTS, apply_defaults
 
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
@@ -43,22 +43,21 @@ MIX = mixing.Target(entropy=1.0, max_epochs=1.25)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    apply_defaults(spark)
+    apply_defaults(spark, QUERY_DEFAULTS | TEXT_SCAN_DEFAULTS)
     return spark.read.parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
 
 
-def through_token_files(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Write ``docs`` as token files and read back ``(doc_id, start, n_tokens, ids_crc32, ids)``."""
+def through_token_files(docs: DataFrame, tokenizer_dir: str | None = None, with_ids: bool = True) -> DataFrame:
+    """Write ``docs`` as token files and read back ``(doc_id, start, n_tokens, ids_crc32)`` and maybe the ``ids``."""
     spark = docs.sparkSession
     path = Scratch(spark, "tokens").path
     token_files.write_tokens(docs, path, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER), END_ID)
-    checksum = token_files.ids_crc32("ids").alias("ids_crc32")
-    return token_files.read_tokens(spark, path).select("doc_id", "start", "n_tokens", checksum, "ids")
+    return token_files.read_checksums(spark, path, with_ids)
 
 
 def export_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each document lies in the token files, with a checksum of the ids that were read back."""
-    return through_token_files(read_table(spark, folder, "documents"), tokenizer_dir).drop("ids")
+    return through_token_files(read_table(spark, folder, "documents"), tokenizer_dir, with_ids=False)
 
 
 def archive_pages(spark: SparkSession, folder: str) -> DataFrame:

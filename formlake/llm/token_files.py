@@ -18,7 +18,7 @@ from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -27,10 +27,9 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formlake.llm.batches import offsets, slices, utf8
+from formlake.llm.batches import offsets, prepare_for_texts, slices, utf8
 from formlake.llm.tokenizing import Encoder
 from formlake.session import small_frame
-from formlake.shipping import ship_library
 
 _TOKENS = "doc_id bigint, shard int, begin bigint, end bigint, ids array<int>"
 _SHARDS = "shard int, first bigint, size bigint"
@@ -75,9 +74,15 @@ class Layout:
 @lru_cache(maxsize=1)
 def _encoder_for(path: str, definition: str) -> Encoder:
     """The encoder that a worker shares between its tasks of the write to ``path``. An earlier one is freed first."""
+    _free_encoder()
+    return Encoder(definition)
+
+
+def _free_encoder(batches: Iterator[pa.RecordBatch] = iter(())) -> Iterator[pa.RecordBatch]:
     _encoder_for.cache_clear()
     gc.collect()
-    return Encoder(definition)
+    _release_free_memory()
+    return batches
 
 
 def _release_free_memory() -> None:
@@ -121,7 +126,7 @@ def write_tokens(
     relative to their shard.
     """
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare_for_texts(spark)
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
     texts = docs.select(F.col("doc_id").cast("bigint"), utf8("text").alias("text"))
     order = "doc_id", F.crc32("text")
@@ -129,6 +134,10 @@ def write_tokens(
     encode = partial(_encode_shard, path, definition, end_id)
     encoded = ranged.sortWithinPartitions(*order, "text").mapInArrow(encode, _TOKENS)
     encoded.write.options(**layout.writer_options()).parquet(f"{path}/tokens")
+    # Idle workers take tasks in turn, so two for each core reach all of them.
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    spark.range(tasks, numPartitions=tasks).mapInArrow(_free_encoder, "id bigint").count()
+    definition.destroy()
 
     sizes = sorted(spark.read.schema(_TOKENS).parquet(f"{path}/tokens").groupBy("shard").agg(F.max("end")).collect())
     firsts = accumulate((size for _, size in sizes), initial=0)
@@ -169,12 +178,20 @@ def _documents(spark: SparkSession, path: str, wanted: Column) -> DataFrame:
     return placed.selectExpr("doc_id", "first + begin AS start", "end - begin AS n_tokens", "ids")
 
 
-def ids_crc32(ids: Column | str) -> Column:
-    """The CRC-32 of a list of ids written as little-endian 32-bit integers."""
-    ship_library(SparkSession.active())
+def read_checksums(spark: SparkSession, path: str, with_ids: bool = False) -> DataFrame:
+    """``(doc_id, start, n_tokens, ids_crc32)``, and the ``ids`` if wanted.
+
+    The checksum is the CRC-32 of the stored ids as little-endian 32-bit integers. They pass through Python once, in
+    small batches, and Spark holds no copy of them meanwhile.
+    """
 
-    def checksums(lists: pa.Array) -> pa.Array:
-        values, bounds = lists.values.to_numpy().astype("<u4"), lists.offsets.to_pylist()
-        return pa.array([zlib.crc32(values[start:stop]) for start, stop in zip(bounds, bounds[1:])], pa.int64())
+    def add_checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values, bounds = batch["ids"].values.to_numpy().astype("<i4", copy=False), batch["ids"].offsets.to_pylist()
+            checksums = pa.array([zlib.crc32(values[start:stop]) for start, stop in pairwise(bounds)], pa.int64())
+            summed = batch.drop_columns("ids").append_column("ids_crc32", checksums)
+            yield summed.append_column("ids", batch["ids"]) if with_ids else summed
 
-    return F.arrow_udf(checksums, "bigint")(ids)
+    prepare_for_texts(spark)
+    returns = "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint" + ", ids array<int>" * with_ids
+    return read_tokens(spark, path).mapInArrow(add_checksums, returns)

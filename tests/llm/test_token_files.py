@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from formlake.llm import token_files, tokenizing
-from tests.llm.corpus import ODD_ROWS, documents, prose
+from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, prose
 
 AWKWARD = ["It's ÉTÉ, straße!? ΟΔΟΣ İ", "a<|endoftext|>b", "e\u0301 \u0301x\xa0y\u2028z\x1c1 23", "😑\0'S ..."]
 TRICKY_CHARACTERS = st.sampled_from("aAsStÉéßµªÿ'.,%\"<> \n\x0b1\u0301")
@@ -40,10 +40,10 @@ def written(request, spark, tmp_path_factory):
 
 
 def test_every_document_comes_back_in_order_with_its_place(spark, written, expected):
-    read = token_files.read_tokens(spark, str(written)).withColumn("crc", token_files.ids_crc32("ids"))
+    read = token_files.read_checksums(spark, str(written), with_ids=True)
     rows, start = sorted(read.collect(), key=lambda row: row.start), 0
     for row, (doc_id, ids) in zip(rows, expected, strict=True):
-        assert tuple(row) == (doc_id, start, len(ids), ids, zlib.crc32(struct.pack(f"<{len(ids)}I", *ids)))
+        assert tuple(row) == (doc_id, start, len(ids), zlib.crc32(struct.pack(f"<{len(ids)}I", *ids)), ids)
         start += len(ids)
 
 
@@ -81,3 +81,10 @@ def test_the_shortcuts_never_change_the_ids(name, by_word, monkeypatch):
             assert list(memoryview(ids).cast("i")) == tokenizer.encode(text, add_special_tokens=False).ids
 
     check()
+
+
+def test_very_long_texts_without_spaces_are_encoded_whole():
+    tokenizer, texts = Tokenizer.from_file(tokenizer_file()), [LONG_TEXT.replace(" ", ""), "漢字，" * 50_000]
+    packed = tokenizing.Encoder(Path(tokenizer_file()).read_text()).encode_all(pa.array([*map(str.encode, texts)]))
+    for text, ids in zip(texts, packed, strict=True):
+        assert list(memoryview(ids).cast("i")) == tokenizer.encode(text, add_special_tokens=False).ids
