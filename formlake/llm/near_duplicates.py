@@ -6,7 +6,8 @@
 3. Two members can be alike although their hub is like neither. So in buckets that still span several
    components, the members outside the largest one *visit* the others. Signatures are compared inside
    tiles of bounded size, and a visitor that may be like a resident is sent on to that resident's anchor.
-4. There, again in tiles, visitors and residents are compared on their full sets.
+4. There, again in tiles, visitors and residents are compared on their full sets. Sets are indexed by how they
+   differ from the tile's template, so pages that share one cost only their differences.
 
 The components are thus those that confirming every pair of every bucket would give.
 """
@@ -24,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formlake.llm.batches import offsets, utf8
+from formlake.llm.batches import offsets, ranges, utf8
 from formlake.llm.minhash import MinHash
 from formlake.operators.graphs import connected_components
 from formlake.operators.relational import look_up, union_all
@@ -160,25 +161,70 @@ def _in_tiles(
     spread = rows.withColumn("other_block", F.explode(F.sequence(F.lit(0), blocks(~visits) - 1)))
     tiled = spread.withColumn("tile", F.when(visits, F.xxhash64(own, other)).otherwise(F.xxhash64(other, own)))
     slim = tiled.drop("visitor_load", "resident_load", "other_block")
-    return slim.groupBy(key, "tile").applyInArrow(compare_sides, returns)
+    # A tile is far more work than its bytes suggest, so Spark must not merge the tasks by size.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return slim.repartition(tasks, key, "tile").groupBy(key, "tile").applyInArrow(compare_sides, returns)
 
 
 def _compare_signatures(minhash: MinHash, visitors: pa.Table, residents: pa.Table) -> pa.Table:
-    anchors, ids, roots, sizes = (residents[name].to_numpy() for name in ("anchor", "id", "root", "n_shingles"))
-    in_largest = roots == residents["largest"].to_numpy()
-    signatures = np.frombuffer(b"".join(residents["signature"].to_pylist()), np.uint8).reshape(-1, minhash.bins)
-    visited, visits = np.zeros(len(ids), bool), []
-    for visitor in visitors.to_pylist():
+    """The residents that a visitor may be like, and each visitor under the anchors of those residents."""
+    names = "anchor", "id", "root", "n_shingles"
+    anchors, ids, roots, sizes = (residents[name].to_numpy() for name in names)
+    in_largest, signatures = roots == residents["largest"].to_numpy(), _signatures(residents, minhash)
+    homes, home_of = np.unique(anchors, return_inverse=True)
+    visited, reached = np.zeros(len(ids), bool), np.zeros((len(visitors), len(homes)), bool)
+
+    def meet(some: np.ndarray, signature: np.ndarray, own_homes: np.ndarray) -> None:
+        near = some[(signatures[some] == signature).sum(axis=1, dtype=np.int32) >= minhash.least_agreement]
+        visited[near] = own_homes[home_of[near]] = True
+
+    described = zip(*(visitors[name].to_pylist() for name in names), _signatures(visitors, minhash), reached)
+    for anchor, own_id, root, size, signature, own_homes in described:
         # Two documents that both visit need to meet only once, and an edge to an anchor has been tried.
-        untried = (in_largest | (roots < visitor["root"])) & (ids != visitor["anchor"]) & (anchors != visitor["id"])
-        size = visitor["n_shingles"]
-        near = np.flatnonzero(untried & minhash.alike(np.minimum(sizes, size), sizes, size))
-        agreement = (signatures[near] == np.frombuffer(visitor["signature"], np.uint8)).sum(axis=1, dtype=np.int32)
-        near = near[agreement >= minhash.least_agreement]
-        visited[near] = True
-        visits += [visitor | {"anchor": anchor} for anchor in set(anchors[near].tolist())]
-    hosts = residents.select(["anchor", "id", "root", "n_bytes", "visits"]).filter(visited)
-    return pa.concat_tables([hosts, pa.Table.from_pylist(visits, hosts.schema)])
+        untried = (in_largest | (roots < root)) & (ids != anchor) & (anchors != own_id)
+        possible = np.flatnonzero(untried & minhash.alike(np.minimum(sizes, size), sizes, size))
+        if len(possible) > len(homes):
+            # One resident is enough to reach an anchor. After that, only those that nobody has visited yet matter.
+            samples = np.full(len(homes), -1)
+            samples[home_of[possible]] = possible
+            meet(samples[samples >= 0], signature, own_homes)
+            possible = possible[~(visited[possible] & own_homes[home_of[possible]])]
+        meet(possible, signature, own_homes)
+
+    guests, targets = np.nonzero(reached)
+    columns = ["anchor", "id", "root", "n_bytes", "visits"]
+    hosts = residents.select(columns).filter(visited)
+    sent = visitors.select(columns).take(guests).set_column(0, hosts.field("anchor"), pa.array(homes[targets]))
+    return pa.concat_tables([hosts, sent])
+
+
+def _signatures(rows: pa.Table, minhash: MinHash) -> np.ndarray:
+    return np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint8).reshape(-1, minhash.bins)
+
+
+class OverlapIndex:
+    """Tells how many members a set shares with each of some ``sets`` of numbers below ``universe``.
+
+    The *template* holds what most of them have. Two sets differ in as many members as their differences from the
+    template do, so only those are listed and looked up.
+    """
+
+    def __init__(self, sets: list[np.ndarray], universe: int):
+        nothing = np.zeros(0, np.int64)
+        self.sizes = np.array([len(members) for members in sets], np.int64)
+        self._template = np.flatnonzero(2 * np.bincount(np.concatenate([nothing, *sets])) > len(sets))
+        differences = [np.setxor1d(members, self._template, assume_unique=True) for members in sets]
+        self._distances = np.array([len(members) for members in differences], np.int64)
+        listed = np.concatenate([nothing, *differences])
+        self.holders = np.arange(len(sets)).repeat(self._distances)[np.argsort(listed)]
+        self._uses = np.bincount(listed, minlength=universe)
+        self._firsts = offsets(self._uses)
+
+    def common(self, members: np.ndarray) -> np.ndarray:
+        unusual = np.setxor1d(members, self._template, assume_unique=True)
+        holders = self.holders[ranges(self._firsts[unusual], self._uses[unusual])]
+        shared = np.bincount(holders, minlength=len(self.sizes))
+        return (len(members) - len(unusual) + self.sizes - self._distances) // 2 + shared
 
 
 def _compare_sets(minhash: MinHash, visitors: pa.Table, residents: pa.Table) -> pa.Table:
@@ -189,17 +235,13 @@ def _compare_sets(minhash: MinHash, visitors: pa.Table, residents: pa.Table) ->
         return np.fromiter(map(numbers.__getitem__, minhash.shingles(text.as_py())), np.int64)
 
     homes, guests = [numbered(text) for text in residents["text"]], [numbered(text) for text in visitors["text"]]
-    sizes = np.array([len(home) for home in homes], np.int64)
-    shingles, bounds = np.concatenate([np.zeros(0, np.int64), *homes]), offsets(sizes)
+    index, links = OverlapIndex(homes, len(numbers)), []
     roots = np.concatenate([residents["root"].to_numpy(), visitors["root"].to_numpy()])
-    in_guest, links = np.zeros(len(numbers), bool), []
     for place, guest in enumerate(guests, start=len(homes)):
         apart = roots[: len(homes)] != roots[place]
         if len(guest) and apart.any():
-            in_guest[guest] = True
-            common = np.diff(np.searchsorted(np.flatnonzero(in_guest[shingles]), bounds))
-            in_guest[guest] = False
-            reached = np.unique(roots[: len(homes)][apart & minhash.alike(common, sizes, len(guest))])
-            links += [{"a": int(roots[place]), "b": root} for root in reached.tolist()]
-            roots[np.isin(roots, reached)] = roots[place]
+            reached = roots[: len(homes)][apart & minhash.alike(index.common(guest), index.sizes, len(guest))]
+            if len(reached):
+                links += [{"a": int(roots[place]), "b": root} for root in set(reached.tolist())]
+                roots[np.isin(roots, reached)] = roots[place]
     return pa.Table.from_pylist(links, pa.schema({"a": pa.int64(), "b": pa.int64()}))

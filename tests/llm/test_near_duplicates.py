@@ -75,3 +75,12 @@ def test_signatures_agree_as_often_as_their_sets_overlap(size):
         assert equal.reshape(minhash.bands, -1).all(axis=1).any() and equal.sum() >= minhash.least_agreement
         shares.append(equal.mean())
     assert np.mean(shares) == pytest.approx(0.8, abs=0.02)
+
+
+def test_overlaps_are_exact_although_only_differences_from_the_template_are_listed():
+    dice = random.Random(0)
+    sets = [set(dice.sample(range(100), 95)) | set(dice.sample(range(100, 400), 5)) for _ in range(60)]
+    index = near_duplicates.OverlapIndex([np.array(list(members)) for members in sets], 500)
+    assert len(index.holders) == 10 * len(sets)
+    for asked in (sets[0], set(), set(range(500)), {3, 499}):
+        assert index.common(np.array(list(asked), np.int64)).tolist() == [len(asked & members) for members in sets]
