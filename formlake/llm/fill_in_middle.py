@@ -29,9 +29,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formlake.llm.batches import bisect_counts, offsets, slices, struct_of, utf8
+from formlake.llm.batches import bisect_counts, offsets, prepare_for_texts, slices, struct_of, utf8
 from formlake.llm.wavelet_matrix import WaveletMatrix
-from formlake.shipping import ship_library
 
 # The classes of a byte: inside a character, or the start of an ordinary one, of a word's first or of a line's first.
 CONTINUATION, ORDINARY, OPENS_WORD, OPENS_LINE = range(4)
@@ -92,7 +91,7 @@ class FillInMiddle:
         A null text counts as empty, and texts of any length are cut as a whole. A null id draws as an empty one.
         Repeated rows get equal results, and no rows give none.
         """
-        ship_library(docs.sparkSession)
+        prepare_for_texts(docs.sparkSession)
         digest = F.sha2(F.concat_ws("", F.lit(f"{self.seed}:"), F.col("doc_id").cast("string")), 256)
         numbers = F.array(*(F.conv(F.substring(digest, at, 8), 16, 10).cast("bigint") for at in (1, 9, 17, 25)))
         others = F.struct("*").dropFields("text")

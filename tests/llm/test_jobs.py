@@ -13,7 +13,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from formlake.llm import jobs, jobs_sql
+from formlake.llm import jobs, jobs_sql, rule_ensemble, toxicity
 from tests.llm.test_near_duplicates import all_pairs
 from tests.llm.test_secret_scan import by_format
 from tests.support import assert_same_rows, read_rows, rows_of
@@ -112,6 +112,15 @@ def test_held_out_accuracy(spark, sample_folder, job, table, label, prediction,
     assert sum(right) >= least_accuracy * len(right)
 
 
+def test_a_score_that_ties_with_the_limit_is_predicted(spark, sample_folder, monkeypatch):
+    undecided = toxicity.ToxicityModel(toxicity.Dictionaries(b"", b"", 32), 1, (0.0,) * 4)
+    monkeypatch.setattr(toxicity, "fit", lambda *_: undecided)
+    monkeypatch.setattr(rule_ensemble, "fit", lambda *_: rule_ensemble.RuleEnsemble(0.0, {}))
+    for job, limit in ((jobs.score_toxicity, "TOXIC_FROM"), (jobs.score_quality, "GOOD_FROM")):
+        monkeypatch.setattr(jobs, limit, 0.5)
+        assert set(job(spark, sample_folder).where("score > 0").select("score", "predicted").collect()) == {(0.5, 1)}
+
+
 def test_each_stage_of_the_pipeline_does_its_work_on_what_the_last_one_kept(spark, sample_folder, monkeypatch):
     inputs = []
 
