@@ -38,7 +38,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Drop the documents that hold an item of the table ``benchmark``.
 
     Only the text decides, so repeats of a row stay or go together. Null and empty texts stay, and null and empty
-    items match nothing.
+    items match nothing. An item of under five words may be a common phrase, and drops no document.
     """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
