@@ -1,8 +1,7 @@
 """Carrying deletion requests into the archived response pages, so that no replay brings an erased response back.
 
-What has to go is decided on ids and positions alone. Payloads are cleaned in the scan that reads them, before anything
-is shuffled or written, so the job leaves no copy of erased content. Items are cut out of the text, and all that
-remains stays as the service wrote it.
+What has to go is decided on ids and positions alone. Payloads are written only once they are clean, so the job leaves
+no copy of erased content. Items are cut out of the text, and all that remains stays as the service wrote it.
 """
 
 from __future__ import annotations
