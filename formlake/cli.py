@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from formlake import plans
 from formlake.schemas import DATA_TABLES, TRACKED_FIELDS
+from formlake.session import APPLICATION_SETTINGS
 from formlake.sources.folder import TableFolder
 from formlake.sources.service import LiveService, ServiceClient
 from formlake.sources.sql_database import SqlDatabase
@@ -212,5 +213,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("formlake").setLevel(logging.INFO)
 
     # A warehouse has to outlast this process, so its tables are registered in a metastore.
-    builder = SparkSession.builder.appName("formlake")
+    builder = SparkSession.builder.appName("formlake").config(map=APPLICATION_SETTINGS)
     args.command((builder.enableHiveSupport() if "database" in args else builder).getOrCreate(), args)

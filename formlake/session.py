@@ -25,6 +25,13 @@ QUERY_DEFAULTS = {
 # JSON and text are small on disk but slow to work through, so splits may be far smaller than the usual 4 MB.
 TEXT_SCAN_DEFAULTS = {"spark.sql.files.openCostInBytes": "256KB"}
 
+# These take effect only when an application starts. A sync runs hundreds of small queries: it shouldn't compile the
+# same code again and again, nor note a line of Python for every column expression.
+APPLICATION_SETTINGS = {
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def apply_defaults(spark: SparkSession, defaults: Mapping[str, str] = QUERY_DEFAULTS) -> list[str]:
     """Set each of ``defaults`` unless the user or the cluster has chosen a value; list those that were set."""

@@ -37,7 +37,7 @@ _FILE_OPTIONS = {
 }
 
 # From about this many ids on, handing them to every file's reader costs more than reading the file's ids.
-PROBED_IDS = 5_000
+PROBED_IDS = 20_000
 
 _NEWEST_LOAD = "formlake.newest_load"
 

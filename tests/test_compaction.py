@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from formlake.operators.quality import LoadMismatchError
-from formlake.schemas import ANSWERS, RESPONSES
+from formlake.schemas import ANSWERS, RESPONSES, Table
 from formlake.scratch import OwnFolder
 from formlake.warehouse.catalog import Warehouse
 from formlake.warehouse.compaction import compact_table
@@ -134,3 +134,12 @@ def test_the_merged_files_of_an_earlier_application_are_listed_and_not_deleted(s
     for file in superseded:
         file.unlink()
     assert len(content(warehouse)) == 1_020
+
+
+def test_a_bucketed_table_keeps_one_file_for_each_bucket(spark):
+    table = LoadedTable(Warehouse.trial(spark), Table("numbers", {"id": "bigint", "form": "string"}))
+    table.create("CLUSTERED BY (id) INTO 3 BUCKETS")
+    for start in (0, 50):
+        table.append(spark.range(start, start + 50).withColumn("form", F.lit("F")))
+    assert [compact_table(table)[1:4] for _ in range(2)] == [(6, 3, 6), (3, 3, 0)]
+    assert sorted(row.id for row in table.catalog.read("numbers").collect()) == list(range(100))

@@ -166,6 +166,13 @@ def test_the_stored_time_series_is_left_alone_without_answers(spark, source, war
     assert not any(name.endswith("__next") for name in table_names(warehouse))
 
 
+def test_storing_the_item_history_again_adds_no_version(source, warehouse):
+    merging.store_item_history(warehouse, source.read("form_definitions"))
+    versions = rows_of(warehouse.read(merging.ITEM_HISTORY))
+    merging.store_item_history(warehouse, source.read("form_definitions"))
+    assert_same_rows(warehouse.read(merging.ITEM_HISTORY), versions)
+
+
 def test_deleting_in_place_removes_exactly_the_listed_rows_once(source, warehouse):
     deletion = key_changes.delete_cascading(warehouse.tables(), source.read("key_changes"))
     warehouse.replace_tables(deletion.tables)
