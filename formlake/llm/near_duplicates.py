@@ -5,7 +5,8 @@
    most buckets, and that one edge is confirmed on the full sets. This settles most groups, however large.
 3. Two members can be alike although their hub is like neither. So in buckets that still span several
    components, the members outside the largest one *visit* the others. Signatures are compared inside
-   tiles of bounded size, and a visitor that may be like a resident is sent on to that resident's anchor.
+   tiles of bounded size, and a visitor that may be like a resident is sent on to that resident's *venue*,
+   the smallest of its hubs. Pages of one template mostly share it, so their texts travel to few places.
 4. There, again in tiles, visitors and residents are compared on their full sets. Sets are indexed by how they
    differ from the tile's template, so pages that share one cost only their differences.
 
@@ -31,6 +32,8 @@ from formlake.operators.graphs import connected_components
 from formlake.operators.relational import look_up, union_all
 from formlake.scratch import Scratch
 
+_PAIRS_AT_ONCE = 1 << 11
+
 
 def components(
     docs: DataFrame, minhash: MinHash = MinHash(), tile_rows: int = 2_000, tile_bytes: int = 3 << 19
@@ -58,7 +61,7 @@ def components(
         texts = scratch.keep(look_up(texts, _anchors(members), ["id"]).distinct())
         settled = connected_components(_confirmed_spokes(texts, minhash))
 
-        nodes = texts.select("id", "anchor", F.length("text").alias("n_bytes")).join(sets.drop("digest"), "id")
+        nodes = texts.select("id", "anchor", "venue", F.length("text").alias("n_bytes")).join(sets.drop("digest"), "id")
         nodes = nodes.join(settled.withColumnRenamed("node", "id"), "id", "left")
         nodes = scratch.keep(nodes.withColumn("root", F.coalesce("root", "id")))
         suspects = scratch.keep(_suspects(members, nodes, minhash, tile_rows))
@@ -92,9 +95,10 @@ def _stars(sets: DataFrame, minhash: MinHash) -> DataFrame:
 
 
 def _anchors(members: DataFrame) -> DataFrame:
-    """``(id, anchor)``. A document that is the hub of all its buckets is its own anchor."""
+    """``(id, anchor, venue)``. A document that is the hub of all its buckets is its own anchor."""
     preference = F.struct(F.col("hub") == F.col("id"), -F.col("count"), "hub")
-    return members.groupBy("id", "hub").count().groupBy("id").agg(F.min_by("hub", preference).alias("anchor"))
+    chosen = F.min_by("hub", preference).alias("anchor"), F.min("hub").alias("venue")
+    return members.groupBy("id", "hub").count().groupBy("id").agg(*chosen)
 
 
 def _confirmed_spokes(texts: DataFrame, minhash: MinHash) -> DataFrame:
@@ -113,7 +117,7 @@ def _confirmed_spokes(texts: DataFrame, minhash: MinHash) -> DataFrame:
 
 
 def _suspects(members: DataFrame, nodes: DataFrame, minhash: MinHash, tile_rows: int) -> DataFrame:
-    """``(anchor, id, root, n_bytes, visits)``: who has to meet at which anchor for a full comparison."""
+    """``(venue, id, root, n_bytes, visits)``: who has to meet at which venue for a full comparison."""
     rooted = members.join(nodes.select("id", "root"), "id")
     mixed = (
         rooted.groupBy("bucket", "root")
@@ -128,18 +132,18 @@ def _suspects(members: DataFrame, nodes: DataFrame, minhash: MinHash, tile_rows:
     )
     roles = F.when(F.col("root") == F.col("largest"), F.lit([False])).otherwise(F.lit([False, True]))
     present = look_up(members.drop("hub"), mixed, ["bucket"]).join(nodes, "id").withColumn("visits", F.explode(roles))
-    returns = "anchor bigint, id bigint, root bigint, n_bytes int, visits boolean"
+    returns = "venue bigint, id bigint, root bigint, n_bytes int, visits boolean"
     return _in_tiles(present, "bucket", tile_rows, partial(_compare_signatures, minhash), returns).distinct()
 
 
 def _confirmed_suspects(suspects: DataFrame, texts: DataFrame, minhash: MinHash, tile_bytes: int) -> DataFrame:
     """Edges ``(a, b)`` between the components of visitors and residents whose full sets are alike."""
-    loads = suspects.groupBy("anchor").agg(
+    loads = suspects.groupBy("venue").agg(
         F.sum(F.when(F.col("visits"), F.col("n_bytes"))).alias("visitor_load"),
         F.sum(F.when(~F.col("visits"), F.col("n_bytes"))).alias("resident_load"),
     )
-    present = look_up(suspects, loads, ["anchor"]).join(texts.drop("anchor"), "id")
-    return _in_tiles(present, "anchor", tile_bytes, partial(_compare_sets, minhash), "a bigint, b bigint")
+    present = look_up(suspects, loads, ["venue"]).join(texts.select("id", "text"), "id")
+    return _in_tiles(present, "venue", tile_bytes, partial(_compare_sets, minhash), "a bigint, b bigint")
 
 
 def _in_tiles(
@@ -147,11 +151,13 @@ def _in_tiles(
 ) -> DataFrame:
     """Let every visitor of a ``key`` meet each of its residents in exactly one call of ``compare``.
 
-    Both sides are hashed into as many blocks as their load needs, and a tile is one block of each.
+    Both sides are hashed into as many blocks as their load needs, and a tile is one block of each. A small side is
+    cheap to repeat, so the other is then cut finer, which spreads its work over more tasks.
     """
 
     def blocks(of_visitors: Column) -> Column:
-        return F.ceil(F.when(of_visitors, F.col("visitor_load")).otherwise(F.col("resident_load")) / capacity)
+        room = F.least(F.greatest(F.least("visitor_load", "resident_load"), F.lit(capacity / 8)), F.lit(capacity))
+        return F.ceil(F.when(of_visitors, F.col("visitor_load")).otherwise(F.col("resident_load")) / room)
 
     def compare_sides(tile: pa.Table) -> pa.Table:
         return compare(tile.filter(tile["visits"]), tile.filter(pc.invert(tile["visits"])))
@@ -167,34 +173,37 @@ def _in_tiles(
 
 
 def _compare_signatures(minhash: MinHash, visitors: pa.Table, residents: pa.Table) -> pa.Table:
-    """The residents that a visitor may be like, and each visitor under the anchors of those residents."""
+    """The residents that a visitor may be like, and each visitor under the venues of those residents."""
     names = "anchor", "id", "root", "n_shingles"
     anchors, ids, roots, sizes = (residents[name].to_numpy() for name in names)
-    in_largest, signatures = roots == residents["largest"].to_numpy(), _signatures(residents, minhash)
-    homes, home_of = np.unique(anchors, return_inverse=True)
-    visited, reached = np.zeros(len(ids), bool), np.zeros((len(visitors), len(homes)), bool)
-
-    def meet(some: np.ndarray, signature: np.ndarray, own_homes: np.ndarray) -> None:
-        near = some[(signatures[some] == signature).sum(axis=1, dtype=np.int32) >= minhash.least_agreement]
-        visited[near] = own_homes[home_of[near]] = True
-
-    described = zip(*(visitors[name].to_pylist() for name in names), _signatures(visitors, minhash), reached)
-    for anchor, own_id, root, size, signature, own_homes in described:
-        # Two documents that both visit need to meet only once, and an edge to an anchor has been tried.
-        untried = (in_largest | (roots < root)) & (ids != anchor) & (anchors != own_id)
-        possible = np.flatnonzero(untried & minhash.alike(np.minimum(sizes, size), sizes, size))
-        if len(possible) > len(homes):
-            # One resident is enough to reach an anchor. After that, only those that nobody has visited yet matter.
-            samples = np.full(len(homes), -1)
-            samples[home_of[possible]] = possible
-            meet(samples[samples >= 0], signature, own_homes)
-            possible = possible[~(visited[possible] & own_homes[home_of[possible]])]
-        meet(possible, signature, own_homes)
+    own_anchors, own_ids, own_roots, own_sizes = (visitors[name].to_numpy()[:, None] for name in names)
+    signatures, own_signatures = _signatures(residents, minhash), _signatures(visitors, minhash)
+    venues, venue_of = np.unique(residents["venue"].to_numpy(), return_inverse=True)
+    visited, reached = np.zeros(len(residents), bool), np.zeros((len(visitors), len(venues)), bool)
+    # Two documents that both visit need to meet only once, and an edge to an anchor has been tried.
+    untried = (roots == residents["largest"].to_numpy()) | (roots < own_roots)
+    untried &= (ids != own_anchors) & (anchors != own_ids)
+    untried &= (100 * sizes >= minhash.percent * own_sizes) & (100 * own_sizes >= minhash.percent * sizes)
+
+    def meet(guests: np.ndarray, hosts: np.ndarray) -> None:
+        agreement = (own_signatures[guests] == signatures[hosts]).sum(axis=1, dtype=np.int32)
+        near = untried[guests, hosts] & (agreement >= minhash.least_agreement)
+        visited[hosts[near]] = reached[guests[near], venue_of[hosts[near]]] = True
+
+    if untried.size > len(visitors) + len(residents):
+        # A pair tells nothing new once its resident is visited and its visitor is bound for that venue. Among pages
+        # of one template, a single try for each document settles nearly all pairs.
+        meet(untried.argmax(axis=0), np.arange(len(residents)))
+        meet(np.arange(len(visitors)), (untried & (venue_of == np.bincount(venue_of).argmax())).argmax(axis=1))
+        untried &= ~(visited & reached.take(venue_of, axis=1))
+    pairs = np.flatnonzero(untried)
+    for start in range(0, len(pairs), _PAIRS_AT_ONCE):
+        meet(*np.divmod(pairs[start : start + _PAIRS_AT_ONCE], len(residents)))
 
     guests, targets = np.nonzero(reached)
-    columns = ["anchor", "id", "root", "n_bytes", "visits"]
+    columns = ["venue", "id", "root", "n_bytes", "visits"]
     hosts = residents.select(columns).filter(visited)
-    sent = visitors.select(columns).take(guests).set_column(0, hosts.field("anchor"), pa.array(homes[targets]))
+    sent = visitors.select(columns).take(guests).set_column(0, hosts.field("venue"), pa.array(venues[targets]))
     return pa.concat_tables([hosts, sent])
 
 
