@@ -15,6 +15,9 @@ class of the character that it begins, and the classes go into one wavelet matri
 a unit add up to the number of boundaries before any position, which gives each text's size. A cut is then a select
 if one class opens the unit, and otherwise a bisection on the summed ranks. Only these offsets leave Python: the draws
 and the rearranged texts are column expressions, and nothing is shuffled.
+
+A model never sees the prefix of a very long text together with its middle. The same boundaries can therefore first
+divide a text into *contexts* of bounded size, each of which is rearranged by itself.
 """
 
 from __future__ import annotations
@@ -29,7 +32,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formlake.llm.batches import bisect_counts, offsets, prepare_for_texts, slices, struct_of, utf8
+from formlake.llm.batches import bisect_counts, offsets, prepare_for_texts, ranges, slices, struct_of, utf8
 from formlake.llm.wavelet_matrix import WaveletMatrix
 
 # The classes of a byte: inside a character, or the start of an ordinary one, of a word's first or of a line's first.
@@ -91,17 +94,35 @@ class FillInMiddle:
         A null text counts as empty, and texts of any length are cut as a whole. A null id draws as an empty one.
         Repeated rows get equal results, and no rows give none.
         """
-        prepare_for_texts(docs.sparkSession)
-        digest = F.sha2(F.concat_ws("", F.lit(f"{self.seed}:"), F.col("doc_id").cast("string")), 256)
+        return self._rearranged(_as_bytes(docs), F.lit(""))
+
+    def apply_in_contexts(self, docs: DataFrame, most_units: int) -> DataFrame:
+        """:meth:`apply_to` for each stretch of ``most_units`` of a text, which is numbered as ``context`` from 0.
+
+        The last context holds the rest, and an empty text has one. Each draws by itself; the first draws as its
+        document, so a text that fits is cut just as by :meth:`apply_to`. Restored and joined, they give the text.
+        """
+        if most_units < 1:
+            raise ValueError("A context must hold at least one unit")
+
+        def divide(texts: pa.Array) -> pa.Array:
+            batches = slices(texts, _BATCH_BYTES)
+            return pa.concat_arrays([find_contexts(batch, most_units, self.unit) for batch in batches])
+
+        contexts = F.posexplode(F.arrow_udf(divide, "array<binary>")("bytes")).alias("context", "bytes")
+        salt = F.when(F.col("context") > 0, F.format_string("/%d", "context"))
+        return self._rearranged(_as_bytes(docs).select("doc", contexts), salt)
+
+    def _rearranged(self, texts: DataFrame, salt: Column) -> DataFrame:
+        digest = F.sha2(F.concat_ws("", F.lit(f"{self.seed}:"), F.col("doc.doc_id").cast("string"), salt), 256)
         numbers = F.array(*(F.conv(F.substring(digest, at, 8), 16, 10).cast("bigint") for at in (1, 9, 17, 25)))
-        others = F.struct("*").dropFields("text")
-        drawn = docs.select(others.alias("doc"), utf8("text").alias("bytes"), numbers.alias("draws"))
+        drawn, others = texts.withColumn("draws", numbers), texts.drop("bytes").columns
         whole, draws, cuts, form = map(F.col, ("bytes", "draws", "cuts", "form"))
         stays = (F.length(whole) == 0) | (draws[2] % 100 >= self.percent)
         for sentinel in self.sentinels:
             stays |= whole.cast("string").contains(sentinel)
         planned = drawn.select(
-            "doc",
+            *others,
             whole,
             F.when(stays, "plain").when(draws[3] % 100 < self.spm_percent, "spm").otherwise("psm").alias("form"),
             F.arrow_udf(self._find_cuts, _CUTS)(whole, draws[0], draws[1]).alias("cuts"),
@@ -116,7 +137,7 @@ class FillInMiddle:
         psm, spm = F.concat(*prefix, *suffix, *middle), F.concat(*suffix, *prefix, *middle)
         text = F.when(form == "psm", psm).when(form == "spm", spm).otherwise(whole).cast("string")
         sizes = (F.when(form != "plain", cuts[name]).alias(name) for name in ("prefix_chars", "middle_chars"))
-        return planned.select("doc", text.alias("text"), "form", "cuts.n_units", *sizes)
+        return planned.select(*others, text.alias("text"), "form", "cuts.n_units", *sizes)
 
     def restore(self, text: Column, form: Column) -> Column:
         """The original of a ``text`` that :meth:`apply_to` has brought into this ``form``."""
@@ -138,6 +159,11 @@ class FillInMiddle:
         return pa.concat_arrays(found)
 
 
+def _as_bytes(docs: DataFrame) -> DataFrame:
+    prepare_for_texts(docs.sparkSession)
+    return docs.select(F.struct("*").dropFields("text").alias("doc"), utf8("text").alias("bytes"))
+
+
 def classify(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """The class of each byte of UTF-8 texts that lie end to end in ``data``, beginning at ``starts``."""
     blank = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
@@ -150,26 +176,49 @@ def classify(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return classes
 
 
+class Boundaries:
+    """The places between the units of a batch of binary ``texts``, which lie end to end in ``data``."""
+
+    def __init__(self, texts: pa.Array, unit: str):
+        bounds = offsets(pc.binary_length(texts).to_numpy())
+        self.starts, self._ends, self._unit = bounds[:-1], bounds[1:], unit
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(texts)], texts), pa.scalar(b"", texts.type))
+        self.data = joined[0].as_buffer()
+        self._matrix = WaveletMatrix(classify(np.frombuffer(self.data, np.uint8), self.starts), OPENS_LINE.bit_length())
+        self._earlier = self.before(bounds)
+        self.n_units = np.diff(self._earlier)
+
+    def before(self, positions: np.ndarray, unit: str | None = None) -> np.ndarray:
+        """How many units, or else those of another kind, begin before each of ``positions``."""
+        return sum(self._matrix.rank(opener, positions) for opener in UNITS[unit or self._unit])
+
+    def after(self, counts: np.ndarray, texts: np.ndarray) -> np.ndarray:
+        """Where the first ``counts`` units end in the texts with the numbers ``texts``."""
+        wanted, ends = self._earlier[texts] + counts, self._ends[texts]
+        if len(UNITS[self._unit]) > 1:
+            return bisect_counts(self.before, wanted, self.starts[texts], ends)
+        positions, inside = np.broadcast_to(ends, wanted.shape).copy(), counts < self.n_units[texts]
+        positions[inside] = self._matrix.select(*UNITS[self._unit], wanted[inside])
+        return positions
+
+
 def find_cuts(texts: pa.Array, draws: np.ndarray, unit: str) -> pa.StructArray:
     """The size and the pieces of each of the binary ``texts``, which have a column of two ``draws`` each."""
-    bounds = offsets(pc.binary_length(texts).to_numpy())
-    starts, ends = bounds[:-1], bounds[1:]
-    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(texts)], texts), pa.scalar(b"", texts.type))[0]
-    matrix = WaveletMatrix(classify(np.frombuffer(joined.as_buffer(), np.uint8), starts), OPENS_LINE.bit_length())
-
-    def boundaries_before(positions: np.ndarray, kind: str = unit) -> np.ndarray:
-        return sum(matrix.rank(opener, positions) for opener in UNITS[kind])
-
-    earlier = boundaries_before(bounds)
-    n_units = np.diff(earlier)
-    wanted = earlier[:-1] + np.sort(draws % (n_units + 1), axis=0)
-    if len(UNITS[unit]) == 1:
-        cuts, inside = np.stack([ends, ends]), wanted < earlier[1:]
-        cuts[inside] = matrix.select(*UNITS[unit], wanted[inside])
-    else:
-        cuts = bisect_counts(boundaries_before, wanted, starts, ends)
-    edges = np.vstack([starts, cuts])
-    chars, sizes = np.diff(boundaries_before(edges, "code_point"), axis=0), np.diff(edges, axis=0).astype(np.int32)
+    boundaries = Boundaries(texts, unit)
+    n_units = boundaries.n_units
+    cuts = boundaries.after(np.sort(draws % (n_units + 1), axis=0), np.arange(len(texts)))
+    edges = np.vstack([boundaries.starts, cuts])
+    chars, sizes = np.diff(boundaries.before(edges, "code_point"), axis=0), np.diff(edges, axis=0).astype(np.int32)
     return struct_of(
         n_units=n_units, prefix_chars=chars[0], middle_chars=chars[1], prefix_bytes=sizes[0], middle_bytes=sizes[1]
     )
+
+
+def find_contexts(texts: pa.Array, most_units: int, unit: str) -> pa.ListArray:
+    """Each of the binary ``texts`` as a list of stretches of ``most_units`` and a rest, all in one buffer."""
+    boundaries = Boundaries(texts, unit)
+    counts = np.maximum(-(-boundaries.n_units // most_units), 1)
+    starts = boundaries.after(ranges(0, counts) * most_units, np.arange(len(texts)).repeat(counts))
+    bounds = pa.py_buffer(np.append(starts, len(boundaries.data)).astype(np.int32))
+    contexts = pa.Array.from_buffers(pa.binary(), len(starts), [None, bounds, boundaries.data])
+    return pa.ListArray.from_arrays(offsets(counts).astype(np.int32), contexts)

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from formlake.llm.fill_in_middle import UNITS, FillInMiddle, Sentinels, find_cuts
+from formlake.llm.fill_in_middle import UNITS, FillInMiddle, Sentinels, find_contexts, find_cuts
 from formlake.llm.wavelet_matrix import WaveletMatrix
 from tests.llm.corpus import CLASHING, ODD_ROWS, documents, prose
 
@@ -30,8 +30,8 @@ def pieces_of(text, unit, draws):
     return len(units), "".join(units[:low]), "".join(units[low:high]), "".join(units[high:])
 
 
-def rearranged(doc_id, text, recipe):
-    digest = hashlib.sha256(f"{recipe.seed}:{'' if doc_id is None else doc_id}".encode()).hexdigest()
+def rearranged(doc_id, text, recipe, salt=""):
+    digest = hashlib.sha256(f"{recipe.seed}:{'' if doc_id is None else doc_id}{salt}".encode()).hexdigest()
     *draws, whether, how = (int(digest[start : start + 8], 16) for start in range(0, 32, 8))
     size, prefix, middle, suffix = pieces_of(text, recipe.unit, draws)
     if not text or whether % 100 >= recipe.percent or any(sentinel in text for sentinel in recipe.sentinels):
@@ -88,6 +88,35 @@ def test_texts_are_rearranged_as_by_slicing_and_can_be_restored(spark, recipe):
     assert "Exchange" not in result._jdf.queryExecution().executedPlan().toString()
 
 
+def contexts_of(text, unit, most_units):
+    units = units_of(text, unit)
+    return ["".join(units[start : start + most_units]) for start in range(0, max(len(units), 1), most_units)]
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.sampled_from(list(UNITS)), st.integers(1, 9), st.lists(st.text("ab \n\t\0é😑", max_size=70), min_size=1))
+def test_the_contexts_of_a_batch_are_those_of_each_text(unit, most_units, texts):
+    batch = pa.array([b"left out", *map(str.encode, texts)])[1:]
+    found = [list(map(bytes.decode, contexts)) for contexts in find_contexts(batch, most_units, unit).to_pylist()]
+    assert found == [contexts_of(text, unit, most_units) for text in texts]
+
+
+@pytest.mark.parametrize(("unit", "most_units"), [("code_point", 4_000), ("word", 150)])
+def test_each_context_of_a_long_text_is_rearranged_by_itself(spark, unit, most_units):
+    recipe, rows = FillInMiddle(unit), [*ODD_ROWS, *enumerate([*AWKWARD, prose(1, 900, "ru")])]
+    expected = [
+        (doc_id, number, *rearranged(doc_id, part, recipe, f"/{number}" if number else ""))
+        for doc_id, text, *_ in rows
+        for number, part in enumerate(contexts_of(text or "", unit, most_units))
+    ]
+    result = recipe.apply_in_contexts(documents(spark, rows), most_units)
+    assert [(row.doc.doc_id, *row[1:]) for row in result.collect()] == expected and len(expected) > len(rows)
+    assert "Exchange" not in result._jdf.queryExecution().executedPlan().toString()
+    assert recipe.apply_in_contexts(documents(spark, []), most_units).collect() == []
+    with pytest.raises(ValueError):
+        recipe.apply_in_contexts(documents(spark, rows), 0)
+
+
 @pytest.mark.parametrize(
     "options",
     [
