@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from formlake.llm.vectors import FixedPoint, matrices, resized
+from formlake.operators.relational import union_all
 from formlake.scratch import Scratch
 from formlake.session import in_parallel
 from formlake.shipping import ship_library
@@ -51,6 +52,9 @@ class Search:
     The score is the ``inner_product``, or for ``euclidean`` minus the squared distance. With ``skip_own_id``, a
     query doesn't find rows that have its id. The number of dimension ``blocks``, the ``slab_rows`` and the
     ``tile_bytes`` of either side of a tile decide on speed and memory, and have no effect on the result.
+
+    Scores under ``least_score`` are not reported. As a bound that holds from the first block on, it makes a search for
+    near copies prune early even where the k-th best score is low.
     """
 
     k: int
@@ -60,10 +64,13 @@ class Search:
     blocks: int = 16
     slab_rows: int = 2048
     tile_bytes: int = 16 << 20
+    least_score: int = -_SCORE_LIMIT
 
     def __post_init__(self):
         if self.metric not in METRICS or min(self.k, self.blocks, self.slab_rows, self.tile_bytes) < 1:
             raise ValueError(f"The metric must be one of {METRICS}, and k and all sizes at least 1")
+        if abs(self.least_score) > _SCORE_LIMIT:
+            raise ValueError("The least score must fit in 64 bits")
 
     def between(self, queries: DataFrame, candidates: DataFrame) -> DataFrame:
         """``(query_id, rank, vec_id, score)``: the best ``candidates`` for each of ``queries``, or all if fewer.
@@ -105,7 +112,28 @@ class Search:
         offered = tiled(slabs, every(query_groups), dealt(groups))
         tiles = tiled(asking, dealt(query_groups), every(groups)).cogroup(offered)
         found = tiles.applyInArrow(partial(search_tile, self), ", ".join(f"{name} bigint" for name in _FOUND))
-        best_first = Window.partitionBy("query_slab", "query_place").orderBy(F.desc("score"), "vec_id")
+        return self._best(found, "query_slab", "query_place")
+
+    def refreshed(self, neighbours: DataFrame, queries: DataFrame, kept: DataFrame, added: DataFrame) -> DataFrame:
+        """What :meth:`between` gives for the candidates ``kept`` and ``added``, found from its earlier ``neighbours``.
+
+        ``kept`` are those of the earlier candidates that are still there unchanged, and ids must be unique on either
+        side. A query meets only what was added, unless it is new or one of its neighbours has gone: only then can a
+        kept candidate move up. So the work follows the change and not the collection.
+        """
+        scratch = Scratch(queries.sparkSession, "refresh")
+        bereft = neighbours.join(kept.select("vec_id"), "vec_id", "left_anti").select("query_id")
+        asked = neighbours.join(queries.selectExpr("vec_id AS query_id"), "query_id", "left_semi")
+        standing = scratch.keep(asked.join(bereft, "query_id", "left_anti").select("query_id", "vec_id", "score"))
+        unsettled = queries.join(standing.selectExpr("query_id AS vec_id"), "vec_id", "left_anti")
+        unsettled = scratch.keep(unsettled.select("vec_id", "embedding"))
+        found = [standing, self.between(queries, added)]
+        if not unsettled.isEmpty():
+            found.append(self.between(unsettled, kept))
+        return self._best(union_all(found), "query_id")
+
+    def _best(self, found: DataFrame, *query: str) -> DataFrame:
+        best_first = Window.partitionBy(*query).orderBy(F.desc("score"), "vec_id")
         ranked = found.select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
         return ranked.where(F.col("rank") <= self.k)
 
@@ -250,6 +278,7 @@ class Leaderboard:
         *sides, kind = candidates.sides(self._queries)
         needed, last = self._needed(candidates.ids[0], kind), candidates.blocks
         read, bounds, stop = [], 0, max(min(self._warm_up, last - 1), 1)
+        lacks_threshold = needed.min() == -np.inf
 
         def terms(rows: np.ndarray, columns: np.ndarray, stop: int) -> np.ndarray:
             of_queries, of_candidates = (side.stretch(len(read), stop) for side in sides)
@@ -260,7 +289,7 @@ class Leaderboard:
             bounds += of_queries.T @ of_candidates
             read += [bounds.size] * (stop - len(read))
             alive, few, is_final = bounds >= needed[:, None], bounds.size / _LISTING_COST, stop >= last - 1
-            if self.scores[:, -1].min() == _VACANT or (is_final and np.count_nonzero(alive) > few):
+            if lacks_threshold or (is_final and np.count_nonzero(alive) > few):
                 needed = np.maximum(needed, self._reached(bounds, candidates.ids, partial(terms, stop=last)))
                 alive = bounds >= needed[:, None]
             if is_final or np.count_nonzero(alive) <= few:
@@ -282,7 +311,7 @@ class Leaderboard:
     def _needed(self, smallest_id: int, kind: type) -> np.ndarray:
         """The least score with which an id from ``smallest_id`` on could get a place, for each query."""
         last_scores, last_ids = self.scores[:, -1], self.ids[:, -1]
-        return _as_threshold(last_scores + (smallest_id >= last_ids), kind)
+        return _as_threshold(np.maximum(last_scores + (smallest_id >= last_ids), self._search.least_score), kind)
 
     def _reached(self, bounds: np.ndarray, ids: np.ndarray, remaining_terms: Callable) -> np.ndarray:
         """For each query, a score that k candidates are sure to reach: found by following up the highest bounds."""

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from formlake.llm.vector_search import Candidates, Leaderboard, Search, Slab, search_tile
 from formlake.llm.vectors import FixedPoint
 from formlake.scratch import Scratch
+from formlake.session import small_frame
 from tests.llm.corpus import ODD_VECTORS, embeddings
 
 LIMIT = 2**63 - 2
@@ -34,7 +35,7 @@ def all_pairs(queries, candidates, search):
         others = [row for row in candidates if row[0] != query_id or not search.skip_own_id]
         ranking = sorted((-score(query, vector), vec_id) for vec_id, vector in others)[: search.k]
         found += [(query_id, rank, vec_id, -negated) for rank, (negated, vec_id) in enumerate(ranking, 1)]
-    return sorted(found)
+    return sorted(row for row in found if row[3] >= search.least_score)
 
 
 def in_one_tile(queries, candidates, search):
@@ -81,7 +82,7 @@ def test_stored_slabs_serve_several_searches_also_with_too_few_rows_or_none(spar
     assert search.between(embeddings(spark, rows), embeddings(spark, [(3, None)])).collect() == []
 
 
-@settings(deadline=None, max_examples=150)
+@settings(deadline=None, max_examples=400)
 @given(
     st.lists(st.tuples(st.integers(-9, 40), st.lists(st.integers(-3, 3), max_size=7)), min_size=1, max_size=60),
     st.sampled_from([1, 300, 1_400, 2**20 + 1, 2**29 + 1, 2**40 + 1]),
@@ -92,6 +93,7 @@ def test_stored_slabs_serve_several_searches_also_with_too_few_rows_or_none(spar
         skip_own_id=st.booleans(),
         blocks=st.integers(1, 8),
         slab_rows=st.integers(1, 40),
+        least_score=st.just(-LIMIT) | st.sampled_from([-2, 0, 3, 300**2, 2**40 + 2**21 + 1, LIMIT]),
     ),
 )
 def test_ties_and_scores_of_any_size_are_exact(rows, scale, options):
@@ -118,7 +120,38 @@ def test_later_blocks_are_read_only_for_the_few_pairs_that_survive(spread, liste
         assert read == sorted(read, reverse=True) and read[0] == 200_000 and 6_500 > read[listed_from] >= read[-1] > 0
 
 
-@pytest.mark.parametrize("options", [{"k": 0}, {"k": 1, "metric": "cosine"}])
+def test_a_least_score_prunes_noise_early():
+    search = Search(5, FixedPoint(256), least_score=int(0.9 * 256**2))
+    codes, ids = search.coding.encode(clustered(2_000, 64, 100)), np.arange(2_000)
+    codes[1_000] = codes[7]
+    board = Leaderboard(search, ids[:100], codes[:100])
+    read = board.meet(Candidates(search, Slab.of_rows(ids, codes)))
+    assert read[4] < 6_500 and read[8] < 200
+    assert np.argwhere(board.scores > 0).tolist() == [[7, 0]] and board.ids[7, 0] == 1_000
+
+
+@pytest.mark.parametrize("has_losses", [False, True])
+def test_a_refresh_equals_a_new_search_and_repeats_it_only_where_needed(spark, has_losses, monkeypatch):
+    vectors, search = clustered(400, 12, 0.3).tolist(), Search(3, FixedPoint(8))
+    rows = [(vec_id * 7 % 401, vector) for vec_id, vector in enumerate(vectors)]
+    old, added = rows[:300], rows[300:]
+    earlier = all_pairs(old[:40], old, search)
+    queries, kept = (old[5:45], old[:280]) if has_losses else (old[:40], old)
+    searched, between = [], Search.between
+
+    def counting(search, queries, candidates):
+        searched.append((queries.count(), candidates.count()))
+        return between(search, queries, candidates)
+
+    monkeypatch.setattr(Search, "between", counting)
+    neighbours = small_frame(spark, earlier, "query_id bigint, rank int, vec_id bigint, score bigint")
+    found = search.refreshed(neighbours, *(embeddings(spark, side) for side in (queries, kept, added)))
+    assert sorted(map(tuple, found.collect())) == all_pairs(queries, kept + added, search)
+    bereft = {query_id for query_id, _, vec_id, _ in earlier if vec_id not in dict(kept)} & dict(queries).keys()
+    assert searched == [(40, 100), *[(len(bereft) + 5, 280)] * has_losses]
+
+
+@pytest.mark.parametrize("options", [{"k": 0}, {"k": 1, "metric": "cosine"}, {"k": 1, "least_score": 2**63}])
 def test_a_senseless_search_is_refused(options):
     with pytest.raises(ValueError):
         Search(coding=FixedPoint(1), **options)
