@@ -22,9 +22,14 @@ from pyspark.sql import functions as F
 from formlake.llm.batches import offsets
 from formlake.llm.spectrum import leading_eigenpairs
 from formlake.llm.vectors import FixedPoint, matrices, resized
+from formlake.session import small_frame
 from formlake.shipping import ship_library
 
 _MOMENTS = "size bigint, total binary, scatter binary"
+_MODEL = """
+    size bigint, total array<double>, trace double, variances array<double>, components array<array<double>>,
+    scale double, offset bigint
+"""
 _FAN_IN = 16
 
 
@@ -110,6 +115,23 @@ class Whitening:
         directions = np.array([pair.vector for pair in pairs]).reshape(len(pairs), len(covariance))
         return cls(fitted.size, fitted.total, float(np.trace(covariance)), variances, directions, coding)
 
+    @classmethod
+    def read(cls, spark: SparkSession, path: str) -> Whitening:
+        """The transformation that :meth:`write` has stored, to the last bit."""
+        size, total, trace, variances, components, scale, offset = spark.read.schema(_MODEL).parquet(path).first()
+        directions = np.array(components).reshape(len(variances), len(total))
+        coding = None if scale is None else FixedPoint(scale, offset)
+        return cls(size, np.array(total), trace, np.array(variances), directions, coding)
+
+    def write(self, spark: SparkSession, path: str) -> None:
+        """Store it as one Parquet row in the new folder ``path``, so that later vectors get the same coordinates."""
+        fitted = self.size, self.total.tolist(), self.trace, self.variances.tolist(), self.components.tolist()
+        small_frame(spark, [(*fitted, *(self.coding or (None, None)))], _MODEL).coalesce(1).write.parquet(path)
+
+    @property
+    def mean(self) -> np.ndarray:
+        return self.total / max(self.size, 1)
+
     @property
     def explained(self) -> list[float]:
         """Each component's share of the whole variance."""
@@ -122,10 +144,21 @@ class Whitening:
         """
 
         def project(rows: np.ndarray) -> pa.Array:
-            white = (rows - self.total / max(self.size, 1)) @ self.components.T / np.sqrt(self.variances)
-            return pa.ListArray.from_arrays(offsets(np.full(len(rows), white.shape[1])).astype(np.int32), white.ravel())
+            return _as_lists((rows - self.mean) @ self.components.T / np.sqrt(self.variances))
+
+        return _map_vectors(vector, len(self.total), self.coding, project, "array<double>")
+
+    def restore(self, coordinates: Column | str) -> Column:
+        """The vector that whitened ``coordinates`` stand for, with the rules of :meth:`whiten` for odd lists.
+
+        It lacks only what the original had outside the components, and what the coding rounded away.
+        """
 
-        return self._map_vectors(vector, project, "array<double>")
+        def expand(white: np.ndarray) -> pa.Array:
+            scale, offset = self.coding or (1, 0)
+            return _as_lists((white * np.sqrt(self.variances) @ self.components + (self.mean - offset)) / scale)
+
+        return _map_vectors(coordinates, len(self.variances), None, expand, "array<double>")
 
     def deviation(self, vector: Column | str) -> Column:
         """The squared distance of a vector from the mean, times ``size`` squared; null for the same vectors.
@@ -142,19 +175,7 @@ class Whitening:
             exact = np.square((gaps * may_fit[:, None]).astype(np.uint64)).sum(axis=1)
             return pa.array(exact.view(np.int64), mask=~may_fit | (exact >= 2**63))
 
-        return self._map_vectors(vector, measure, "bigint")
-
-    def _map_vectors(self, vector: Column | str, compute: Callable[[np.ndarray], pa.Array], returns: str) -> Column:
-        ship_library(SparkSession.active())
-
-        def over_batches(vectors: pa.Array) -> pa.Array:
-            results = [
-                compute(resized(rows, len(self.total))).take(pa.array(np.cumsum(usable) - 1, mask=~usable))
-                for usable, rows in matrices(vectors, self.coding)
-            ]
-            return pa.concat_arrays(results)
-
-        return F.arrow_udf(over_batches, returns)(vector)
+        return _map_vectors(vector, len(self.total), self.coding, measure, "bigint")
 
 
 def fit(vectors: DataFrame, components: int, column: str = "embedding", coding: FixedPoint | None = None) -> Whitening:
@@ -171,6 +192,26 @@ def identity_error(whitened: DataFrame, column: str) -> float:
     return float(np.abs(covariance - np.eye(len(covariance))).max(initial=0))
 
 
+def _map_vectors(
+    vector: Column | str, width: int, coding: FixedPoint | None, compute: Callable[[np.ndarray], pa.Array], returns: str
+) -> Column:
+    """What ``compute`` makes of the usable vectors, as rows of ``width`` entries; null for the others."""
+    ship_library(SparkSession.active())
+
+    def over_batches(vectors: pa.Array) -> pa.Array:
+        results = [
+            compute(resized(rows, width)).take(pa.array(np.cumsum(usable) - 1, mask=~usable))
+            for usable, rows in matrices(vectors, coding)
+        ]
+        return pa.concat_arrays(results)
+
+    return F.arrow_udf(over_batches, returns)(vector)
+
+
+def _as_lists(rows: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(offsets(np.full(len(rows), rows.shape[1])).astype(np.int32), rows.ravel())
+
+
 def _stored(parts: Iterable[Moments]) -> pa.RecordBatch:
     size, total, scatter = reduce(Moments.merge, parts, Moments())
     return pa.record_batch({"size": [size], "total": [total.tobytes()], "scatter": [scatter.tobytes()]})

@@ -137,3 +137,22 @@ def test_drift_shows_in_the_distance_from_the_identity(spark):
         later = embeddings(spark, [(0, [factor * entry for entry in vector]) for vector in tied])
         found = whitening.identity_error(later.select(model.whiten("embedding").alias("white")), "white")
         assert found == pytest.approx(error, abs=1e-12)
+
+
+@pytest.mark.parametrize(("count", "coding"), [(30, FixedPoint(1024, 100_000)), (30, None), (1, None), (0, None)])
+def test_a_stored_transformation_is_read_back_to_the_last_bit(spark, tmp_path, count, coding):
+    rows = np.random.default_rng(0).standard_normal((count, 5 * bool(count)))
+    model = whitening.Whitening.of_moments(whitening.Moments.of_rows(rows), 3, coding)
+    model.write(spark, str(tmp_path / "model"))
+    np.testing.assert_equal(vars(whitening.Whitening.read(spark, str(tmp_path / "model"))), vars(model))
+
+
+@pytest.mark.parametrize("components", [0, 2, 6])
+def test_restoring_loses_just_the_variance_that_was_left_out(spark, components):
+    vectors, coding = np.random.default_rng(0).integers(-500, 500, (80, 6)) / 1024, FixedPoint(1024, 100_000)
+    model = whitening.Whitening.of_moments(whitening.Moments.of_rows(coding.encode(vectors)), components, coding)
+    frame = embeddings(spark, [*enumerate(vectors.tolist()), *ODD_VECTORS[:4]])
+    restored = [row[0] for row in frame.select(model.restore(model.whiten("embedding"))).collect()]
+    left_out = np.linalg.eigvalsh(np.cov(vectors.T, bias=True))[: 6 - components].sum()
+    assert np.square(restored[:-4] - vectors).sum() / len(vectors) == pytest.approx(left_out, abs=1e-12)
+    assert restored[-4:] == [None] * 4
