@@ -100,7 +100,8 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    for run in Warehouse(spark, args.database, args.prefix).compact(args.target_mb << 20, args.fold_edits):
+    warehouse = Warehouse(spark, args.database, args.prefix)
+    for run in warehouse.compact(args.target_mb << 20, args.fold_edits, adopt=args.adopt):
         print(f"{run.table_name}: {run.files_before} files before, {run.files_after} after")
 
 
@@ -192,6 +193,7 @@ def _parser() -> argparse.ArgumentParser:
     compact = commands.add_parser("compact", parents=[warehouse], help="merge the small files of many syncs")
     compact.add_argument("--target-mb", type=int, default=TARGET_BYTES >> 20, help="the size of the merged files")
     compact.add_argument("--fold-edits", action="store_true", help="also rewrite large files that hold outdated rows")
+    compact.add_argument("--adopt", action="store_true", help="also copy attached files, to give them Bloom filters")
     compact.set_defaults(command=_compact)
 
     unused = commands.add_parser("unused", parents=[warehouse], help="list the folders and files that no table uses")

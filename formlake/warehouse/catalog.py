@@ -132,10 +132,15 @@ class Warehouse(CatalogTables):
         return stored_cursors(self.data["responses"], per_form, look_back, remember)
 
     def compact(
-        self, target_bytes: int = TARGET_BYTES, fold_edits: bool = False, names: Sequence[str] = Tables._fields
+        self,
+        target_bytes: int = TARGET_BYTES,
+        fold_edits: bool = False,
+        names: Sequence[str] = Tables._fields,
+        adopt: bool = False,
     ) -> list[Compaction]:
         """Merge the small files of the data tables, and note in ``compactions`` how many there were and are."""
-        runs = in_parallel(self.spark, (partial(compact_table, self.data[n], target_bytes, fold_edits) for n in names))
+        merges = (partial(compact_table, self.data[name], target_bytes, fold_edits, adopt) for name in names)
+        runs = in_parallel(self.spark, merges)
         self.create_table(COMPACTIONS)
         now = utc_now()
         entries = small_frame(self.spark, [(now, *run) for run in runs], COMPACTIONS.ddl)

@@ -35,18 +35,24 @@ class Compaction(NamedTuple):
     bytes_merged: int = 0
 
 
-def compact_table(table: LoadedTable, target_bytes: int = TARGET_BYTES, fold_edits: bool = False) -> Compaction:
+def compact_table(
+    table: LoadedTable, target_bytes: int = TARGET_BYTES, fold_edits: bool = False, adopt: bool = False
+) -> Compaction:
     """Merge the small files of ``table`` if that leaves fewer. It also cleans up after a run that was cut short.
 
     Rows that edits have outdated are dropped from the merged files. Those in large files stay hidden by the view, at
     the cost of a join in every read; with ``fold_edits``, the loads that hold them are rewritten too.
+
+    With ``adopt``, attached files of any size are copied into the table's own, which have Bloom filters. From then on
+    no small sync scans their ids. The originals stay as they are.
     """
     if target_bytes < 2:
         raise ValueError("The target size must be at least 2 bytes")
     (layout, newest), least_bytes = _tidy(table), target_bytes // 2
     outdated = _loads_with_outdated_rows(table, layout, least_bytes)
-    keeps_edits = bool(outdated) and not fold_edits
-    is_small, is_folded = F.col("file_bytes") < least_bytes, F.col("load_id").isin(outdated if fold_edits else [])
+    folded = (outdated if fold_edits else []) + ([ATTACHED] if adopt and layout.attached else [])
+    keeps_edits = not set(outdated) <= set(folded)
+    is_small, is_folded = F.col("file_bytes") < least_bytes, F.col("load_id").isin(folded)
 
     files = list_files(table, layout).where("shown").withColumn("goes", is_small | is_folded)
     measures = "count(*) AS files", "count_if(goes) AS merged", "sum(if(goes, file_bytes, 0)) AS size"
@@ -54,7 +60,7 @@ def compact_table(table: LoadedTable, target_bytes: int = TARGET_BYTES, fold_edi
     before, merged, size = (sum(load[name] for load in loads) for name in ("files", "merged", "size"))
     outputs = table.catalog.details(layout.store).get("num_buckets") or math.ceil(size / target_bytes)
     # Edits lie in files of their own, so each task may write two.
-    if outputs * (1 + keeps_edits) >= merged and not (fold_edits and outdated):
+    if not merged or (outputs * (1 + keeps_edits) >= merged and not folded):
         return Compaction(table.name, before, before)
 
     live = table.rows(layout, f"load_id <= {newest}", origin=True)

@@ -14,12 +14,24 @@ from tests.support import at, files_under, frame, spark_settings
 AWKWARD_IDS = ["it's", "back\\slash", "${env:HOME}", "a ", "A", "", "😑\n"]
 
 
-@pytest.fixture(scope="module")
-def large(spark):
+def many_responses(spark):
     others = (f"string(NULL) AS {name}" for name in ("ip_address", "agent", "referer"))
     times = (f"timestamp_ntz'2024-01-01' + id * interval 1 second AS {name}" for name in ("landed", "submitted"))
-    stored = spark.range(200_000, numPartitions=10).selectExpr("md5(string(id)) AS id", "'F' AS form", *times, *others)
-    warehouse = Warehouse.trial(spark, {"responses": stored})
+    return spark.range(200_000, numPartitions=10).selectExpr("md5(string(id)) AS id", "'F' AS form", *times, *others)
+
+
+def look_up(warehouse, batch):
+    """The ids found, and how many rows the scans have handed on."""
+    with spark_settings(warehouse.spark, {"spark.sql.adaptive.enabled": "false"}):
+        rows = warehouse.with_ids("responses", batch)
+        ids = sorted(row.id for row in rows.collect())
+    scans = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    return ids, sum(scans.apply(place).longMetric("numOutputRows").value() for place in range(scans.size()))
+
+
+@pytest.fixture(scope="module")
+def large(spark):
+    warehouse = Warehouse.trial(spark, {"responses": many_responses(spark)})
     awkward = frame(spark, RESPONSES, [{"id": one, "form": "G"} for one in AWKWARD_IDS])
     warehouse.append("responses", awkward.coalesce(1))
     return warehouse
@@ -29,22 +41,29 @@ def test_a_small_batch_reads_few_of_the_stored_ids_and_misses_none(spark, large,
     old = large.read("responses").where("form = 'F'").first().id
     wanted = [old, None, "a", *AWKWARD_IDS, *(f"{number:x}7" for number in range(200))]
     batch = frame(spark, RESPONSES, [{"id": one} for one in wanted])
-
-    def look_up():
-        """The ids found, and how many rows the scans have handed on."""
-        with spark_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-            rows = large.with_ids("responses", batch)
-            ids = sorted(row.id for row in rows.collect())
-        scans = rows._jdf.queryExecution().executedPlan().collectLeaves()
-        return ids, sum(scans.apply(place).longMetric("numOutputRows").value() for place in range(scans.size()))
-
-    found, read = look_up()
+    found, read = look_up(large, batch)
     assert found == sorted([old, *AWKWARD_IDS]) and 0 < read < 21_000
     monkeypatch.setattr(loads, "PROBED_IDS", 10)
-    scanned, read = look_up()
+    scanned, read = look_up(large, batch)
     assert scanned == found and read >= 200_000
 
 
+def test_adopted_files_are_no_longer_scanned_and_keep_their_edits(spark, tmp_path):
+    many_responses(spark).write.parquet(str(tmp_path / "theirs"))
+    theirs, warehouse = files_under(tmp_path), Warehouse.trial(spark, attach={"responses": str(tmp_path / "theirs")})
+    old = warehouse.read("responses").first().id
+    warehouse.data["responses"].append(frame(spark, RESPONSES, [{"id": old, "form": "G"}]), is_edit=F.lit(True))
+    batch = frame(spark, RESPONSES, [{"id": one} for one in (old, *(f"{number:x}7" for number in range(200)))])
+    found, read = look_up(warehouse, batch)
+    assert found == [old] and read >= 200_000
+
+    runs = [warehouse.compact(min(theirs.values()), names=["responses"], adopt=True)[0] for _ in range(2)]
+    assert [run.files_merged for run in runs] == [11, 0] and files_under(tmp_path) == theirs
+    assert dict(warehouse.read("responses").groupBy("form").count().collect()) == {"F": 199_999, "G": 1}
+    found, read = look_up(warehouse, batch)
+    assert found == [old] and 0 < read < 30_000
+
+
 def test_cursors_read_only_the_loads_since_the_last_sync(spark):
     old = {"id": "old", "form": "F", "landed": at("2024-01-01"), "submitted": at("2024-01-02")}
     warehouse = Warehouse.trial(spark, {"responses": frame(spark, RESPONSES, [old])})
