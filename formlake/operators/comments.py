@@ -1,43 +1,43 @@
-"""Free-text comments, the score that came with them, and the themes that recur in them."""
+"""Free-text comments, the score that came with them, and the themes that recur in them.
+
+People tend to name a thing before they judge it: "the checkout felt slow". So the *subjects* of a language are learned
+as the terms that often open a sentence, which linking verbs and adverbs never do. Subjects that are mostly named
+together form one theme. All of it is counted, so the result doesn't depend on partitions or on a seed, and a term is
+paired only with the opener of its sentence, so the work grows in proportion to the text.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 from itertools import chain
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF, StopWordsRemover
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formlake.functions.json_text import let
+from formlake.functions.keys import fingerprint
 from formlake.functions.scores import COUNTS, RECOMMENDATION_TYPES, count_buckets, net_promoter_score, pool_buckets
 from formlake.functions.values import as_number, words
-from formlake.operators.relational import union_all
+from formlake.operators.graphs import connected_components
+from formlake.operators.relational import first_per_key, look_up
 from formlake.schemas import Tables
 from formlake.scratch import Scratch
-from formlake.session import in_parallel
-
-NO_THEME = -1
-
-_OTHER_LANGUAGE = "other"
-# Linking verbs and adverbs of degree or time, which go with any subject but aren't among Spark's stop words.
-_FILLERS = {
-    "english": "seem seems seemed feel feels felt look looks looked turn turns turned get gets got became remains "
-    "always often usually still really quite rather",
-    "portuguese": "parece pareceu continua continuou fica ficou sempre ainda bastante realmente",
-    "spanish": "parece pareció sigue siguió resulta resultó queda quedó siempre todavía bastante realmente",
-    "german": "scheint schien wirkt wirkte bleibt blieb wurde immer oft wirklich ziemlich",
-    "french": "semble semblait paraît reste restait devient toujours souvent encore très vraiment assez",
-}
-# What programs write where there is no answer.
-_NO_ANSWER = ("null", "none", "nan", "undefined")
-
-# A keyword is in at least this share of its theme's comments, and this many times more common there
-# than among all comments of its language.
-_LEAST_SHARE = 0.1
+
+NO_THEME = ""
+
+_THEME = ["theme", "language"]
+# What programs write where there is no answer, or no readable character.
+_NO_ANSWER = ("null", "none", "nan", "undefined", "\ufffd")
+_SENTENCE_END = r"[.!?;…。！？\n]++"
+
+# A subject opens at least this share of the sentences that it is in.
+_LEAST_OPENING = 0.2
+# A subject counts as a verdict if the NPS of its comments is this far from that of their language, beyond chance.
+_VERDICT_GAP = 0.4
+# A keyword is in at least this share of its theme's sentences, and this many times more common there
+# than in the other sentences of its language.
+_LEAST_SHARE = 0.25
 _LEAST_LIFT = 2
 
 
@@ -68,80 +68,117 @@ def comments(tables: Tables, question_types: Sequence[str] = ("long_text",)) ->
 
 def themes(
     comments: DataFrame,
-    count: int = 16,
     languages: Sequence[str] = ("english", "portuguese", "spanish", "german", "french"),
     keywords: int = 4,
-    hash_buckets: int = 1 << 14,
+    least_share: float = 0.002,
 ) -> DataFrame:
-    """Sort the comments of each language into up to ``count`` themes, and give each theme's keywords, size and NPS.
+    """Each recurring ``theme`` of each language, named after its commonest subject, with its keywords, size and NPS.
 
-    A comment is in the one of ``languages`` whose stop words it uses most, or in ``other``. Languages share few
-    words, so clustering them together would only tell them apart. Within each, comments are clustered by the
-    cosine of their hashed TF-IDF vectors, over all words but stop words and fillers. Those without any such
-    word form the theme :data:`NO_THEME`, so every comment is counted exactly once.
+    A comment is in the one of ``languages`` whose stop words it uses most, or in ``other``. It belongs to the first
+    subject that it names. Subjects that give the score away, as in "great service", count only where there is no other.
+    A theme recurs if it has ``least_share`` of all comments, and two at least. The comments without such a theme form
+    the row :data:`NO_THEME`, so each is counted exactly once.
     """
     spark = comments.sparkSession
-    stop_words = {
-        name: StopWordsRemover.loadDefaultStopWords(name) + _FILLERS.get(name, "").split() for name in languages
-    }
-    ignored = sorted({*chain.from_iterable(stop_words.values()), *_NO_ANSWER})
-    remover = StopWordsRemover(inputCol="words", outputCol="terms", stopWords=ignored, caseSensitive=True)
-    worded = comments.withColumns(
-        {"words": F.sort_array(F.array_distinct(words(F.col("text")))), "answered": F.col("score").isNotNull()}
-    )
     with Scratch(spark, "themes") as scratch:
-        wordings = scratch.keep(
-            remover.transform(worded)
-            .groupBy(F.when(F.size("terms") > 0, _language(stop_words)).alias("language"), "terms")
-            .agg(F.count("*").alias("comments"), *count_buckets())
-            .sortWithinPartitions("language", "terms")
-        )
-        spoken = dict(wordings.groupBy("language").sum("comments").collect())
-        clusterings = (
-            partial(_clustered, wordings.where(F.col("language") == name), count, number * count, hash_buckets)
-            for number, name in enumerate([*languages, _OTHER_LANGUAGE])
-            if name in spoken
-        )
-        wordless = wordings.where(F.isnull("language")).withColumn("theme", F.lit(NO_THEME))
-        assigned = scratch.keep(union_all([wordless, *in_parallel(spark, clusterings)]))
-
-        sizes = assigned.groupBy("language", "theme").agg(F.sum("comments").alias("comments"), *pool_buckets())
-        described = sizes.join(_keywords(assigned, sizes, keywords), "theme", "left").fillna("", ["keywords"])
-        share = (F.col("comments") / max(sum(spoken.values()), 1)).alias("share")
+        wordings = scratch.keep(_wordings(comments, languages))
+        everyone = wordings.agg(F.sum("comments")).first()[0] or 1
+        recurs = F.lit(max(least_share * everyone, 2))
+        uses = _uses(wordings)
+        pairs = scratch.keep(uses.dropna(subset="term").groupBy("language", "opener", "term").agg(*_pooled()))
+        terms = scratch.keep(_term_statistics(pairs))
+        subjects = terms.where(F.col("opens") >= F.greatest(recurs, _LEAST_OPENING * F.col("uses")))
+        subjects = scratch.keep(_with_themes(subjects, pairs))
+
+        named = uses.join(subjects.select("language", "term", "theme", "is_verdict"), ["language", "term"], "left")
+        preference = [F.isnull("theme"), "is_verdict", "place"]
+        sizes = first_per_key(named, ["wording"], preference).groupBy(*_THEME).agg(*_pooled())
+        stands = F.col("theme").isNotNull() & (F.col("comments") >= recurs)
+        sizes = sizes.groupBy(*(F.when(stands, F.col(key)).alias(key) for key in _THEME)).agg(*_pooled())
+
+        described = sizes.join(_keywords(pairs, terms, subjects, keywords), _THEME, "left")
+        share = (F.col("comments") / everyone).alias("share")
         columns = ["theme", "language", "keywords", "comments", share, *COUNTS, net_promoter_score().alias("nps")]
-        return Scratch(spark, "themes").keep(described.select(*columns))
+        return Scratch(spark, "themes").keep(described.fillna({"theme": NO_THEME, "keywords": ""}).select(*columns))
+
+
+def _pooled() -> list[Column]:
+    return [F.sum("comments").alias("comments"), *pool_buckets()]
+
+
+def _wordings(comments: DataFrame, languages: Sequence[str]) -> DataFrame:
+    """Each distinct text with its counts, its ``language`` and its ``uses``, each an opener, a space and a term."""
+    stop_words = {name: StopWordsRemover.loadDefaultStopWords(name) for name in languages}
+    ignored = sorted({*chain.from_iterable(stop_words.values()), *_NO_ANSWER})
+
+    def paired(sentence: Column) -> Column:
+        terms = F.filter(words(sentence), lambda word: ~word.isin(ignored) & (F.octet_length(word) > 1))
+        return let(terms, lambda found: F.transform(found, lambda term: F.concat_ws(" ", found[0], term)))
+
+    def hits(used: Column) -> Column:
+        lists = (F.split(F.lit(" ".join(listed)), " ") for listed in stop_words.values())
+        return F.array(F.lit(0), *(F.size(F.array_intersect(listed, used)) for listed in lists))
+
+    text = F.coalesce("text", F.lit(""))
+    most = let(let(words(text), hits), lambda counts: F.array_position(counts, F.array_max(counts)))
+    counted = comments.withColumn("answered", F.col("score").isNotNull()).groupBy(text.alias("text"))
+    return counted.agg(F.count("*").alias("comments"), *count_buckets()).select(
+        fingerprint("text").alias("wording"),
+        F.element_at(F.lit(["other", *languages]), most.cast("int")).alias("language"),
+        F.array_distinct(F.flatten(F.transform(F.split("text", _SENTENCE_END), paired))).alias("uses"),
+        "comments",
+        *COUNTS,
+    )
+
+
+def _uses(wordings: DataFrame) -> DataFrame:
+    """A row for each ``term`` of a wording, with its ``opener`` and ``place``; one without a term if there is none."""
+    each = wordings.select("wording", "language", "comments", *COUNTS, F.posexplode_outer("uses").alias("place", "use"))
+    halves = {"opener": F.substring_index("use", " ", 1), "term": F.substring_index("use", " ", -1)}
+    return each.withColumns(halves).drop("use")
+
+
+def _term_statistics(pairs: DataFrame) -> DataFrame:
+    """For each term: its ``uses``, how many of its language's ``sentences`` it ``opens``, and if it ``is_verdict``."""
+    opens = F.sum(F.when(F.col("opener") == F.col("term"), F.col("comments")).otherwise(0))
+    terms = pairs.groupBy("language", "term").agg(opens.alias("opens"), *_pooled())
+    spoken = pairs.where("opener = term").groupBy("language").agg(*_pooled())
+    spoken = spoken.select("language", F.col("comments").alias("sentences"), net_promoter_score().alias("usual_nps"))
+    # The standard error of an NPS is at most one over the root of its number of scores.
+    gap = F.abs(net_promoter_score() - F.col("usual_nps")) - F.try_divide(F.lit(2), F.sqrt("total"))
+    is_verdict = F.coalesce(gap >= _VERDICT_GAP, F.lit(False)).alias("is_verdict")
+    compared = look_up(terms, spoken, ["language"])
+    return compared.select("language", "term", F.col("comments").alias("uses"), "opens", "sentences", is_verdict)
 
 
-def _language(stop_words: dict[str, list[str]]) -> Column:
-    """The language with most stop words among the column ``words``; the earlier one on a tie."""
-    hits = (F.size(F.array_intersect(F.split(F.lit(" ".join(listed)), " "), "words")) for listed in stop_words.values())
-    place = let(F.array(F.lit(0), *hits), lambda counts: F.array_position(counts, F.array_max(counts)))
-    return F.element_at(F.lit([_OTHER_LANGUAGE, *stop_words]), place.cast("int"))
+def _with_themes(subjects: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Add the ``theme``. A subject shares it with those of its kind that are in most of the sentences it opens."""
 
+    def node(term: str) -> Column:
+        return F.concat_ws(" ", "language", term)
 
-def _clustered(wordings: DataFrame, count: int, first_theme: int, hash_buckets: int) -> DataFrame:
-    """Add a ``theme`` to each distinct set of ``terms``."""
-    hashed = HashingTF(inputCol="terms", outputCol="present", numFeatures=hash_buckets, binary=True).transform(wordings)
-    # Plain IDF is 0 for a term that all comments use, which could leave a comment without a direction.
-    rarities = Vectors.dense(IDF(inputCol="present", outputCol="features").fit(hashed).idf.toArray() + 1)
-    vectors = ElementwiseProduct(scalingVec=rarities, inputCol="present", outputCol="features").transform(hashed)
-    model = KMeans(k=count, distanceMeasure="cosine", weightCol="comments", maxIter=10, seed=1).fit(vectors)
-    return model.transform(vectors).select(*wordings.columns, (F.col("prediction") + first_theme).alias("theme"))
+    openers = subjects.selectExpr("language", "term AS opener", "opens", "is_verdict")
+    together = pairs.join(openers, ["language", "opener"]).where("opener != term AND 2 * comments > opens")
+    links = together.join(subjects, ["language", "term", "is_verdict"], "left_semi")
+    roots = connected_components(links.select(node("opener").alias("a"), node("term").alias("b")))
+    rooted = subjects.withColumn("node", node("term")).join(roots, "node", "left")
+    rooted = rooted.withColumn("root", F.coalesce("root", "node"))
+    names = rooted.groupBy("root").agg(F.min_by("term", F.struct(-F.col("opens"), "term")).alias("theme"))
+    return look_up(rooted, names, ["root"]).select(*subjects.columns, "theme")
 
 
-def _keywords(assigned: DataFrame, sizes: DataFrame, count: int) -> DataFrame:
-    """For each theme, the terms that are both common within it and rare in the rest of its language."""
-    share = F.col("comments") / F.sum("comments").over(Window.partitionBy("language"))
+def _keywords(pairs: DataFrame, terms: DataFrame, subjects: DataFrame, count: int) -> DataFrame:
+    """For each theme, the terms that are common in the sentences that its subjects open, and rare in the others."""
     inside = (
-        assigned.select("language", "theme", "comments", F.explode("terms").alias("term"))
-        .groupBy("language", "theme", "term")
-        .agg(F.sum("comments").alias("inside"))
-        .withColumn("uses", F.sum("inside").over(Window.partitionBy("language", "term")))
-        .join(sizes.select("theme", "comments", share.alias("share")), "theme")
-        .where(F.col("inside") >= _LEAST_SHARE * F.col("comments"))
-        .where(F.col("inside") / F.col("uses") >= F.least(_LEAST_LIFT * F.col("share"), F.lit(1.0)))
+        pairs.join(subjects.selectExpr("language", "term AS opener", "theme"), ["language", "opener"])
+        .groupBy(*_THEME, "term")
+        .agg(F.sum("comments").cast("double").alias("inside"))
+        .join(terms, ["language", "term"])
+        .transform(look_up, subjects.groupBy(*_THEME).agg(F.sum("opens").alias("size")), _THEME)
+        .where(F.col("inside") >= _LEAST_SHARE * F.col("size"))
+        .where(F.expr("inside * (sentences - size)") >= _LEAST_LIFT * F.expr("(uses - inside) * size"))
     )
-    strongest = Window.partitionBy("theme").orderBy(F.desc(F.col("inside") ** 2 / F.col("uses")), "term")
+    strongest = Window.partitionBy(*_THEME).orderBy(F.desc(F.col("inside") ** 2 / F.col("uses")), "term")
     ranked = inside.withColumn("place", F.row_number().over(strongest)).where(F.col("place") <= count)
     listed = F.sort_array(F.collect_list(F.struct("place", "term")))["term"]
-    return ranked.groupBy("theme").agg(F.array_join(listed, ", ").alias("keywords"))
+    return ranked.groupBy(*_THEME).agg(F.array_join(listed, ", ").alias("keywords"))

@@ -146,7 +146,7 @@ def test_planted_themes_are_found_with_their_scores(spark):
         for n in range(30)
     ]
     rows += [("blank", None, "", None), ("filler", None, "It seemed null", 7.0)]
-    found = comments.themes(small_frame(spark, rows, COMMENT_COLUMNS), count=2).collect()
+    found = comments.themes(small_frame(spark, rows, COMMENT_COLUMNS)).collect()
     assert sorted((row.nps, row.comments, sorted(row.keywords.split(", "))) for row in found) == [
         (-1.0, 30, planted[2.0]),
         (0.0, 2, [""]),
@@ -156,7 +156,7 @@ def test_planted_themes_are_found_with_their_scores(spark):
 
 def themes_of(spark, texts):
     rows = [(str(number), None, text, None) for number, text in enumerate(texts)]
-    return comments.themes(small_frame(spark, rows, COMMENT_COLUMNS), count=2, keywords=2).collect()
+    return comments.themes(small_frame(spark, rows, COMMENT_COLUMNS), keywords=2).collect()
 
 
 def test_a_theme_is_found_in_terms_that_thousands_of_others_outnumber(spark):
@@ -180,6 +180,21 @@ def test_subjects_are_told_apart_within_each_language(spark):
     ]
 
 
+def test_linking_words_and_verdicts_are_learned_in_any_language(spark):
+    # The comments and their language are made up for the test.
+    subjects, links, verdicts = ("borvat", "kelmi", "zunor"), ("istu", "varne"), {"plim": 10.0, "grosk": 1.0}
+    texts = [(f"{what} {link} {how}", verdicts[how]) for what, link, how in product(subjects, links, verdicts)] * 10
+    texts += [(f"{how.title()} {what}!", verdicts[how]) for what, how in product(subjects, verdicts)] * 10
+    texts += [("Plim", 10.0)] * 3 + [("Zunor istu grosk. Kelmi varne plim", 7.0), ("Once. " * 500, 7.0), (None, None)]
+    rows = small_frame(spark, [(str(number), None, *said) for number, said in enumerate(texts)], COMMENT_COLUMNS)
+    found = comments.themes(rows.repartition(5)).select("theme", "comments", "nps").collect()
+    assert sorted(found) == [("", 2, 0), ("borvat", 60, 0), ("kelmi", 60, 0), ("plim", 3, 1), ("zunor", 61, 0)]
+
+
+def test_no_comments_have_no_themes(spark):
+    assert themes_of(spark, []) == []
+
+
 def test_every_comment_is_in_one_theme(spark, folder):
     (expected,) = run_sql(
         folder,
