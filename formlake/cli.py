@@ -12,15 +12,15 @@ from itertools import chain
 from pyspark.sql import DataFrame, SparkSession
 
 from formlake import plans
-from formlake.schemas import DATA_TABLES, TRACKED_FIELDS
+from formlake.operators.erasure import write_cleaned_archive
+from formlake.schemas import DATA_TABLES, KEY_CHANGES, TRACKED_FIELDS
 from formlake.session import APPLICATION_SETTINGS
 from formlake.sources.folder import TableFolder
 from formlake.sources.service import LiveService, ServiceClient
 from formlake.sources.sql_database import SqlDatabase
-from formlake.warehouse import nps_series
+from formlake.warehouse import merging, nps_series
 from formlake.warehouse.catalog import Warehouse
 from formlake.warehouse.compaction import TARGET_BYTES
-from formlake.warehouse.merging import migrate_choices, store_nps_daily
 from formlake.warehouse.reporting import tracked_overview
 from formlake.warehouse.retry import retry_quarantined
 from formlake.warehouse.sql_warehouse import SqlWarehouse, import_tables
@@ -56,7 +56,7 @@ def _sync(spark: SparkSession, args: argparse.Namespace) -> None:
     for name, fetched in report.fetched.items():
         print(f"{name}: {fetched} fetched, {report.added.get(name, 0)} added")
     if args.store_nps_daily and report.fetched["answers"] and not args.dry_run:
-        store_nps_daily(Warehouse(spark, args.database, args.prefix))
+        merging.store_nps_daily(Warehouse(spark, args.database, args.prefix))
 
 
 def _mirror(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -79,7 +79,24 @@ def _retry(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _migrate_choices(spark: SparkSession, args: argparse.Namespace) -> None:
-    _deliver(migrate_choices(Warehouse(spark, args.database, args.prefix)), args.output)
+    _deliver(merging.migrate_choices(Warehouse(spark, args.database, args.prefix)), args.output)
+
+
+def _change_keys(spark: SparkSession, args: argparse.Namespace) -> None:
+    requests = spark.read.schema(KEY_CHANGES.ddl).parquet(args.requests)
+    _deliver(args.change(Warehouse(spark, args.database, args.prefix), requests), args.output)
+
+
+def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    pages = TableFolder(spark, args.replies).read("response_pages")
+    requests = spark.read.schema(KEY_CHANGES.ddl).parquet(args.requests)
+    cleaned = write_cleaned_archive(pages, requests, f"{args.target}/response_pages.parquet")
+    _deliver(cleaned.where("action != 'unchanged'").select("page_id", "action", "erased"), args.output)
+
+
+def _item_history(spark: SparkSession, args: argparse.Namespace) -> None:
+    definitions = TableFolder(spark, args.replies).read("form_definitions")
+    merging.store_item_history(Warehouse(spark, args.database, args.prefix), definitions)
 
 
 def _refresh_nps(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -140,6 +157,8 @@ def _parser() -> argparse.ArgumentParser:
     warehouse.add_argument("--prefix", default="", help="put before the name of every table and view")
     result = argparse.ArgumentParser(add_help=False)
     result.add_argument("--output", help="a new folder for the whole result as Parquet; by default the top is shown")
+    changes = argparse.ArgumentParser(add_help=False, parents=[result])
+    changes.add_argument("requests", help="Parquet with their change_id, entity, operation, old_id and new_id")
 
     create = commands.add_parser("create", parents=[warehouse], help="set up or EMPTY a warehouse, keeping its log")
     create.add_argument("--location", help="the folder of a new database")
@@ -178,6 +197,21 @@ def _parser() -> argparse.ArgumentParser:
     migrate = commands.add_parser("migrate-choices", parents=[warehouse, result], help="convert old choice answers")
     migrate.set_defaults(command=_migrate_choices)
 
+    delete = commands.add_parser("delete", parents=[warehouse, changes], help="delete rows with all their dependants")
+    delete.set_defaults(command=_change_keys, change=merging.apply_deletions)
+
+    rekey = commands.add_parser("rekey", parents=[warehouse, changes], help="change ids and all references to them")
+    rekey.set_defaults(command=_change_keys, change=merging.apply_rekeys)
+
+    erase = commands.add_parser("erase", parents=[changes], help="copy archived pages without the deleted responses")
+    erase.add_argument("replies", help="the folder of landed replies")
+    erase.add_argument("target", help="the folder for the cleaned pages")
+    erase.set_defaults(command=_erase)
+
+    history = commands.add_parser("item-history", parents=[warehouse], help="store every version of every question")
+    history.add_argument("replies", help="the folder of landed replies")
+    history.set_defaults(command=_item_history)
+
     refresh = commands.add_parser("refresh-nps", parents=[warehouse, result], help="update nps_series and list changes")
     refresh.add_argument("--parts", type=int, default=64, help="how many partitions a new series gets")
     refresh.set_defaults(command=_refresh_nps)

@@ -70,7 +70,7 @@ def refresh_changed_nps(spark: SparkSession, folder: str, parts: int = 64) -> Da
     warehouse = Warehouse.trial(spark, attach=source.paths())
     nps_series.store_series(warehouse, parts)
     merging.insert_staged_batch(warehouse, source.read("staged_responses"), source.read("staged_answers"))
-    warehouse.replace_tables(key_changes.delete_cascading(warehouse.tables(), source.read("key_changes")).tables)
+    merging.apply_deletions(warehouse, source.read("key_changes"))
     return nps_series.refresh_series(warehouse)
 
 

@@ -114,14 +114,15 @@ class Warehouse(CatalogTables):
         else:
             super().drop_table(name, with_files)
 
-    def replace_tables(self, tables: Tables) -> None:
-        """Replace the four data tables, dependants first.
+    def replace_tables(self, tables: Tables, names: Sequence[str] = Tables._fields) -> None:
+        """Replace the data tables with these ``names``, dependants first.
 
         If a cascading change is cut short, the rows that set it off are then still there, and
         running it again completes it.
         """
         for name, rows in reversed(tables.by_name().items()):
-            self.replace(name, rows)
+            if name in names:
+                self.replace(name, rows)
 
     def with_ids(self, name: str, ids: DataFrame) -> DataFrame:
         """The rows of a data table whose ``id`` is in ``ids``. For a few ids, few rows are read."""

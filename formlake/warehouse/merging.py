@@ -8,9 +8,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formlake.operators import choices, nps, payloads
+from formlake.operators import choices, key_changes, nps, payloads
 from formlake.operators.item_history import item_versions
-from formlake.operators.quality import screen
+from formlake.operators.quality import as_findings, screen
 from formlake.operators.relational import first_per_key, last_per_key, names_where
 from formlake.schemas import ANSWERS, RESPONSES, Table
 from formlake.scratch import Scratch
@@ -104,6 +104,28 @@ def backfill_by_day(warehouse: Warehouse, responses: DataFrame, answers: DataFra
     in_parallel(warehouse.spark, loads)
 
 
+def apply_deletions(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
+    """Carry out the ``delete`` requests with all that depends on them, and list ``(table_name, id, requested)``.
+
+    Only tables that lose a row are rewritten, so sending the same requests again writes nothing.
+    """
+    deletion = key_changes.delete_cascading(warehouse.tables(), requests)
+    warehouse.replace_tables(deletion.tables, _tables_named_in(deletion.removed))
+    return deletion.removed
+
+
+def apply_rekeys(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
+    """Carry out the ``rekey`` requests in the tables they reach, quarantine those refused, and list the changes."""
+    rekeying = key_changes.rekey_cascading(warehouse.tables(), requests)
+    warehouse.quarantine(as_findings(rekeying.refused, "key_changes", "change_id"))
+    warehouse.replace_tables(rekeying.tables, _tables_named_in(rekeying.changed_cells))
+    return rekeying.changed_cells
+
+
+def _tables_named_in(changes: DataFrame) -> list[str]:
+    return [name for (name,) in changes.select("table_name").distinct().collect()]
+
+
 def migrate_choices(warehouse: Warehouse) -> DataFrame:
     """Convert the old choice answers that have one clear reading, and return :func:`choices.resolve_old_choices`.
 
